@@ -17,6 +17,7 @@ class Folder:
         self._fs = location.getFileSystem(self._settings)
         self._location = self._fs.makeQualified(location)
         self.path: str = self._location.toString()
+        self.uri: str = self._location.toUri().toASCIIString()
 
     def child(self, name: str) -> str:
         return f"{self.path}/{name}"

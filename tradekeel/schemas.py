@@ -108,11 +108,11 @@ DELIVERIES = Table(
     dict(
         TRADE_FILES.columns,
         header="array<string>",
+        header_line="bigint",
+        last_line="bigint",
         data_rows="bigint",
         bad_rows="bigint",
         first_bad_line="bigint",
-        first_line="bigint",
-        last_line="bigint",
         accepted="boolean",
     ),
     key=("delivery_id",),
@@ -126,7 +126,8 @@ LOADS = Table(
         rows_loaded="bigint",
         duplicate_groups="bigint",
         bad_quantities="bigint",
-        baseline="double",
+        peer_files="bigint",
+        peer_rows="bigint",
     ),
     key=("source_file",),
 )

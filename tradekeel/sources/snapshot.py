@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tradekeel import schemas
+from tradekeel.ingest.deliveries import Deliveries, from_lines
 from tradekeel.schemas import Table
 from tradekeel.scratch import scratch_path
+from tradekeel.sources.landing import Landing
 from tradekeel.sources.warehouse import Warehouse
 
 DATASET_NAMES = {
@@ -42,6 +44,20 @@ class Snapshot:
         reader = self.spark.readStream.schema(table.ddl)
         return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
 
+    def deliveries(self) -> Deliveries:
+        """The waiting trade files, read straight from their archived lines."""
+        return from_lines(self.read(schemas.TRADE_FILES), self.read(schemas.TRADE_FILE_LINES))
+
+    def landing(self, *tables: Table) -> Landing:
+        """A scratch landing folder with the waiting ``RECEIPTS`` and/or ``PRICE_PAYLOADS``."""
+        landing = Landing(self.spark, scratch_path(self.spark, "landing"))
+        if schemas.RECEIPTS in tables:
+            files, lines = self.read(schemas.TRADE_FILES), self.read(schemas.TRADE_FILE_LINES)
+            landing.restore_deliveries(files, lines)
+        if schemas.PRICE_PAYLOADS in tables:
+            landing.add(schemas.PRICE_PAYLOADS, self.read(schemas.PRICE_PAYLOADS))
+        return landing
+
     def sandbox(self, *tables: Table) -> Warehouse:
         """A scratch warehouse that starts with these tables, for jobs that change them."""
         warehouse = Warehouse(self.spark, scratch_path(self.spark, "warehouse"))
