@@ -153,7 +153,7 @@ HOURLY_PRICES = Table(
 )
 DISTINCT_TRADES = Table("staging.distinct_trades", dict(source_file="string", **_TRADE))
 
-# The marts.
+# The marts. Those called live are kept by streams, the others by the transform.
 
 TRADE_VALUES = Table(
     "marts.trade_values",
@@ -167,6 +167,7 @@ TRADE_VALUES = Table(
     ),
     key=("trade_id",),
 )
+LIVE_TRADE_VALUES = Table("marts.live_trade_values", TRADE_VALUES.columns, TRADE_VALUES.key)
 PORTFOLIOS = Table(
     "marts.portfolios",
     dict(
@@ -307,6 +308,7 @@ WAREHOUSE_TABLES = (
     HOURLY_PRICES,
     DISTINCT_TRADES,
     TRADE_VALUES,
+    LIVE_TRADE_VALUES,
     PORTFOLIOS,
     LIVE_POSITIONS,
     REGISTRY,
