@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from tradekeel.schemas import Table
 from tradekeel.sources.snapshot import DATASET_NAMES
+from tradekeel.sources.warehouse import Warehouse
 
 
 def data_folder(name: str) -> str:
@@ -104,3 +105,24 @@ def _same_value(ours, theirs) -> bool:
     if isinstance(ours, float) and isinstance(theirs, float):
         return math.isclose(ours, theirs, rel_tol=1e-10, abs_tol=1e-12)
     return ours == theirs
+
+
+def trade(number: int, **changes) -> dict:
+    """A raw trade, ordinary but for ``changes``."""
+    usual = dict(user_id="ann", coin="BTC", side="buy", quantity=1, trade_time=at("10 10:00"))
+    return dict(usual, id=number, source_file="a.csv", ingested_at=at("11 06:00")) | changes
+
+
+def tick(number: int, time: str, price, coin: str = "BTC") -> dict:
+    return dict(id=number, coin=coin, price_usd=price, fetched_at=at(time))
+
+
+def issue(number: int, check_name: str | None, source_file: str = "a.csv", **changes) -> dict:
+    usual = dict(status="fail", checked_at=at("11 06:00"), batch_date=at("10 00:00").date())
+    return dict(usual, id=number, check_name=check_name, source_file=source_file) | changes
+
+
+def fill(warehouse: Warehouse, tables: dict[Table, list]) -> None:
+    with warehouse.transaction() as change:
+        for table, rows in tables.items():
+            change.append(table, frame(warehouse.spark, table, rows))

@@ -13,7 +13,8 @@ def exprs(*expressions: str) -> list[Column]:
 
 
 def text(value: str) -> str:
-    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+    """A string literal. ``${`` is escaped too, or Spark would take it for a variable."""
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
     return f"'{escaped}'"
 
 

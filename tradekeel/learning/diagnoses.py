@@ -22,13 +22,13 @@ def group_diagnoses(actions: DataFrame, groups: int = 12, starts: int = 3) -> Da
     worded = actions.where("diagnosis RLIKE '[A-Za-z]'").selectExpr(
         "id AS action_id", f"{_WORDS} AS words"
     )
-    word_sets = materialize(_with_vectors(worded.groupBy("words").count().sortWithinPartitions("words")))
+    counted = worded.groupBy("words").count().sortWithinPartitions("words")
+    word_sets = materialize(_with_vectors(counted))
     if word_sets.isEmpty():
         return worded.selectExpr("action_id", "0 AS group_id", "0L AS group_size")
-    fits = (
-        KMeans(k=groups, seed=seed, weightCol="count", predictionCol="group_id").fit(word_sets)
-        for seed in range(starts)
-    )
+    # The block solver fails when there are fewer word sets than groups.
+    kmeans = KMeans(k=groups, solver="row", weightCol="count", predictionCol="group_id")
+    fits = (kmeans.setSeed(seed).fit(word_sets) for seed in range(starts))
     model = min(fits, key=lambda fit: fit.summary.trainingCost)
     sizes = model.transform(word_sets).groupBy("group_id").agg(F.expr("sum(count) AS group_size"))
     grouped = model.transform(_with_vectors(worded)).join(F.broadcast(sizes), "group_id", "left")

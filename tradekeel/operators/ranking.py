@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradekeel.functions.literals import exprs
-from tradekeel.scratch import checkpoint
+from tradekeel.operators.lookup import lookup_join
+from tradekeel.scratch import checkpoint, materialize
 
 Order = Sequence[Column | str]
 
@@ -73,7 +74,8 @@ def running_totals(
     so_far = whole.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sums = {name: F.expr(f"sum({amount})") for name, amount in amounts.items()}
-    local = sliced.withColumns(
+    # Hashed, several slices could land in one partition.
+    local = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice").withColumns(
         {f"_{name}_so_far": total.over(so_far) for name, total in sums.items()}
         | {f"_{name}_whole": total.over(whole) for name, total in sums.items()}
     )
@@ -87,6 +89,32 @@ def running_totals(
     return local.join(F.broadcast(carries), piece, "left").selectExpr(*rows.columns, *results)
 
 
+def enumerate_rows(rows: DataFrame, order: Order) -> tuple[DataFrame, int]:
+    """Store the rows, numbered from 1 as ``place``, and return them with their count.
+
+    Each partition of the sorted table counts for itself; only the partitions' sizes are gathered.
+    """
+    stored = materialize(
+        rows.orderBy(*order).selectExpr(
+            "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _position"
+        )
+    )
+    slices = stored.groupBy("_slice").agg(*exprs("count(*)", "max(_position)")).collect()
+    shifts, total = {}, 0
+    for number, size, last_position in sorted(slices):
+        total += size
+        shifts[number] = total - last_position
+    by_slice = ", ".join(f"{shifts.get(n, 0)}L" for n in range(max(shifts, default=0) + 1))
+    place = f"_position + array({by_slice})[_slice] AS place"
+    return stored.selectExpr(*rows.columns, place), total
+
+
 def number_rows(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     """Number each group's rows from 1 as ``place``, without gathering a group in one task."""
-    return running_totals(rows, by, order, {"place": "1"}).drop("place_total")
+    numbered, _ = enumerate_rows(rows, [*by, *order])
+    if not by:
+        return numbered
+    starts = numbered.groupBy(*by).agg(F.expr("min(place) AS _start"))
+    return lookup_join(numbered, starts, by, nulls_equal=True).selectExpr(
+        *rows.columns, "place - _start + 1 AS place"
+    )

@@ -13,10 +13,9 @@ from tradekeel.monitor.feedback import with_verdicts
 from tradekeel.monitor.issues import file_issues
 from tradekeel.monitor.policy import decide_by_policy
 from tradekeel.operators.lookup import lookup_join
-from tradekeel.operators.ranking import running_totals
+from tradekeel.operators.ranking import enumerate_rows
 from tradekeel.plans.repairs import apply_fixes
 from tradekeel.schemas import ACTIONS, CHECK_RESULTS, HANDLED_INCIDENTS, OUTBOX
-from tradekeel.scratch import materialize
 from tradekeel.sources.warehouse import Transaction, Version, Warehouse
 
 log = logging.getLogger(__name__)
@@ -86,12 +85,10 @@ def _due_incidents(version: Version, batch_date: date | None) -> DataFrame:
 def _handle_incidents(
     change: Transaction, run_time: datetime, decide: Decider, batch_date: date | None
 ) -> None:
-    due = _due_incidents(change.before, batch_date)
-    due = materialize(running_totals(due, [], ["source_file"], {"place": "1"}))
-    totals = due.select("place_total").first()
-    if totals is None:
+    due, count = enumerate_rows(_due_incidents(change.before, batch_date), ["source_file"])
+    if not count:
         return
-    first_id = change.reserve_ids(ACTIONS, totals.place_total)
+    first_id = change.reserve_ids(ACTIONS, count)
     issues = lookup_join(
         file_issues(change.before.read(CHECK_RESULTS)),
         due.select("source_file"),

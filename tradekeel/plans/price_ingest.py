@@ -12,9 +12,8 @@ from tradekeel.ingest.payloads import (
     grade_completeness,
     price_ticks,
 )
-from tradekeel.operators.ranking import running_totals
-from tradekeel.schemas import CHECK_RESULTS, FETCHES, PRICES
-from tradekeel.scratch import materialize
+from tradekeel.operators.ranking import enumerate_rows
+from tradekeel.schemas import CHECK_RESULTS, COINS, FETCHES, PRICES
 from tradekeel.sources.warehouse import Transaction, Warehouse
 
 
@@ -34,15 +33,13 @@ def append_fetches(change: Transaction, payloads: DataFrame, run_time: datetime)
     Tick ids rise with ``fetch_id``, so among ticks of one instant the latest fetch gets staged.
     """
     new = distinct_fetches(payloads).join(change.before.read(FETCHES), "fetch_id", "left_anti")
-    counts = {"place": "1", "ticks": "size(prices)"}
-    fetches = materialize(running_totals(new, [], ["fetch_id"], counts))
-    totals = fetches.select("place_total", "ticks_total").first()
-    if totals is None:
+    fetches, count = enumerate_rows(new, ["fetch_id"])
+    if not count:
         return None
-    first_tick = change.reserve_ids(PRICES, totals.ticks_total)
-    first_result = change.reserve_ids(CHECK_RESULTS, totals.place_total)
-    ticks = price_ticks(fetches.selectExpr("*", "ticks - size(prices) AS earlier")).selectExpr(
-        "*", f"{first_tick}L + earlier + index AS id"
+    first_tick = change.reserve_ids(PRICES, count * len(COINS))
+    first_result = change.reserve_ids(CHECK_RESULTS, count)
+    ticks = price_ticks(fetches).selectExpr(
+        "*", f"{first_tick}L + (place - 1) * {len(COINS)} + index AS id"
     )
     graded = grade_completeness(fetches)
     change.append(PRICES, ticks)

@@ -14,15 +14,14 @@ from tradekeel.schemas import (
     TRADE_FILES,
     TRADES,
 )
-from tradekeel.sources.snapshot import Snapshot
+from tradekeel.sources.snapshot import Snapshot, read_tables
+from tradekeel.valuation import staging
 from tradekeel.valuation.queries import stage_trades, value_trades
-from tradekeel.valuation.staging import valid_ticks
 
 
 def check_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Each delivered header against the five trade columns."""
-    snapshot = Snapshot(spark, folder)
-    files = with_headers(snapshot.read(TRADE_FILES), snapshot.read(TRADE_FILE_LINES))
+    files = with_headers(*read_tables(spark, folder, TRADE_FILES, TRADE_FILE_LINES))
     return batches.check_schema_drift(files)
 
 
@@ -55,14 +54,13 @@ def assertion_failing_rows(spark: SparkSession, folder: str) -> DataFrame:
 def check_trade_table_schema(spark: SparkSession, folder: str) -> DataFrame:
     """The columns that the trade table really has against its registry entry."""
     snapshot = Snapshot(spark, folder)
-    as_stored = spark.read.parquet(snapshot.path(TRADES))
+    as_stored = snapshot.read_as_stored(TRADES)
     return registry.check_table(as_stored, TRADES.name, snapshot.read(REGISTRY))
 
 
 def schema_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Where the catalogued tables differ from the registry."""
-    snapshot = Snapshot(spark, folder)
-    return registry.schema_diff(snapshot.read(CATALOG_COLUMNS), snapshot.read(REGISTRY))
+    return registry.schema_diff(*read_tables(spark, folder, CATALOG_COLUMNS, REGISTRY))
 
 
 def sample_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,8 +95,7 @@ def resend_file_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def missing_trade_files(spark: SparkSession, folder: str) -> DataFrame:
     """The days for which a venue still owes a file."""
-    snapshot = Snapshot(spark, folder)
-    return arrivals.missing_trade_files(snapshot.read(TRADES), snapshot.read(TRADE_FILES))
+    return arrivals.missing_trade_files(*read_tables(spark, folder, TRADES, TRADE_FILES))
 
 
 def late_trade_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,12 +105,13 @@ def late_trade_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The runs of hours in which a coin had no price."""
-    return prices.price_gaps(_ticks(spark, folder), stage_trades(spark, folder))
+    raw_prices, raw_trades = read_tables(spark, folder, PRICES, TRADES)
+    return prices.price_gaps(staging.valid_ticks(raw_prices), staging.stage_trades(raw_trades))
 
 
 def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Ticks above twice or below half their coin's median of the day."""
-    return prices.price_outliers(_ticks(spark, folder))
+    return prices.price_outliers(staging.valid_ticks(Snapshot(spark, folder).read(PRICES)))
 
 
 def approx_active_traders(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,7 +136,3 @@ def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def _trades(spark: SparkSession, folder: str) -> DataFrame:
     return Snapshot(spark, folder).read(TRADES)
-
-
-def _ticks(spark: SparkSession, folder: str) -> DataFrame:
-    return valid_ticks(Snapshot(spark, folder).read(PRICES))

@@ -5,20 +5,31 @@ from pyspark.sql import functions as F
 
 from tradekeel.functions.literals import exprs
 from tradekeel.operators.components import connected_components
+from tradekeel.operators.duplicates import repeated_keys
 from tradekeel.operators.lookup import lookup_join
 from tradekeel.quality.batches import IN_A_BATCH
 from tradekeel.schemas import TRADE_KEY
+from tradekeel.scratch import materialize
 
-# Without a quantity, two rows that look alike needn't be the same trade.
-_COMPARABLE = f"{IN_A_BATCH} AND quantity IS NOT NULL"
 
+def _repeated_trades_by_file(trades: DataFrame) -> DataFrame:
+    """For each trade that occurs more than once, its lowest ``id`` and ``copies`` in each file.
 
-def cross_file_duplicates(trades: DataFrame) -> DataFrame:
-    """Each trade found in several files, with its first copy and its ``files`` and ``copies``."""
+    Without a quantity, two rows that look alike needn't be the same trade, so those are left out.
+    """
+    comparable = trades.where(f"{IN_A_BATCH} AND quantity IS NOT NULL")
+    repeated = repeated_keys(comparable, TRADE_KEY).selectExpr(*TRADE_KEY)
     return (
-        trades.where(_COMPARABLE)
+        lookup_join(comparable, repeated, TRADE_KEY, "left_semi", nulls_equal=True)
         .groupBy(*TRADE_KEY, "source_file")
         .agg(*exprs("min(id) AS id", "count(*) AS copies"))
+    )
+
+
+def cross_file_duplicates(trades: DataFrame) -> DataFrame:
+    """Each trade found in several files, with its first copy and its ``files`` and ``copies``."""
+    return (
+        _repeated_trades_by_file(trades)
         .groupBy(*TRADE_KEY)
         .agg(
             *exprs(
@@ -39,14 +50,9 @@ def resend_file_clusters(trades: DataFrame) -> DataFrame:
     The files that share a trade are each linked to the lowest of them only, which connects the
     same files as linking every pair.
     """
-    comparable = trades.where(_COMPARABLE).selectExpr(*TRADE_KEY, "source_file")
-    shared = (
-        comparable.groupBy(*TRADE_KEY)
-        .agg(*exprs("min(source_file) AS lowest", "max(source_file) AS highest"))
-        .where("lowest != highest")
-        .drop("highest")
-    )
-    links = lookup_join(comparable, shared, TRADE_KEY, "inner", nulls_equal=True)
+    holders = materialize(_repeated_trades_by_file(trades).drop("id", "copies"))
+    lowest = holders.groupBy(*TRADE_KEY).agg(F.expr("min(source_file) AS lowest"))
+    links = lookup_join(holders, lowest, TRADE_KEY, "inner", nulls_equal=True)
     members = connected_components(links.select("source_file", "lowest"))
     members = members.toDF("source_file", "cluster_file")
     sizes = members.groupBy("cluster_file").agg(F.expr("count(*) + 1 AS cluster_size"))

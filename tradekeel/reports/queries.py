@@ -5,17 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tradekeel.monitor.issues import file_issues
 from tradekeel.reports import dashboard, decisions, trends
 from tradekeel.schemas import ACTIONS, CHECK_RESULTS, FEEDBACK
-from tradekeel.sources.snapshot import Snapshot
+from tradekeel.sources.snapshot import Snapshot, read_tables
 
 
 def refresh_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """Every headline figure and chart series of the dashboard."""
-    return dashboard.dashboard_figures(_actions(spark, folder), _results(spark, folder))
+    return dashboard.dashboard_figures(*read_tables(spark, folder, ACTIONS, CHECK_RESULTS))
 
 
 def audit_trail(spark: SparkSession, folder: str) -> DataFrame:
     """The dashboard's table of the 200 newest decisions."""
-    return dashboard.audit_trail(dashboard.recent_actions(_actions(spark, folder)))
+    return dashboard.audit_trail(dashboard.recent_actions(Snapshot(spark, folder).read(ACTIONS)))
 
 
 def check_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,24 +35,19 @@ def failure_episodes(spark: SparkSession, folder: str) -> DataFrame:
 
 def incident_response_times(spark: SparkSession, folder: str) -> DataFrame:
     """How long each incident waited for a decision, if it ever got one."""
-    issues = file_issues(_results(spark, folder))
-    return decisions.incident_response_times(issues, _actions(spark, folder))
+    actions, results = read_tables(spark, folder, ACTIONS, CHECK_RESULTS)
+    return decisions.incident_response_times(file_issues(results), actions)
 
 
 def decision_policy_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """Recorded decisions against what the fixed policy would have decided."""
-    issues = file_issues(_results(spark, folder))
-    return decisions.decision_policy_agreement(_actions(spark, folder), issues)
+    actions, results = read_tables(spark, folder, ACTIONS, CHECK_RESULTS)
+    return decisions.decision_policy_agreement(actions, file_issues(results))
 
 
 def confidence_calibration(spark: SparkSession, folder: str) -> DataFrame:
     """Stated confidence against how often decisions were approved."""
-    feedback = Snapshot(spark, folder).read(FEEDBACK)
-    return decisions.confidence_calibration(_actions(spark, folder), feedback)
-
-
-def _actions(spark: SparkSession, folder: str) -> DataFrame:
-    return Snapshot(spark, folder).read(ACTIONS)
+    return decisions.confidence_calibration(*read_tables(spark, folder, ACTIONS, FEEDBACK))
 
 
 def _results(spark: SparkSession, folder: str) -> DataFrame:

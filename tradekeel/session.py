@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One daily run compiles several hundred classes; the default cache holds a hundred.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # With isolation, every stream gets its own class loader and compiles everything anew.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -1,4 +1,4 @@
-"""Snapshots: a folder with one Parquet dataset per table, which is only ever read."""
+"""Snapshots: the tables of one folder at one moment, which are only ever read."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,22 +25,32 @@ DATASET_NAMES = {
 
 
 class Snapshot:
-    """A warehouse's tables and its waiting input, frozen as ``NAME.parquet`` under one folder."""
+    """A folder with one ``NAME.parquet`` dataset per table, a warehouse, or both in one.
+
+    Of a warehouse it shows the version that is current when the snapshot is opened.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
+        warehouse = Warehouse(spark, folder)
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
-
-    def path(self, table: Table) -> str:
-        return f"{self.folder}/{DATASET_NAMES[table]}.parquet"
+        self._folder = warehouse.folder
+        self._version = warehouse.current()
 
     def read(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.ddl).parquet(self.path(table))
+        if self._version.has(table):
+            return self._version.read(table)
+        return self.spark.read.schema(table.ddl).parquet(self._dataset(table))
+
+    def read_as_stored(self, table: Table) -> DataFrame:
+        """A table with the columns that its files really have, whatever the data model says."""
+        if self._version.has(table):
+            return self._version.read_as_stored(table)
+        return self.spark.read.parquet(self._dataset(table))
 
     def stream(self, table: Table, bytes_per_batch: int = 64 << 30) -> DataFrame:
-        """The table's files as a stream, which also picks up files added later."""
+        """A dataset's files as a stream, which also picks up files added later."""
         # A stream's plain path must be a folder; written as a pattern it may be one file, too.
-        pattern = f"{self.folder}/{{{DATASET_NAMES[table]}.parquet}}"
+        pattern = self._folder.child(f"{{{DATASET_NAMES[table]}.parquet}}")
         reader = self.spark.readStream.schema(table.ddl)
         return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
 
@@ -59,9 +69,24 @@ class Snapshot:
         return landing
 
     def sandbox(self, *tables: Table) -> Warehouse:
-        """A scratch warehouse that starts with these tables, for jobs that change them."""
+        """A scratch warehouse with its own copy of these tables, for jobs that change them.
+
+        The copy shares the snapshot's files, which no job ever alters, so making it costs nothing.
+        """
         warehouse = Warehouse(self.spark, scratch_path(self.spark, "warehouse"))
         with warehouse.transaction() as change:
             for table in tables:
-                change.adopt(table, self.path(table))
+                if self._version.has(table):
+                    change.clone(table, self._version)
+                else:
+                    change.adopt(table, self._dataset(table))
         return warehouse
+
+    def _dataset(self, table: Table) -> str:
+        return self._folder.child(f"{DATASET_NAMES[table]}.parquet")
+
+
+def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
+    """Several tables of one snapshot."""
+    snapshot = Snapshot(spark, folder)
+    return [snapshot.read(table) for table in tables]

@@ -64,6 +64,9 @@ class Version:
     tables: dict[str, TableEntry] = field(default_factory=dict)
     marks: dict[str, Any] = field(default_factory=dict)
 
+    def has(self, table: Table) -> bool:
+        return table.name in self.tables
+
     def entry(self, table: Table) -> TableEntry:
         return self.tables.get(table.name) or TableEntry(table.ddl)
 
@@ -71,6 +74,21 @@ class Version:
         entry = self.entry(table)
         return self._live_rows(table, entry.rows, entry.retired_keys)
 
+    def read_as_stored(self, table: Table) -> DataFrame:
+        """Like ``read``, but with the columns found in the table's files."""
+        folders = self.entry(table).rows
+        if not folders:
+            return self.read(table)
+        found = self.spark.read.parquet(*folders, mergeSchema=True).drop("_revision")
+        return self.read(Table(table.name, dict(found.dtypes), table.key))
+
+    def highest_id(self, table: Table) -> int:
+        """The highest id in the table's files, replaced rows included, or else 0."""
+        folders = list(self.entry(table).rows)
+        if not folders:
+            return 0
+        return self._scan(table, folders).selectExpr("greatest(max(id), 0)").first()[0]
+
     def changes(self, table: Table, since: int) -> Changes | None:
         """What happened after revision ``since``; None if the table was rewritten meanwhile."""
         entry = self.entry(table)
@@ -131,7 +149,7 @@ class Transaction:
 
     def create(self, table: Table) -> None:
         """Add an empty table, unless it exists."""
-        if table.name not in self.before.tables:
+        if not self.before.has(table):
             self._entry(table)
 
     def adopt(self, table: Table, path: str) -> None:
@@ -139,6 +157,10 @@ class Transaction:
         entry = self._cleared_entry(table)
         entry.rows[path], entry.next_id = entry.revision, None
 
+    def clone(self, table: Table, source: Version) -> None:
+        """Start the table as another warehouse has it, sharing its files."""
+        self.tables[table.name] = deepcopy(source.entry(table))
+
     def append(self, table: Table, rows: DataFrame) -> Future[DataFrame]:
         return self._write(table, rows, table.columns, self._entry(table).rows)
 
@@ -161,8 +183,7 @@ class Transaction:
         """The first of ``count`` consecutive ids above every id that the table has ever held."""
         entry = self._entry(table)
         if entry.next_id is None:
-            highest = self.before.read(table).selectExpr("max(id)").first()[0] if entry.rows else 0
-            entry.next_id = (highest or 0) + 1
+            entry.next_id = self.before.highest_id(table) + 1
         entry.next_id += count
         return entry.next_id - count
 
@@ -230,6 +251,9 @@ class Warehouse:
     def compact(self, table: Table) -> None:
         """Rewrite a table into one folder, so that reading it no longer skips replaced rows."""
         with self.transaction() as change:
+            if "id" in table.columns:
+                # The rows that go may hold the highest id, so it is put on record first.
+                change.reserve_ids(table, 0)
             change.overwrite(table, change.before.read(table))
 
     def _publish(self, change: Transaction) -> None:

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tradekeel.schemas import PRICES, TRADES
-from tradekeel.sources.snapshot import Snapshot
+from tradekeel.sources.snapshot import Snapshot, read_tables
 from tradekeel.valuation import fifo, portfolios, staging, trades
 
 
@@ -46,8 +46,8 @@ def daily_coin_volume(spark: SparkSession, folder: str) -> DataFrame:
 
 def batch_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per file, how many rows were dropped, left unpriced or valued, and their total value."""
-    raw_trades = Snapshot(spark, folder).read(TRADES)
-    return trades.reconcile_batches(raw_trades, stage_hourly_prices(spark, folder))
+    raw_trades, raw_prices = read_tables(spark, folder, TRADES, PRICES)
+    return trades.reconcile_batches(raw_trades, staging.stage_prices(raw_prices))
 
 
 def net_positions(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,16 +59,14 @@ def portfolio_value(
     spark: SparkSession, folder: str, as_of: datetime = datetime(2025, 3, 31, 8)
 ) -> DataFrame:
     """Each account's holdings and cost per coin, marked to the latest price."""
-    snapshot = Snapshot(spark, folder)
-    return portfolios.portfolio_value(snapshot.read(TRADES), snapshot.read(PRICES), as_of)
+    return portfolios.portfolio_value(*read_tables(spark, folder, TRADES, PRICES), as_of)
 
 
 def portfolio_as_of(
     spark: SparkSession, folder: str, cutoff: datetime = datetime(2025, 3, 27, 8)
 ) -> DataFrame:
     """The portfolios as they would have been reported at a past moment."""
-    snapshot = Snapshot(spark, folder)
-    return portfolios.portfolio_as_of(snapshot.read(TRADES), snapshot.read(PRICES), cutoff)
+    return portfolios.portfolio_as_of(*read_tables(spark, folder, TRADES, PRICES), cutoff)
 
 
 def daily_position_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,8 +86,8 @@ def top_holders(spark: SparkSession, folder: str) -> DataFrame:
 
 def repair_impact(spark: SparkSession, folder: str) -> DataFrame:
     """How removing all in-file duplicates would move each position, to see before approving it."""
-    raw_trades = Snapshot(spark, folder).read(TRADES)
-    return portfolios.repair_impact(raw_trades, stage_hourly_prices(spark, folder))
+    raw_trades, raw_prices = read_tables(spark, folder, TRADES, PRICES)
+    return portfolios.repair_impact(raw_trades, staging.stage_prices(raw_prices))
 
 
 def fifo_realized_gains(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,4 +96,5 @@ def fifo_realized_gains(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _staged(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return stage_trades(spark, folder), stage_hourly_prices(spark, folder)
+    raw_trades, raw_prices = read_tables(spark, folder, TRADES, PRICES)
+    return staging.stage_trades(raw_trades), staging.stage_prices(raw_prices)

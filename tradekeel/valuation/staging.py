@@ -34,7 +34,7 @@ def valid_ticks(raw_prices: DataFrame) -> DataFrame:
 def latest_per_hour(ticks: DataFrame) -> DataFrame:
     """Each coin's last tick per clock hour, whole; of simultaneous ones, the last loaded."""
     by_hour = ticks.selectExpr("*", f"{hour_number('fetched_at')} AS _hour")
-    return latest_per_key(by_hour, ["coin", "_hour"], ["fetched_at", "id"]).drop("_hour")
+    return latest_per_key(by_hour, ["_hour", "coin"], ["fetched_at", "id"]).drop("_hour")
 
 
 def stage_prices(raw_prices: DataFrame) -> DataFrame:

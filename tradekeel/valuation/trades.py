@@ -65,21 +65,22 @@ def price_coverage(valued_trades: DataFrame) -> DataFrame:
 
 
 def daily_coin_volume(valued_trades: DataFrame) -> DataFrame:
-    """Per coin and day: trades, traders, quantity by side, USD volume and its average price."""
-    days = valued_trades.groupBy(*exprs("coin", "date(trade_time) AS trade_date")).agg(
+    """Per coin and day: trades, traders, quantity by side, USD volume and its average price.
+
+    Traders are counted apart, or every sum would be shuffled once per account instead of per day.
+    """
+    days = valued_trades.groupBy(*exprs("coin", "date(trade_time) AS trade_date"))
+    counts = days.agg(*exprs("count(*) AS trades", "count(DISTINCT user_id) AS traders"))
+    volume = usd_sum("trade_value_usd", IS_PRICED)
+    sums = days.agg(
         *exprs(
-            "count(*) AS trades",
-            "count(DISTINCT user_id) AS traders",
             "try_sum(if(side = 'buy', quantity, 0)) AS buy_quantity",
             "try_sum(if(side = 'sell', quantity, 0)) AS sell_quantity",
-            f"{usd_sum('trade_value_usd', IS_PRICED)} AS volume_usd",
-            f"try_sum(if({IS_PRICED}, quantity, NULL)) AS _priced_quantity",
+            f"{volume} AS volume_usd",
+            f"double({volume}) / try_sum(if({IS_PRICED}, quantity, NULL)) AS average_price_usd",
         )
     )
-    return days.selectExpr(
-        "* EXCEPT (_priced_quantity)",
-        "double(volume_usd) / double(_priced_quantity) AS average_price_usd",
-    )
+    return counts.join(sums, ["coin", "trade_date"])
 
 
 def reconcile_batches(raw_trades: DataFrame, staged_prices: DataFrame) -> DataFrame:
