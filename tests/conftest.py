@@ -1,7 +1,7 @@
 import pytest
 
 from tests.odd_snapshot import odd_tables, write_snapshot
-from tests.support import settings
+from tests.support import FOREIGN_SETTINGS, large_table_plans, settings
 from tradekeel.session import build_session
 from tradekeel.sources.landing import Landing
 from tradekeel.sources.warehouse import Warehouse
@@ -28,22 +28,13 @@ def spark():
 
 @pytest.fixture
 def as_if_large(spark):
-    """Send small tables down the paths of large ones: no broadcasts, and no merged partitions."""
-    with settings(
-        spark,
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        },
-    ):
+    with large_table_plans(spark):
         yield
 
 
 @pytest.fixture
 def foreign_session(spark):
-    """Settings that the library doesn't choose and must not depend on."""
-    unusual = {"spark.sql.session.timeZone": "America/New_York", "spark.sql.ansi.enabled": "false"}
-    with settings(spark, unusual):
+    with settings(spark, FOREIGN_SETTINGS):
         yield
 
 

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -18,6 +19,12 @@ from tradekeel.schemas import Table
 from tradekeel.sources.snapshot import DATASET_NAMES
 from tradekeel.sources.warehouse import Warehouse
 
+# Settings that the library doesn't choose and must not depend on.
+FOREIGN_SETTINGS = {
+    "spark.sql.session.timeZone": "America/New_York",
+    "spark.sql.ansi.enabled": "false",
+}
+
 
 def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
@@ -64,6 +71,17 @@ def settings(spark: SparkSession, values: dict[str, str]):
             spark.conf.set(name, value)
 
 
+@contextmanager
+def large_table_plans(spark: SparkSession):
+    """Send small tables down the paths of large ones: no broadcasts, and many partitions."""
+    unaided = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, unaided), patch("tradekeel.operators.sizing.MAX_TASK_BYTES", 1):
+        yield
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in DATASET_NAMES.values():

@@ -78,7 +78,7 @@ def test_lines_keep_their_numbers_and_marks_across_splits(spark, inbox, landing)
 
 
 def test_a_large_delivery_is_restored_in_parts_and_read_as_one(spark, landing, monkeypatch):
-    monkeypatch.setattr("tradekeel.sources.landing.LINES_PER_PART", 3)
+    monkeypatch.setattr("tradekeel.sources.landing.MAX_PART_LINES", 3)
     monkeypatch.setattr("tradekeel.sources.trade_files.MAX_NAMED_FILES", 5)
     texts = ["coin,uid", *(f"BTC,u{n}" for n in range(2, 41))]
     landing.restore_deliveries(

@@ -1,21 +1,48 @@
-"""Every query that has a SQL statement returns exactly that statement's rows."""
+"""Every query that has a SQL statement returns exactly that statement's rows.
+
+Each runs on the sample tables, and on odd rows as if they were large and the session not our own.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 
 import pytest
 
-from tests.support import assert_matches_sql, data_folder
+from tests.support import (
+    FOREIGN_SETTINGS,
+    assert_same_table,
+    data_folder,
+    large_table_plans,
+    run_sql,
+    settings,
+)
 from tradekeel.catalog import all_queries
 from tradekeel.specs import has_spec, spec_sql
 
 QUERIES = {name: query for name, query in all_queries().items() if has_spec(name)}
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_the_sample_tables(spark, name):
-    folder = data_folder("sf0.001")
-    assert_matches_sql(QUERIES[name](spark, folder), spec_sql(name), folder)
+@pytest.fixture(scope="module", params=["sample", "odd"])
+def runs(request, spark, odd_folder):
+    """The folder and each selected query's future result. They run side by side to save time."""
+    folder = odd_folder if request.param == "odd" else data_folder("sf0.01")
+    cases = (item.callspec.params for item in request.session.items if item.module is request.module)
+    names = [case["name"] for case in cases if case["runs"] == request.param]
+
+    def run(name):
+        return QUERIES[name](spark, folder).toArrow()
+
+    with ExitStack() as stack:
+        if request.param == "odd":
+            stack.enter_context(large_table_plans(spark))
+            stack.enter_context(settings(spark, FOREIGN_SETTINGS))
+        runners = ThreadPoolExecutor(4)
+        stack.callback(runners.shutdown, cancel_futures=True)
+        yield folder, {name: runners.submit(run, name) for name in names}
 
 
-@pytest.mark.usefixtures("as_if_large", "foreign_session")
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_odd_rows(spark, odd_folder, name):
-    assert_matches_sql(QUERIES[name](spark, odd_folder), spec_sql(name), odd_folder)
+def test_query_matches_its_statement(runs, name):
+    folder, results = runs
+    expected = run_sql(spec_sql(name), folder)
+    assert_same_table(results[name].result(), expected)

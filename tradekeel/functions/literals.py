@@ -12,6 +12,11 @@ def exprs(*expressions: str) -> list[Column]:
     return [F.expr(expression) for expression in expressions]
 
 
+def once(expression: str) -> str:
+    """Select a costly expression so that later filters on it don't get their own copies of it."""
+    return f"explode(array({expression}))"
+
+
 def text(value: str) -> str:
     """A string literal. ``${`` is escaped too, or Spark would take it for a variable."""
     escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradekeel.functions.csv_fields import column_index, header_names, split_fields, unquote
-from tradekeel.functions.literals import exprs, text
+from tradekeel.functions.literals import exprs, once, text
 from tradekeel.functions.parsing import read_amount, read_time
 from tradekeel.operators.lookup import lookup_join
 from tradekeel.operators.ranking import first_per_key, latest_per_key
@@ -72,8 +72,7 @@ def bind_fields(deliveries: Deliveries) -> DataFrame:
     return (
         lookup_join(deliveries.lines.where("line != ''"), layouts, ["delivery_id"], "inner")
         .where("line_no > header_line")
-        # Behind a generator, the split isn't copied into every filter on one of its fields.
-        .selectExpr("*", f"explode(array({split_fields('line')})) AS _fields")
+        .selectExpr("*", f"{once(split_fields('line'))} AS _fields")
         .selectExpr(
             *carried,
             "line_no",

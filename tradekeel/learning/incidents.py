@@ -38,7 +38,7 @@ def incident_profiles(issues: DataFrame) -> DataFrame:
         "log1p(max(if(check_name = 'quantity_type_error', least(greatest(measurement, 0), 1e9), 0)))",
     ]
     return (
-        with_measurement(with_severity(issues))
+        with_measurement(with_severity(issues), ["duplicate_rows", "quantity_type_error"])
         .groupBy("source_file")
         .agg(*exprs(f"{GRAVEST_DECISION} AS policy_decision", f"{_doubles(signs)} AS signs"))
     )

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 
 from tradekeel.functions.json_values import to_json_object
 from tradekeel.functions.literals import exprs, text
-from tradekeel.monitor.issues import build_incidents, trades_of_files
+from tradekeel.monitor.issues import trades_of_files
 from tradekeel.monitor.replies import parse_decisions
+from tradekeel.quality.batches import batch_measures
 from tradekeel.quality.registry import check_table
 from tradekeel.quality.samples import sample_bad_rows, sample_duplicates
 from tradekeel.schemas import TRADES
@@ -42,29 +43,43 @@ def incident_prompts(
     """One ``prompt`` per file with issues.
 
     ``landed_files`` has a row per delivered ``source_file``, with the ``size_bytes``, ``header``
-    and ``line_count`` of its latest delivery.
+    and ``line_count`` of its latest delivery. Issues are summed up by check and status, so a
+    prompt doesn't grow with the number of issues or of trades.
     """
+    incidents = (
+        issues.groupBy("source_file", "status", "check_name")
+        .agg(
+            *exprs(
+                "max(batch_date) AS batch_date",
+                "count(*) AS times",
+                "max(struct(checked_at, id, details)) AS latest",
+            )
+        )
+        .groupBy("source_file")
+        .agg(
+            *exprs(
+                "max(batch_date) AS batch_date",
+                "sort_array(collect_list((status, check_name, times, latest))) AS issues",
+            )
+        )
+    )
     affected = trades_of_files(trades, issues)
+    for findings in (
+        batch_measures(affected),
+        _listed_per_file(sample_bad_rows(affected), "example_rows"),
+        _listed_per_file(sample_duplicates(affected), "repeated_trades"),
+        landed_files.selectExpr("source_file", "(size_bytes, header, line_count) AS delivered_file"),
+    ):
+        incidents = incidents.join(findings, "source_file", "left")
     schema_findings = (
-        check_table(trades, TRADES.name, registry)
+        check_table(trades.limit(0), TRADES.name, registry)
         .where("finding NOT IN ('ok', 'internal')")
         .selectExpr("sort_array(collect_list((column_name, finding, expected_type, actual_type)))")
     )
-    profiles = landed_files.selectExpr(
-        "source_file", "struct(size_bytes, header, line_count) AS delivered_file"
-    )
-    evidence = (
-        build_incidents(issues, trades, landed_files)
-        .drop("bad_quantity_ids", "null_side_ids", "file_exists")
-        .join(_listed_per_file(sample_bad_rows(affected), "example_rows"), "source_file", "left")
-        .join(_listed_per_file(sample_duplicates(affected), "repeated_trades"), "source_file", "left")
-        .join(profiles, "source_file", "left")
-        .withColumn("schema_findings", schema_findings.scalar())
-    )
+    evidence = incidents.withColumn("schema_findings", schema_findings.scalar())
     document = to_json_object({name: name for name in evidence.columns})
-    return evidence.selectExpr(
-        "source_file", "batch_date", f"{text(INSTRUCTIONS + EVIDENCE_HEADING)} || {document} AS prompt"
-    )
+    prompt = f"{text(INSTRUCTIONS + EVIDENCE_HEADING)} || {document}"
+    return evidence.selectExpr("source_file", "batch_date", f"{prompt} AS prompt")
 
 
 def ask_model(

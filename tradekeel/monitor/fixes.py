@@ -7,8 +7,9 @@ There are two. ``duplicate_rows`` removes all but the first copy of each trade i
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradekeel.functions.literals import text
+from tradekeel.functions.literals import exprs, text
 from tradekeel.monitor.issues import in_handling_order
+from tradekeel.operators.lookup import lookup_join
 from tradekeel.operators.ranking import latest_per_key
 
 # The audit log's wording for the two fixes. The trade table admits no row without an account.
@@ -16,8 +17,6 @@ REMOVAL_MESSAGE = "Removed %d duplicate rows from %s"
 MAPPING_MESSAGE = "uid→user_id mapping: %d rows OK, 0 rows with NULL user_id in %s"
 MESSAGE_SEPARATOR = " | "
 
-REMOVES_DUPLICATES = "array_contains(fixes, 'duplicate_rows')"
-
 
 def standing_auto_fixes(actions: DataFrame) -> DataFrame:
     """The files whose latest recorded decision is ``auto_fix``, each with that ``action_id``."""
@@ -28,15 +27,19 @@ def standing_auto_fixes(actions: DataFrame) -> DataFrame:
     return latest.where("decision = 'auto_fix'").drop("decided_at")
 
 
-def with_fixes(decisions: DataFrame, issues: DataFrame) -> DataFrame:
-    """Add ``fixes``: for an ``auto_fix`` file, its fixable issues' checks in handling order."""
-    fixable = (
-        issues.where("check_name IN ('duplicate_rows', 'schema_drift')")
+def fix_orders(decisions: DataFrame, issues: DataFrame) -> DataFrame:
+    """Per ``auto_fix`` file with fixable issues: their checks in handling order, as ``fixes``."""
+    approved = decisions.where("decision = 'auto_fix'").select("source_file")
+    fixable = issues.where("check_name IN ('duplicate_rows', 'schema_drift')")
+    return (
+        lookup_join(fixable, approved, ["source_file"], "left_semi")
         .groupBy("source_file")
-        .agg(F.expr(f"{in_handling_order('check_name')} AS _fixable"))
-    )
-    return decisions.join(fixable, "source_file", "left").selectExpr(
-        "* EXCEPT (_fixable)", "if(decision = 'auto_fix', _fixable, NULL) AS fixes"
+        .agg(
+            *exprs(
+                f"{in_handling_order('check_name')} AS fixes",
+                "bool_or(check_name = 'duplicate_rows') AS removes_duplicates",
+            )
+        )
     )
 
 

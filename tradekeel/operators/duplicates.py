@@ -14,6 +14,21 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counted.where("copies > 1")
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch where it first occurs. Needs update mode.
+
+    A stream's ``dropDuplicates`` shuffles every copy to one task; an aggregate combines them first.
+    All rows of a batch share one timestamp, so a row is new as long as it was seen at only one.
+    """
+    return (
+        stream.selectExpr("*", "current_timestamp() AS _seen_at")
+        .groupBy(*stream.columns)
+        .agg(*exprs("min(_seen_at) = max(_seen_at) AS _is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
+
+
 def surplus_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every copy of a key but the one with the lowest id.
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradekeel.operators.sizing import fits_broadcast, shuffle_partitions
 from tradekeel.scratch import materialize
 
 # A key counts as hot from this share of the rows on, so there are at most 500 hot keys.
@@ -27,24 +28,14 @@ def lookup_join(
     seems larger is computed first and measured. If it really is larger, both sides are shuffled
     and each hot key is spread over all partitions.
     """
-    if not _fits_broadcast(lookup):
+    if not fits_broadcast(lookup):
         lookup = materialize(lookup)
-        if not _fits_broadcast(lookup):
+        if not fits_broadcast(lookup):
             rows, lookup = _salt_hot_keys(rows, lookup, on)
             return _equi_join(rows, lookup, [*on, "_salt"], how, nulls_equal).drop("_salt")
     return _equi_join(rows, lookup, on, how, nulls_equal)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's idea of the size of ``rows``; for a plain scan, the size of its files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def _fits_broadcast(lookup: DataFrame) -> bool:
-    settings = lookup.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(lookup) <= max(settings.autoBroadcastJoinThreshold(), 0)
-
-
 def _equi_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, nulls_equal: bool
 ) -> DataFrame:
@@ -71,7 +62,7 @@ def _salt_hot_keys(
         sample = rows.selectExpr(f"{fingerprint} AS key").sample(HOT_KEY_SAMPLE, seed=0)
         hot = ", ".join(f"{key}L" for key in sample.freqItems(["key"], HOT_KEY_SHARE).first()[0])
         is_hot = f"{fingerprint} IN ({hot})" if hot else "false"
-        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = shuffle_partitions(rows)
     return (
         rows.selectExpr("*", f"if({is_hot}, spark_partition_id() % {salts}, 0) AS _salt"),
         lookup.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _salt"),

@@ -30,20 +30,17 @@ def nearest_join(
     that neither multiplies nor regroups the events.
     """
     slot, limit = in_micros(resolution), in_micros(tolerance)
-    reach = -(-limit // slot)
     carried = [name for name in series.columns if name not in by]
+    reached = f"sequence((_row._at - {limit}) div {slot}, (_row._at + {limit}) div {slot})"
     neighbours = (
-        series.selectExpr(
-            *by,
-            f"struct({micros(series_time)} AS _at, {', '.join(carried)}) AS _row",
-            f"explode(sequence({-reach}, {reach})) AS _shift",
-        )
-        .groupBy(*by, *exprs(f"_row._at div {slot} + _shift AS _slot"))
+        series.selectExpr(*by, f"struct({micros(series_time)} AS _at, {', '.join(carried)}) AS _row")
+        .selectExpr("*", f"_row._at div {slot} AS _own", f"explode({reached}) AS _slot")
+        .groupBy("_slot", *by)
         .agg(
             *exprs(
-                "max(if(_shift > 0, _row, NULL)) AS _before",
-                "max(if(_shift = 0, _row, NULL)) AS _within",
-                "min(if(_shift < 0, _row, NULL)) AS _after",
+                "max(if(_own < _slot, _row, NULL)) AS _before",
+                "max(if(_own = _slot, _row, NULL)) AS _within",
+                "min(if(_own > _slot, _row, NULL)) AS _after",
             )
         )
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tradekeel.functions.literals import exprs
 from tradekeel.operators.lookup import lookup_join
+from tradekeel.operators.sizing import task_count
 from tradekeel.scratch import checkpoint, materialize
 
 Order = Sequence[Column | str]
@@ -52,9 +53,9 @@ def running_totals(
     adds what its group has gathered in earlier slices.
     """
     # The cuts come from a sample, so they are fixed before the slices are read twice.
-    sliced = checkpoint(
-        rows.repartitionByRange(*by, *order).selectExpr("*", "spark_partition_id() AS _slice")
-    )
+    slices = task_count(rows)
+    cut = rows.repartitionByRange(slices, *by, *order)
+    sliced = checkpoint(cut.selectExpr("*", "spark_partition_id() AS _slice"))
     piece = [*by, "_slice"]
     group = f"PARTITION BY {', '.join(by)}" if by else ""
     earlier = f"{group} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -75,7 +76,7 @@ def running_totals(
     whole = whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sums = {name: F.expr(f"sum({amount})") for name, amount in amounts.items()}
     # Hashed, several slices could land in one partition.
-    local = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice").withColumns(
+    local = sliced.repartitionById(slices, "_slice").withColumns(
         {f"_{name}_so_far": total.over(so_far) for name, total in sums.items()}
         | {f"_{name}_whole": total.over(whole) for name, total in sums.items()}
     )

@@ -42,11 +42,14 @@ def apply_fixes(change: Transaction, decisions: DataFrame, issues: DataFrame) ->
 
     Returns all decisions with ``rows_removed``, ``rows_left`` and their final ``action_taken``.
     """
-    planned = materialize(fixes.with_fixes(decisions, issues))
-    losses = remove_duplicates(change, planned.where(fixes.REMOVES_DUPLICATES))
+    decisions = materialize(decisions)
+    orders = fixes.fix_orders(decisions, issues)
+    to_repair = decisions.join(orders.where("removes_duplicates"), "source_file", "left_semi")
+    losses = remove_duplicates(change, to_repair)
     sizes = batch_sizes(change.before.read(TRADES)).drop("ingested_at")
     outcomes = (
-        planned.join(losses, "source_file", "left")
+        decisions.join(orders, "source_file", "left")
+        .join(losses, "source_file", "left")
         .join(sizes, "source_file", "left")
         .fillna(0, ["rows_removed", "rows_loaded"])
         .selectExpr("* EXCEPT (rows_loaded)", "rows_loaded - rows_removed AS rows_left")

@@ -1,11 +1,14 @@
 """How the checks have fared over the whole log."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from tradekeel.functions.json_values import as_number, json_object, member
 from tradekeel.functions.literals import exprs, text, text_list
 from tradekeel.functions.times import seconds_between
 from tradekeel.operators.ranking import running_totals
+from tradekeel.operators.sizing import spread
 
 # The member of its details in which each check reports what it measured.
 MEASUREMENTS = {
@@ -17,13 +20,13 @@ MEASUREMENTS = {
 }
 
 
-def with_measurement(results: DataFrame) -> DataFrame:
-    """Add each result's ``measurement``, null unless its details hold it as a JSON number."""
+def with_measurement(results: DataFrame, checks: Collection[str] = tuple(MEASUREMENTS)) -> DataFrame:
+    """Add the ``measurement`` of these checks, null unless their details hold it as a number."""
     picks = " ".join(
-        f"WHEN {text(check)} THEN {member('found', name)}" for check, name in MEASUREMENTS.items()
+        f"WHEN {text(check)} THEN {member('found', MEASUREMENTS[check])}" for check in checks
     )
     value = f"transform(array({json_object('details')}), found -> CASE check_name {picks} END)[0]"
-    is_measured = f"check_name IN ({text_list(MEASUREMENTS)})"
+    is_measured = f"check_name IN ({text_list(checks)})"
     return results.selectExpr(
         "*", f"if({is_measured}, double({as_number(value)}), NULL) AS measurement"
     )
@@ -31,8 +34,9 @@ def with_measurement(results: DataFrame) -> DataFrame:
 
 def daily_check_outcomes(results: DataFrame) -> DataFrame:
     """Per day and check: results by status, and the mean and highest measurement."""
+    dated = results.where("checked_at IS NOT NULL AND check_name IS NOT NULL")
     return (
-        with_measurement(results.where("checked_at IS NOT NULL AND check_name IS NOT NULL"))
+        with_measurement(spread(dated))
         .groupBy(*exprs("date(checked_at) AS check_date", "check_name"))
         .agg(
             *exprs(

@@ -21,7 +21,8 @@ from tradekeel.functions.literals import exprs, text
 from tradekeel.functions.parsing import first_date_in
 from tradekeel.schemas import PRICE_PAYLOADS, RECEIPTS, Table
 
-LINES_PER_PART = 1 << 22
+# A restored file is cut into enough parts to keep all cores busy, within these bounds.
+MIN_PART_LINES, MAX_PART_LINES = 10_000, 4_000_000
 _SUBFOLDERS = {RECEIPTS: "receipts", PRICE_PAYLOADS: "prices"}
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "mode": "FAILFAST"}
 
@@ -79,9 +80,10 @@ class Landing:
         """
         drop = Folder(self.spark, self.folder.child(f"files/{uuid.uuid4().hex}"))
         drop.make()
+        share = lines.count() // (4 * self.spark.sparkContext.defaultParallelism)
         texts = lines.selectExpr(
             "delivery_id",
-            f"line_no div {LINES_PER_PART} AS part",
+            f"line_no div {min(max(share, MIN_PART_LINES), MAX_PART_LINES)} AS part",
             "line_no",
             r"line || '\r\n' AS text",
         )

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tradekeel.functions.literals import exprs
 from tradekeel.functions.times import hour_number, hour_start, in_micros, micros
 from tradekeel.ingest.payloads import grade_completeness, parse_payloads
+from tradekeel.operators.duplicates import first_sightings
 from tradekeel.operators.lookup import lookup_join
 from tradekeel.operators.ranking import latest_per_key
 from tradekeel.plans.price_ingest import append_fetches
@@ -60,17 +61,13 @@ def start_price_outages(
 
     A late fetch may join two stored outages, which the merged one then replaces.
     """
-    incomplete = (
-        grade_completeness(parse_payloads(payloads.where("source IS NOT NULL")))
-        .where("rows_loaded < expected")
-        .dropDuplicates(["fetch_id"])
-        .selectExpr(
-            "source",
-            "fetched_at AS started_at",
-            "fetched_at AS ended_at",
-            "1L AS fetches",
-            "bigint(rows_loaded = 0) AS empty_fetches",
-        )
+    graded = grade_completeness(parse_payloads(payloads.where("source IS NOT NULL")))
+    incomplete = first_sightings(graded.where("rows_loaded < expected")).selectExpr(
+        "source",
+        "fetched_at AS started_at",
+        "fetched_at AS ended_at",
+        "1L AS fetches",
+        "bigint(rows_loaded = 0) AS empty_fetches",
     )
 
     def merge(change: Transaction, fetches: DataFrame) -> None:

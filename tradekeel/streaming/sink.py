@@ -28,7 +28,6 @@ def write_batches(
     name: str,
     apply: Callable[[Transaction, DataFrame], object],
     every: str | None = None,
-    output_mode: str = "append",
     keep_compact: Table | None = None,
 ) -> StreamingQuery:
     """Start a query that applies each micro-batch in one transaction.
@@ -62,7 +61,7 @@ def write_batches(
                 warehouse.compact(keep_compact)
 
     writer = (
-        stream.writeStream.outputMode(output_mode)
+        stream.writeStream.outputMode("update")
         .option("checkpointLocation", warehouse.folder.child(f"_checkpoints/{name}"))
         .foreachBatch(commit)
     )
@@ -90,7 +89,6 @@ def upsert_into(
         table.name,
         lambda change, batch: change.upsert(table, batch),
         every,
-        output_mode="update",
         keep_compact=table,
     )
 

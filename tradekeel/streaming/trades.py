@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tradekeel.functions.literals import exprs
+from tradekeel.operators.duplicates import first_sightings
 from tradekeel.plans.trade_ingest import ingest_receipts
 from tradekeel.quality.batches import IN_A_BATCH
 from tradekeel.schemas import (
@@ -44,7 +45,7 @@ def start_trade_dedupe(
 ) -> StreamingQuery:
     """Store each file's distinct trades once, however long after the first a copy comes."""
     trades = raw_trades.where(IN_A_BATCH).selectExpr(*DISTINCT_TRADES.columns)
-    return append_to(trades.dropDuplicates(), warehouse, DISTINCT_TRADES, every)
+    return append_to(first_sightings(trades), warehouse, DISTINCT_TRADES, every)
 
 
 def start_trade_valuation(
