@@ -20,7 +20,7 @@ from tradekeel.schemas import Table
 from tradekeel.sources.snapshot import DATASET_NAMES
 
 DAYS = [datetime(2025, 3, day) for day in (2, 8, 9, 9, 9, 16, 27, 30)]
-USERS = ["ann", "ann", "ann", " ann ", "Ann", "bob", "\tbob", "zoë", 'desk "7", east', "", "a\r\nb"]
+USERS = [*["ann"] * 3, " ann ", "Ann", "bob", "\tbob", "zoë", 'desk "7", east', "", "a\r\nb"]
 COINS = ["BTC", "BTC", "BTC", " btc", "ETH", "eth ", "SOL", "USDT", "ZZZ", "\u00a0BTC", ""]
 SIDES = ["buy", "buy", "sell", "sell", " BUY", "Sell ", "hold", "", None]
 QUANTITIES = ["1", "1", "2.5", "0.00000001", "123456789012.12345678", "0", "-3", None, None]
@@ -205,7 +205,8 @@ class Draw(random.Random):
         entries += ['{"usd": "7"}', '{"usd": 0}', '{"usd": 1e-9}', '{"usd": 1e16}', "[5]", "null"]
         assets = [*schemas.ASSET_SYMBOLS, "Bitcoin"]
         whole = "{" + ",\n".join(f"{json.dumps(a)}: {self.choice(entries)}" for a in assets) + "}"
-        return self.choice([whole] * 14 + [whole[:-1], whole + "}", f"[{whole}]", "<html>", "", None])
+        damaged = [whole[:-1], whole + "}", f"[{whole}]", "<html>", "", None]
+        return self.choice([whole] * 14 + damaged)
 
     def result(self, number: int) -> tuple:
         return (

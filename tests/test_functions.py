@@ -84,7 +84,8 @@ def test_a_sum_with_an_overflowed_part_is_null(spark):
 
 
 def test_percentages_round_halves_to_even(spark):
-    shown = evaluate(spark, ["0.125", "0.135", "1", None], amounts.whole_percent("x"), "decimal(5,4)")
+    shares = ["0.125", "0.135", "1", None]
+    shown = evaluate(spark, shares, amounts.whole_percent("x"), "decimal(5,4)")
     assert shown == ["12%", "14%", "100%", "—"]
 
 

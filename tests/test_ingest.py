@@ -137,9 +137,9 @@ def test_an_interrupted_load_changes_nothing_and_one_day_can_be_loaded_alone(
     def stop(*_):
         raise InterruptedError
 
-    name = "trades_2025-03-10.csv"
+    name, next_day = "trades_2025-03-10.csv", "trades_2025-03-11.csv"
     fill(warehouse, {TRADES: [trade(1, source_file=name)]})
-    deliver("12 06:00", {name: [HEADER, line("bob")], "trades_2025-03-11.csv": [HEADER, line("cy")]})
+    deliver("12 06:00", {name: [HEADER, line("bob")], next_day: [HEADER, line("cy")]})
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(trade_ingest, "check_load", stop)
         ingest_trade_files(warehouse, landing, NOW)
@@ -195,14 +195,15 @@ def test_each_fetch_is_appended_once_with_ids_that_rise(spark, warehouse):
     assert [row[0] for row in log] == list(range(1, 20))
     assert log[0][1:3] == ("fail", "prices_2025-03-10.json")
     assert log[1][1:3] == ("warning", "prices_2025-03-10_north.json")
-    assert json.loads(log[1][3]) == dict(fetched_at="2025-03-10 10:30:00", rows_loaded=1, expected=4)
+    details = json.loads(log[1][3])
+    assert details == {"fetched_at": "2025-03-10 10:30:00", "rows_loaded": 1, "expected": 4}
 
 
 def test_an_export_replaces_the_last_one_and_can_be_ingested(spark, tmp_path, warehouse, landing):
     location = str(tmp_path / "export")
     csv_export.export_daily_csv(frame(spark, TRADES, [trade(1, trade_time=NOW)]), location)
     rows = [
-        trade(1, user_id=' #"zoë", \\ ', quantity="0.00000001", trade_time=at("10 10:00:00.000100")),
+        trade(1, user_id=' #"zoë", \\ ', quantity="0.00000001", trade_time=at("10 10:00:00.0001")),
         trade(2, user_id="#", quantity=0),
     ]
     trades = frame(spark, TRADES, rows)

@@ -1,6 +1,5 @@
 """The models on held-out history, and that they never see what they are asked to predict."""
 
-import re
 from datetime import date, datetime
 
 import numpy as np
@@ -118,7 +117,8 @@ def test_rescaled_and_one_sided_files_rank_first(spark):
 def test_diagnosis_groups_explain_much_of_the_variation_in_wording(spark, sample):
     grouped = queries.group_diagnoses(spark, data_folder("sf0.01"))
     found = grouped.join(sample.read(ACTIONS), F.expr("action_id = id")).toPandas()
-    found["words"] = [frozenset(map(str.lower, re.findall("[A-Za-z]+", d))) for d in found.diagnosis]
+    runs = found.diagnosis.str.findall("[A-Za-z]+")
+    found["words"] = [frozenset(map(str.lower, words)) for words in runs]
     vocabulary = sorted(frozenset.union(*found.words))
     vectors = np.array([[(w in ws) / len(ws) ** 0.5 for w in vocabulary] for ws in found.words])
 

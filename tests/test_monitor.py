@@ -3,6 +3,7 @@
 import json
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
@@ -158,17 +159,17 @@ def test_a_model_is_shown_the_evidence_and_its_decision_is_carried_out(spark, tr
     layout = "source_file string, size_bytes bigint, header array<string>, line_count bigint"
     landed = frame(spark, layout, [("a.csv", 120, ["uid"], 4)])
     registry = frame(spark, REGISTRY, [("raw.trades", "fee", "numeric")])
-    trades = troubled.read(TRADES)
-    monitoring.run_monitor(
-        troubled, NOW, lambda found: assistant.decide_by_model(found, trades, landed, registry, model)
-    )
+    sources = dict(trades=troubled.read(TRADES), landed_files=landed, registry=registry)
+    decide = partial(assistant.decide_by_model, model=model, **sources)
+    monitoring.run_monitor(troubled, NOW, decide)
     assert ids(troubled) == [1, 3, 4, 5]
-    first, second = (json.loads(row[1]) for row in tuples(troubled.read(ACTIONS), "id", "diagnosis"))
+    recorded = tuples(troubled.read(ACTIONS), "id", "diagnosis")
+    first, second = (json.loads(diagnosis) for _, diagnosis in recorded)
     assert [found["check_name"] for found in first["issues"]] == ["schema_drift", "duplicate_rows"]
     assert first["delivered_file"] == {"size_bytes": 120, "header": ["uid"], "line_count": 4}
     assert [row["id"] for row in first["example_rows"]] == [5, 6, 7]
     assert first["repeated_trades"][0]["cnt"] == 3
-    assert ("fee", "missing") in [(c["column_name"], c["finding"]) for c in first["schema_findings"]]
+    assert {c["column_name"]: c["finding"] for c in first["schema_findings"]}["fee"] == "missing"
     assert second["delivered_file"] is None
 
 

@@ -34,7 +34,8 @@ def test_duplicates_fail_only_above_one_group_in_twenty_rows(spark):
         for n in range(100)
     ]
     graded = batches.check_duplicate_rows(frame(spark, TRADES, rows))
-    assert tuples(graded, "duplicate_groups", "status") == [(0, "pass"), (5, "warning"), (6, "fail")]
+    statuses = dict(tuples(graded, "duplicate_groups", "status"))
+    assert statuses == {0: "pass", 5: "warning", 6: "fail"}
 
 
 def test_volume_is_graded_against_the_week_before(spark):

@@ -26,7 +26,8 @@ QUERIES = {name: query for name, query in all_queries().items() if has_spec(name
 def runs(request, spark, odd_folder):
     """The folder and each selected query's future result. They run side by side to save time."""
     folder = odd_folder if request.param == "odd" else data_folder("sf0.01")
-    cases = (item.callspec.params for item in request.session.items if item.module is request.module)
+    selected = request.session.items
+    cases = (test.callspec.params for test in selected if test.module is request.module)
     names = [case["name"] for case in cases if case["runs"] == request.param]
 
     def run(name):

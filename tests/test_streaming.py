@@ -87,7 +87,8 @@ def test_files_may_arrive_in_any_order(spark, odd_folder, warehouse, landing):
         SELECT * EXCLUDE (delivery_id, line_no) FROM ({spec_sql("parse_trade_rows")})
         SEMI JOIN ({spec_sql("latest_accepted_deliveries")}) USING (delivery_id)"""
     assert_matches_sql(warehouse.read(schemas.TRADES).drop("id"), expected, odd_folder)
-    assert warehouse.read(schemas.CHECK_RESULTS).count() == 5 * warehouse.read(schemas.LOADS).count()
+    loads = warehouse.read(schemas.LOADS).count()
+    assert warehouse.read(schemas.CHECK_RESULTS).count() == 5 * loads
 
 
 def test_a_late_fetch_joins_two_outages(spark, warehouse, landing):

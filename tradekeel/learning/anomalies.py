@@ -63,7 +63,8 @@ def score_batch_anomalies(trades: DataFrame) -> DataFrame:
         )
         .selectExpr("* EXCEPT (oddest)", "oddest.*")
     )
-    return number_rows(scored, [], [F.desc("passes_checks"), F.desc("anomaly_score"), "source_file"])
+    order = [F.desc("passes_checks"), F.desc("anomaly_score"), "source_file"]
+    return number_rows(scored, [], order)
 
 
 def _batch_traits(trades: DataFrame) -> DataFrame:

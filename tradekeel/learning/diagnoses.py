@@ -37,6 +37,8 @@ def group_diagnoses(actions: DataFrame, groups: int = 12, starts: int = 3) -> Da
 
 def _with_vectors(rows: DataFrame) -> DataFrame:
     """Add ``features``: which of the ``words`` are present, scaled to length 1."""
-    hashing = HashingTF(inputCol="words", outputCol="present", numFeatures=WORD_BUCKETS, binary=True)
+    hashing = HashingTF(
+        inputCol="words", outputCol="present", numFeatures=WORD_BUCKETS, binary=True
+    )
     scaling = Normalizer(inputCol="present", outputCol="features")
     return scaling.transform(hashing.transform(rows)).drop("words", "present")

@@ -34,8 +34,8 @@ def incident_profiles(issues: DataFrame) -> DataFrame:
     signs += [f"max(severity) = {level}" for level in range(len(DECISIONS))]
     signs += [
         f"count_if(severity = {len(DECISIONS) - 1} AND status = 'fail') > 0",
-        "max(if(check_name = 'duplicate_rows', least(greatest(measurement, 0), 1), 0))",
-        "log1p(max(if(check_name = 'quantity_type_error', least(greatest(measurement, 0), 1e9), 0)))",
+        _worst_measurement("duplicate_rows", at_most=1),
+        f"log1p({_worst_measurement('quantity_type_error', at_most=10**9)})",
     ]
     return (
         with_measurement(with_severity(issues), ["duplicate_rows", "quantity_type_error"])
@@ -97,6 +97,10 @@ def learn_approval_outcome(
     )
 
 
+def _worst_measurement(check: str, at_most: int) -> str:
+    return f"max(if(check_name = {text(check)}, least(greatest(measurement, 0), {at_most}), 0))"
+
+
 def _doubles(values: list[str]) -> str:
     return f"array({', '.join(f'double({value})' for value in values)})"
 

@@ -40,11 +40,8 @@ def _fit_prior(accounts: DataFrame) -> tuple[float, float]:
 
     By the method of moments: the more alike two trades of one account are, the less it deserves.
     """
-    count, share, both_buys = (
-        accounts.where("trades > 1")
-        .selectExpr("count(*)", "avg(buys / trades)", "avg(buys * (buys - 1) / trades / (trades - 1))")
-        .first()
-    )
+    moments = ("count(*)", "avg(buys / trades)", "avg(buys / trades * (buys - 1) / (trades - 1))")
+    count, share, both_buys = accounts.where("trades > 1").selectExpr(*moments).first()
     if not count or share in (0, 1):
         return 0.5, 2.0
     correlation = min(max((both_buys - share**2) / (share * (1 - share)), 0.001), 0.5)

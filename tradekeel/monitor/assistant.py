@@ -1,7 +1,7 @@
 """Having a language model diagnose incidents.
 
 Spark gathers the evidence for all incidents at once, so the model needs one call per incident and
-no access to the warehouse. Any model will do that can be wrapped as a function from prompt to reply.
+no access to the warehouse. A model is any function from prompt to reply.
 """
 
 import time
@@ -64,11 +64,12 @@ def incident_prompts(
         )
     )
     affected = trades_of_files(trades, issues)
+    profile = "struct(size_bytes, header, line_count)"
     for findings in (
         batch_measures(affected),
         _listed_per_file(sample_bad_rows(affected), "example_rows"),
         _listed_per_file(sample_duplicates(affected), "repeated_trades"),
-        landed_files.selectExpr("source_file", "(size_bytes, header, line_count) AS delivered_file"),
+        landed_files.selectExpr("source_file", f"{profile} AS delivered_file"),
     ):
         incidents = incidents.join(findings, "source_file", "left")
     schema_findings = (
@@ -114,9 +115,9 @@ def ask_model(
                 rest = batch.drop_columns(["prompt"])
                 yield rest.append_column("reply", replies).append_column("error", errors)
 
-    layout = prompts.selectExpr("* EXCEPT (prompt)", "string(NULL) AS reply", "string(NULL) AS error")
+    layout = f"{prompts.drop('prompt').schema.toDDL()}, reply string, error string"
     spread = prompts.repartition(tasks or prompts.sparkSession.sparkContext.defaultParallelism)
-    return materialize(spread.mapInArrow(answer, layout.schema))
+    return materialize(spread.mapInArrow(answer, layout))
 
 
 def decide_by_model(

@@ -59,12 +59,13 @@ def parse_decisions(replies: DataFrame) -> DataFrame:
         stated("action", "''"),
     )
     needed = ("_answer", "_decision", "_confidence", "_diagnosis", "_action")
+    fallback = f"if(reply != '', {excerpt}, {text(EMPTY_REPLY_DIAGNOSIS)})"
     return fields.selectExpr(
         *replies.columns,
         " AND ".join(f"{name} IS NOT NULL" for name in needed) + " AS parsed",
         f"if(parsed, _decision, {text(DEFAULT_DECISION)}) AS decision",
         f"if(parsed, _confidence, {UNREADABLE_CONFIDENCE}D) AS confidence",
-        f"if(parsed, _diagnosis, if(reply != '', {excerpt}, {text(EMPTY_REPLY_DIAGNOSIS)})) AS diagnosis",
+        f"if(parsed, _diagnosis, {fallback}) AS diagnosis",
         f"if(parsed, _action, {text(UNREADABLE_ACTION)}) AS action_taken",
     )
 

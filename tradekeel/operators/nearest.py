@@ -31,9 +31,10 @@ def nearest_join(
     """
     slot, limit = in_micros(resolution), in_micros(tolerance)
     carried = [name for name in series.columns if name not in by]
+    row = f"struct({micros(series_time)} AS _at, {', '.join(carried)})"
     reached = f"sequence((_row._at - {limit}) div {slot}, (_row._at + {limit}) div {slot})"
     neighbours = (
-        series.selectExpr(*by, f"struct({micros(series_time)} AS _at, {', '.join(carried)}) AS _row")
+        series.selectExpr(*by, f"{row} AS _row")
         .selectExpr("*", f"_row._at div {slot} AS _own", f"explode({reached}) AS _slot")
         .groupBy("_slot", *by)
         .agg(

@@ -27,13 +27,15 @@ def ingest_price_payloads(
         append_fetches(change, payloads, run_time)
 
 
-def append_fetches(change: Transaction, payloads: DataFrame, run_time: datetime) -> DataFrame | None:
+def append_fetches(
+    change: Transaction, payloads: DataFrame, run_time: datetime
+) -> DataFrame | None:
     """Load the fetches not loaded before, and return their ticks; None if there is no such fetch.
 
     Tick ids rise with ``fetch_id``, so among ticks of one instant the latest fetch gets staged.
     """
-    new = distinct_fetches(payloads).join(change.before.read(FETCHES), "fetch_id", "left_anti")
-    fetches, count = enumerate_rows(new, ["fetch_id"])
+    unseen = payloads.join(change.before.read(FETCHES), "fetch_id", "left_anti")
+    fetches, count = enumerate_rows(distinct_fetches(unseen), ["fetch_id"])
     if not count:
         return None
     first_tick = change.reserve_ids(PRICES, count * len(COINS))

@@ -51,7 +51,9 @@ def init_warehouse(
     return setup.init_warehouse(spark, location, run_time).read(REGISTRY)
 
 
-def ingest_trade_files(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def ingest_trade_files(
+    spark: SparkSession, folder: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """The five check results of each file that the trade ingest loads."""
     snapshot = Snapshot(spark, folder)
     warehouse = snapshot.sandbox(TRADES)

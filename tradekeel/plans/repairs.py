@@ -77,7 +77,7 @@ def restore_removed(change: Transaction, repairs: DataFrame) -> None:
 
 
 def undo_rejected_fixes(warehouse: Warehouse, feedback: DataFrame) -> DataFrame:
-    """Undo each removal whose decision has been rejected; returns every removal that was in force."""
+    """Undo each removal whose decision was rejected, and report on all that were in force."""
     with warehouse.transaction() as change:
         verdicts = with_verdicts(change.before.read(ACTIONS), feedback)
         repairs = materialize(

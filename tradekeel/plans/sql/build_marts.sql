@@ -25,7 +25,8 @@ WITH cells AS (
         ('stage_trades', 'accepted_values', ['coin'], ['BTC', 'ETH', 'USDT', 'SOL']),
         ('stage_trades', 'accepted_values', ['side'], ['buy', 'sell']),
         ('stage_hourly_prices', 'not_null', ['coin', 'price_usd', 'fetched_at'], NULL),
-        ('value_trades', 'not_null', ['trade_id', 'user_id', 'coin', 'quantity', 'trade_time'], NULL),
+        ('value_trades', 'not_null',
+         ['trade_id', 'user_id', 'coin', 'quantity', 'trade_time'], NULL),
         ('value_trades', 'unique', ['trade_id'], NULL),
         ('portfolio_value', 'not_null', ['user_id', 'coin'], NULL)
     ) AS listed (model, assertion, tested, allowed)

@@ -19,9 +19,9 @@ def with_venue_and_date(files: DataFrame) -> DataFrame:
 
 def missing_trade_files(trades: DataFrame, receipts: DataFrame) -> DataFrame:
     """The days since a venue's first file for which it has none, neither loaded nor waiting."""
+    mentions = trades.select("source_file").union(receipts.select("source_file"))
     # Cut here, or the name pattern would be pushed below the distinct and run on every trade.
-    names = checkpoint(trades.select("source_file").union(receipts.select("source_file")).distinct())
-    seen = with_venue_and_date(names)
+    seen = with_venue_and_date(checkpoint(mentions.distinct()))
     next_seen = "lead(file_date) OVER (PARTITION BY venue ORDER BY file_date)"
     return (
         seen.withColumn("newest", seen.selectExpr("max(file_date)").scalar())

@@ -1,13 +1,18 @@
 """Holes and implausible ticks in the price history."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradekeel.functions.amounts import usd_value
 from tradekeel.functions.literals import exprs
 from tradekeel.functions.times import hour_number, hour_start
 from tradekeel.operators.lookup import lookup_join
 from tradekeel.operators.ranking import running_totals
-from tradekeel.valuation.staging import latest_per_hour
+from tradekeel.valuation.staging import latest_per_hour, valid_ticks
+
+OUTLIER_FACTOR = 2
 
 
 def price_gaps(ticks: DataFrame, staged_trades: DataFrame) -> DataFrame:
@@ -63,12 +68,17 @@ def daily_median_prices(ticks: DataFrame) -> DataFrame:
     )
 
 
-def price_outliers(ticks: DataFrame, factor: int = 2) -> DataFrame:
+def against_median(priced: DataFrame, time: str, ticks: DataFrame, factor: int) -> DataFrame:
+    """Add the ``median_price_usd`` of the day of ``time``, and whether the price ``is_outlier``."""
+    dated = priced.selectExpr("*", f"date({time}) AS price_date")
+    far_off = f"price_usd > {factor} * median_price_usd OR {factor} * price_usd < median_price_usd"
+    with_median = lookup_join(dated, daily_median_prices(ticks), ["coin", "price_date"], "inner")
+    return with_median.selectExpr("*", f"{far_off} AS is_outlier")
+
+
+def price_outliers(ticks: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:
     """Ticks more than ``factor`` times off their day's median, and whether they got ``staged``."""
-    dated = ticks.selectExpr("*", "date(fetched_at) AS price_date")
-    outliers = lookup_join(dated, daily_median_prices(ticks), ["coin", "price_date"]).where(
-        f"price_usd > {factor} * median_price_usd OR {factor} * price_usd < median_price_usd"
-    )
+    outliers = against_median(ticks, "fetched_at", ticks, factor).where("is_outlier")
     staged = latest_per_hour(ticks.select("id", "coin", "fetched_at"))
     return outliers.join(staged.selectExpr("id", "true AS staged"), "id", "left").selectExpr(
         "id",
@@ -78,3 +88,47 @@ def price_outliers(ticks: DataFrame, factor: int = 2) -> DataFrame:
         "median_price_usd",
         "staged IS NOT NULL AS staged",
     )
+
+
+def misvalued_trades(
+    valued_trades: DataFrame, ticks: DataFrame, factor: int = OUTLIER_FACTOR
+) -> DataFrame:
+    """The trades that were valued at an outlier, and their value at that day's median instead."""
+    judged = against_median(valued_trades, "price_fetched_at", ticks, factor)
+    return judged.where("is_outlier").selectExpr(
+        "trade_id",
+        "user_id",
+        "coin",
+        "price_fetched_at",
+        "price_usd",
+        "median_price_usd",
+        "trade_value_usd",
+        f"{usd_value('quantity', 'median_price_usd')} AS value_at_median_usd",
+    )
+
+
+def feed_scorecard(raw_prices: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:
+    """Per feed and day, how many of its ticks were invalid, were outliers, and got staged."""
+    ticks = valid_ticks(raw_prices)
+    kinds = {
+        "sent": raw_prices,
+        "valid": ticks,
+        "outlier": against_median(ticks, "fetched_at", ticks, factor).where("is_outlier"),
+        "staged": latest_per_hour(ticks),
+    }
+    sightings = (
+        rows.selectExpr("source", "date(fetched_at) AS price_date", f"'{kind}' AS kind")
+        for kind, rows in kinds.items()
+    )
+    return (
+        reduce(DataFrame.unionByName, sightings)
+        .groupBy("source", "price_date")
+        .agg(
+            *exprs(
+                "count_if(kind = 'sent') AS ticks",
+                "count_if(kind = 'sent') - count_if(kind = 'valid') AS invalid_ticks",
+                "count_if(kind = 'outlier') AS outlier_ticks",
+                "count_if(kind = 'staged') AS staged_ticks",
+            )
+        )
+    )

@@ -114,6 +114,17 @@ def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return prices.price_outliers(staging.valid_ticks(Snapshot(spark, folder).read(PRICES)))
 
 
+def misvalued_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """The trades whose USD value rests on an implausible tick."""
+    ticks = staging.valid_ticks(Snapshot(spark, folder).read(PRICES))
+    return prices.misvalued_trades(value_trades(spark, folder), ticks)
+
+
+def feed_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Each price feed's daily record of invalid, implausible and used ticks."""
+    return prices.feed_scorecard(Snapshot(spark, folder).read(PRICES))
+
+
 def approx_active_traders(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated daily and weekly distinct traders per coin."""
     return sketches.active_traders(stage_trades(spark, folder))

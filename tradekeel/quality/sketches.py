@@ -41,7 +41,9 @@ def active_traders(staged_trades: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
-def trade_quantiles(valued_trades: DataFrame, percentiles: Sequence[int] = (50, 95, 99)) -> DataFrame:
+def trade_quantiles(
+    valued_trades: DataFrame, percentiles: Sequence[int] = (50, 95, 99)
+) -> DataFrame:
     """Per coin, the USD value of an actual trade at about each percentile of trade size."""
     value = "coalesce(double(trade_value_usd), double(quantity) * double(price_usd))"
     shares = ", ".join(f"{percentile / 100}D" for percentile in percentiles)

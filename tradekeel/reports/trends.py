@@ -20,7 +20,9 @@ MEASUREMENTS = {
 }
 
 
-def with_measurement(results: DataFrame, checks: Collection[str] = tuple(MEASUREMENTS)) -> DataFrame:
+def with_measurement(
+    results: DataFrame, checks: Collection[str] = tuple(MEASUREMENTS)
+) -> DataFrame:
     """Add the ``measurement`` of these checks, null unless their details hold it as a number."""
     picks = " ".join(
         f"WHEN {text(check)} THEN {member('found', MEASUREMENTS[check])}" for check in checks

@@ -25,6 +25,9 @@ from tradekeel.schemas import Table
 
 _MANIFEST = "_manifests/{:010d}.json"
 
+# Paths of Parquet folders, each with the table's revision that wrote it.
+Folders = dict[str, int]
+
 
 class ConcurrentChange(RuntimeError):
     """Another job changed the same table first. Nothing was published; run this one again."""
@@ -39,14 +42,14 @@ class Changes(NamedTuple):
 
 @dataclass
 class TableEntry:
-    """A table's part of the manifest. Folders are listed with the revision that wrote them."""
+    """A table's part of the manifest. Its revision rises by one with every change to it."""
 
     schema: str
     revision: int = 0
     rewritten_at: int = 0
     next_id: int | None = None
-    rows: dict[str, int] = field(default_factory=dict)
-    retired_keys: dict[str, int] = field(default_factory=dict)
+    rows: Folders = field(default_factory=dict)
+    retired_keys: Folders = field(default_factory=dict)
 
 
 def no_rows(spark: SparkSession, table: Table) -> DataFrame:
@@ -84,7 +87,7 @@ class Version:
 
     def highest_id(self, table: Table) -> int:
         """The highest id in the table's files, replaced rows included, or else 0."""
-        folders = list(self.entry(table).rows)
+        folders = self.entry(table).rows
         if not folders:
             return 0
         return self._scan(table, folders).selectExpr("greatest(max(id), 0)").first()[0]
@@ -102,25 +105,26 @@ class Version:
             removed = before.join(self._keys(table, new_keys), F.expr(_same_key(table)), "semi")
         return Changes(self._live_rows(table, new_rows, new_keys), removed)
 
-    def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, table: Table, folders: Folders) -> DataFrame:
         return self.spark.read.schema(f"{table.ddl}, _revision int").parquet(*folders)
 
-    def _keys(self, table: Table, folders: dict[str, int]) -> DataFrame:
-        return self._scan(table, list(folders)).selectExpr(
+    def _keys(self, table: Table, folders: Folders) -> DataFrame:
+        return self._scan(table, folders).selectExpr(
             *(f"{name} AS _retired_{name}" for name in table.key), "_revision AS _retired_at"
         )
 
-    def _live_rows(self, table: Table, rows: dict[str, int], keys: dict[str, int]) -> DataFrame:
+    def _live_rows(self, table: Table, rows: Folders, keys: Folders) -> DataFrame:
         exposed, safe = _split(rows, max(keys.values(), default=0) - 1)
-        live = self._scan(table, list(safe)).drop("_revision") if safe else no_rows(self.spark, table)
+        live = self._scan(table, safe).drop("_revision") if safe else no_rows(self.spark, table)
         if not exposed:
             return live
+        # Both sides are plain scans: few keys get broadcast, and else Spark splits any hot key.
         retired = F.expr(f"{_same_key(table)} AND _retired_at > coalesce(_revision, 0)")
-        survivors = self._scan(table, list(exposed)).join(self._keys(table, keys), retired, "anti")
+        survivors = self._scan(table, exposed).join(self._keys(table, keys), retired, "anti")
         return survivors.drop("_revision").unionByName(live)
 
 
-def _split(folders: dict[str, int], revision: int) -> tuple[dict[str, int], dict[str, int]]:
+def _split(folders: Folders, revision: int) -> tuple[Folders, Folders]:
     """The folders written up to and including ``revision``, and those written after it."""
     return (
         {path: written for path, written in folders.items() if written <= revision},
@@ -199,7 +203,7 @@ class Transaction:
         return entry
 
     def _write(
-        self, table: Table, rows: DataFrame, columns: Sequence[str], *listings: dict[str, int]
+        self, table: Table, rows: DataFrame, columns: Sequence[str], *listings: Folders
     ) -> Future[DataFrame]:
         spark, revision = self.before.spark, self._entry(table).revision
         layer, name = table.name.split(".")
@@ -263,7 +267,7 @@ class Warehouse:
             contested += [n for n in change.marks if latest.marks.get(n) != before.marks.get(n)]
             if contested:
                 raise ConcurrentChange(f"Changed by another job: {', '.join(contested)}")
-            tables = {name: asdict(entry) for name, entry in (latest.tables | change.tables).items()}
-            manifest = json.dumps({"tables": tables, "marks": latest.marks | change.marks})
+            merged = {"tables": latest.tables | change.tables, "marks": latest.marks | change.marks}
+            manifest = json.dumps(merged, default=asdict)
             if self.folder.publish(_MANIFEST.format(latest.number + 1), manifest):
                 return

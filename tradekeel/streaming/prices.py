@@ -78,7 +78,8 @@ def start_price_outages(
         stored = change.before.read(PRICE_OUTAGES)
         known = lookup_join(stored, pieces.select("source").distinct(), ["source"], "left_semi")
         changed = materialize(_merge_outages(known, pieces, gap))
-        change.delete(PRICE_OUTAGES, changed.selectExpr("source", "explode(replaced) AS started_at"))
+        replaced = changed.selectExpr("source", "explode(replaced) AS started_at")
+        change.delete(PRICE_OUTAGES, replaced)
         change.append(PRICE_OUTAGES, changed)
 
     return write_batches(

@@ -95,7 +95,7 @@ def upsert_into(
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves unset. A query copies them at its start."""
+    """Fill in the state settings that the session leaves unset, while a query copies them."""
     unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, _STATE_SETTINGS[name])

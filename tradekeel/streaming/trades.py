@@ -51,7 +51,7 @@ def start_trade_dedupe(
 def start_trade_valuation(
     raw_trades: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Value each trade on arrival, against the hourly prices that the warehouse has at the start."""
+    """Value each trade on arrival, against the hourly prices stored when the query starts."""
     prices = materialize(stage_prices(warehouse.read(PRICES)))
     valued = value_trades(stage_trades(raw_trades), prices)
     return append_to(valued, warehouse, LIVE_TRADE_VALUES, every)
