@@ -13,7 +13,8 @@ from tradekeel.operators.components import connected_components
 from tradekeel.operators.duplicates import surplus_rows
 from tradekeel.operators.lookup import lookup_join
 from tradekeel.operators.nearest import nearest_join
-from tradekeel.operators.ranking import latest_per_key, running_totals
+from tradekeel.operators.pruning import keep_names, within_range
+from tradekeel.operators.ranking import latest_per_key, number_rows, running_totals
 from tradekeel.operators.trailing import trailing_totals
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -32,7 +33,7 @@ def test_a_salted_lookup_equals_a_plain_join(spark, how):
 
 
 def test_a_hot_key_is_spread_over_the_partitions(spark):
-    rows = spark.range(40_000, numPartitions=32).selectExpr("if(id % 10 = 0, id, 7) AS key")
+    rows = spark.range(40_000, numPartitions=2).selectExpr("if(id % 10 = 0, id, 7) AS key", "id")
     lookup = spark.range(40_000).selectExpr("id AS key", "-id AS value")
     with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
         joined = lookup_join(rows, lookup, ["key"])
@@ -93,6 +94,25 @@ def test_running_totals_never_gather_a_group(spark):
     assert max(Counter(partition for _, partition in placed).values()) < 6_000
 
 
+def test_rows_are_numbered_within_groups_that_span_partitions(spark):
+    draw = random.Random(0)
+    rows = [(n, draw.choice([*KEYS, None])) for n in range(300)]
+    numbered = number_rows(frame(spark, "n int, key string", rows), ["key"], [F.desc("n")])
+    assert tuples(numbered) == [(n, key, [k for _, k in rows[n:]].count(key)) for n, key in rows]
+
+
+@pytest.mark.parametrize("wanted", [0, 3, 1500])
+def test_any_number_of_names_is_kept_whole(spark, wanted):
+    rows = spark.range(4000).selectExpr("""concat("it's ", id % 2000) AS name""", "id")
+    kept = keep_names(rows, "name", rows.where(f"id < {wanted}"))
+    assert tuples(kept, "id") == [(n,) for n in range(4000) if n % 2000 < wanted]
+
+
+def test_a_range_includes_its_ends_and_nulls(spark):
+    rows = frame(spark, "n int", [(1,), (2,), (3,), (4,), (5,), (None,)])
+    assert tuples(within_range(rows, "n", rows.where("n IN (2, 4)"))) == [(None,), (2,), (3,), (4,)]
+
+
 def test_trailing_totals_include_both_bounds(spark):
     draw, span = random.Random(0), timedelta(days=7)
     moments = [

@@ -14,6 +14,7 @@ from tradekeel.functions.csv_fields import column_index, header_names, split_fie
 from tradekeel.functions.literals import exprs, once, text
 from tradekeel.functions.parsing import read_amount, read_time
 from tradekeel.operators.lookup import lookup_join
+from tradekeel.operators.pruning import keep_names
 from tradekeel.operators.ranking import first_per_key, latest_per_key
 from tradekeel.schemas import TRADE_KEY
 from tradekeel.scratch import materialize
@@ -147,12 +148,12 @@ def sample_null_users(deliveries: Deliveries, limit: int = 5) -> DataFrame:
 
 def redelivery_diff(deliveries: Deliveries, raw_trades: DataFrame) -> DataFrame:
     """The trades whose number of copies would change if the loaded files were reloaded now."""
-    loaded_names = raw_trades.select("source_file").distinct()
+    loaded = keep_names(raw_trades, "source_file", deliveries.files)
+    accepted = validate(deliveries).where("accepted").select(deliveries.files.columns)
     corrections = materialize(
-        latest_per_file(validate(deliveries).where("accepted").select(deliveries.files.columns))
-        .join(loaded_names, "source_file", "left_semi")
+        latest_per_file(accepted).join(loaded.select("source_file").distinct(), "source_file")
     )
-    old = lookup_join(raw_trades, corrections.select("source_file"), ["source_file"], "left_semi")
+    old = keep_names(raw_trades, "source_file", corrections)
     new = type_rows(Deliveries(corrections, deliveries.lines))
     key = ("source_file", *TRADE_KEY)
     return (

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 
 from tradekeel.functions.json_values import to_json_object
 from tradekeel.functions.literals import exprs, text
-from tradekeel.monitor.issues import trades_of_files
 from tradekeel.monitor.replies import parse_decisions
+from tradekeel.operators.pruning import keep_names
 from tradekeel.quality.batches import batch_measures
 from tradekeel.quality.registry import check_table
 from tradekeel.quality.samples import sample_bad_rows, sample_duplicates
@@ -63,7 +63,7 @@ def incident_prompts(
             )
         )
     )
-    affected = trades_of_files(trades, issues)
+    affected = keep_names(trades, "source_file", issues)
     profile = "struct(size_bytes, header, line_count)"
     for findings in (
         batch_measures(affected),

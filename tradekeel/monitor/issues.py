@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradekeel.functions.literals import exprs, timestamp
-from tradekeel.operators.lookup import lookup_join
+from tradekeel.operators.pruning import keep_names
 from tradekeel.operators.ranking import number_rows
 from tradekeel.quality.batches import batch_measures
 from tradekeel.quality.samples import sample_bad_rows
@@ -81,11 +81,6 @@ def check_run_summary(results: DataFrame) -> DataFrame:
     )
 
 
-def trades_of_files(trades: DataFrame, files: DataFrame) -> DataFrame:
-    """The trades whose ``source_file`` occurs in ``files``."""
-    return lookup_join(trades, files.select("source_file").distinct(), ["source_file"], "left_semi")
-
-
 def build_incidents(issues: DataFrame, trades: DataFrame, receipts: DataFrame) -> DataFrame:
     """One row per file with issues: all of them, and evidence from the file's loaded rows."""
     incidents = issues.groupBy("source_file").agg(
@@ -94,7 +89,7 @@ def build_incidents(issues: DataFrame, trades: DataFrame, receipts: DataFrame) -
             f"{in_handling_order('struct(id, check_name, status, details)')} AS issues",
         )
     )
-    affected = trades_of_files(trades, issues)
+    affected = keep_names(trades, "source_file", issues)
     id_lists = {"null_quantity": "bad_quantity_ids", "null_side": "null_side_ids"}
     examples = (
         sample_bad_rows(affected, tuple(id_lists))

@@ -63,7 +63,10 @@ def _salt_hot_keys(
         hot = ", ".join(f"{key}L" for key in sample.freqItems(["key"], HOT_KEY_SHARE).first()[0])
         is_hot = f"{fingerprint} IN ({hot})" if hot else "false"
         salts = shuffle_partitions(rows)
+    # Ids and line numbers tell a key's rows apart, and unlike a random salt survive a task's retry.
+    numbers = [name for name, kind in rows.dtypes if kind == "bigint"]
+    salt = f"pmod(spark_partition_id() + bigint(hash({', '.join(['0', *numbers])})), {salts})"
     return (
-        rows.selectExpr("*", f"if({is_hot}, spark_partition_id() % {salts}, 0) AS _salt"),
+        rows.selectExpr("*", f"if({is_hot}, int({salt}), 0) AS _salt"),
         lookup.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _salt"),
     )

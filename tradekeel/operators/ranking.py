@@ -53,7 +53,7 @@ def running_totals(
     adds what its group has gathered in earlier slices.
     """
     # The cuts come from a sample, so they are fixed before the slices are read twice.
-    slices = task_count(rows)
+    slices = max(task_count(rows), 2)
     cut = rows.repartitionByRange(slices, *by, *order)
     sliced = checkpoint(cut.selectExpr("*", "spark_partition_id() AS _slice"))
     piece = [*by, "_slice"]

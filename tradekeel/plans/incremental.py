@@ -51,7 +51,8 @@ def refresh_trade_values(warehouse: Warehouse) -> None:
         )
         arrived = stage_trades(trades.added).selectExpr("id AS trade_id", *TRADE_KEY)
         candidates = materialize(exposed.unionByName(arrived, allowMissingColumns=True))
-        valued = with_nearest_price(candidates, _prices_around(before.read(PRICES), candidates))
+        prices = stage_prices(_around(before.read(PRICES), "fetched_at", candidates, "trade_time"))
+        valued = with_nearest_price(candidates, prices)
         change.delete(TRADE_VALUES, vanished)
         change.upsert(
             TRADE_VALUES, valued.where("NOT stored <=> struct(price_usd, price_fetched_at)")
@@ -145,18 +146,18 @@ def _near_ticks(valued_trades: DataFrame, raw_ticks: DataFrame) -> DataFrame:
     hours = valid_ticks(raw_ticks).selectExpr(
         "coin", f"explode(sequence({hour} - 1, {hour} + 1)) AS hour"
     )
-    by_hour = valued_trades.selectExpr("*", f"{hour_number('trade_time')} AS hour")
+    nearby = _around(valued_trades, "trade_time", raw_ticks, "fetched_at")
+    by_hour = nearby.selectExpr("*", f"{hour_number('trade_time')} AS hour")
     return lookup_join(by_hour, hours.distinct(), ["coin", "hour"], "left_semi")
 
 
-def _prices_around(raw_prices: DataFrame, trades: DataFrame) -> DataFrame:
-    """Stage only the stretch of history that holds every hour which can price these trades."""
-    first, last = trades.selectExpr("min(trade_time)", "max(trade_time)").first()
+def _around(rows: DataFrame, time: str, events: DataFrame, event_time: str) -> DataFrame:
+    """Scan only the stretch of history that holds the events' hours and their neighbours whole."""
+    first, last = events.selectExpr(f"min({event_time})", f"max({event_time})").first()
     if first is None:
-        return stage_prices(raw_prices.limit(0))
-    margin = "INTERVAL 2 HOURS"
-    stretch = f"fetched_at BETWEEN {timestamp(first)} - {margin} AND {timestamp(last)} + {margin}"
-    return stage_prices(raw_prices.where(stretch))
+        return rows.limit(0)
+    start, end = f"{timestamp(first)} - INTERVAL 2 HOURS", f"{timestamp(last)} + INTERVAL 2 HOURS"
+    return rows.where(f"{time} BETWEEN {start} AND {end}")
 
 
 def _merge_positions(stored: DataFrame, valued: Changes) -> DataFrame:

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tradekeel.monitor import fixes
 from tradekeel.monitor.feedback import with_verdicts
-from tradekeel.monitor.issues import file_issues, trades_of_files
+from tradekeel.monitor.issues import file_issues
 from tradekeel.operators.duplicates import surplus_rows
 from tradekeel.operators.lookup import lookup_join
+from tradekeel.operators.pruning import keep_names
 from tradekeel.quality.batches import IN_A_BATCH, batch_sizes
 from tradekeel.schemas import ACTIONS, CHECK_RESULTS, REMOVED_TRADES, TRADE_KEY, TRADES
 from tradekeel.scratch import materialize
@@ -22,18 +23,18 @@ def remove_duplicates(change: Transaction, files: DataFrame | None = None) -> Da
     written again.
     """
     trades = change.before.read(TRADES)
+    key = ["source_file", *TRADE_KEY]
     if files is None:
-        chosen = trades.where(IN_A_BATCH).selectExpr("*", "bigint(NULL) AS action_id")
+        surplus = surplus_rows(trades.where(IN_A_BATCH), key).selectExpr("*", "NULL AS action_id")
     else:
-        orders = files.select("source_file", "action_id")
-        chosen = lookup_join(trades, orders, ["source_file"], "inner")
-    surplus = surplus_rows(chosen, ["source_file", *TRADE_KEY])
+        surplus = surplus_rows(keep_names(trades, "source_file", files), key)
+        surplus = lookup_join(surplus, files.select("source_file", "action_id"), ["source_file"])
     removed = change.append(REMOVED_TRADES, surplus).result()
     losses = removed.groupBy("source_file").agg(F.expr("count(*) AS rows_removed"))
     if not removed.isEmpty():
-        kept = trades_of_files(trades, removed).join(removed.select("id"), "id", "left_anti")
+        repaired = keep_names(trades, "source_file", removed)
         change.delete(TRADES, losses)
-        change.append(TRADES, kept)
+        change.append(TRADES, repaired.join(removed.select("id"), "id", "left_anti"))
     return losses
 
 
@@ -46,7 +47,7 @@ def apply_fixes(change: Transaction, decisions: DataFrame, issues: DataFrame) ->
     orders = fixes.fix_orders(decisions, issues)
     to_repair = decisions.join(orders.where("removes_duplicates"), "source_file", "left_semi")
     losses = remove_duplicates(change, to_repair)
-    sizes = batch_sizes(change.before.read(TRADES)).drop("ingested_at")
+    sizes = batch_sizes(keep_names(change.before.read(TRADES), "source_file", decisions))
     outcomes = (
         decisions.join(orders, "source_file", "left")
         .join(losses, "source_file", "left")
@@ -87,7 +88,8 @@ def undo_rejected_fixes(warehouse: Warehouse, feedback: DataFrame) -> DataFrame:
             .join(verdicts.selectExpr("id AS action_id", "verdict"), "action_id", "left")
         )
         restore_removed(change, repairs.where("verdict = 'rejected'"))
-    return repairs.join(batch_sizes(warehouse.read(TRADES)), "source_file", "left").selectExpr(
+    sizes = batch_sizes(keep_names(warehouse.read(TRADES), "source_file", repairs))
+    return repairs.join(sizes, "source_file", "left").selectExpr(
         "source_file",
         "action_id",
         "verdict",

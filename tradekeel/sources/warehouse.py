@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradekeel.filesystem import Folder
+from tradekeel.operators.pruning import within_range
 from tradekeel.schemas import Table
 
 _MANIFEST = "_manifests/{:010d}.json"
@@ -101,8 +102,10 @@ class Version:
         old_keys, new_keys = _split(entry.retired_keys, since)
         removed = no_rows(self.spark, table)
         if new_keys:
+            keys, leading = self._keys(table, new_keys), table.key[0]
             before = self._live_rows(table, old_rows, old_keys)
-            removed = before.join(self._keys(table, new_keys), F.expr(_same_key(table)), "semi")
+            nearby = within_range(before, leading, keys.select(f"_retired_{leading}"))
+            removed = nearby.join(keys, F.expr(_same_key(table)), "semi")
         return Changes(self._live_rows(table, new_rows, new_keys), removed)
 
     def _scan(self, table: Table, folders: Folders) -> DataFrame:
