@@ -204,7 +204,7 @@ def test_an_export_replaces_the_last_one_and_can_be_ingested(spark, tmp_path, wa
     csv_export.export_daily_csv(frame(spark, TRADES, [trade(1, trade_time=NOW)]), location)
     rows = [
         trade(1, user_id=' #"zoë", \\ ', quantity="0.00000001", trade_time=at("10 10:00:00.0001")),
-        trade(2, user_id="#", quantity=0),
+        trade(2, user_id='#"\0', quantity=0),
     ]
     trades = frame(spark, TRADES, rows)
     folder = csv_export.export_daily_csv(trades, location)

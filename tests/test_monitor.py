@@ -10,6 +10,7 @@ import pytest
 from tests.support import at, fill, frame, issue, trade, tuples
 from tradekeel.ingest.deliveries import from_lines
 from tradekeel.monitor import assistant
+from tradekeel.monitor.policy import decide_by_policy
 from tradekeel.monitor.replies import DECISION_COLUMNS, parse_decisions
 from tradekeel.plans import monitoring, repairs
 from tradekeel.plans.trade_ingest import replace_batches
@@ -76,6 +77,12 @@ def test_replies_fall_back_on_defaults_or_escalate(spark):
     assert {row[0]: row[1:] for row in tuples(parsed, "reply", *DECISION_COLUMNS[:3])} == outcomes
 
 
+def test_a_stricter_policy_can_be_given(troubled):
+    issues = troubled.read(CHECK_RESULTS).where("source_file = 'a.csv'")
+    decided = decide_by_policy(issues, {"duplicate_rows": "needs_approval"})
+    assert tuples(decided, "decision", "cause") == [("needs_approval", "duplicate_rows")]
+
+
 def test_each_incident_is_handled_once_until_it_has_a_new_issue(troubled):
     monitoring.run_monitor(troubled, NOW, batch_date=date(2025, 3, 10))
     assert (ids(troubled), ids(troubled, REMOVED_TRADES)) == ([1, 2, 3, 4, 5], [6, 7])

@@ -30,6 +30,7 @@ def group_diagnoses(actions: DataFrame, groups: int = 12, starts: int = 3) -> Da
     kmeans = KMeans(k=groups, solver="row", weightCol="count", predictionCol="group_id")
     fits = (kmeans.setSeed(seed).fit(word_sets) for seed in range(starts))
     model = min(fits, key=lambda fit: fit.summary.trainingCost)
+    # One row per group, so it is always small enough to broadcast.
     sizes = model.transform(word_sets).groupBy("group_id").agg(F.expr("sum(count) AS group_size"))
     grouped = model.transform(_with_vectors(worded)).join(F.broadcast(sizes), "group_id", "left")
     return grouped.select("action_id", "group_id", "group_size")

@@ -5,6 +5,8 @@ by the account alias, which the load has already mapped. Any other change of lay
 results and needs approval. Everything else may mean lost data and is escalated.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from tradekeel.functions.json_values import is_string_list, json_object, member
@@ -12,6 +14,9 @@ from tradekeel.functions.literals import exprs, text_list, text_lookup
 from tradekeel.ingest.deliveries import USER_ALIAS
 from tradekeel.schemas import DECISIONS
 
+# What the issues of each check suggest. Those of any other are escalated.
+POLICY = {"duplicate_rows": "auto_fix", "schema_drift": "needs_approval"}
+
 # The checks whose meaning the policy knows. It is less sure of itself on any other.
 KNOWN_CHECKS = (
     "daily_row_count",
@@ -27,7 +32,7 @@ NEXT_STEPS = {
     "needs_approval": "Left unchanged until the new layout is approved",
     "escalate": "Left unchanged and handed to the data team",
 }
-_AUTO_FIX, _NEEDS_APPROVAL, _ESCALATE = range(len(DECISIONS))
+GRAVEST_DECISION = f"array({text_list(DECISIONS)})[max(severity)]"
 
 
 def is_alias_only_drift(details: str = "details") -> str:
@@ -37,25 +42,27 @@ def is_alias_only_drift(details: str = "details") -> str:
     return f"exists(array({json_object(details)}), drift -> {missing} AND {unexpected})"
 
 
-def with_severity(issues: DataFrame) -> DataFrame:
+def with_severity(issues: DataFrame, policy: Mapping[str, str] = POLICY) -> DataFrame:
     """Add ``severity``, the index in ``DECISIONS`` of what each issue suggests."""
+    rules = " ".join(
+        f"WHEN check_name = {text(check)} THEN {DECISIONS.index(decision)}"
+        for check, decision in policy.items()
+    )
     return issues.selectExpr(
         "*",
-        f"""CASE check_name
-            WHEN 'duplicate_rows' THEN {_AUTO_FIX}
-            WHEN 'schema_drift' THEN if({is_alias_only_drift()}, {_AUTO_FIX}, {_NEEDS_APPROVAL})
-            ELSE {_ESCALATE}
+        f"""CASE
+            WHEN check_name = 'schema_drift' AND {is_alias_only_drift()}
+                THEN {DECISIONS.index("auto_fix")}
+            {rules}
+            ELSE {DECISIONS.index("escalate")}
         END AS severity""",
     )
 
 
-GRAVEST_DECISION = f"array({text_list(DECISIONS)})[max(severity)]"
-
-
-def decide_by_policy(issues: DataFrame) -> DataFrame:
+def decide_by_policy(issues: DataFrame, policy: Mapping[str, str] = POLICY) -> DataFrame:
     """One decision per file. Its ``cause`` is the first check, by name, that suggested it."""
     decided = (
-        with_severity(issues)
+        with_severity(issues, policy)
         .groupBy("source_file")
         .agg(
             *exprs(

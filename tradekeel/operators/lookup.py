@@ -23,16 +23,19 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` with one row per key (left, inner, left_semi or left_anti).
 
-    A lookup within ``spark.sql.autoBroadcastJoinThreshold`` is left for Spark to broadcast, and
-    ``rows`` aren't shuffled. The planner overestimates aggregates and joins, so a lookup that
-    seems larger is computed first and measured. If it really is larger, both sides are shuffled
-    and each hot key is spread over all partitions.
+    A lookup within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast, and ``rows`` aren't
+    shuffled. The planner overestimates aggregates and joins, so a lookup that seems larger is
+    computed first and measured. If it really is larger, both sides are shuffled and each hot key
+    is spread over all partitions.
     """
     if not fits_broadcast(lookup):
         lookup = materialize(lookup)
         if not fits_broadcast(lookup):
             rows, lookup = _salt_hot_keys(rows, lookup, on)
             return _equi_join(rows, lookup, [*on, "_salt"], how, nulls_equal).drop("_salt")
+    if how == "inner":
+        # The only case in which Spark could pick the wrong side.
+        lookup = F.broadcast(lookup)
     return _equi_join(rows, lookup, on, how, nulls_equal)
 
 

@@ -26,7 +26,10 @@ def keep_names(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
 
 
 def within_range(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
-    """The rows whose ``column`` is null or lies between the least and greatest of ``values``."""
+    """The rows whose name or id in ``column`` is null or within the range of ``values``.
+
+    The two ends are fetched first, since a subquery in their place wouldn't reach the scan.
+    """
     (name,) = values.columns
-    low, high = (values.selectExpr(f"{end}({name})").scalar() for end in ("min", "max"))
+    low, high = values.selectExpr(f"min({name})", f"max({name})").first()
     return rows.where(F.col(column).between(low, high) | F.isnull(column))

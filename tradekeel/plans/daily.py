@@ -32,5 +32,5 @@ def daily_run(
     ingest_price_payloads(warehouse, landing.read(PRICE_PAYLOADS), run_time)
     ingest_trade_files(warehouse, landing, run_time)
     run_monitor(warehouse, run_time, decide)
-    build_marts(warehouse, run_time)
+    build_marts(warehouse, run_time, resume=True)
     return warehouse

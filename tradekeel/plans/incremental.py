@@ -22,7 +22,6 @@ from tradekeel.schemas import (
     TRADE_KEY,
     TRADE_VALUES,
     TRADES,
-    Table,
 )
 from tradekeel.scratch import materialize
 from tradekeel.sources.warehouse import Changes, Version, Warehouse
@@ -37,9 +36,10 @@ def refresh_trade_values(warehouse: Warehouse) -> None:
     """Drop vanished trades, value new ones, and restate those that lie near a changed tick."""
     with warehouse.transaction() as change:
         before = change.before
-        if _is_current(before, TRADE_VALUES, TRADES, PRICES):
+        if marts.is_current(before, TRADE_VALUES):
             return
-        trades, ticks = (_unapplied(before, TRADE_VALUES, source) for source in (TRADES, PRICES))
+        trades = marts.unapplied_changes(before, TRADE_VALUES, TRADES)
+        ticks = marts.unapplied_changes(before, TRADE_VALUES, PRICES)
         if trades is None or ticks is None:
             marts.rebuild_trade_values(change)
             return
@@ -57,7 +57,7 @@ def refresh_trade_values(warehouse: Warehouse) -> None:
         change.upsert(
             TRADE_VALUES, valued.where("NOT stored <=> struct(price_usd, price_fetched_at)")
         )
-        marts.note_sources(change, TRADE_VALUES, TRADES, PRICES)
+        marts.note_sources(change, TRADE_VALUES)
 
 
 def refresh_portfolios(warehouse: Warehouse, as_of: datetime) -> None:
@@ -67,9 +67,9 @@ def refresh_portfolios(warehouse: Warehouse, as_of: datetime) -> None:
     """
     with warehouse.transaction() as change:
         before = change.before
-        if _is_current(before, PORTFOLIOS, TRADE_VALUES, PRICES):
+        if marts.is_current(before, PORTFOLIOS):
             return
-        valued = _unapplied(before, PORTFOLIOS, TRADE_VALUES)
+        valued = marts.unapplied_changes(before, PORTFOLIOS, TRADE_VALUES)
         if valued is None:
             marts.rebuild_portfolios(change, as_of)
             return
@@ -81,7 +81,7 @@ def refresh_portfolios(warehouse: Warehouse, as_of: datetime) -> None:
             changed = _summed_afresh(changed, before, as_of)
         change.delete(PORTFOLIOS, changed.where("trades = 0"))
         change.upsert(PORTFOLIOS, changed.where("trades > 0"))
-        marts.note_sources(change, PORTFOLIOS, TRADE_VALUES, PRICES)
+        marts.note_sources(change, PORTFOLIOS)
 
 
 def restated_trades(valued: Changes) -> DataFrame:
@@ -131,15 +131,6 @@ def changed_positions(portfolios: Changes) -> DataFrame:
     )
 
 
-def _is_current(version: Version, mart: Table, *sources: Table) -> bool:
-    return version.marks.get(mart.name) == marts.source_revisions(version, *sources)
-
-
-def _unapplied(version: Version, mart: Table, source: Table) -> Changes | None:
-    built_from = version.marks.get(mart.name)
-    return version.changes(source, built_from[source.name]) if built_from else None
-
-
 def _near_ticks(valued_trades: DataFrame, raw_ticks: DataFrame) -> DataFrame:
     """The trades in or next to a tick's hour: it may price them, or supersede the tick that did."""
     hour = hour_number("fetched_at")

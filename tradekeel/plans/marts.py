@@ -7,22 +7,29 @@ from pyspark.sql import DataFrame
 
 from tradekeel.quality.models import assert_models
 from tradekeel.schemas import ASSERTION_RESULTS, PORTFOLIOS, PRICES, TRADE_VALUES, TRADES, Table
-from tradekeel.sources.warehouse import Transaction, Version, Warehouse
+from tradekeel.sources.warehouse import Changes, Transaction, Version, Warehouse
 from tradekeel.valuation.portfolios import mark_to_market, net_positions
 from tradekeel.valuation.staging import stage_prices, stage_trades
 from tradekeel.valuation.trades import value_trades
 
 STEPS = ("staging", "marts", "tests")
+SOURCES = {TRADE_VALUES: (TRADES, PRICES), PORTFOLIOS: (TRADE_VALUES, PRICES)}
 
 
-def build_marts(warehouse: Warehouse, as_of: datetime, steps: Collection[str] = STEPS) -> None:
-    """Run some or all ``STEPS``. Tests come after publishing, and their failures undo nothing."""
+def build_marts(
+    warehouse: Warehouse, as_of: datetime, steps: Collection[str] = STEPS, resume: bool = False
+) -> None:
+    """Run some or all ``STEPS``. Tests come after publishing, and their failures undo nothing.
+
+    With ``resume``, valued trades that already reflect the raw tables aren't built again.
+    """
     if "staging" in steps:
         for name, model in staging_models(warehouse.current()).items():
             model.createOrReplaceTempView(name)
     if "marts" in steps:
         with warehouse.transaction() as change:
-            rebuild_trade_values(change)
+            if not (resume and is_current(change.before, TRADE_VALUES)):
+                rebuild_trade_values(change)
         with warehouse.transaction() as change:
             rebuild_portfolios(change, as_of)
     if "tests" in steps:
@@ -44,20 +51,30 @@ def staging_models(version: Version) -> dict[str, DataFrame]:
 
 def rebuild_trade_values(change: Transaction) -> None:
     change.overwrite(TRADE_VALUES, value_trades(*staging_models(change.before).values()))
-    note_sources(change, TRADE_VALUES, TRADES, PRICES)
+    note_sources(change, TRADE_VALUES)
 
 
 def rebuild_portfolios(change: Transaction, as_of: datetime) -> None:
     positions = net_positions(change.before.read(TRADE_VALUES))
     prices = stage_prices(change.before.read(PRICES))
     change.overwrite(PORTFOLIOS, mark_to_market(positions, prices, as_of))
-    note_sources(change, PORTFOLIOS, TRADE_VALUES, PRICES)
+    note_sources(change, PORTFOLIOS)
+
 
+def note_sources(change: Transaction, mart: Table) -> None:
+    """Mark which revisions of its sources a mart now reflects, for the next refresh to start at."""
+    change.marks[mart.name] = _source_revisions(change.before, mart)
 
-def source_revisions(version: Version, *sources: Table) -> dict[str, int]:
-    return {source.name: version.entry(source).revision for source in sources}
 
+def is_current(version: Version, mart: Table) -> bool:
+    return version.marks.get(mart.name) == _source_revisions(version, mart)
 
-def note_sources(change: Transaction, mart: Table, *sources: Table) -> None:
-    """Mark which revisions of its sources a mart now reflects, for the next refresh to start at."""
-    change.marks[mart.name] = source_revisions(change.before, *sources)
+
+def unapplied_changes(version: Version, mart: Table, source: Table) -> Changes | None:
+    """What a source has gained and lost since the mart was built; None if that can't be told."""
+    built_from = version.marks.get(mart.name)
+    return version.changes(source, built_from[source.name]) if built_from else None
+
+
+def _source_revisions(version: Version, mart: Table) -> dict[str, int]:
+    return {source.name: version.entry(source).revision for source in SOURCES[mart]}

@@ -1,4 +1,4 @@
-"""Example rows and proposals that a person or a model needs in order to judge a batch."""
+"""Example rows and proposals that a person or a model needs in order to assess a batch."""
 
 from pyspark.sql import DataFrame
 

@@ -17,6 +17,7 @@ _CSV_OPTIONS = {
     "encoding": "UTF-8",
     "lineSep": "\n",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
