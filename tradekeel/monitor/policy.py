@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from tradekeel.functions.json_values import is_string_list, json_object, member
-from tradekeel.functions.literals import exprs, text_list, text_lookup
+from tradekeel.functions.literals import exprs, text, text_list, text_lookup
 from tradekeel.ingest.deliveries import USER_ALIAS
 from tradekeel.schemas import DECISIONS
 

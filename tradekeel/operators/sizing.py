@@ -1,11 +1,13 @@
 """Decisions that depend on how much data there is, taken from the planner's statistics."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 # Bytes of input files: the least that is worth a task, and the most that one should get.
 MIN_TASK_BYTES = 48 << 10
 MAX_TASK_BYTES = 32 << 20
-SMALLEST_SPLIT_BYTES = 4 << 20
+# The sizes between which Spark's file splits lie by default.
+MIN_SPLIT_BYTES = 4 << 20
+MAX_SPLIT_BYTES = 128 << 20
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -25,15 +27,17 @@ def task_count(rows: DataFrame) -> int:
     return min(wanted, shuffle_partitions(rows))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to the idle cores if their files are too small for Spark to split.
+def spread(rows: DataFrame, *by: Column, split_bytes: int = MIN_SPLIT_BYTES) -> DataFrame:
+    """Deal rows out evenly if their files are too small to give every core a split of its own.
 
-    It pays only before costly work on text that compresses well, such as parsing JSON.
+    It pays only before costly work per row. Large inputs are left as they are, unshuffled.
     """
-    if rows.isStreaming or _input_bytes(rows) >= _cores(rows) * SMALLEST_SPLIT_BYTES:
+    if rows.isStreaming:
+        return rows.repartition(min(_cores(rows), shuffle_partitions(rows)), *by)
+    if _input_bytes(rows) >= _cores(rows) * split_bytes:
         return rows
     tasks = task_count(rows)
-    return rows.repartition(tasks) if tasks > 1 else rows
+    return rows.repartition(tasks, *by) if tasks > 1 else rows
 
 
 def _cores(rows: DataFrame) -> int:
