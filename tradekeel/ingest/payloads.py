@@ -31,13 +31,13 @@ def parse_payloads(payloads: DataFrame, symbols: Mapping[str, str] = ASSET_SYMBO
     quotes = ", ".join(quote(asset, coin) for asset, coin in symbols.items())
     price = f"struct(quote.coin AS coin, {read_amount('quote.digits')} AS price_usd)"
     prices = f"filter(transform(array({quotes}), quote -> {price}), found -> found.price_usd > 0)"
-    parsed = payloads.selectExpr("* EXCEPT (payload)", f"{json_object('payload')} AS _assets")
-    return parsed.selectExpr("* EXCEPT (_assets)", f"{once(prices)} AS prices")
+    parsed = spread(payloads).selectExpr("*", f"{json_object('payload')} AS _assets")
+    return parsed.selectExpr("* EXCEPT (payload, _assets)", f"{once(prices)} AS prices")
 
 
 def distinct_fetches(payloads: DataFrame) -> DataFrame:
     """Parsed payloads, one row per ``fetch_id``. Parsing first keeps the shuffle narrow."""
-    return parse_payloads(spread(payloads)).dropDuplicates(["fetch_id"])
+    return parse_payloads(payloads).dropDuplicates(["fetch_id"])
 
 
 def price_ticks(fetches: DataFrame) -> DataFrame:

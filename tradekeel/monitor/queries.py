@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tradekeel.monitor import issues, policy, replies
+from tradekeel.operators.sizing import spread
 from tradekeel.schemas import CHECK_RESULTS, REPLIES, TRADE_FILES, TRADES
 from tradekeel.sources.snapshot import Snapshot
 
@@ -41,5 +42,5 @@ def triage_incidents(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_agent_decisions(spark: SparkSession, folder: str) -> DataFrame:
     """The structured decision in each of the assistant's replies."""
-    texts = replies.with_reply_text(Snapshot(spark, folder).read(REPLIES))
+    texts = replies.with_reply_text(spread(Snapshot(spark, folder).read(REPLIES)))
     return replies.parse_decisions(texts).selectExpr("reply_id", *replies.DECISION_COLUMNS)

@@ -168,6 +168,7 @@ def grade_loads(loads: DataFrame, limits: Thresholds = Thresholds()) -> DataFram
     drifted = "size(missing_columns) + size(unexpected_columns)"
     baseline = "try_divide(peer_rows, peer_files)"
     volume = {"today": "rows_loaded", "7day_avg": f"round({baseline}, 1)"}
+    # Each check's name in the log, then its observed figure, its status and its details.
     checks = {
         "daily_row_count": (
             "rows_loaded",

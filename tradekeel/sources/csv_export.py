@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tradekeel.filesystem import Folder
 from tradekeel.schemas import TRADE_KEY, TRADES
 
+# A CSV file that may hold quoted line breaks can't be split for reading, so files stay moderate.
+ROWS_PER_FILE = 1_000_000
+
 _POINTER = "_current/{:06d}"
 _CSV_OPTIONS = {
     "header": "true",
@@ -26,7 +29,7 @@ _CSV_OPTIONS = {
 def export_daily_csv(trades: DataFrame, location: str) -> str:
     """Write one ``trade_date=...`` folder per trading day, and return the folder holding them.
 
-    Rebalancing gives a quiet day one file and a busy day as many as it needs.
+    Trades are stored roughly by day, so each task writes its own rows and nothing is shuffled.
     """
     target = Folder(trades.sparkSession, location)
     name = f"export-{uuid.uuid4().hex}"
@@ -35,7 +38,7 @@ def export_daily_csv(trades: DataFrame, location: str) -> str:
         "date(trade_time) AS trade_date",
         *(f"nullif(try_cast({column} AS string), '') AS {column}" for column in TRADE_KEY),
     )
-    writer = texts.hint("rebalance", "trade_date").write.partitionBy("trade_date")
+    writer = texts.write.partitionBy("trade_date").option("maxRecordsPerFile", ROWS_PER_FILE)
     writer.options(**_CSV_OPTIONS).csv(target.child(name))
     while not target.publish(_POINTER.format(target.last_number(_POINTER) + 1), name):
         continue
