@@ -7,10 +7,24 @@ from datetime import timezone
 import pytest
 
 from tests.odd_snapshot import write_snapshot
-from tests.support import at, tuples
+from tests.support import at, frame, issue, tuples
 from tradekeel import cli
 from tradekeel.plans import daily
-from tradekeel.schemas import ACTIONS, CHECK_RESULTS, FEEDBACK, OUTBOX, PORTFOLIOS, PRICES
+from tradekeel.schemas import (
+    ACTIONS,
+    ASSERTION_RESULTS,
+    CHECK_RESULTS,
+    FEEDBACK,
+    LIVE_INCIDENTS,
+    OUTBOX,
+    PORTFOLIOS,
+    PRICE_OUTAGES,
+    PRICE_PAYLOADS,
+    PRICES,
+    REPLIES,
+    TRADES,
+)
+from tradekeel.sources.csv_export import read_export
 
 HEADER = "user_id,coin,side,quantity,trade_time"
 
@@ -29,10 +43,14 @@ def week_of_files():
     }
 
 
-def test_a_week_from_files_to_portfolios(spark, tmp_path, warehouse, landing, monkeypatch, capsys):
-    def run(*arguments):
-        cli.main([str(argument) for argument in arguments], spark)
+@pytest.fixture
+def run(spark):
+    return lambda *arguments: cli.main([str(argument) for argument in arguments], spark)
 
+
+def test_a_week_from_files_to_portfolios(
+    spark, run, tmp_path, warehouse, landing, monkeypatch, capsys
+):
     def stop(*_):
         raise InterruptedError
 
@@ -82,3 +100,34 @@ def test_a_week_from_files_to_portfolios(spark, tmp_path, warehouse, landing, mo
     capsys.readouterr()
     run("sql", stored, "SELECT count(*) FROM raw_trades ANTI JOIN stage_trades USING (id)")
     assert "|100 " in capsys.readouterr().out
+
+
+def test_the_jobs_one_at_a_time(spark, run, tmp_path, warehouse, landing):
+    stored, landed, inbox = warehouse.folder.path, landing.folder.path, tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "trades_2025-03-12.csv").write_text("\n".join(week_of_files()[12]))
+    landing.add(PRICE_PAYLOADS, frame(spark, PRICE_PAYLOADS, [(1, at("11 10:00"), "north", "{}")]))
+    reply = dict(source_file="trades_2025-03-12.csv", content='{"decision": "needs_approval"}')
+    snapshot = write_snapshot(tmp_path / "more", {REPLIES: [reply], CHECK_RESULTS: [issue(1, "x")]})
+
+    run("init", stored)
+    run("register", landed, inbox)
+    run("ingest-prices", stored, landed, "--hour", "2025-03-11T10:00")
+    run("ingest-trades", stored, landed)
+    replies = f"{snapshot}/agent_replies.parquet"
+    run("monitor", stored, landed, "--batch-date", "2025-03-12", "--replies", replies)
+    run("monitor", stored, landed, "--model", "string:capwords")
+    assert tuples(warehouse.read(ACTIONS), "id", "decision", "action_taken") == [
+        (1, "needs_approval", ""),
+        (2, "escalate", "Manual review required"),
+    ]
+
+    run("dedupe", stored)
+    run("transform", stored, "--steps", "tests")
+    run("export", stored, tmp_path / "export")
+    run("stream", stored, "trade-ingest", landed)
+    run("stream", stored, "price-outages", landed)
+    run("stream", stored, "incident-triage", snapshot)
+    tables = (TRADES, ASSERTION_RESULTS, PRICE_OUTAGES, LIVE_INCIDENTS)
+    assert [warehouse.read(table).count() for table in tables] == [100, 20, 1, 1]
+    assert read_export(spark, str(tmp_path / "export")).count() == 100

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from argparse import Namespace
 from collections.abc import Sequence
 from datetime import date, datetime, timezone
@@ -229,6 +230,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tradekeel").setLevel(logging.INFO)
     result = args.command(spark or build_session(args.master), args)
     if result is None:
         return

@@ -8,6 +8,7 @@ of the table, and no file is ever overwritten or removed.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -24,6 +25,8 @@ from tradekeel.filesystem import Folder
 from tradekeel.operators.pruning import within_range
 from tradekeel.schemas import Table
 
+log = logging.getLogger(__name__)
+
 _MANIFEST = "_manifests/{:010d}.json"
 
 # Paths of Parquet folders, each with the table's revision that wrote it.
@@ -273,4 +276,5 @@ class Warehouse:
             merged = {"tables": latest.tables | change.tables, "marks": latest.marks | change.marks}
             manifest = json.dumps(merged, default=asdict)
             if self.folder.publish(_MANIFEST.format(latest.number + 1), manifest):
+                log.info("Published version %d: %s", latest.number + 1, ", ".join(change.tables))
                 return
