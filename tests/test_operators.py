@@ -42,6 +42,17 @@ def test_a_hot_key_is_spread_over_the_partitions(spark):
     assert max(sizes.values()) < 10_000
 
 
+def test_the_busy_part_of_a_large_lookup_is_broadcast(spark, capsys):
+    rows = spark.range(30_000).selectExpr("if(id % 10 = 0, id % 900, 7) AS coin", "id % 47 AS hour")
+    lookup = spark.range(40_000).selectExpr("id div 40 AS coin", "id % 40 AS hour", "id AS price")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        joined = lookup_join(rows, lookup, ["coin", "hour"], split_by=["coin"])
+        joined.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan
+    assert tuples(joined) == tuples(rows.join(lookup, ["coin", "hour"], "left"))
+
+
 @pytest.mark.parametrize("minutes", [0, 15, 60, 150])
 def test_nearest_join(spark, minutes):
     draw, tolerance = random.Random(minutes), timedelta(minutes=minutes)

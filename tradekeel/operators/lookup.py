@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tradekeel.operators.sizing import fits_broadcast, shuffle_partitions
 from tradekeel.scratch import materialize
 
-# A key counts as hot from this share of the rows on, so there are at most 500 hot keys.
-HOT_KEY_SHARE = 0.002
-HOT_KEY_SAMPLE = 0.01
+# The shares of all rows from which a key is spread over partitions, or joined apart from the rest.
+HOT_SHARE = 0.001
+BUSY_SHARE = 0.01
+SAMPLE_FRACTION = 0.01
 STREAM_SALTS = 16
 
 
@@ -20,6 +21,7 @@ def lookup_join(
     on: Sequence[str],
     how: str = "left",
     nulls_equal: bool = False,
+    split_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` with one row per key (left, inner, left_semi or left_anti).
 
@@ -27,16 +29,27 @@ def lookup_join(
     shuffled. The planner overestimates aggregates and joins, so a lookup that seems larger is
     computed first and measured. If it really is larger, both sides are shuffled and each hot key
     is spread over all partitions.
+
+    ``split_by`` names key columns in which a few values have most of the rows but little of the
+    lookup. Those are joined on their own, so that a large lookup shuffles only the other rows.
     """
-    if not fits_broadcast(lookup):
+    is_small = fits_broadcast(lookup)
+    if not is_small:
         lookup = materialize(lookup)
-        if not fits_broadcast(lookup):
-            rows, lookup = _salt_hot_keys(rows, lookup, on)
-            return _equi_join(rows, lookup, [*on, "_salt"], how, nulls_equal).drop("_salt")
-    if how == "inner":
-        # The only case in which Spark could pick the wrong side.
-        lookup = F.broadcast(lookup)
-    return _equi_join(rows, lookup, on, how, nulls_equal)
+        is_small = fits_broadcast(lookup)
+    if is_small:
+        # Only in an inner join could Spark pick the wrong side.
+        side = F.broadcast(lookup) if how == "inner" else lookup
+        return _equi_join(rows, side, on, how, nulls_equal)
+    if split_by and not rows.isStreaming:
+        is_busy = _is_frequent(rows, split_by, BUSY_SHARE)
+        busy, others = (
+            lookup_join(rows.where(part), lookup.where(part), on, how, nulls_equal)
+            for part in (is_busy, f"NOT {is_busy}")
+        )
+        return busy.unionByName(others)
+    rows, lookup = _salt_hot_keys(rows, lookup, on)
+    return _equi_join(rows, lookup, [*on, "_salt"], how, nulls_equal).drop("_salt")
 
 
 def _equi_join(
@@ -50,22 +63,28 @@ def _equi_join(
     return joined.drop(*renamed.values())
 
 
+def _is_frequent(rows: DataFrame, key: Sequence[str], share: float) -> str:
+    """A condition that holds for the keys with ``share`` of a sample: ``1 / share`` at most.
+
+    The sample only decides how a row gets joined, never whether.
+    """
+    fingerprint = f"xxhash64({', '.join(key)})"
+    sample = rows.selectExpr(f"{fingerprint} AS key").sample(SAMPLE_FRACTION, seed=0)
+    counts = sample.groupBy("key").count()
+    frequent = counts.where(F.col("count") >= counts.selectExpr(f"sum(count) * {share}").scalar())
+    listed = ", ".join(f"{row.key}L" for row in frequent.collect())
+    return f"({fingerprint} IN ({listed}))" if listed else "false"
+
+
 def _salt_hot_keys(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """Give the rows of hot keys one of many salts, and copy their lookup rows to every salt.
-
-    The sample only picks the keys to spread; every row is joined whichever keys it picks.
-    """
-    fingerprint = f"xxhash64({', '.join(on)})"
+    """Give the rows of hot keys one of many salts, and copy their lookup rows to every salt."""
     if rows.isStreaming:
         # A stream can't be sampled ahead of time, so all of its keys are spread a little.
         is_hot, salts = "true", STREAM_SALTS
     else:
-        sample = rows.selectExpr(f"{fingerprint} AS key").sample(HOT_KEY_SAMPLE, seed=0)
-        hot = ", ".join(f"{key}L" for key in sample.freqItems(["key"], HOT_KEY_SHARE).first()[0])
-        is_hot = f"{fingerprint} IN ({hot})" if hot else "false"
-        salts = shuffle_partitions(rows)
+        is_hot, salts = _is_frequent(rows, on, HOT_SHARE), shuffle_partitions(rows)
     # Ids and line numbers tell a key's rows apart, and unlike a random salt survive a task's retry.
     numbers = [name for name, kind in rows.dtypes if kind == "bigint"]
     salt = f"pmod(spark_partition_id() + bigint(hash({', '.join(['0', *numbers])})), {salts})"

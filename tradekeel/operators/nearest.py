@@ -49,7 +49,7 @@ def nearest_join(
         "*", f"{micros(event_time)} AS _at", f"{micros(event_time)} div {slot} AS _slot"
     )
     return (
-        lookup_join(slotted, neighbours, [*by, "_slot"])
+        lookup_join(slotted, neighbours, [*by, "_slot"], split_by=by)
         .selectExpr(
             "*",
             "if(_within._at <= _at, _within, _before) AS _earlier",
