@@ -43,6 +43,11 @@ def odd_folder(spark, tmp_path_factory):
     return write_snapshot(tmp_path_factory.mktemp("odd"), odd_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def empty_folder(spark, tmp_path_factory):
+    return write_snapshot(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

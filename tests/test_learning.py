@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.odd_snapshot import write_snapshot
 from tests.support import data_folder, tuples
 from tradekeel.catalog import all_queries
 from tradekeel.learning import anomalies, incidents, queries, sides, volumes
@@ -133,7 +132,7 @@ def test_diagnosis_groups_explain_much_of_the_variation_in_wording(spark, sample
 
 
 @pytest.mark.parametrize("name", LEARNED)
-def test_odd_or_missing_history_still_gives_an_answer(spark, odd_folder, tmp_path, name):
+def test_odd_or_missing_history_still_gives_an_answer(spark, odd_folder, empty_folder, name):
     found = LEARNED[name](spark, odd_folder).toPandas()
     assert len(found) and found.iloc[:, 0].is_unique and found.iloc[:, -1].notna().all()
-    assert LEARNED[name](spark, write_snapshot(tmp_path, {})).isEmpty()
+    assert LEARNED[name](spark, empty_folder).isEmpty()

@@ -13,7 +13,7 @@ from tradekeel.monitor import assistant
 from tradekeel.monitor.policy import decide_by_policy
 from tradekeel.monitor.replies import DECISION_COLUMNS, parse_decisions
 from tradekeel.plans import monitoring, repairs
-from tradekeel.plans.trade_ingest import replace_batches
+from tradekeel.plans.trade_ingest import load_deliveries
 from tradekeel.reports import dashboard
 from tradekeel.schemas import (
     ACTIONS,
@@ -57,8 +57,7 @@ def reload(warehouse, name):
         frame(spark, TRADE_FILES, [(1, name, date(2025, 3, 10), NOW)]),
         frame(spark, TRADE_FILE_LINES, [(1, n, line) for n, line in enumerate(lines)]),
     )
-    with warehouse.transaction() as change:
-        replace_batches(change, delivered)
+    load_deliveries(warehouse, delivered)
 
 
 def test_replies_fall_back_on_defaults_or_escalate(spark):

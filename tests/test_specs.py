@@ -1,6 +1,7 @@
 """Every query that has a SQL statement returns exactly that statement's rows.
 
-Each runs on the sample tables, and on odd rows as if they were large and the session not our own.
+Each runs on the sample tables, on empty ones, and on odd rows as if they were large and the session
+not our own.
 """
 
 from concurrent.futures import ThreadPoolExecutor
@@ -22,10 +23,11 @@ from tradekeel.specs import has_spec, spec_sql
 QUERIES = {name: query for name, query in all_queries().items() if has_spec(name)}
 
 
-@pytest.fixture(scope="module", params=["sample", "odd"])
-def runs(request, spark, odd_folder):
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def runs(request, spark, odd_folder, empty_folder):
     """The folder and each selected query's future result. They run side by side to save time."""
-    folder = odd_folder if request.param == "odd" else data_folder("sf0.01")
+    folders = {"sample": data_folder("sf0.01"), "odd": odd_folder, "empty": empty_folder}
+    folder = folders[request.param]
     selected = request.session.items
     cases = (test.callspec.params for test in selected if test.module is request.module)
     names = [case["name"] for case in cases if case["runs"] == request.param]

@@ -52,9 +52,9 @@ def running_totals(
     slices instead, wherever the groups begin and end. Each slice accumulates on its own and then
     adds what its group has gathered in earlier slices.
     """
-    # The cuts come from a sample, so they are fixed before the slices are read twice.
     slices = max(task_count(rows), 2)
     cut = rows.repartitionByRange(slices, *by, *order)
+    # The cuts come from a sample, so they are fixed before the slices are read twice.
     sliced = checkpoint(cut.selectExpr("*", "spark_partition_id() AS _slice"))
     piece = [*by, "_slice"]
     group = f"PARTITION BY {', '.join(by)}" if by else ""
@@ -71,9 +71,9 @@ def running_totals(
         )
         .where("_slices > 1")
     )
-    whole = Window.partitionBy(*piece).orderBy(*order)
-    so_far = whole.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_order = Window.partitionBy(*piece).orderBy(*order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sums = {name: F.expr(f"sum({amount})") for name, amount in amounts.items()}
     # Hashed, several slices could land in one partition.
     local = sliced.repartitionById(slices, "_slice").withColumns(

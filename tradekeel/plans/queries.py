@@ -67,8 +67,7 @@ def replace_trade_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The trade table after each accepted delivery has replaced its file's rows."""
     snapshot = Snapshot(spark, folder)
     warehouse = snapshot.sandbox(TRADES)
-    with warehouse.transaction() as change:
-        trade_ingest.replace_batches(change, snapshot.deliveries())
+    trade_ingest.load_deliveries(warehouse, snapshot.deliveries())
     return warehouse.read(TRADES)
 
 
@@ -111,8 +110,7 @@ def incremental_portfolios(
     warehouse = snapshot.sandbox(TRADES, PRICES)
     marts.build_marts(warehouse, run_time, steps=["marts"])
     built = warehouse.current().entry(PORTFOLIOS).revision
-    with warehouse.transaction() as change:
-        trade_ingest.replace_batches(change, snapshot.deliveries())
+    trade_ingest.load_deliveries(warehouse, snapshot.deliveries())
     incremental.refresh_trade_values(warehouse)
     incremental.refresh_portfolios(warehouse, run_time)
     return incremental.changed_positions(warehouse.current().changes(PORTFOLIOS, built))
