@@ -1,6 +1,9 @@
 """Grouping free-text diagnoses into recurring root causes."""
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,14 +31,22 @@ def group_diagnoses(actions: DataFrame, groups: int = 12, starts: int = 3) -> Da
         return worded.selectExpr("action_id", "0 AS group_id", "0L AS group_size")
     # The block solver fails when there are fewer word sets than groups.
     kmeans = KMeans(k=groups, solver="row", weightCol="count", predictionCol="group_id")
-    fits = (kmeans.setSeed(seed).fit(word_sets) for seed in range(starts))
-    model = min(fits, key=lambda fit: fit.summary.trainingCost)
+    model = _best_fit(kmeans, word_sets, starts)
     # One row per group, so it is always small enough to broadcast.
     sizes = model.transform(word_sets).groupBy("group_id").agg(F.expr("sum(count) AS group_size"))
     grouped = model.transform(_with_vectors(worded)).join(F.broadcast(sizes), "group_id", "left")
     return grouped.select("action_id", "group_id", "group_size")
 
 
+def _best_fit(kmeans: KMeans, points: DataFrame, starts: int) -> KMeansModel:
+    with ThreadPoolExecutor(starts) as trainers:
+        fits = []
+        for seed in range(starts):
+            fit = inheritable_thread_target(points.sparkSession)(kmeans.fit)
+            fits.append(trainers.submit(fit, points, {kmeans.seed: seed}))
+    return min((fit.result() for fit in fits), key=lambda model: model.summary.trainingCost)
+
+
 def _with_vectors(rows: DataFrame) -> DataFrame:
     """Add ``features``: which of the ``words`` are present, scaled to length 1."""
     hashing = HashingTF(
