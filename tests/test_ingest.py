@@ -21,6 +21,7 @@ from tradekeel.ingest.payloads import parse_payloads
 from tradekeel.plans import queries, trade_ingest
 from tradekeel.plans.price_ingest import ingest_price_payloads
 from tradekeel.plans.trade_ingest import ingest_trade_files
+from tradekeel.quality.batches import Thresholds
 from tradekeel.schemas import (
     CHECK_RESULTS,
     DELIVERIES,
@@ -157,6 +158,16 @@ def test_an_interrupted_load_changes_nothing_and_one_day_can_be_loaded_alone(
     ]
 
 
+def test_a_teams_own_rules_are_logged_beside_the_five_checks(warehouse, landing, deliver):
+    deliver("12 06:00", {"a.csv": [HEADER, line("ann", "5"), line("bob", "5000")]})
+    rules = {"oversized_trade": "quantity > 1000", "future_trade": "trade_time > ingested_at"}
+    ingest_trade_files(warehouse, landing, NOW, limits=Thresholds(row_rules=rules))
+    assert tuples(warehouse.read(CHECK_RESULTS), "id", "check_name", "status", "details")[5:] == [
+        (6, "oversized_trade", "fail", '{"bad_rows":1}'),
+        (7, "future_trade", "pass", '{"bad_rows":0}'),
+    ]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_replaced_batches_get_new_ids_and_all_others_keep_theirs(spark, odd_folder):
     table = queries.replace_trade_batches(spark, odd_folder)

@@ -74,7 +74,7 @@ def refresh_portfolios(warehouse: Warehouse, as_of: datetime) -> None:
             marts.rebuild_portfolios(change, as_of)
             return
         merged = _merge_positions(before.read(PORTFOLIOS), valued)
-        marked = mark_to_market(merged, stage_prices(before.read(PRICES)), as_of)
+        marked = mark_to_market(merged, before.read(PRICES), as_of)
         changed = materialize(marked.where(f"overflowed OR NOT stored <=> {_POSITION_STATE}"))
         # Nothing can be added to an amount that was too large to store, so it is summed afresh.
         if not changed.where("overflowed").isEmpty():
@@ -181,5 +181,5 @@ def _merge_positions(stored: DataFrame, valued: Changes) -> DataFrame:
 def _summed_afresh(changed: DataFrame, version: Version, as_of: datetime) -> DataFrame:
     keys = changed.where("overflowed").selectExpr(*POSITION_KEY)
     trades = lookup_join(version.read(TRADE_VALUES), keys, POSITION_KEY, "left_semi")
-    afresh = mark_to_market(net_positions(trades), stage_prices(version.read(PRICES)), as_of)
+    afresh = mark_to_market(net_positions(trades), version.read(PRICES), as_of)
     return changed.where("NOT overflowed").unionByName(afresh, allowMissingColumns=True)

@@ -56,8 +56,7 @@ def rebuild_trade_values(change: Transaction) -> None:
 
 def rebuild_portfolios(change: Transaction, as_of: datetime) -> None:
     positions = net_positions(change.before.read(TRADE_VALUES))
-    prices = stage_prices(change.before.read(PRICES))
-    change.overwrite(PORTFOLIOS, mark_to_market(positions, prices, as_of))
+    change.overwrite(PORTFOLIOS, mark_to_market(positions, change.before.read(PRICES), as_of))
     note_sources(change, PORTFOLIOS)
 
 

@@ -4,7 +4,8 @@ All batches are checked at once. Their rows are only ever aggregated, so one hug
 as many tasks as it has splits.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import timedelta
 from decimal import Decimal
 from itertools import count
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tradekeel.functions.json_values import to_json_object
 from tradekeel.functions.literals import exprs, text, text_list
 from tradekeel.operators.trailing import trailing_totals
-from tradekeel.schemas import TRADE_KEY, TRADES
+from tradekeel.schemas import TRADE_KEY
 from tradekeel.scratch import materialize
 
 IN_A_BATCH = "source_file IS NOT NULL"
@@ -25,12 +26,16 @@ CHECKS_PER_LOAD = 5
 
 @dataclass(frozen=True)
 class Thresholds:
-    """Where the checks draw their lines. Each is compared exactly, and reaching it still passes."""
+    """Where the checks draw their lines. Each is compared exactly, and reaching it still passes.
+
+    The ingest logs any ``row_rules`` (see ``check_row_rules``) beside its own five checks.
+    """
 
     duplicates_fail_above: Decimal = Decimal("0.05")
     volume_fail_below: Decimal = Decimal("0.2")
     volume_warn_below: Decimal = Decimal("0.5")
     volume_history: timedelta = timedelta(days=7)
+    row_rules: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def duplicate_status(self) -> str:
@@ -132,6 +137,28 @@ def check_quantity_types(trades: DataFrame) -> DataFrame:
     return counted.selectExpr("*", f"{_fails_if('bad_rows > 0')} AS status")
 
 
+def check_row_rules(trades: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+    """One result per batch and rule, numbered by ``check_index`` from 0, for checks of your own.
+
+    ``rules`` maps each check's name to the SQL condition that marks a bad row; one fails the batch.
+    """
+    counts = ", ".join(
+        f"struct({index}, {text(name)}, count_if({is_bad}))"
+        for index, (name, is_bad) in enumerate(rules.items())
+    )
+    return (
+        trades.where(IN_A_BATCH)
+        .groupBy("source_file")
+        .agg(F.expr(f"array({counts}) AS counts"))
+        .selectExpr("source_file", "inline(counts) AS (check_index, check_name, bad_rows)")
+        .selectExpr(
+            "*",
+            f"{_fails_if('bad_rows > 0')} AS status",
+            f"{to_json_object({'bad_rows': 'bad_rows'})} AS details",
+        )
+    )
+
+
 def check_volume_anomaly(trades: DataFrame, limits: Thresholds = Thresholds()) -> DataFrame:
     """Grade each batch by its size against its peers'. Spikes and batches without peers pass."""
     return with_volume_peers(materialize(batch_sizes(trades)), limits).selectExpr(
@@ -211,7 +238,5 @@ def grade_loads(loads: DataFrame, limits: Thresholds = Thresholds()) -> DataFram
     )
     columns = "check_index, check_name, status, observed, details"
     return loads.selectExpr("*", f"stack({CHECKS_PER_LOAD}, {results}) AS ({columns})").selectExpr(
-        "*",
-        f"if(check_name = 'volume_anomaly', {baseline}, NULL) AS baseline",
-        f"{text(TRADES.name)} AS table_name",
+        "*", f"if(check_name = 'volume_anomaly', {baseline}, NULL) AS baseline"
     )

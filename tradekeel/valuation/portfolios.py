@@ -14,7 +14,13 @@ from tradekeel.functions.literals import exprs, timestamp
 from tradekeel.operators.lookup import lookup_join
 from tradekeel.operators.ranking import first_per_key, latest_per_key
 from tradekeel.schemas import AMOUNT_SUM, POSITION_KEY, TRADE_KEY
-from tradekeel.valuation.staging import current_prices, stage_prices, stage_trades
+from tradekeel.valuation.staging import (
+    TICK_ORDER,
+    current_prices,
+    stage_prices,
+    stage_trades,
+    valid_ticks,
+)
 from tradekeel.valuation.trades import value_trades
 
 NET_QUANTITY = f"try_sum({signed('quantity')})"
@@ -47,15 +53,15 @@ def net_holdings(staged_trades: DataFrame) -> DataFrame:
     return staged_trades.groupBy(*POSITION_KEY).agg(F.expr(f"{NET_QUANTITY} AS net_quantity"))
 
 
-def with_current_price(rows: DataFrame, staged_prices: DataFrame) -> DataFrame:
+def with_current_price(rows: DataFrame, raw_prices: DataFrame) -> DataFrame:
     """Add the coin's ``current_price_usd``, null for a coin that was never priced."""
-    prices = current_prices(staged_prices).select("coin", "current_price_usd")
+    prices = current_prices(raw_prices).select("coin", "current_price_usd")
     return lookup_join(rows, prices, ["coin"]).selectExpr(*rows.columns, "current_price_usd")
 
 
-def mark_to_market(positions: DataFrame, staged_prices: DataFrame, as_of: datetime) -> DataFrame:
+def mark_to_market(positions: DataFrame, raw_prices: DataFrame, as_of: datetime) -> DataFrame:
     """Add each position's current price and value, stamped ``calculated_at``."""
-    return with_current_price(positions, staged_prices).selectExpr(
+    return with_current_price(positions, raw_prices).selectExpr(
         "*",
         f"{usd_value('net_quantity', 'current_price_usd')} AS position_value_usd",
         f"{timestamp(as_of)} AS calculated_at",
@@ -64,9 +70,8 @@ def mark_to_market(positions: DataFrame, staged_prices: DataFrame, as_of: dateti
 
 def portfolio_value(raw_trades: DataFrame, raw_prices: DataFrame, as_of: datetime) -> DataFrame:
     """The portfolio mart straight from the raw tables, as one plan."""
-    prices = stage_prices(raw_prices)
-    positions = net_positions(value_trades(stage_trades(raw_trades), prices))
-    return mark_to_market(positions.drop(*BOOKKEEPING_COLUMNS), prices, as_of)
+    positions = net_positions(value_trades(stage_trades(raw_trades), stage_prices(raw_prices)))
+    return mark_to_market(positions.drop(*BOOKKEEPING_COLUMNS), raw_prices, as_of)
 
 
 def portfolio_as_of(raw_trades: DataFrame, raw_prices: DataFrame, cutoff: datetime) -> DataFrame:
@@ -79,9 +84,9 @@ def portfolio_as_of(raw_trades: DataFrame, raw_prices: DataFrame, cutoff: dateti
     )
 
 
-def account_totals(staged_trades: DataFrame, staged_prices: DataFrame) -> DataFrame:
+def account_totals(staged_trades: DataFrame, raw_prices: DataFrame) -> DataFrame:
     """Per account, its open positions and their long, short and total worth."""
-    positions = with_current_price(net_holdings(staged_trades), staged_prices).selectExpr(
+    positions = with_current_price(net_holdings(staged_trades), raw_prices).selectExpr(
         "user_id",
         "net_quantity",
         "current_price_usd IS NOT NULL AS valued",
@@ -108,7 +113,7 @@ def top_holders(staged_trades: DataFrame, limit: int = 10) -> DataFrame:
     )
 
 
-def daily_position_history(staged_trades: DataFrame, staged_prices: DataFrame) -> DataFrame:
+def daily_position_history(staged_trades: DataFrame, raw_prices: DataFrame) -> DataFrame:
     """Each position's running quantity and closing value on every day on which it traded.
 
     The windows run over daily totals, so they hold at most one row per calendar day.
@@ -119,19 +124,19 @@ def daily_position_history(staged_trades: DataFrame, staged_prices: DataFrame) -
         .agg(F.expr(f"{NET_QUANTITY} AS day_change"))
         .selectExpr("*", f"try_cast({running} AS {AMOUNT_SUM}) AS net_quantity")
     )
-    return _with_close_price(days, staged_prices).selectExpr(
+    return _with_close_price(days, raw_prices).selectExpr(
         *days.columns,
         "close_price_usd",
         f"{usd_value('net_quantity', 'close_price_usd')} AS position_value_usd",
     )
 
 
-def _with_close_price(days: DataFrame, staged_prices: DataFrame) -> DataFrame:
+def _with_close_price(days: DataFrame, raw_prices: DataFrame) -> DataFrame:
     """Add the coin's last price up to the end of ``trade_date``, however old."""
-    ticks = staged_prices.selectExpr(
-        "coin", "date(fetched_at) AS close_date", "fetched_at", "price_usd"
+    ticks = valid_ticks(raw_prices).selectExpr(
+        "coin", "date(fetched_at) AS close_date", *TICK_ORDER, "price_usd"
     )
-    closes = latest_per_key(ticks, ["coin", "close_date"], ["fetched_at"]).selectExpr(
+    closes = latest_per_key(ticks, ["close_date", "coin"], TICK_ORDER).selectExpr(
         "*", "lead(close_date) OVER (PARTITION BY coin ORDER BY close_date) AS next_date"
     )
     # A close holds until the next one. The last has no end, so it is looked up by coin alone.
@@ -147,7 +152,7 @@ def _with_close_price(days: DataFrame, staged_prices: DataFrame) -> DataFrame:
     )
 
 
-def repair_impact(raw_trades: DataFrame, staged_prices: DataFrame) -> DataFrame:
+def repair_impact(raw_trades: DataFrame, raw_prices: DataFrame) -> DataFrame:
     """How each position would move if every file kept only one copy of each trade."""
     copies = raw_trades.groupBy("source_file", *TRADE_KEY).agg(
         *exprs("count(*) AS copies", "if(source_file IS NULL, count(*), 1) AS kept")
@@ -171,7 +176,7 @@ def repair_impact(raw_trades: DataFrame, staged_prices: DataFrame) -> DataFrame:
         )
         .where("surplus_trades > 0")
     )
-    return with_current_price(positions, staged_prices).selectExpr(
+    return with_current_price(positions, raw_prices).selectExpr(
         "* EXCEPT (_change, current_price_usd)",
         f"{usd_value('_change', 'current_price_usd')} AS value_change_usd",
     )

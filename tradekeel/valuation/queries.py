@@ -21,7 +21,7 @@ def stage_hourly_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Each coin's current price and how stale it is."""
-    return staging.with_price_age(staging.current_prices(stage_hourly_prices(spark, folder)))
+    return staging.with_price_age(staging.current_prices(Snapshot(spark, folder).read(PRICES)))
 
 
 def value_trades(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,12 +71,14 @@ def portfolio_as_of(
 
 def daily_position_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each position's running quantity and end-of-day value on the days it traded."""
-    return portfolios.daily_position_history(*_staged(spark, folder))
+    raw_trades, raw_prices = read_tables(spark, folder, TRADES, PRICES)
+    return portfolios.daily_position_history(staging.stage_trades(raw_trades), raw_prices)
 
 
 def account_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's long, short and total worth."""
-    return portfolios.account_totals(*_staged(spark, folder))
+    raw_trades, raw_prices = read_tables(spark, folder, TRADES, PRICES)
+    return portfolios.account_totals(staging.stage_trades(raw_trades), raw_prices)
 
 
 def top_holders(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,8 +88,7 @@ def top_holders(spark: SparkSession, folder: str) -> DataFrame:
 
 def repair_impact(spark: SparkSession, folder: str) -> DataFrame:
     """How removing all in-file duplicates would move each position, to see before approving it."""
-    raw_trades, raw_prices = read_tables(spark, folder, TRADES, PRICES)
-    return portfolios.repair_impact(raw_trades, staging.stage_prices(raw_prices))
+    return portfolios.repair_impact(*read_tables(spark, folder, TRADES, PRICES))
 
 
 def fifo_realized_gains(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,8 @@ from tradekeel.operators.ranking import latest_per_key
 
 CLEAN_COIN = "upper(trim(coin))"
 IS_STAGED = "quantity > 0"
+# Of simultaneous ticks, the one loaded last counts as the latest.
+TICK_ORDER = ("fetched_at", "id")
 
 
 def clean_trades(raw_trades: DataFrame) -> DataFrame:
@@ -32,9 +34,9 @@ def valid_ticks(raw_prices: DataFrame) -> DataFrame:
 
 
 def latest_per_hour(ticks: DataFrame) -> DataFrame:
-    """Each coin's last tick per clock hour, whole; of simultaneous ones, the last loaded."""
+    """Each coin's last tick per clock hour, with all its columns."""
     by_hour = ticks.selectExpr("*", f"{hour_number('fetched_at')} AS _hour")
-    return latest_per_key(by_hour, ["_hour", "coin"], ["fetched_at", "id"]).drop("_hour")
+    return latest_per_key(by_hour, ["_hour", "coin"], TICK_ORDER).drop("_hour")
 
 
 def stage_prices(raw_prices: DataFrame) -> DataFrame:
@@ -43,9 +45,9 @@ def stage_prices(raw_prices: DataFrame) -> DataFrame:
     return hourly.select("coin", "fetched_at", "price_usd", "source")
 
 
-def current_prices(staged_prices: DataFrame) -> DataFrame:
-    """Each coin's most recent staged price, however old, as ``current_price_usd``."""
-    return latest_per_key(staged_prices, ["coin"], ["fetched_at"]).selectExpr(
+def current_prices(raw_prices: DataFrame) -> DataFrame:
+    """Each coin's most recent valid price, however old, as ``current_price_usd``."""
+    return latest_per_key(valid_ticks(raw_prices), ["coin"], TICK_ORDER).selectExpr(
         "coin", "price_usd AS current_price_usd", "fetched_at", "source"
     )
 
