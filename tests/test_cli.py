@@ -97,6 +97,8 @@ def test_a_week_from_files_to_portfolios(
 
     run("query", "portfolio_value", stored, "--output", tmp_path / "result")
     assert tuples(spark.read.parquet(str(tmp_path / "result")), *position) == [(325, 230, 650)]
+    run("query", "build_incidents", stored, "--output", tmp_path / "incidents")
+    assert spark.read.parquet(str(tmp_path / "incidents")).where("file_exists").count() == 5
     capsys.readouterr()
     run("sql", stored, "SELECT count(*) FROM raw_trades ANTI JOIN stage_trades USING (id)")
     assert "|100 " in capsys.readouterr().out

@@ -92,7 +92,9 @@ def test_a_large_delivery_is_restored_in_parts_and_read_as_one(spark, landing, m
     assert tuples(rows, "line_no", "user_id") == [(n, f"u{n}") for n in range(2, 41)]
 
 
-def test_a_vanished_or_cut_file_is_not_taken_for_an_empty_one(inbox, landing, deliver):
+def test_a_vanished_or_cut_file_is_not_taken_for_an_empty_one(
+    inbox, landing, deliver, warehouse, caplog
+):
     full = [HEADER, line("ann")]
     files = {"gone.csv": full, "cut.csv": full, "whole.csv": full, "zero.csv": [], "zero 2.csv": []}
     deliver("11 06:00", files)
@@ -102,6 +104,11 @@ def test_a_vanished_or_cut_file_is_not_taken_for_an_empty_one(inbox, landing, de
     found = inspect_deliveries(landing.read(RECEIPTS))
     assert tuples(found, "source_file", "line_count") == [("whole.csv", 2), ("zero.csv", 0)]
 
+    fill(warehouse, {TRADES: [trade(n, source_file=name) for n, name in enumerate(files)]})
+    ingest_trade_files(warehouse, landing, NOW)
+    assert tuples(warehouse.read(TRADES), "source_file") == sorted(zip(files.keys() - {"zero.csv"}))
+    assert "3 deliveries keep waiting" in caplog.text
+
 
 def test_reloads_replace_empty_or_leave_a_file(warehouse, landing, deliver):
     names = ["corrected.csv", "emptied.csv", "rejected.csv", "untouched.csv", None]

@@ -21,11 +21,12 @@ from tradekeel.catalog import all_queries
 from tradekeel.specs import has_spec, spec_sql
 
 QUERIES = {name: query for name, query in all_queries().items() if has_spec(name)}
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
 @pytest.fixture(scope="module", params=["sample", "odd", "empty"])
 def runs(request, spark, odd_folder, empty_folder):
-    """The folder and each selected query's future result. They run side by side to save time."""
+    """The folder and a future of each selected query's rows and plan. They run side by side."""
     folders = {"sample": data_folder("sf0.01"), "odd": odd_folder, "empty": empty_folder}
     folder = folders[request.param]
     selected = request.session.items
@@ -33,7 +34,8 @@ def runs(request, spark, odd_folder, empty_folder):
     names = [case["name"] for case in cases if case["runs"] == request.param]
 
     def run(name):
-        return QUERIES[name](spark, folder).toArrow()
+        result = QUERIES[name](spark, folder)
+        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
 
     with ExitStack() as stack:
         if request.param == "odd":
@@ -48,4 +50,6 @@ def runs(request, spark, odd_folder, empty_folder):
 def test_query_matches_its_statement(runs, name):
     folder, results = runs
     expected = run_sql(spec_sql(name), folder)
-    assert_same_table(results[name].result(), expected)
+    rows, plan = results[name].result()
+    assert_same_table(rows, expected)
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]

@@ -1,6 +1,7 @@
 """What a transaction promises: all or nothing, no lost update, and no file touched twice."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -90,6 +91,12 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(root in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_setting_up_keeps_what_exists_and_can_be_repeated(spark, warehouse, tmp_path):
     own_entry = ("raw.trades", "side", "text", None, None)
     fill(warehouse, {TRADES: [trade(1)], REGISTRY: [own_entry]})

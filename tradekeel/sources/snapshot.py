@@ -27,7 +27,8 @@ DATASET_NAMES = {
 class Snapshot:
     """A folder with one ``NAME.parquet`` dataset per table, a warehouse, or both in one.
 
-    Of a warehouse it shows the version that is current when the snapshot is opened.
+    Of a warehouse it shows the version that is current when the snapshot is opened, and for want of
+    a dataset of trade files, the deliveries that the warehouse has seen.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -39,6 +40,8 @@ class Snapshot:
     def read(self, table: Table) -> DataFrame:
         if self._version.has(table):
             return self._version.read(table)
+        if table is schemas.TRADE_FILES and self._version.number and not self._has_dataset(table):
+            return self._version.read(schemas.DELIVERIES).selectExpr(*table.columns)
         return self.spark.read.schema(table.ddl).parquet(self._dataset(table))
 
     def read_as_stored(self, table: Table) -> DataFrame:
@@ -82,6 +85,9 @@ class Snapshot:
                     change.adopt(table, self._dataset(table))
         return warehouse
 
+    def _has_dataset(self, table: Table) -> bool:
+        return self._folder.has(f"{DATASET_NAMES[table]}.parquet")
+
     def _dataset(self, table: Table) -> str:
         return self._folder.child(f"{DATASET_NAMES[table]}.parquet")
 
