@@ -5,12 +5,12 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import count
-from statistics import mean
+from statistics import mean, median_low
 
 import pytest
 
 from tests.support import at, data_folder, frame, run_sql, trade, tuples
-from tradekeel.quality import batches, queries, sketches
+from tradekeel.quality import batches, prices, queries, sketches
 from tradekeel.schemas import TRADE_KEY, TRADES
 from tradekeel.specs import spec_sql
 
@@ -78,6 +78,20 @@ def test_hidden_drops_surface_once_earlier_ones_are_set_aside(spark):
     ]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_medians_are_exact_for_groups_of_any_size(spark):
+    ticks = spark.range(60_000, numPartitions=7).selectExpr(
+        "string(int(log2(id + 1))) AS coin",
+        "TIMESTAMP_NTZ '2025-03-10 10:00:00' AS fetched_at",
+        "1e15BD * (int(log2(id + 1)) % 2) + pmod(hash(id), 50000) * 0.00000001 AS price_usd",
+    )
+    by_coin = defaultdict(list)
+    for coin, price in tuples(ticks, "coin", "price_usd"):
+        by_coin[coin].append(price)
+    found = tuples(prices.daily_median_prices(ticks), "coin", "median_price_usd")
+    assert found == [(coin, median_low(values)) for coin, values in by_coin.items()]
+
+
 def test_active_trader_estimates(spark):
     folder = data_folder("sf0.01")
     days = defaultdict(list)

@@ -38,9 +38,8 @@ def lookup_join(
         lookup = materialize(lookup)
         is_small = fits_broadcast(lookup)
     if is_small:
-        # Only in an inner join could Spark pick the wrong side.
-        side = F.broadcast(lookup) if how == "inner" else lookup
-        return _equi_join(rows, side, on, how, nulls_equal)
+        # Unhinted, Spark may go back to a shuffle once it sees a large partial aggregate.
+        return _equi_join(rows, F.broadcast(lookup), on, how, nulls_equal)
     if split_by and not rows.isStreaming:
         is_busy = _is_frequent(rows, split_by, BUSY_SHARE)
         busy, others = (

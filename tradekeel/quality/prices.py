@@ -56,16 +56,25 @@ def price_gaps(ticks: DataFrame, staged_trades: DataFrame) -> DataFrame:
 def daily_median_prices(ticks: DataFrame) -> DataFrame:
     """The exact lower median price per ``coin`` and ``price_date``.
 
-    Spark's exact percentile keeps a group's values in one task's memory. Counting ticks in price
-    order finds the middle one without that.
+    Spark's exact percentile keeps a group's values in one task's memory. Here a sketch narrows the
+    median down to a band ten times wider than its own error. Ticks outside the band are only
+    counted, and just the prices inside it are put in order.
     """
-    levels = ticks.groupBy(*exprs("coin", "date(fetched_at) AS price_date", "price_usd")).agg(
-        F.expr("count(*) AS ticks")
+    day = ["coin", "price_date"]
+    dated = ticks.selectExpr("coin", "date(fetched_at) AS price_date", "price_usd")
+    bands = dated.groupBy(*day).agg(
+        F.expr("approx_percentile(double(price_usd), array(0.49, 0.51), 1000) AS band")
     )
-    counted = running_totals(levels, ["coin", "price_date"], ["price_usd"], {"seen": "ticks"})
-    return counted.where("(seen_total + 1) div 2 BETWEEN seen - ticks + 1 AND seen").selectExpr(
-        "coin", "price_date", "price_usd AS median_price_usd"
+    zone = "int(double(price_usd) > band[1]) - int(double(price_usd) < band[0])"
+    levels = (
+        lookup_join(dated, bands, day)
+        .selectExpr(*day, f"{zone} AS zone", "if(zone = 0, price_usd, NULL) AS median_price_usd")
+        .groupBy(*day, "zone", "median_price_usd")
+        .agg(F.expr("count(*) AS ticks"))
     )
+    counted = running_totals(levels, day, ["zone", "median_price_usd"], {"seen": "ticks"})
+    middle = counted.where("(seen_total + 1) div 2 BETWEEN seen - ticks + 1 AND seen")
+    return middle.selectExpr(*day, "median_price_usd")
 
 
 def against_median(priced: DataFrame, time: str, ticks: DataFrame, factor: int) -> DataFrame:
