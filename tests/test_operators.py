@@ -92,7 +92,7 @@ def test_running_totals_carry_over_slices(spark, by):
 
     table = frame(spark, "n int, key string, amount int", rows)
     with settings(spark, {"spark.sql.shuffle.partitions": "11"}):
-        found = tuples(running_totals(table, by, [F.desc("n")], {"balance": "amount"}))
+        found = tuples(running_totals(table, by, ["-n"], {"balance": "amount"}))
     assert found == [(*row, *totals(*row[:2])) for row in rows]
 
 
@@ -105,6 +105,18 @@ def test_running_totals_never_gather_a_group(spark):
     assert max(Counter(partition for _, partition in placed).values()) < 6_000
 
 
+def test_running_totals_put_nulls_first_and_cut_between_equal_times(spark):
+    draw = random.Random(0)
+    rows = [(n, draw.choice(KEYS), draw.choice([None, 5, 5, 5, 9])) for n in range(400)]
+
+    def place(n, key, time):
+        return sum(k == key and (t or 0, m) <= (time or 0, n) for m, k, t in rows)
+
+    table = frame(spark, "n int, key string, time int", rows)
+    numbered = running_totals(table, ["key"], ["time", "n"], {"place": "1"})
+    assert tuples(numbered, "n", "place") == [(row[0], place(*row)) for row in rows]
+
+
 def test_rows_are_numbered_within_groups_that_span_partitions(spark):
     draw = random.Random(0)
     rows = [(n, draw.choice([*KEYS, None])) for n in range(300)]
@@ -175,3 +187,12 @@ def test_assertions_count_null_rows_but_distinct_values(spark):
     assert failing_rows(rows, rules).count() == 7
     outcomes = tuples(count_failures(rows.limit(0), rules), "failures", "status", "model_rows")
     assert outcomes == [(0, "pass", 0)] * 4
+
+
+@pytest.mark.parametrize("repeated", [[], [None], [63], [-1, -1, 2**63 - 1]])
+def test_uniqueness_holds_at_the_edges_of_words_and_for_text(spark, repeated):
+    numbers = [None, -(2**63), -65, -64, -1, 0, 31, 32, 63, 64, 127, 2**63 - 1, *repeated]
+    rows = frame(spark, "id bigint", [(n,) for n in numbers]).selectExpr("*", "string(id) AS name")
+    counted = count_failures(rows, Assertions(unique=["id", "name"]))
+    failures = len(set(repeated) - {None})
+    assert tuples(counted, "failures", "model_rows") == [(failures, len(numbers))] * 2

@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import IntegralType
 
 from tradekeel.functions.literals import exprs, text, text_list
 
@@ -29,7 +30,7 @@ def count_failures(rows: DataFrame, assertions: Assertions) -> DataFrame:
     """One row per assertion with its ``failures``, ``status`` and the ``model_rows`` it saw.
 
     ``not_null`` counts rows; the other two count distinct offending values. Each ``unique`` column
-    takes one shuffle of that column, and all other assertions share a single scan.
+    is read on its own, and all other assertions share a single scan.
     """
     counts = [_count_repeated_values(rows, name) for name in assertions.unique]
     if assertions.row_rules():
@@ -61,16 +62,31 @@ def failing_rows(rows: DataFrame, assertions: Assertions) -> DataFrame:
 
 
 def _count_repeated_values(rows: DataFrame, name: str) -> DataFrame:
-    return (
-        rows.groupBy(name)
-        .agg(*exprs("count(*) AS _rows"))
-        .selectExpr(
-            f"{text(name)} AS column_name",
-            "'unique' AS assertion",
+    size = _size_if_distinct_numbers(rows, name)
+    if size is None:
+        copies = rows.groupBy(name).agg(*exprs("count(*) AS _rows"))
+        counts = copies.selectExpr(
             f"count_if(_rows > 1 AND {name} IS NOT NULL) AS failures",
             "coalesce(sum(_rows), 0) AS model_rows",
         )
+    else:
+        counts = rows.sparkSession.sql(f"SELECT 0L AS failures, {size}L AS model_rows")
+    return counts.selectExpr(f"{text(name)} AS column_name", "'unique' AS assertion", "*")
+
+
+def _size_if_distinct_numbers(rows: DataFrame, name: str) -> int | None:
+    """The row count if the column holds whole numbers of which none repeats, and else None.
+
+    Each number sets one bit of a 64-bit word, so runs of ids are shuffled 64 at a time.
+    """
+    if not isinstance(rows.schema[name].dataType, IntegralType):
+        return None
+    distinct = f"bit_count(bit_or(shiftleft(1L, int({name} & 63))))"
+    words = rows.groupBy(*exprs(f"shiftright(bigint({name}), 6)")).agg(
+        *exprs("count(*) AS _rows", f"count({name}) > {distinct} AS _repeats")
     )
+    size, repeats = words.selectExpr("coalesce(sum(_rows), 0)", "bool_or(_repeats)").first()
+    return None if repeats else size
 
 
 def _count_rule_failures(rows: DataFrame, assertions: Assertions) -> DataFrame:

@@ -7,11 +7,17 @@ from pyspark.sql import functions as F
 
 from tradekeel.functions.literals import exprs
 from tradekeel.operators.lookup import lookup_join
-from tradekeel.operators.sizing import task_count
-from tradekeel.scratch import checkpoint, materialize
+from tradekeel.operators.sizing import estimated_rows, shuffle_partitions
+from tradekeel.scratch import materialize
 
 Order = Sequence[Column | str]
 
+# Slices vary in length, so it takes many of them per partition for the partitions to even out.
+CUTS_PER_PARTITION = 16
+MAX_CUTS = 100_000
+# However large a table is taken to be, one in this many rows is considered for a cut.
+MAX_CUT_SPACING = 1_000_000
+
 
 def latest_per_key(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's row with the greatest ``order`` columns, null counting as least.
@@ -42,54 +48,81 @@ def first_rows(rows: DataFrame, order: Order, limit: int) -> DataFrame:
 
 
 def running_totals(
-    rows: DataFrame, by: Sequence[str], order: Order, amounts: Mapping[str, str]
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], amounts: Mapping[str, str]
 ) -> DataFrame:
     """For each named amount add ``NAME``, its sum up to and including the row, and ``NAME_total``.
 
-    ``by`` must not be null, ``order`` must tell a group's rows apart, and amounts must not be null.
+    ``by`` must not be null, the ascending ``order`` expressions must tell a group's rows apart, and
+    amounts must not be null. ``rows`` is shuffled once, but read three times.
 
-    A plain window would put a whole group into one task. Here the sorted table is cut into even
-    slices instead, wherever the groups begin and end. Each slice accumulates on its own and then
-    adds what its group has gathered in earlier slices.
+    A plain window would put a whole group into one task. Here large groups are cut into slices.
+    Each slice accumulates on its own and then adds what its group has gathered in earlier slices.
     """
-    slices = max(task_count(rows), 2)
-    cut = rows.repartitionByRange(slices, *by, *order)
-    # The cuts come from a sample, so they are fixed before the slices are read twice.
-    sliced = checkpoint(cut.selectExpr("*", "spark_partition_id() AS _slice"))
+    if not by:
+        as_one = rows.selectExpr("*", "true AS _all")
+        return running_totals(as_one, ["_all"], order, amounts).drop("_all")
+    sliced = _with_slices(rows, by, order)
     piece = [*by, "_slice"]
-    group = f"PARTITION BY {', '.join(by)}" if by else ""
+    group = f"PARTITION BY {', '.join(by)}"
     earlier = f"{group} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    # Only a slice's first and last group can go on in another: two rows per slice at most.
+    # Two rows per cut at most, which bounds both these windows and the broadcast.
     carries = (
-        sliced.groupBy(*piece)
+        sliced.where("_is_cut")
+        .groupBy(*piece)
         .agg(*exprs(*(f"sum({amount}) AS {name}" for name, amount in amounts.items())))
         .selectExpr(
             *piece,
-            f"count(*) OVER ({group}) AS _slices",
             *(f"sum({name}) OVER ({earlier}) AS _{name}_before" for name in amounts),
             *(f"sum({name}) OVER ({group}) AS _{name}_total" for name in amounts),
         )
-        .where("_slices > 1")
     )
-    in_order = Window.partitionBy(*piece).orderBy(*order)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sums = {name: F.expr(f"sum({amount})") for name, amount in amounts.items()}
-    # Hashed, several slices could land in one partition.
-    local = sliced.repartitionById(slices, "_slice").withColumns(
-        {f"_{name}_so_far": total.over(so_far) for name, total in sums.items()}
-        | {f"_{name}_whole": total.over(whole) for name, total in sums.items()}
+    up_to = f"{group}, _slice ORDER BY {', '.join(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    local = sliced.selectExpr(
+        "*",
+        *(
+            f"sum({amount}) OVER ({up_to} {end}) AS _{name}_{part}"
+            for name, amount in amounts.items()
+            for part, end in (("so_far", "CURRENT ROW"), ("whole", "UNBOUNDED FOLLOWING"))
+        ),
     )
     kinds = dict(local.dtypes)
     results = []
     for name in amounts:
         kind = kinds[f"_{name}_so_far"]
-        before = f"cast(coalesce(_{name}_before, 0) AS {kind})"
-        results.append(f"cast({before} + _{name}_so_far AS {kind}) AS {name}")
+        carried = f"cast(cast(_{name}_before AS {kind}) + _{name}_so_far AS {kind})"
+        results.append(f"if(_{name}_before IS NULL, _{name}_so_far, {carried}) AS {name}")
         results.append(f"coalesce(cast(_{name}_total AS {kind}), _{name}_whole) AS {name}_total")
     return local.join(F.broadcast(carries), piece, "left").selectExpr(*rows.columns, *results)
 
 
+def _with_slices(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add whether a row's group ``_is_cut``, and as ``_slice`` how many of its cuts come earlier.
+
+    The cuts are the table's rows with the lowest hashes, so a group is cut in proportion to its
+    size, and a retried task finds the same cuts. They only balance the work and change no sum.
+    """
+    cut_count = min(CUTS_PER_PARTITION * shuffle_partitions(rows), MAX_CUTS)
+    # Some ten candidates per cut are enough to choose from, and keep that choice small.
+    spacing = min(estimated_rows(rows) // (10 * cut_count) + 1, MAX_CUT_SPACING)
+    position, draw = f"struct({', '.join(order)})", f"xxhash64({', '.join([*by, *order])})"
+    cuts = (
+        rows.selectExpr(*by, f"{position} AS _cut", f"{draw} AS _draw")
+        .where(f"_draw % {spacing} = 0")
+        .orderBy("_draw", *by, "_cut")
+        .limit(cut_count)
+        .groupBy(*by)
+        .agg(F.expr("sort_array(collect_list(_cut)) AS _cuts"))
+    )
+    sliced = rows.join(F.broadcast(cuts), list(by), "left").selectExpr(
+        "*", f"{position} AS _position", "0 AS _slice"
+    )
+    # A binary search, spelled out step by step so that it stays in generated code.
+    for step in (2**power for power in reversed(range(cut_count.bit_length()))):
+        is_past = f"get(_cuts, _slice + {step - 1}) < _position"
+        sliced = sliced.withColumn("_slice", F.expr(f"_slice + if({is_past}, {step}, 0)"))
+    return sliced.selectExpr(*rows.columns, "_cuts IS NOT NULL AS _is_cut", "_slice")
+
+
 def enumerate_rows(rows: DataFrame, order: Order) -> tuple[DataFrame, int]:
     """Store the rows, numbered from 1 as ``place``, and return them with their count.
 

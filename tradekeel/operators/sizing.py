@@ -8,6 +8,8 @@ MAX_TASK_BYTES = 32 << 20
 # The sizes between which Spark's file splits lie by default.
 MIN_SPLIT_BYTES = 4 << 20
 MAX_SPLIT_BYTES = 128 << 20
+# About what a row takes up in a compressed file.
+ROW_BYTES = 20
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -20,6 +22,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_rows(rows: DataFrame) -> int:
+    """Roughly how many rows the files behind ``rows`` hold, without reading them."""
+    return _input_bytes(rows) // ROW_BYTES
+
+
 def task_count(rows: DataFrame) -> int:
     """How many tasks suit the files behind ``rows``: one per core, fewer if tiny, more if large."""
     size = _input_bytes(rows)

@@ -10,6 +10,7 @@ from tradekeel.functions.literals import exprs
 from tradekeel.functions.times import hour_number, hour_start
 from tradekeel.operators.lookup import lookup_join
 from tradekeel.operators.ranking import running_totals
+from tradekeel.scratch import materialize
 from tradekeel.valuation.staging import latest_per_hour, valid_ticks
 
 OUTLIER_FACTOR = 2
@@ -66,7 +67,7 @@ def daily_median_prices(ticks: DataFrame) -> DataFrame:
         F.expr("approx_percentile(double(price_usd), array(0.49, 0.51), 1000) AS band")
     )
     zone = "int(double(price_usd) > band[1]) - int(double(price_usd) < band[0])"
-    levels = (
+    levels = materialize(
         lookup_join(dated, bands, day)
         .selectExpr(*day, f"{zone} AS zone", "if(zone = 0, price_usd, NULL) AS median_price_usd")
         .groupBy(*day, "zone", "median_price_usd")
