@@ -109,6 +109,17 @@ def test_each_incident_is_handled_once_until_it_has_a_new_issue(troubled):
     assert ids(troubled) == [1, 2, 3, 4, 5]
 
 
+@pytest.mark.parametrize("itemize, further_messages", [(False, 0), (True, 500)])
+def test_only_an_itemized_account_grows_with_the_issues(troubled, itemize, further_messages):
+    fill(troubled, {CHECK_RESULTS: [issue(n, "duplicate_rows") for n in range(100, 600)]})
+    monitoring.run_monitor(troubled, NOW, batch_date=date(2025, 3, 10), itemize=itemize)
+    messages = troubled.read(ACTIONS).first().action_taken.split(" | ")
+    assert len(messages) == 2 + further_messages
+    assert messages[0] == "Removed 2 duplicate rows from a.csv"
+    assert "uid→user_id mapping: 1 rows OK, 0 rows with NULL user_id in a.csv" in messages
+    assert ids(troubled) == [1, 2, 3, 4, 5]
+
+
 def test_failed_alerts_stop_nothing_and_are_caught_up(troubled, monkeypatch):
     def refuse(_):
         raise OSError("outbox unavailable")

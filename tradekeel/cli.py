@@ -69,8 +69,8 @@ def ingest_trades(spark: SparkSession, args: Namespace) -> None:
 
 def monitor(spark: SparkSession, args: Namespace) -> None:
     """Decide open incidents by policy, stored replies or a model; fix, audit and alert."""
-    warehouse = Warehouse(spark, args.warehouse)
-    monitoring.run_monitor(warehouse, args.run_time, _decider(spark, args), args.batch_date)
+    warehouse, decide = Warehouse(spark, args.warehouse), _decider(spark, args)
+    monitoring.run_monitor(warehouse, args.run_time, decide, args.batch_date, args.itemize)
 
 
 def transform(spark: SparkSession, args: Namespace) -> DataFrame | None:
@@ -168,7 +168,7 @@ _COMMANDS = {
     register: "landing folder",
     ingest_prices: "warehouse landing --run-time --hour",
     ingest_trades: "warehouse landing --run-time --batch-date",
-    monitor: "warehouse landing --run-time --batch-date --replies --model",
+    monitor: "warehouse landing --run-time --batch-date --replies --model --itemize",
     transform: "warehouse --run-time --steps",
     refresh: "warehouse --run-time",
     daily: "warehouse landing --run-time --replies --model",
@@ -203,6 +203,7 @@ def _parser() -> argparse.ArgumentParser:
         "--batch-date": dict(type=date.fromisoformat, help="only files of this trading day"),
         "--replies": dict(help="decide by the assistant replies in this Parquet dataset"),
         "--model": dict(type=resolve_name, help="decide by module:function, from prompt to reply"),
+        "--itemize": dict(action="store_true", help="audit a fix once per issue, not just once"),
         "--steps": dict(nargs="+", choices=marts.STEPS, default=marts.STEPS),
         "--every": dict(help="keep running at this interval, such as '1 minute'"),
         "--option": dict(action="append", default=[], help="a JDBC option as name=value"),

@@ -7,11 +7,13 @@ There are two. ``duplicate_rows`` removes all but the first copy of each trade i
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradekeel.functions.literals import exprs, text
-from tradekeel.monitor.issues import in_handling_order
+from tradekeel.functions.literals import text, text_list
+from tradekeel.monitor.issues import checks_in_handling_order, in_handling_order
 from tradekeel.operators.lookup import lookup_join
 from tradekeel.operators.ranking import latest_per_key
 
+FIXABLE_CHECKS = ("duplicate_rows", "schema_drift")
+
 # The audit log's wording for the two fixes. The trade table admits no row without an account.
 REMOVAL_MESSAGE = "Removed %d duplicate rows from %s"
 MAPPING_MESSAGE = "uid→user_id mapping: %d rows OK, 0 rows with NULL user_id in %s"
@@ -27,20 +29,23 @@ def standing_auto_fixes(actions: DataFrame) -> DataFrame:
     return latest.where("decision = 'auto_fix'").drop("decided_at")
 
 
-def fix_orders(decisions: DataFrame, issues: DataFrame) -> DataFrame:
-    """Per ``auto_fix`` file with fixable issues: their checks in handling order, as ``fixes``."""
+def files_to_deduplicate(decisions: DataFrame, issues: DataFrame) -> DataFrame:
+    """The ``auto_fix`` decisions whose file has a ``duplicate_rows`` issue."""
+    repeating = issues.where("check_name = 'duplicate_rows'").select("source_file").distinct()
+    return decisions.where("decision = 'auto_fix'").join(repeating, "source_file", "left_semi")
+
+
+def fix_orders(decisions: DataFrame, issues: DataFrame, itemize: bool = False) -> DataFrame:
+    """Per ``auto_fix`` file with fixable issues: their checks in handling order, as ``fixes``.
+
+    Repeating a fix changes nothing, so each is listed once however many issues call for it. With
+    ``itemize`` it is listed once per issue, and the list grows with the file's share of the log.
+    """
     approved = decisions.where("decision = 'auto_fix'").select("source_file")
-    fixable = issues.where("check_name IN ('duplicate_rows', 'schema_drift')")
-    return (
-        lookup_join(fixable, approved, ["source_file"], "left_semi")
-        .groupBy("source_file")
-        .agg(
-            *exprs(
-                f"{in_handling_order('check_name')} AS fixes",
-                "bool_or(check_name = 'duplicate_rows') AS removes_duplicates",
-            )
-        )
-    )
+    fixable = issues.where(f"check_name IN ({text_list(FIXABLE_CHECKS)})")
+    fixes = in_handling_order("check_name") if itemize else checks_in_handling_order(FIXABLE_CHECKS)
+    ordered = lookup_join(fixable, approved, ["source_file"], "left_semi")
+    return ordered.groupBy("source_file").agg(F.expr(f"{fixes} AS fixes"))
 
 
 def describe_fixes(fixed: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
 """Reading the check log: a day's results, its issues, and one incident per troubled file."""
 
+from collections.abc import Iterable
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradekeel.functions.literals import exprs, timestamp
+from tradekeel.functions.literals import exprs, text, timestamp
 from tradekeel.operators.pruning import keep_names
 from tradekeel.operators.ranking import number_rows
 from tradekeel.quality.batches import batch_measures
@@ -21,8 +22,19 @@ def file_issues(results: DataFrame) -> DataFrame:
 
 def in_handling_order(value: str) -> str:
     """Aggregate: ``value`` of each issue as a list, failures first, then undated, then newest."""
-    urgency = "status = 'fail', checked_at IS NULL, checked_at, id"
-    return f"sort_array(collect_list(struct({urgency}, {value} AS value)), false).value"
+    return f"sort_array(collect_list({_by_urgency(value)}), false).value"
+
+
+def checks_in_handling_order(checks: Iterable[str]) -> str:
+    """Aggregate: those of ``checks`` that have issues, each once, where its first issue stands."""
+    firsts = ", ".join(
+        f"max(if(check_name = {text(name)}, {_by_urgency('check_name')}, NULL))" for name in checks
+    )
+    return f"sort_array(array_compact(array({firsts})), false).value"
+
+
+def _by_urgency(value: str) -> str:
+    return f"struct(status = 'fail', checked_at IS NULL, checked_at, id, {value} AS value)"
 
 
 def checks_for_date(results: DataFrame, checked_on: date) -> DataFrame:

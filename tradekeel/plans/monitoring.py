@@ -32,14 +32,16 @@ def run_monitor(
     run_time: datetime,
     decide: Decider = decide_by_policy,
     batch_date: date | None = None,
+    itemize: bool = False,
 ) -> None:
     """Handle the files of one trading day, or all files, that have issues not yet handled.
 
     Fixes and their audit rows are published together. Alerts follow on their own: if they fail,
-    the run still counts, and the next one queues them.
+    the run still counts, and the next one queues them. An audit row names each fix once or, with
+    ``itemize``, once for every issue that called for it.
     """
     with warehouse.transaction() as change:
-        _handle_incidents(change, run_time, decide, batch_date)
+        _handle_incidents(change, run_time, decide, batch_date, itemize)
     try:
         queue_alerts(warehouse)
     except Exception:
@@ -83,7 +85,7 @@ def _due_incidents(version: Version, batch_date: date | None) -> DataFrame:
 
 
 def _handle_incidents(
-    change: Transaction, run_time: datetime, decide: Decider, batch_date: date | None
+    change: Transaction, run_time: datetime, decide: Decider, batch_date: date | None, itemize: bool
 ) -> None:
     due, count = enumerate_rows(_due_incidents(change.before, batch_date), ["source_file"])
     if not count:
@@ -104,7 +106,8 @@ def _handle_incidents(
         ),
         "source_file",
     )
-    handled = change.upsert(HANDLED_INCIDENTS, apply_fixes(change, decided, issues)).result()
+    outcomes = apply_fixes(change, decided, issues, itemize)
+    handled = change.upsert(HANDLED_INCIDENTS, outcomes).result()
     change.append(
         ACTIONS,
         handled.selectExpr(

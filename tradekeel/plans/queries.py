@@ -133,7 +133,7 @@ def monitor_with_agent_replies(
     snapshot = Snapshot(spark, folder)
     warehouse = snapshot.sandbox(TRADES, CHECK_RESULTS)
     decide = partial(decide_by_replies, replies=snapshot.read(REPLIES))
-    monitoring.run_monitor(warehouse, run_time, decide)
+    monitoring.run_monitor(warehouse, run_time, decide, itemize=True)
     return warehouse.read(HANDLED_INCIDENTS).drop("batch_date", "action_id", "cause")
 
 
@@ -148,7 +148,7 @@ def remove_duplicate_trades(spark: SparkSession, folder: str) -> DataFrame:
 def apply_recorded_fixes(spark: SparkSession, folder: str) -> DataFrame:
     """What carrying out the audit log's automatic fixes does to each file."""
     warehouse = Snapshot(spark, folder).sandbox(TRADES, CHECK_RESULTS, ACTIONS)
-    return repairs.apply_recorded_fixes(warehouse)
+    return repairs.apply_recorded_fixes(warehouse, itemize=True)
 
 
 def undo_rejected_fixes(spark: SparkSession, folder: str) -> DataFrame:

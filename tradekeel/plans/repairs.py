@@ -38,15 +38,17 @@ def remove_duplicates(change: Transaction, files: DataFrame | None = None) -> Da
     return losses
 
 
-def apply_fixes(change: Transaction, decisions: DataFrame, issues: DataFrame) -> DataFrame:
+def apply_fixes(
+    change: Transaction, decisions: DataFrame, issues: DataFrame, itemize: bool = False
+) -> DataFrame:
     """Carry out the ``auto_fix`` decisions among ``decisions``, which has one row per file.
 
-    Returns all decisions with ``rows_removed``, ``rows_left`` and their final ``action_taken``.
+    Returns all decisions with ``rows_removed``, ``rows_left`` and their final ``action_taken``,
+    which has one message per kind of fix or, with ``itemize``, one per issue.
     """
     decisions = materialize(decisions)
-    orders = fixes.fix_orders(decisions, issues)
-    to_repair = decisions.join(orders.where("removes_duplicates"), "source_file", "left_semi")
-    losses = remove_duplicates(change, to_repair)
+    orders = fixes.fix_orders(decisions, issues, itemize)
+    losses = remove_duplicates(change, fixes.files_to_deduplicate(decisions, issues))
     sizes = batch_sizes(keep_names(change.before.read(TRADES), "source_file", decisions))
     outcomes = (
         decisions.join(orders, "source_file", "left")
@@ -58,11 +60,12 @@ def apply_fixes(change: Transaction, decisions: DataFrame, issues: DataFrame) ->
     return fixes.describe_fixes(outcomes)
 
 
-def apply_recorded_fixes(warehouse: Warehouse) -> DataFrame:
+def apply_recorded_fixes(warehouse: Warehouse, itemize: bool = False) -> DataFrame:
     """Carry out the fixes of every file whose latest decision in the audit log is ``auto_fix``."""
     with warehouse.transaction() as change:
         decisions = fixes.standing_auto_fixes(change.before.read(ACTIONS))
-        outcomes = apply_fixes(change, decisions, file_issues(change.before.read(CHECK_RESULTS)))
+        issues = file_issues(change.before.read(CHECK_RESULTS))
+        outcomes = apply_fixes(change, decisions, issues, itemize)
     return outcomes.select("source_file", "action_id", "action_taken", "rows_removed")
 
 
