@@ -16,6 +16,7 @@ from tradekeel.functions.parsing import read_amount, read_time
 from tradekeel.operators.lookup import lookup_join
 from tradekeel.operators.pruning import keep_names
 from tradekeel.operators.ranking import first_per_key, latest_per_key
+from tradekeel.operators.sizing import spread
 from tradekeel.schemas import TRADE_KEY
 from tradekeel.scratch import materialize
 
@@ -56,7 +57,8 @@ def with_headers(receipts: DataFrame, lines: DataFrame) -> DataFrame:
 
 def from_lines(receipts: DataFrame, lines: DataFrame) -> Deliveries:
     """Deliveries whose text is kept as a table of numbered lines."""
-    return Deliveries(materialize(with_headers(receipts, lines)), lines)
+    stretches = exprs("delivery_id", "line_no div 1024")
+    return Deliveries(materialize(with_headers(receipts, lines)), spread(lines, *stretches))
 
 
 def bind_fields(deliveries: Deliveries) -> DataFrame:
