@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_matches_sql, at, frame, tuples
 from tradekeel import schemas
+from tradekeel.quality.batches import Thresholds
 from tradekeel.sources.snapshot import DATASET_NAMES, Snapshot
 from tradekeel.sources.warehouse import Warehouse
 from tradekeel.specs import spec_sql
@@ -101,3 +102,19 @@ def test_a_late_fetch_joins_two_outages(spark, warehouse, landing):
 
     assert len(outages_after((1, "10 10:00"), (2, "10 13:00"))) == 2
     assert outages_after((3, "10 11:30"), (1, "10 10:00")) == [(at("10 10:00"), at("10 13:00"), 3)]
+
+
+def test_a_rule_and_policy_of_ones_own_reach_the_streams(spark, tmp_path, warehouse, landing):
+    (tmp_path / "inbox").mkdir()
+    lines = ["user_id,coin,side,quantity,trade_time", "ann,BTC,buy,900,2025-03-10 10:00:00"]
+    (tmp_path / "inbox/a.csv").write_text("\n".join(lines))
+    landing.register_files(str(tmp_path / "inbox"))
+    limits = Thresholds(row_rules={"outsized": "quantity > 100"})
+    trades.start_trade_ingest(landing, warehouse, limits=limits).awaitTermination()
+
+    warehouse.read(schemas.CHECK_RESULTS).write.parquet(str(tmp_path / "dq_check_results.parquet"))
+    results = Snapshot(spark, str(tmp_path)).stream(schemas.CHECK_RESULTS)
+    policy = {"outsized": "needs_approval"}
+    incidents.start_incident_triage(results, warehouse, policy=policy).awaitTermination()
+    opened = warehouse.read(schemas.LIVE_INCIDENTS)
+    assert tuples(opened, "source_file", "decision", "failures") == [("a.csv", "needs_approval", 1)]

@@ -10,6 +10,7 @@ from tradekeel.plans.monitoring import Decider, run_monitor
 from tradekeel.plans.price_ingest import ingest_price_payloads
 from tradekeel.plans.setup import init_warehouse
 from tradekeel.plans.trade_ingest import ingest_trade_files
+from tradekeel.quality.batches import Thresholds
 from tradekeel.schemas import PRICE_PAYLOADS
 from tradekeel.sources.landing import Landing
 from tradekeel.sources.warehouse import Warehouse
@@ -21,6 +22,7 @@ def daily_run(
     warehouse_location: str,
     run_time: datetime,
     decide: Decider = decide_by_policy,
+    limits: Thresholds = Thresholds(),
 ) -> Warehouse:
     """Load prices and trades, handle the incidents that this raises, then rebuild the marts.
 
@@ -30,7 +32,7 @@ def daily_run(
     warehouse = init_warehouse(spark, warehouse_location, run_time)
     landing = Landing(spark, landing_location)
     ingest_price_payloads(warehouse, landing.read(PRICE_PAYLOADS), run_time)
-    ingest_trade_files(warehouse, landing, run_time)
+    ingest_trade_files(warehouse, landing, run_time, limits=limits)
     run_monitor(warehouse, run_time, decide)
     build_marts(warehouse, run_time, resume=True)
     return warehouse

@@ -1,21 +1,26 @@
 """The stream over check results."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tradekeel.functions.literals import exprs
 from tradekeel.monitor.issues import file_issues
-from tradekeel.monitor.policy import GRAVEST_DECISION, with_severity
+from tradekeel.monitor.policy import GRAVEST_DECISION, POLICY, with_severity
 from tradekeel.schemas import LIVE_INCIDENTS
 from tradekeel.sources.warehouse import Warehouse
 from tradekeel.streaming.sink import upsert_into
 
 
 def start_incident_triage(
-    results: DataFrame, warehouse: Warehouse, every: str | None = None
+    results: DataFrame,
+    warehouse: Warehouse,
+    every: str | None = None,
+    policy: Mapping[str, str] = POLICY,
 ) -> StreamingQuery:
     """Open an incident at a file's first issue, and raise its decision as graver ones arrive."""
-    incidents = with_severity(file_issues(results)).groupBy("source_file").agg(
+    incidents = with_severity(file_issues(results), policy).groupBy("source_file").agg(
         *exprs(
             f"{GRAVEST_DECISION} AS decision",
             "count_if(status = 'fail') AS failures",

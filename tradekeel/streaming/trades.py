@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tradekeel.functions.literals import exprs
 from tradekeel.operators.duplicates import first_sightings
 from tradekeel.plans.trade_ingest import ingest_receipts
-from tradekeel.quality.batches import IN_A_BATCH
+from tradekeel.quality.batches import IN_A_BATCH, Thresholds
 from tradekeel.schemas import (
     DISTINCT_TRADES,
     LIVE_POSITIONS,
@@ -27,7 +27,10 @@ from tradekeel.valuation.trades import value_trades
 
 
 def start_trade_ingest(
-    landing: Landing, warehouse: Warehouse, every: str | None = None
+    landing: Landing,
+    warehouse: Warehouse,
+    every: str | None = None,
+    limits: Thresholds = Thresholds(),
 ) -> StreamingQuery:
     """Load and check each trade file as its receipt appears in the landing folder.
 
@@ -35,7 +38,7 @@ def start_trade_ingest(
     """
 
     def ingest(change: Transaction, receipts: DataFrame) -> None:
-        ingest_receipts(change, receipts, datetime.now(timezone.utc))
+        ingest_receipts(change, receipts, datetime.now(timezone.utc), limits)
 
     return write_batches(landing.stream(RECEIPTS), warehouse, "trade_ingest", ingest, every)
 
