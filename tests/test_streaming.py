@@ -2,6 +2,7 @@
 
 import random
 from contextlib import contextmanager
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tests.support import assert_matches_sql, at, frame, tuples
 from tradekeel import schemas
 from tradekeel.quality.batches import Thresholds
+from tradekeel.scratch import shared_root
 from tradekeel.sources.snapshot import DATASET_NAMES, Snapshot
 from tradekeel.sources.warehouse import Warehouse
 from tradekeel.specs import spec_sql
@@ -118,3 +120,13 @@ def test_a_rule_and_policy_of_ones_own_reach_the_streams(spark, tmp_path, wareho
     incidents.start_incident_triage(results, warehouse, policy=policy).awaitTermination()
     opened = warehouse.read(schemas.LIVE_INCIDENTS)
     assert tuples(opened, "source_file", "decision", "failures") == [("a.csv", "needs_approval", 1)]
+
+
+def test_a_batch_leaves_no_intermediate_files_behind(spark, warehouse, landing):
+    shared = Path(shared_root(spark).removeprefix("file:"))
+    before = set(shared.rglob("*.parquet"))
+    fetches = frame(spark, schemas.PRICE_PAYLOADS, [(1, at("10 10:00"), "north", "{}")])
+    landing.add(schemas.PRICE_PAYLOADS, fetches)
+    prices.start_price_outages(landing.stream(schemas.PRICE_PAYLOADS), warehouse).awaitTermination()
+    assert warehouse.read(schemas.PRICE_OUTAGES).count() == 1
+    assert set(shared.rglob("*.parquet")) == before

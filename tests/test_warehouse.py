@@ -8,7 +8,7 @@ import pytest
 from tests.support import at, fill, frame, tick, trade, tuples
 from tradekeel.plans.setup import init_warehouse
 from tradekeel.schemas import LAYERS, PRICES, REGISTRY, TRADES, WAREHOUSE_TABLES
-from tradekeel.scratch import materialize, shared_root
+from tradekeel.scratch import materialize, scratch_scope, shared_root
 from tradekeel.sources.snapshot import Snapshot
 from tradekeel.sources.warehouse import ConcurrentChange, Warehouse
 
@@ -91,6 +91,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(root in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scratch_scope_takes_only_its_own_files_with_it(spark):
+    earlier = materialize(spark.range(2))
+    with pytest.raises(InterruptedError), scratch_scope(spark):
+        own_files = materialize(earlier).inputFiles()
+        raise InterruptedError
+    assert own_files and not any(Path(file.removeprefix("file:")).exists() for file in own_files)
+    assert ids(materialize(earlier)) == [0, 1]
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

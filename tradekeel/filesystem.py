@@ -1,6 +1,8 @@
 """Small-file operations on whichever Hadoop file system a path names."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -39,6 +41,16 @@ class Folder:
         self._fs.deleteOnExit(self._entry(name))
         return self.child(name)
 
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Create a subfolder under a new name that lasts until the block ends."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self.make(name)
+        try:
+            yield self.child(name)
+        finally:
+            self._fs.delete(self._entry(name), True)
+
     def read(self, name: str) -> str:
         stream = self._fs.open(self._entry(name))
         try:

@@ -2,12 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tradekeel.filesystem import Folder
 
 _application_folders: dict[tuple[str, str], str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -23,12 +27,30 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused shared path whose content lasts until the application ends."""
+    """An unused shared path. Its content lasts as long as the ``scratch_scope`` or application."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give this thread a new scratch folder that goes at the block's end, with all that is in it.
+
+    A process that never ends, such as a stream, would otherwise fill up the shared folder.
+    """
+    with Folder(spark, _application_folder(spark)).temporary("scope") as path:
+        outer = _scope_folder.set(path)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
+
+
+def _application_folder(spark: SparkSession) -> str:
     root = shared_root(spark)
     owner = (spark.sparkContext.applicationId, root)
     if owner not in _application_folders:
         _application_folders[owner] = Folder(spark, root).make_temporary("tradekeel")
-    return f"{_application_folders[owner]}/{label}-{uuid.uuid4().hex}"
+    return _application_folders[owner]
 
 
 def materialize(rows: DataFrame) -> DataFrame:

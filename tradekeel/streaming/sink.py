@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tradekeel.schemas import Table
+from tradekeel.scratch import scratch_scope
 from tradekeel.sources.warehouse import ConcurrentChange, Transaction, Warehouse
 
 ATTEMPTS = 5
@@ -39,7 +40,7 @@ def write_batches(
     mark = f"stream.{name}"
 
     def apply_once(batch: DataFrame, number: int) -> None:
-        with warehouse.transaction() as change:
+        with scratch_scope(warehouse.spark), warehouse.transaction() as change:
             if change.before.marks.get(mark, -1) >= number:
                 # Stateful operators save their state only when the batch is run to its end.
                 batch.write.format("noop").mode("append").save()
