@@ -2,8 +2,17 @@
 
 from tests.odd_snapshot import Draw
 from tests.support import assert_same_rows, at, fill, frame, tick, trade, tuples
-from tradekeel.plans import incremental, marts, repairs
-from tradekeel.schemas import PORTFOLIOS, PRICES, REMOVED_TRADES, TRADE_VALUES, TRADES
+from tradekeel.ingest.deliveries import from_lines
+from tradekeel.plans import incremental, marts, repairs, trade_ingest
+from tradekeel.schemas import (
+    PORTFOLIOS,
+    PRICES,
+    REMOVED_TRADES,
+    TRADE_FILE_LINES,
+    TRADE_FILES,
+    TRADE_VALUES,
+    TRADES,
+)
 from tradekeel.valuation.portfolios import BOOKKEEPING_COLUMNS, portfolio_value
 from tradekeel.valuation.trades import value_trades
 
@@ -72,3 +81,21 @@ def test_positions_vanish_lose_their_cost_or_recover_from_overflow(warehouse):
         ("huge", "update", 10**8),
         ("uncosted", "update", None),
     ]
+
+
+def test_only_corrections_leave_keys_for_later_reads_to_skip(spark, warehouse):
+    fill(warehouse, {TRADES: [trade(1)], PRICES: [tick(1, "10 10:00", 5)]})
+    marts.build_marts(warehouse, NOW, steps=["marts"])
+    text = ["user_id,coin,side,quantity,trade_time", "bob,BTC,buy,2,2025-03-10 10:00:00"]
+    files = [(1, "a.csv", NOW.date(), NOW), (2, "new.csv", NOW.date(), NOW)]
+    lines = [(delivery, n, line) for delivery in (1, 2) for n, line in enumerate(text)]
+    delivered = from_lines(frame(spark, TRADE_FILES, files), frame(spark, TRADE_FILE_LINES, lines))
+    trade_ingest.load_deliveries(warehouse, delivered)
+    refresh_and_compare(warehouse)
+
+    def retired(table):
+        folders = warehouse.current().entry(table).retired_keys
+        return tuples(spark.read.schema(table.ddl).parquet(*folders), *table.key)
+
+    assert warehouse.read(TRADE_VALUES).count() == 2
+    assert (retired(TRADES), retired(TRADE_VALUES)) == ([("a.csv",)], [(1,)])

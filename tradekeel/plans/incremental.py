@@ -54,9 +54,10 @@ def refresh_trade_values(warehouse: Warehouse) -> None:
         prices = stage_prices(_around(before.read(PRICES), "fetched_at", candidates, "trade_time"))
         valued = with_nearest_price(candidates, prices)
         change.delete(TRADE_VALUES, vanished)
-        change.upsert(
-            TRADE_VALUES, valued.where("NOT stored <=> struct(price_usd, price_fetched_at)")
-        )
+        # New trades replace nothing. Upserted, they would weigh on every later read of the mart.
+        change.append(TRADE_VALUES, valued.where("stored IS NULL"))
+        is_restated = "stored IS NOT NULL AND NOT stored <=> struct(price_usd, price_fetched_at)"
+        change.upsert(TRADE_VALUES, valued.where(is_restated))
         marts.note_sources(change, TRADE_VALUES)
 
 
