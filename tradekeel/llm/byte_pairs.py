@@ -94,6 +94,17 @@ def encode_documents(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
 
+def with_digests(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Add the SHA-256 of the ids, in decimal and joined by commas, and of their decoded bytes."""
+    ids = F.col("token_ids")
+    return encoded.withColumns(
+        {
+            "ids_sha256": F.sha2(F.array_join(ids.cast("array<string>"), ","), 256),
+            "decoded_sha256": F.sha2(tokenizer.decode(ids), 256),
+        }
+    )
+
+
 def encode_text(
     encoding: tiktoken.Encoding, text: str, segment_chars: int = SEGMENT_CHARS
 ) -> np.ndarray:

@@ -6,8 +6,12 @@ Texts and token lists are reported as digests, which makes the results small and
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradekeel.llm.byte_pairs import Tokenizer, encode_documents
-from tradekeel.llm.corpus import read_documents
+from tradekeel.llm.byte_pairs import Tokenizer, encode_documents, with_digests
+from tradekeel.llm.co_training import score_quality
+from tradekeel.llm.corpus import read_documents, read_labels
+from tradekeel.llm.mixing import mix_report
+from tradekeel.llm.near_duplicates import group_near_duplicates
+from tradekeel.llm.quality_rules import judge_documents
 from tradekeel.llm.secret_scans import RULES, scan_secrets
 from tradekeel.llm.substrings import remove_repeated_passages
 from tradekeel.llm.suffix_arrays import remove_repeated_bytes
@@ -34,12 +38,8 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str, rank_file: str | None = None) -> DataFrame:
     """Each document's token count, with digests of its ids and of what they decode to."""
     tokenizer = Tokenizer.load(spark, rank_file)
-    return encode_documents(read_documents(spark, folder), tokenizer).select(
-        "doc_id",
-        "n_tokens",
-        F.expr("sha2(array_join(cast(token_ids AS array<string>), ','), 256) AS ids_sha256"),
-        F.sha2(tokenizer.decode(F.col("token_ids")), 256).alias("decoded_sha256"),
-    )
+    encoded = encode_documents(read_documents(spark, folder), tokenizer)
+    return with_digests(encoded, tokenizer).drop("token_ids")
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,3 +59,33 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(of_kinds(*known)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of exact and near copies."""
+    return group_near_duplicates(read_documents(spark, folder))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being good, learned from the folder's labels."""
+    return score_quality(read_documents(spark, folder), read_labels(spark, folder))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's statistics, and whether they pass the fixed rules and look ordinary."""
+    return judge_documents(read_documents(spark, folder)).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "distance",
+    )
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix with the weights 1, 2, 3, 1, ... takes from each document."""
+    return mix_report(read_documents(spark, folder))
