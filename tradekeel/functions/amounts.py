@@ -38,6 +38,30 @@ def usd_sum(value: str, where: str, if_none: str = "NULL") -> str:
     END"""
 
 
+def net_usd_sum(quantity: str, price: str, value: str) -> str:
+    """Aggregate: the exact sum of ``value``, the ``usd_value`` of a quantity and a price.
+
+    It is null only if the sum itself is too large, however large the terms that cancel in it. The
+    rare huge terms are multiplied and summed in parts of twelve digits.
+    """
+    is_small = f"coalesce(abs(double({value})) < 1e12, false)"
+    (high, low), (price_high, price_low) = (
+        (f"cast({x} div 10000 AS decimal(13,0))", f"cast({x} % 10000 * {10**8} AS decimal(13,0))")
+        for x in (quantity, price)
+    )
+    parts = (
+        f"{high} * {price_high}",
+        f"{high} * {price_low} + {low} * {price_high}",
+        f"{low} * {price_low}",
+    )
+    huge = "0"
+    for part in parts:
+        huge = f"try_add(try_multiply({huge}, {10**12}), try_sum(if({is_small}, NULL, {part})))"
+    small = f"try_sum(if({is_small}, {value}, 0))"
+    both = f"try_add({huge}, {_shift_point(small, 16, 'decimal(38,0)')})"
+    return f"if(bool_and({is_small}), {small}, {_shift_point(both, -16, USD_VALUE)})"
+
+
 def whole_percent(share: str) -> str:
     """A decimal share as text like ``12%``, halves rounded to even; a dash for null."""
     return f"coalesce(cast(cast(bround({share} * 100) AS bigint) AS string) || '%', '—')"

@@ -12,7 +12,6 @@ from tradekeel.scratch import materialize
 HOT_SHARE = 0.001
 BUSY_SHARE = 0.01
 SAMPLE_FRACTION = 0.01
-STREAM_SALTS = 16
 
 
 def lookup_join(
@@ -40,15 +39,21 @@ def lookup_join(
     if is_small:
         # Unhinted, Spark may go back to a shuffle once it sees a large partial aggregate.
         return _equi_join(rows, F.broadcast(lookup), on, how, nulls_equal)
-    if split_by and not rows.isStreaming:
-        is_busy = _is_frequent(rows, split_by, BUSY_SHARE)
-        busy, others = (
-            lookup_join(rows.where(part), lookup.where(part), on, how, nulls_equal)
-            for part in (is_busy, f"NOT {is_busy}")
-        )
-        return busy.unionByName(others)
-    rows, lookup = _salt_hot_keys(rows, lookup, on)
-    return _equi_join(rows, lookup, [*on, "_salt"], how, nulls_equal).drop("_salt")
+    is_hot, is_busy = _frequent_keys(rows, (on, HOT_SHARE), (split_by or on, BUSY_SHARE))
+
+    def salted(some_rows: DataFrame, entries: DataFrame) -> DataFrame:
+        some_rows, entries = _salt(some_rows, entries, is_hot)
+        return _equi_join(some_rows, entries, [*on, "_salt"], how, nulls_equal).drop("_salt")
+
+    def join_part(part: str) -> DataFrame:
+        entries = materialize(lookup.where(part))
+        if fits_broadcast(entries):
+            return _equi_join(rows.where(part), F.broadcast(entries), on, how, nulls_equal)
+        return salted(rows.where(part), entries)
+
+    if not split_by:
+        return salted(rows, lookup)
+    return join_part(is_busy).unionByName(join_part(f"NOT {is_busy}"))
 
 
 def _equi_join(
@@ -62,28 +67,29 @@ def _equi_join(
     return joined.drop(*renamed.values())
 
 
-def _is_frequent(rows: DataFrame, key: Sequence[str], share: float) -> str:
-    """A condition that holds for the keys with ``share`` of a sample: ``1 / share`` at most.
+def _frequent_keys(rows: DataFrame, *tests: tuple[Sequence[str], float]) -> list[str]:
+    """For each key and share, a condition that holds for the values with that share of a sample.
 
-    The sample only decides how a row gets joined, never whether.
+    There are ``1 / share`` of them at most. One pass over the rows serves all tests, and the sample
+    only decides how a row gets joined, never whether.
     """
-    fingerprint = f"xxhash64({', '.join(key)})"
-    sample = rows.selectExpr(f"{fingerprint} AS key").sample(SAMPLE_FRACTION, seed=0)
-    counts = sample.groupBy("key").count()
-    frequent = counts.where(F.col("count") >= counts.selectExpr(f"sum(count) * {share}").scalar())
-    listed = ", ".join(f"{row.key}L" for row in frequent.collect())
-    return f"({fingerprint} IN ({listed}))" if listed else "false"
+    fingerprints = [f"xxhash64({', '.join(key)})" for key, _ in tests]
+    sample = rows.selectExpr(f"array({', '.join(fingerprints)}) AS keys").sample(
+        SAMPLE_FRACTION, seed=0
+    )
+    counts = materialize(
+        sample.selectExpr("posexplode(keys) AS (test, key)").groupBy("test", "key").count()
+    )
+    sampled = counts.where("test = 0").selectExpr("sum(count)").scalar()
+    least = sampled * F.lit([share for _, share in tests])[F.col("test")]
+    frequent = counts.where(F.col("count") >= least).collect()
+    lists = (", ".join(f"{r.key}L" for r in frequent if r.test == n) for n in range(len(tests)))
+    return [f"({key} IN ({some}))" if some else "false" for key, some in zip(fingerprints, lists)]
 
 
-def _salt_hot_keys(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
+def _salt(rows: DataFrame, lookup: DataFrame, is_hot: str) -> tuple[DataFrame, DataFrame]:
     """Give the rows of hot keys one of many salts, and copy their lookup rows to every salt."""
-    if rows.isStreaming:
-        # A stream can't be sampled ahead of time, so all of its keys are spread a little.
-        is_hot, salts = "true", STREAM_SALTS
-    else:
-        is_hot, salts = _is_frequent(rows, on, HOT_SHARE), shuffle_partitions(rows)
+    salts = shuffle_partitions(rows)
     # Ids and line numbers tell a key's rows apart, and unlike a random salt survive a task's retry.
     numbers = [name for name, kind in rows.dtypes if kind == "bigint"]
     salt = f"pmod(spark_partition_id() + bigint(hash({', '.join(['0', *numbers])})), {salts})"

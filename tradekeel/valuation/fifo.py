@@ -4,10 +4,11 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from tradekeel.functions.amounts import signed, usd_sum, usd_value
+from tradekeel.functions.amounts import net_usd_sum, signed, usd_value
 from tradekeel.functions.literals import exprs, text_list
 from tradekeel.operators.ranking import running_totals
 from tradekeel.schemas import AMOUNT, POSITION_KEY, SIDES
+from tradekeel.scratch import materialize
 from tradekeel.valuation.trades import BACKFILL_TOLERANCE, IS_PRICED, with_nearest_price
 
 
@@ -21,7 +22,7 @@ def fifo_realized_gains(
     closed part follows from its side's running total, and the gain is closed sales minus closed
     purchases.
     """
-    trades = (
+    trades = materialize(
         with_nearest_price(
             staged_trades.where(f"side IN ({text_list(SIDES)})"), staged_prices, tolerance
         )
@@ -42,19 +43,20 @@ def fifo_realized_gains(
         .selectExpr(
             "*",
             f"cast(quantity - unpaired AS {AMOUNT}) AS paired",
+            f"-{signed('paired')} AS closed",
             f"{signed('unpaired')} AS held",
         )
         .selectExpr(
             "*",
-            f"{usd_value('-' + signed('paired'), 'price_usd')} AS proceeds",
+            f"{usd_value('closed', 'price_usd')} AS proceeds",
             f"{usd_value('held', 'price_usd')} AS held_cost",
         )
     )
     return parts.groupBy(*POSITION_KEY).agg(
         *exprs(
             "try_sum(if(side = 'buy', paired, 0)) AS matched_quantity",
-            f"{usd_sum('proceeds', 'true')} AS realized_gain_usd",
+            f"{net_usd_sum('closed', 'price_usd', 'proceeds')} AS realized_gain_usd",
             "try_sum(held) AS open_quantity",
-            f"{usd_sum('held_cost', 'true')} AS open_cost_usd",
+            f"{net_usd_sum('held', 'price_usd', 'held_cost')} AS open_cost_usd",
         )
     )
