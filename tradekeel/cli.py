@@ -6,6 +6,7 @@ import logging
 from argparse import Namespace
 from collections.abc import Sequence
 from datetime import date, datetime, timezone
+from decimal import Decimal
 from functools import partial
 from pkgutil import resolve_name
 
@@ -15,14 +16,18 @@ from tradekeel import schemas
 from tradekeel.catalog import all_queries
 from tradekeel.ingest.deliveries import latest_per_file
 from tradekeel.monitor.assistant import decide_by_model
+from tradekeel.monitor.issues import filed_by_day
 from tradekeel.monitor.policy import decide_by_policy
 from tradekeel.monitor.replies import decide_by_replies
-from tradekeel.plans import incremental, marts, monitoring, repairs
+from tradekeel.plans import incremental, marts, monitoring, quantities, repairs
 from tradekeel.plans.daily import daily_run
 from tradekeel.plans.migration import import_warehouse
-from tradekeel.plans.price_ingest import ingest_price_payloads
+from tradekeel.plans.price_ingest import ingest_landed_prices, ingest_price_payloads
+from tradekeel.plans.quarantine import quarantine_outliers, release_quarantine
 from tradekeel.plans.setup import init_warehouse
-from tradekeel.plans.trade_ingest import ingest_trade_files
+from tradekeel.plans.trade_ingest import ingest_trade_files, reload_trade_files
+from tradekeel.quality.batches import Thresholds
+from tradekeel.quality.queries import check_live_schemas
 from tradekeel.session import build_session
 from tradekeel.sources.csv_export import export_daily_csv
 from tradekeel.sources.jdbc import Database
@@ -51,26 +56,43 @@ def init(spark: SparkSession, args: Namespace) -> None:
 
 
 def register(spark: SparkSession, args: Namespace) -> None:
-    """Write landing receipts for the new or changed CSV files of a folder."""
-    Landing(spark, args.landing).register_files(args.folder)
+    """Write landing receipts for the new or changed CSV files of a folder, or an export's days."""
+    Landing(spark, args.landing).register_files(args.folder, args.multiline)
 
 
 def ingest_prices(spark: SparkSession, args: Namespace) -> None:
     """Load and check the landed price responses."""
-    payloads = Landing(spark, args.landing).read(schemas.PRICE_PAYLOADS)
-    ingest_price_payloads(Warehouse(spark, args.warehouse), payloads, args.run_time, args.hour)
+    warehouse, landing = Warehouse(spark, args.warehouse), Landing(spark, args.landing)
+    if args.hour:
+        payloads = landing.read(schemas.PRICE_PAYLOADS)
+        ingest_price_payloads(warehouse, payloads, args.run_time, args.hour)
+    else:
+        ingest_landed_prices(warehouse, landing, args.run_time)
 
 
 def ingest_trades(spark: SparkSession, args: Namespace) -> None:
     """Load and check the landed trade files."""
     warehouse, landing = Warehouse(spark, args.warehouse), Landing(spark, args.landing)
-    ingest_trade_files(warehouse, landing, args.run_time, args.batch_date)
+    ingest_trade_files(warehouse, landing, args.run_time, args.batch_date, _limits(args))
+
+
+def reload(spark: SparkSession, args: Namespace) -> None:
+    """Load and check again the trade files that are already loaded."""
+    warehouse, landing = Warehouse(spark, args.warehouse), Landing(spark, args.landing)
+    reload_trade_files(warehouse, landing, args.run_time, args.batch_date, _limits(args))
+
+
+def check_schema(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show how the columns of live tables compare with the schema registry."""
+    return check_live_schemas(spark, args.warehouse, args.tables)
 
 
 def monitor(spark: SparkSession, args: Namespace) -> None:
     """Decide open incidents by policy, stored replies or a model; fix, audit and alert."""
-    warehouse, decide = Warehouse(spark, args.warehouse), _decider(spark, args)
-    monitoring.run_monitor(warehouse, args.run_time, decide, args.batch_date, args.itemize)
+    warehouse, decide = Warehouse(spark, args.warehouse), _decider(spark, args, args.by_date)
+    monitoring.run_monitor(
+        warehouse, args.run_time, decide, args.batch_date, not args.brief, args.by_date
+    )
 
 
 def transform(spark: SparkSession, args: Namespace) -> DataFrame | None:
@@ -82,9 +104,7 @@ def transform(spark: SparkSession, args: Namespace) -> DataFrame | None:
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Update both marts from only what has changed."""
-    warehouse = Warehouse(spark, args.warehouse)
-    incremental.refresh_trade_values(warehouse)
-    incremental.refresh_portfolios(warehouse, args.run_time)
+    incremental.refresh_marts(Warehouse(spark, args.warehouse), args.run_time)
 
 
 def daily(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -107,6 +127,27 @@ def feedback(spark: SparkSession, args: Namespace) -> DataFrame:
     return repairs.undo_rejected_fixes(warehouse, verdicts)
 
 
+def fix_quantities(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fill in quantities like '0.4 ETH' where a folder's action_feedback.parquet approves it."""
+    warehouse = Warehouse(spark, args.warehouse)
+    verdicts = Snapshot(spark, args.folder).read(schemas.FEEDBACK)
+    quantities.apply_approved_quantities(warehouse, verdicts)
+    return warehouse.read(schemas.REPAIRED_QUANTITIES)
+
+
+def unfix_quantities(spark: SparkSession, args: Namespace) -> None:
+    """Undo the quantity repairs of one file, or of all."""
+    quantities.undo_quantity_repairs(Warehouse(spark, args.warehouse), args.file)
+
+
+def quarantine(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Set implausible ticks aside, or put them back; restate the marts and show what is held."""
+    warehouse = Warehouse(spark, args.warehouse)
+    move = release_quarantine if args.release else quarantine_outliers
+    move(warehouse, args.run_time)
+    return warehouse.read(schemas.QUARANTINED_PRICES)
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a stream. Trade ingest and price streams read a landing folder, the others a snapshot."""
     if args.stream in _DATASET_STREAMS:
@@ -150,30 +191,49 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
     return all_queries()[args.query](spark, args.folder)
 
 
-def _decider(spark: SparkSession, args: Namespace) -> monitoring.Decider:
+def _limits(args: Namespace) -> Thresholds:
+    return Thresholds(args.duplicates_fail_above, args.volume_fail_below, args.volume_warn_below)
+
+
+def _decider(spark: SparkSession, args: Namespace, by_date: bool = False) -> monitoring.Decider:
     def ask_model(issues: DataFrame) -> DataFrame:
         version = Warehouse(spark, args.warehouse).current()
+        results = version.read(schemas.CHECK_RESULTS)
         receipts = latest_per_file(Landing(spark, args.landing).read(schemas.RECEIPTS))
-        loaded, registry = version.read(schemas.TRADES), version.read(schemas.REGISTRY)
-        return decide_by_model(issues, loaded, inspect_deliveries(receipts), registry, args.model)
+        return decide_by_model(
+            issues,
+            filed_by_day(results, "checked_at") if by_date else results,
+            version.read(schemas.TRADES),
+            inspect_deliveries(receipts),
+            version.read(schemas.REGISTRY),
+            args.model,
+        )
 
     if args.replies:
         replies = spark.read.schema(schemas.REPLIES.ddl).parquet(args.replies)
+        if by_date:
+            replies = filed_by_day(replies, "batch_date")
         return partial(decide_by_replies, replies=replies)
     return ask_model if args.model else decide_by_policy
 
 
+_LIMITS = "--duplicates-fail-above --volume-fail-below --volume-warn-below"
 _COMMANDS = {
     init: "warehouse --run-time",
-    register: "landing folder",
+    register: "landing folder --multiline",
     ingest_prices: "warehouse landing --run-time --hour",
-    ingest_trades: "warehouse landing --run-time --batch-date",
-    monitor: "warehouse landing --run-time --batch-date --replies --model --itemize",
+    ingest_trades: f"warehouse landing --run-time --batch-date {_LIMITS}",
+    reload: f"warehouse landing --run-time --batch-date {_LIMITS}",
+    check_schema: "warehouse --tables",
+    monitor: "warehouse landing --run-time --batch-date --replies --model --by-date --brief",
     transform: "warehouse --run-time --steps",
     refresh: "warehouse --run-time",
     daily: "warehouse landing --run-time --replies --model",
     dedupe: "warehouse",
     feedback: "warehouse folder",
+    fix_quantities: "warehouse folder",
+    unfix_quantities: "warehouse --file",
+    quarantine: "warehouse --run-time --release",
     stream: "warehouse stream folder --every",
     export: "warehouse folder",
     migrate: "warehouse url --option",
@@ -203,7 +263,15 @@ def _parser() -> argparse.ArgumentParser:
         "--batch-date": dict(type=date.fromisoformat, help="only files of this trading day"),
         "--replies": dict(help="decide by the assistant replies in this Parquet dataset"),
         "--model": dict(type=resolve_name, help="decide by module:function, from prompt to reply"),
-        "--itemize": dict(action="store_true", help="audit a fix once per issue, not just once"),
+        "--by-date": dict(action="store_true", help="one incident per day, for logs without files"),
+        "--brief": dict(action="store_true", help="audit each fix once, not once per issue"),
+        "--multiline": dict(action="store_true", help="quoted fields may hold line breaks"),
+        "--duplicates-fail-above": dict(type=Decimal, default=Thresholds.duplicates_fail_above),
+        "--volume-fail-below": dict(type=Decimal, default=Thresholds.volume_fail_below),
+        "--volume-warn-below": dict(type=Decimal, default=Thresholds.volume_warn_below),
+        "--tables": dict(nargs="+", default=[schemas.TRADES.name], help="(default: raw.trades)"),
+        "--file": dict(help="only the trade file of this name"),
+        "--release": dict(action="store_true", help="put all quarantined ticks back"),
         "--steps": dict(nargs="+", choices=marts.STEPS, default=marts.STEPS),
         "--every": dict(help="keep running at this interval, such as '1 minute'"),
         "--option": dict(action="append", default=[], help="a JDBC option as name=value"),

@@ -15,6 +15,8 @@ _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _ANY_STRING = text(rf'"({_STRING_TAIL})')
 _NEXT_NUMBER_VALUE = text(rf'\G((?:"{_STRING_TAIL}|[^"\d-]++)*+)({_NUMBER})(?!\s*:)')
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+# The parser takes anything beyond these limits for malformed.
+_MAX_DEPTH, _MAX_KEY_LENGTH = 1000, 50_000
 
 
 def json_object(document: str) -> str:
@@ -30,6 +32,12 @@ def json_object(document: str) -> str:
     )[0]"""
 
 
+def may_exceed_parser(document: str) -> str:
+    """Whether a text could be too deeply nested for Spark's parser, or have too long a key."""
+    brackets = f"length({document}) - length(translate({document}, '[{{', ''))"
+    return f"({brackets} >= {_MAX_DEPTH} OR length({document}) >= {_MAX_KEY_LENGTH})"
+
+
 def _last_entry(members: str, name: str) -> str:
     named = f"filter(map_entries({members}), entry -> entry.key = {text('s' + name)})"
     return f"try_element_at({named}, -1)"

@@ -99,8 +99,13 @@ def type_rows(deliveries: Deliveries) -> DataFrame:
 
 def validate(deliveries: Deliveries) -> DataFrame:
     """Each delivery with counts of rows that the trade table can't take. One of them rejects it."""
+    return judge_rows(deliveries.files, type_rows(deliveries))
+
+
+def judge_rows(files: DataFrame, typed_rows: DataFrame) -> DataFrame:
+    """``validate``, for rows that are already typed."""
     is_bad = " OR ".join(ROW_FAULTS.values())
-    counts = type_rows(deliveries).groupBy("delivery_id").agg(
+    counts = typed_rows.groupBy("delivery_id").agg(
         *exprs(
             "count(*) AS data_rows",
             *(f"count_if({fault}) AS {name}" for name, fault in ROW_FAULTS.items()),
@@ -110,7 +115,7 @@ def validate(deliveries: Deliveries) -> DataFrame:
         )
     )
     return (
-        deliveries.files.join(counts, "delivery_id", "left")
+        files.join(counts, "delivery_id", "left")
         .fillna(0, ["data_rows", *ROW_FAULTS, "bad_rows"])
         .selectExpr("*", "bad_rows = 0 AS accepted")
     )

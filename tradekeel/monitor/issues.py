@@ -20,6 +20,23 @@ def file_issues(results: DataFrame) -> DataFrame:
     return results.where(f"{IS_ISSUE} AND source_file IS NOT NULL")
 
 
+def filed_by_day(rows: DataFrame, time: str) -> DataFrame:
+    """The rows that have a ``time``, with its ``batch_date`` and that day's ``source_file``.
+
+    This gives a log that names no files one incident per day, called ``trades_DATE.csv``.
+    """
+    day = f"date({time})"
+    return rows.where(f"{time} IS NOT NULL").withColumns(
+        {"batch_date": F.expr(day), "source_file": F.expr(f"'trades_' || {day} || '.csv'")}
+    )
+
+
+def day_incident(name: str) -> str:
+    """The day's incident that covers a file called ``trades_DATE.csv`` or ``trades_DATE_...``."""
+    stem = len("trades_yyyy-MM-dd")
+    return f"if(substr({name}, {stem + 1}, 1) = '_', left({name}, {stem}) || '.csv', {name})"
+
+
 def in_handling_order(value: str) -> str:
     """Aggregate: ``value`` of each issue as a list, failures first, then undated, then newest."""
     return f"sort_array(collect_list({_by_urgency(value)}), false).value"

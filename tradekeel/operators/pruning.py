@@ -1,35 +1,98 @@
-"""Filters that let Parquet skip most of a table when a job needs only a few keys.
+"""Filters that let Parquet skip most of a table when a job needs only some of its keys.
 
 A join alone would read every row. Rows are stored as they were loaded, so file names, ids and times
-cluster, and the row groups' statistics rule most of them out.
+cluster, and the row groups' statistics rule most of them out. However many keys are wanted, they
+are covered by a bounded number of ranges, and a stray old key gets a range of its own. The ranges
+are fetched first, since a subquery in their place wouldn't reach the scan.
 """
 
+from collections import defaultdict
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tradekeel.functions.literals import text_list
+from tradekeel.functions.literals import exprs, text, text_list
+from tradekeel.functions.times import hour_number, hour_start
 from tradekeel.operators.lookup import lookup_join
+from tradekeel.operators.ranking import first_per_key
+from tradekeel.operators.sizing import is_known_empty
+from tradekeel.schemas import DAY
 
 MAX_LISTED_NAMES = 1000
+MAX_RANGES = 64
+
+# Ever smaller cells around a name or a whole number. The first cell holds all values.
+_NAME_CELLS = "transform(sequence(0, 64), length -> left(value, length))"
+_NUMBER_CELLS = "array(0L) || transform(sequence(63, 3, -3), n -> shiftright(bigint(value), n))"
 
 
 def keep_names(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
     """The rows whose text in ``column`` occurs in that column of ``wanted``.
 
-    Few names become a filter on the scan; more than ``MAX_LISTED_NAMES`` are joined instead.
+    The scan is filtered by the names themselves or, beyond ``MAX_LISTED_NAMES``, by their ranges.
     """
+    if is_known_empty(rows):
+        return rows
     names = wanted.where(f"{column} IS NOT NULL").select(column).distinct()
     listed = [name for (name,) in names.take(MAX_LISTED_NAMES + 1)]
     if len(listed) > MAX_LISTED_NAMES:
-        return lookup_join(rows, names, [column], "left_semi")
+        return lookup_join(within_range(rows, column, names), names, [column], "left_semi")
     return rows.where(f"{column} IN ({text_list(listed)})" if listed else "false")
 
 
 def within_range(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
-    """The rows whose name or id in ``column`` is null or within the range of ``values``.
+    """The rows whose name or id in ``column`` is null or in the ranges that cover ``values``."""
+    if is_known_empty(rows):
+        return rows
+    ranges = (
+        [text(end) if isinstance(end, str) else f"{end}L" for end in ends]
+        for ends in _covering_ranges(values)
+    )
+    tests = (f"({column} >= {low} AND {column} <= {high})" for low, high in ranges)
+    return rows.where(" OR ".join([f"{column} IS NULL", *tests]))
+
+
+def during(rows: DataFrame, column: str, spans: Sequence[tuple[str, str]]) -> DataFrame:
+    """The rows whose time in ``column`` is from the start to before the end of any span.
+
+    Parquet can skip other days only for a table that was read ``with_day``.
+    """
+    times = (f"({column} >= {start} AND {column} < {end})" for start, end in spans)
+    days = (f"({DAY} >= date({start}) AND {DAY} <= date({end}))" for start, end in spans)
+    if DAY in rows.columns:
+        rows = rows.where(" OR ".join([f"{DAY} IS NULL", *days])).drop(DAY)
+    return rows.where(" OR ".join(times) or "false")
+
+
+def around_hours(rows: DataFrame, column: str, times: DataFrame, margin: int = 0) -> DataFrame:
+    """The rows whose time in ``column`` is in ranges of clock hours that cover ``times``.
 
-    The two ends are fetched first, since a subquery in their place wouldn't reach the scan.
+    Each range reaches ``margin`` hours further both ways.
     """
-    (name,) = values.columns
-    low, high = values.selectExpr(f"min({name})", f"max({name})").first()
-    return rows.where(F.col(column).between(low, high) | F.isnull(column))
+    if is_known_empty(rows):
+        return rows.drop(DAY)
+    (name,) = times.columns
+    spans: list[list[int]] = []
+    for first, last in _covering_ranges(times.selectExpr(hour_number(name)).distinct()):
+        if not spans or first - margin > spans[-1][1]:
+            spans.append([first - margin, 0])
+        spans[-1][1] = last + margin + 1
+    return during(rows, column, [(hour_start(f"{a}L"), hour_start(f"{b}L")) for a, b in spans])
+
+
+def _covering_ranges(values: DataFrame) -> list[tuple]:
+    """The least and greatest value in each cell, for the smallest cells of which few are needed."""
+    ((_, kind),) = values.dtypes
+    nested = _NAME_CELLS if kind == "string" else _NUMBER_CELLS
+    cells = (
+        values.toDF("value")
+        .where("value IS NOT NULL")
+        .selectExpr("value", f"posexplode({nested}) AS (level, cell)")
+        .groupBy("level", "cell")
+        .agg(*exprs("min(value) AS low", "max(value) AS high"))
+    )
+    levels = defaultdict(list)
+    for cell in first_per_key(cells, ["level"], ["low"], MAX_RANGES + 1).collect():
+        levels[cell.level].append((cell.low, cell.high))
+    fitting = [level for level, ranges in levels.items() if len(ranges) <= MAX_RANGES]
+    return sorted(levels[max(fitting, default=0)])

@@ -1,13 +1,14 @@
 """Decisions that depend on how much data there is, taken from the planner's statistics."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 # Bytes of input files: the least that is worth a task, and the most that one should get.
 MIN_TASK_BYTES = 48 << 10
 MAX_TASK_BYTES = 32 << 20
-# The sizes between which Spark's file splits lie by default.
+# The least size of Spark's file splits, by default.
 MIN_SPLIT_BYTES = 4 << 20
-MAX_SPLIT_BYTES = 128 << 20
+# The most text that a task holds in memory.
+MAX_TEXT_BYTES = 16 << 20
 # About what a row takes up in a compressed file.
 ROW_BYTES = 20
 
@@ -18,6 +19,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _bytes(rows._jdf.queryExecution().optimizedPlan()) <= max(threshold, 0)
 
 
+def is_known_empty(rows: DataFrame) -> bool:
+    """Whether the plan alone shows that there are no rows, as for a table not yet written to."""
+    most = rows._jdf.queryExecution().analyzed().maxRows()
+    return most.isDefined() and most.get() == 0
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -27,21 +34,31 @@ def estimated_rows(rows: DataFrame) -> int:
     return _input_bytes(rows) // ROW_BYTES
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """How much of a text file one task should read at a time."""
+    return min(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes(), MAX_TEXT_BYTES)
+
+
+def tasks_for(spark: SparkSession, size: int) -> int:
+    """How many tasks suit so many bytes of files: one per core, fewer if tiny, more if large."""
+    cores = spark.sparkContext.defaultParallelism
+    wanted = max(min(size // MIN_TASK_BYTES, cores), size // MAX_TASK_BYTES, 1)
+    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def task_count(rows: DataFrame) -> int:
-    """How many tasks suit the files behind ``rows``: one per core, fewer if tiny, more if large."""
-    size = _input_bytes(rows)
-    wanted = max(min(size // MIN_TASK_BYTES, _cores(rows)), size // MAX_TASK_BYTES, 1)
-    return min(wanted, shuffle_partitions(rows))
+    """How many tasks suit the files behind ``rows``."""
+    return tasks_for(rows.sparkSession, _input_bytes(rows))
 
 
-def spread(rows: DataFrame, *by: Column, split_bytes: int = MIN_SPLIT_BYTES) -> DataFrame:
+def spread(rows: DataFrame, *by: Column) -> DataFrame:
     """Deal rows out evenly if their files are too small to give every core a split of its own.
 
     It pays only before costly work per row. Large inputs are left as they are, unshuffled.
     """
     if rows.isStreaming:
         return rows.repartition(min(_cores(rows), shuffle_partitions(rows)), *by)
-    if _input_bytes(rows) >= _cores(rows) * split_bytes:
+    if _input_bytes(rows) >= _cores(rows) * MIN_SPLIT_BYTES:
         return rows
     tasks = task_count(rows)
     return rows.repartition(tasks, *by) if tasks > 1 else rows

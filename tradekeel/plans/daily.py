@@ -7,11 +7,10 @@ from pyspark.sql import SparkSession
 from tradekeel.monitor.policy import decide_by_policy
 from tradekeel.plans.marts import build_marts
 from tradekeel.plans.monitoring import Decider, run_monitor
-from tradekeel.plans.price_ingest import ingest_price_payloads
+from tradekeel.plans.price_ingest import ingest_landed_prices
 from tradekeel.plans.setup import init_warehouse
 from tradekeel.plans.trade_ingest import ingest_trade_files
 from tradekeel.quality.batches import Thresholds
-from tradekeel.schemas import PRICE_PAYLOADS
 from tradekeel.sources.landing import Landing
 from tradekeel.sources.warehouse import Warehouse
 
@@ -31,7 +30,7 @@ def daily_run(
     """
     warehouse = init_warehouse(spark, warehouse_location, run_time)
     landing = Landing(spark, landing_location)
-    ingest_price_payloads(warehouse, landing.read(PRICE_PAYLOADS), run_time)
+    ingest_landed_prices(warehouse, landing, run_time)
     ingest_trade_files(warehouse, landing, run_time, limits=limits)
     run_monitor(warehouse, run_time, decide)
     build_marts(warehouse, run_time, resume=True)

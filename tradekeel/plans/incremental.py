@@ -10,9 +10,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tradekeel.functions.amounts import usd_sum
-from tradekeel.functions.literals import exprs, timestamp
+from tradekeel.functions.literals import exprs
 from tradekeel.functions.times import hour_number
 from tradekeel.operators.lookup import lookup_join
+from tradekeel.operators.pruning import around_hours
+from tradekeel.operators.sizing import is_known_empty
 from tradekeel.plans import marts
 from tradekeel.schemas import (
     AMOUNT_SUM,
@@ -26,12 +28,17 @@ from tradekeel.schemas import (
 from tradekeel.scratch import materialize
 from tradekeel.sources.warehouse import Changes, Version, Warehouse
 from tradekeel.valuation.portfolios import mark_to_market, net_positions
-from tradekeel.valuation.staging import stage_prices, stage_trades, valid_ticks
-from tradekeel.valuation.trades import with_nearest_price
+from tradekeel.valuation.staging import stage_trades, valid_ticks
+from tradekeel.valuation.trades import prices_for, with_nearest_price
 
 _POSITION_STATE = "struct(net_quantity, net_cost_usd, current_price_usd, trades, costed_trades)"
 
 
+def refresh_marts(warehouse: Warehouse, as_of: datetime) -> None:
+    refresh_trade_values(warehouse)
+    refresh_portfolios(warehouse, as_of)
+
+
 def refresh_trade_values(warehouse: Warehouse) -> None:
     """Drop vanished trades, value new ones, and restate those that lie near a changed tick."""
     with warehouse.transaction() as change:
@@ -45,13 +52,13 @@ def refresh_trade_values(warehouse: Warehouse) -> None:
             return
         vanished = trades.removed.selectExpr("id AS trade_id")
         exposed = (
-            _near_ticks(before.read(TRADE_VALUES), ticks.added.unionByName(ticks.removed))
+            _near_ticks(before.read(TRADE_VALUES.with_day), ticks.added.unionByName(ticks.removed))
             .join(vanished, "trade_id", "left_anti")
             .selectExpr("trade_id", *TRADE_KEY, "struct(price_usd, price_fetched_at) AS stored")
         )
         arrived = stage_trades(trades.added).selectExpr("id AS trade_id", *TRADE_KEY)
         candidates = materialize(exposed.unionByName(arrived, allowMissingColumns=True))
-        prices = stage_prices(_around(before.read(PRICES), "fetched_at", candidates, "trade_time"))
+        prices = prices_for(candidates, before.read(PRICES.with_day))
         valued = with_nearest_price(candidates, prices)
         change.delete(TRADE_VALUES, vanished)
         # New trades replace nothing. Upserted, they would weigh on every later read of the mart.
@@ -64,7 +71,8 @@ def refresh_trade_values(warehouse: Warehouse) -> None:
 def refresh_portfolios(warehouse: Warehouse, as_of: datetime) -> None:
     """Add what the valued-trades mart gained to the positions, and take off what it lost.
 
-    Unchanged trades aren't summed again. Only changed positions get the new ``calculated_at``.
+    Unchanged trades aren't summed again, and only the positions that trades have moved are
+    shuffled. Only changed positions get the new ``calculated_at``.
     """
     with warehouse.transaction() as change:
         before = change.before
@@ -74,8 +82,13 @@ def refresh_portfolios(warehouse: Warehouse, as_of: datetime) -> None:
         if valued is None:
             marts.rebuild_portfolios(change, as_of)
             return
-        merged = _merge_positions(before.read(PORTFOLIOS), valued)
-        marked = mark_to_market(merged, before.read(PRICES), as_of)
+        moves = materialize(_position_moves(valued))
+        moved = materialize(moves.selectExpr(*POSITION_KEY).distinct())
+        stored = before.read(PORTFOLIOS).selectExpr("*", f"{_POSITION_STATE} AS stored")
+        merged = _merge_positions(lookup_join(stored, moved, POSITION_KEY, "left_semi"), moves)
+        others = lookup_join(_repriced(stored, before), moved, POSITION_KEY, "left_anti")
+        due = merged.union(others.selectExpr("*", "false AS overflowed").select(merged.columns))
+        marked = mark_to_market(due, before.read(PRICES), as_of)
         changed = materialize(marked.where(f"overflowed OR NOT stored <=> {_POSITION_STATE}"))
         # Nothing can be added to an amount that was too large to store, so it is summed afresh.
         if not changed.where("overflowed").isEmpty():
@@ -134,33 +147,38 @@ def changed_positions(portfolios: Changes) -> DataFrame:
 
 def _near_ticks(valued_trades: DataFrame, raw_ticks: DataFrame) -> DataFrame:
     """The trades in or next to a tick's hour: it may price them, or supersede the tick that did."""
+    if is_known_empty(raw_ticks):
+        return valued_trades.limit(0)
     hour = hour_number("fetched_at")
     hours = valid_ticks(raw_ticks).selectExpr(
         "coin", f"explode(sequence({hour} - 1, {hour} + 1)) AS hour"
     )
-    nearby = _around(valued_trades, "trade_time", raw_ticks, "fetched_at")
+    nearby = around_hours(valued_trades, "trade_time", raw_ticks.select("fetched_at"), margin=1)
     by_hour = nearby.selectExpr("*", f"{hour_number('trade_time')} AS hour")
     return lookup_join(by_hour, hours.distinct(), ["coin", "hour"], "left_semi")
 
 
-def _around(rows: DataFrame, time: str, events: DataFrame, event_time: str) -> DataFrame:
-    """Scan only the stretch of history that holds the events' hours and their neighbours whole."""
-    first, last = events.selectExpr(f"min({event_time})", f"max({event_time})").first()
-    if first is None:
-        return rows.limit(0)
-    start, end = f"{timestamp(first)} - INTERVAL 2 HOURS", f"{timestamp(last)} + INTERVAL 2 HOURS"
-    return rows.where(f"{time} BETWEEN {start} AND {end}")
+def _repriced(positions: DataFrame, version: Version) -> DataFrame:
+    """The positions in coins that have gained or lost a tick."""
+    changes = marts.unapplied_changes(version, PORTFOLIOS, PRICES)
+    if changes is None:
+        return positions
+    coins = valid_ticks(changes.added.unionByName(changes.removed)).select("coin").distinct()
+    return lookup_join(positions, coins, ["coin"], "left_semi")
 
 
-def _merge_positions(stored: DataFrame, valued: Changes) -> DataFrame:
-    """Every position's new sums, with its ``stored`` state and whether a sum ``overflowed``."""
+def _position_moves(valued: Changes) -> DataFrame:
+    """What the gained trades add to each position, and in a second row what the lost ones take."""
     reversals = valued.removed.selectExpr("* EXCEPT (quantity)", "-quantity AS quantity")
     lost = net_positions(reversals).selectExpr(
         "* EXCEPT (trades, costed_trades)", "-trades AS trades", "-costed_trades AS costed_trades"
     )
-    parts = stored.selectExpr("*", f"{_POSITION_STATE} AS stored").unionByName(
-        net_positions(valued.added).unionByName(lost), allowMissingColumns=True
-    )
+    return net_positions(valued.added).unionByName(lost)
+
+
+def _merge_positions(stored: DataFrame, moves: DataFrame) -> DataFrame:
+    """The positions' new sums, with their ``stored`` state and whether a sum ``overflowed``."""
+    parts = stored.unionByName(moves, allowMissingColumns=True)
     cost = usd_sum("net_cost_usd", "costed_trades != 0")
     sums = parts.groupBy(*POSITION_KEY).agg(
         *exprs(
@@ -169,13 +187,12 @@ def _merge_positions(stored: DataFrame, valued: Changes) -> DataFrame:
             "sum(trades) AS trades",
             "sum(costed_trades) AS costed_trades",
             "max(stored) AS stored",
-            "bool_or(stored IS NULL) AS touched",
             "bool_or(net_quantity IS NULL) AS part_too_large",
         )
     )
     too_large = "net_quantity IS NULL OR (costed_trades > 0 AND net_cost_usd IS NULL)"
     return sums.selectExpr(
-        "*", f"touched AND trades > 0 AND (part_too_large OR {too_large}) AS overflowed"
+        "* EXCEPT (part_too_large)", f"trades > 0 AND (part_too_large OR {too_large}) AS overflowed"
     )
 
 

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable
-from datetime import date, datetime
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tradekeel.functions.literals import day, exprs, timestamp
 from tradekeel.monitor.alerts import alert_messages
 from tradekeel.monitor.feedback import with_verdicts
-from tradekeel.monitor.issues import file_issues
+from tradekeel.monitor.issues import file_issues, filed_by_day
 from tradekeel.monitor.policy import decide_by_policy
 from tradekeel.operators.lookup import lookup_join
+from tradekeel.operators.pruning import during, keep_names
 from tradekeel.operators.ranking import enumerate_rows
 from tradekeel.plans.repairs import apply_fixes
 from tradekeel.schemas import ACTIONS, CHECK_RESULTS, HANDLED_INCIDENTS, OUTBOX
@@ -32,16 +33,21 @@ def run_monitor(
     run_time: datetime,
     decide: Decider = decide_by_policy,
     batch_date: date | None = None,
-    itemize: bool = False,
+    itemize: bool = True,
+    by_date: bool = False,
 ) -> None:
     """Handle the files of one trading day, or all files, that have issues not yet handled.
 
     Fixes and their audit rows are published together. Alerts follow on their own: if they fail,
-    the run still counts, and the next one queues them. An audit row names each fix once or, with
-    ``itemize``, once for every issue that called for it.
+    the run still counts, and the next one queues them. An audit row names a fix once for every
+    issue that called for it or, without ``itemize``, just once.
+
+    ``by_date`` is for a log that names no files. All issues logged on one day are then one
+    incident, whose fixes go to every file named for that day.
     """
     with warehouse.transaction() as change:
-        _handle_incidents(change, run_time, decide, batch_date, itemize)
+        issues = _chosen_issues(change.before, batch_date, by_date)
+        _handle_incidents(change, issues, run_time, decide, itemize, by_date)
     try:
         queue_alerts(warehouse)
     except Exception:
@@ -66,37 +72,43 @@ def record_verdicts(warehouse: Warehouse, feedback: DataFrame) -> None:
             change.upsert(ACTIONS, revised.withColumn("human_feedback", F.col("verdict")))
 
 
-def _due_incidents(version: Version, batch_date: date | None) -> DataFrame:
+def _chosen_issues(version: Version, batch_date: date | None, by_date: bool) -> DataFrame:
+    """All issues of the files with one for the chosen day, read without the rest of the log."""
+    results = version.read(CHECK_RESULTS)
+    if by_date:
+        if batch_date:
+            start = timestamp(datetime.combine(batch_date, time.min))
+            span = (start, f"{start} + INTERVAL 1 DAY")
+            results = during(version.read(CHECK_RESULTS.with_day), "checked_at", [span])
+        return file_issues(filed_by_day(results, "checked_at"))
+    issues = file_issues(results)
+    if not batch_date:
+        return issues
+    return keep_names(issues, "source_file", issues.where(f"batch_date = {day(batch_date)}"))
+
+
+def _due_incidents(version: Version, issues: DataFrame) -> DataFrame:
     """The log only grows, so a file is due when it has more issues than when it was handled."""
-    is_chosen = f"batch_date = {day(batch_date)}" if batch_date else "true"
     return (
-        file_issues(version.read(CHECK_RESULTS))
-        .groupBy("source_file")
-        .agg(
-            *exprs(
-                f"bool_or({is_chosen}) AS chosen",
-                "count(*) AS issues",
-                "max(batch_date) AS batch_date",
-            )
-        )
-        .where("chosen")
+        issues.groupBy("source_file")
+        .agg(*exprs("count(*) AS issues", "max(batch_date) AS batch_date"))
         .join(version.read(HANDLED_INCIDENTS), ["source_file", "issues"], "left_anti")
     )
 
 
 def _handle_incidents(
-    change: Transaction, run_time: datetime, decide: Decider, batch_date: date | None, itemize: bool
+    change: Transaction,
+    chosen: DataFrame,
+    run_time: datetime,
+    decide: Decider,
+    itemize: bool,
+    by_date: bool,
 ) -> None:
-    due, count = enumerate_rows(_due_incidents(change.before, batch_date), ["source_file"])
+    due, count = enumerate_rows(_due_incidents(change.before, chosen), ["source_file"])
     if not count:
         return
     first_id = change.reserve_ids(ACTIONS, count)
-    issues = lookup_join(
-        file_issues(change.before.read(CHECK_RESULTS)),
-        due.select("source_file"),
-        ["source_file"],
-        "left_semi",
-    )
+    issues = lookup_join(chosen, due.select("source_file"), ["source_file"], "left_semi")
     decisions = decide(issues)
     if "cause" not in decisions.columns:
         decisions = decisions.selectExpr("*", "string(NULL) AS cause")
@@ -106,7 +118,7 @@ def _handle_incidents(
         ),
         "source_file",
     )
-    outcomes = apply_fixes(change, decided, issues, itemize)
+    outcomes = apply_fixes(change, decided, issues, itemize, by_date)
     handled = change.upsert(HANDLED_INCIDENTS, outcomes).result()
     change.append(
         ACTIONS,

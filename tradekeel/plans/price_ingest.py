@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from tradekeel.functions.json_values import json_object, may_exceed_parser
 from tradekeel.functions.literals import timestamp
 from tradekeel.functions.times import hour_number
 from tradekeel.ingest.payloads import (
@@ -12,11 +13,26 @@ from tradekeel.ingest.payloads import (
     grade_completeness,
     price_ticks,
 )
+from tradekeel.operators.pruning import within_range
 from tradekeel.operators.ranking import enumerate_rows
-from tradekeel.schemas import CHECK_RESULTS, COINS, FETCHES, PRICES
+from tradekeel.plans.unreadable import log_unreadable
+from tradekeel.schemas import CHECK_RESULTS, COINS, FETCHES, PRICE_FILES, PRICE_PAYLOADS, PRICES
+from tradekeel.scratch import materialize
+from tradekeel.sources.landing import Landing
 from tradekeel.sources.warehouse import Transaction, Warehouse
 
 
+def ingest_landed_prices(warehouse: Warehouse, landing: Landing, run_time: datetime) -> None:
+    """Load all waiting responses, opening no file older than the oldest new or changed one."""
+    with warehouse.transaction() as change:
+        known = change.before.read(PRICE_FILES)
+        new = materialize(landing.files(PRICE_PAYLOADS).join(known, known.columns, "left_anti"))
+        (oldest,) = new.selectExpr("min(modified_micros)").first()
+        if oldest is not None:
+            change.append(PRICE_FILES, new)
+            append_fetches(change, landing.read(PRICE_PAYLOADS, oldest), run_time)
+
+
 def ingest_price_payloads(
     warehouse: Warehouse, payloads: DataFrame, run_time: datetime, hour: datetime | None = None
 ) -> None:
@@ -33,8 +49,10 @@ def append_fetches(
     """Load the fetches not loaded before, and return their ticks; None if there is no such fetch.
 
     Tick ids rise with ``fetch_id``, so among ticks of one instant the latest fetch gets staged.
+    A record that can't be read counts as a fetch without prices, and is also logged whole.
     """
-    unseen = payloads.join(change.before.read(FETCHES), "fetch_id", "left_anti")
+    loaded = within_range(change.before.read(FETCHES), "fetch_id", payloads.select("fetch_id"))
+    unseen = _with_unreadable(payloads).join(loaded, "fetch_id", "left_anti")
     fetches, count = enumerate_rows(distinct_fetches(unseen), ["fetch_id"])
     if not count:
         return None
@@ -52,4 +70,16 @@ def append_fetches(
             "*", f"{first_result}L + place - 1 AS id", f"{timestamp(run_time)} AS checked_at"
         ),
     )
+    unreadable = fetches.where("unreadable IS NOT NULL").select("fetched_at", "unreadable")
+    if not unreadable.isEmpty():
+        log_unreadable(change, unreadable, PRICE_PAYLOADS, run_time)
     return ticks
+
+
+def _with_unreadable(payloads: DataFrame) -> DataFrame:
+    """Besides what the landing folder has marked, mark payloads that may defeat the parser."""
+    marked = "unreadable" if "unreadable" in payloads.columns else "NULL"
+    defeated = f"{may_exceed_parser('payload')} AND {json_object('payload')} IS NULL"
+    return payloads.selectExpr(
+        *PRICE_PAYLOADS.columns, f"if({defeated}, payload, {marked}) AS unreadable"
+    )

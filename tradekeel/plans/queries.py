@@ -1,11 +1,14 @@
 """Trial runs: each job, run in a scratch warehouse that starts from a snapshot, and its outcome."""
 
-from datetime import datetime
+from datetime import date, datetime
+from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradekeel.functions.literals import exprs
 from tradekeel.monitor import feedback
+from tradekeel.monitor.issues import file_issues, filed_by_day
 from tradekeel.monitor.replies import decide_by_replies
 from tradekeel.plans import (
     daily,
@@ -13,11 +16,13 @@ from tradekeel.plans import (
     marts,
     monitoring,
     price_ingest,
+    quantities,
+    quarantine,
     repairs,
     setup,
     trade_ingest,
 )
-from tradekeel.quality.batches import grade_loads
+from tradekeel.quality.batches import Thresholds, grade_loads
 from tradekeel.schemas import (
     ACTIONS,
     ASSERTION_RESULTS,
@@ -28,10 +33,12 @@ from tradekeel.schemas import (
     LOADS,
     OUTBOX,
     PORTFOLIOS,
+    POSITION_KEY,
     PRICE_PAYLOADS,
     PRICES,
     RECEIPTS,
     REGISTRY,
+    REPAIRED_QUANTITIES,
     REPLIES,
     TRADE_VALUES,
     TRADES,
@@ -41,6 +48,7 @@ from tradekeel.valuation.portfolios import BOOKKEEPING_COLUMNS
 
 # Trial runs are stamped with a fixed time unless given another, so that they can be compared.
 RUN_TIME = datetime(2025, 4, 15, 8)
+STRICTER_LIMITS = Thresholds(Decimal("0.02"), Decimal("0.4"), Decimal("0.8"))
 
 
 def init_warehouse(
@@ -63,6 +71,26 @@ def ingest_trade_files(
     )
 
 
+def reload_trade_days(
+    spark: SparkSession,
+    folder: str,
+    run_time: datetime = datetime(2025, 4, 15, 6),
+    batch_date: date | None = None,
+    limits: Thresholds = STRICTER_LIMITS,
+) -> DataFrame:
+    """Each check's old and new status when ingested days are reloaded under stricter thresholds."""
+    snapshot = Snapshot(spark, folder)
+    warehouse, landing = snapshot.sandbox(TRADES), snapshot.landing(RECEIPTS)
+    trade_ingest.ingest_trade_files(warehouse, landing, run_time)
+    ingested = warehouse.current()
+    trade_ingest.reload_trade_files(warehouse, landing, run_time, batch_date, limits)
+    reloaded = warehouse.current().changes(LOADS, ingested.entry(LOADS).revision).added
+    key = ["source_file", "check_name"]
+    previous = grade_loads(ingested.read(LOADS)).selectExpr(*key, "status AS previous_status")
+    both = grade_loads(reloaded, limits).join(previous, key)
+    return both.select(*key, "batch_date", "previous_status", "status", "observed", "baseline")
+
+
 def replace_trade_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The trade table after each accepted delivery has replaced its file's rows."""
     snapshot = Snapshot(spark, folder)
@@ -111,8 +139,7 @@ def incremental_portfolios(
     marts.build_marts(warehouse, run_time, steps=["marts"])
     built = warehouse.current().entry(PORTFOLIOS).revision
     trade_ingest.load_deliveries(warehouse, snapshot.deliveries())
-    incremental.refresh_trade_values(warehouse)
-    incremental.refresh_portfolios(warehouse, run_time)
+    incremental.refresh_marts(warehouse, run_time)
     return incremental.changed_positions(warehouse.current().changes(PORTFOLIOS, built))
 
 
@@ -133,10 +160,67 @@ def monitor_with_agent_replies(
     snapshot = Snapshot(spark, folder)
     warehouse = snapshot.sandbox(TRADES, CHECK_RESULTS)
     decide = partial(decide_by_replies, replies=snapshot.read(REPLIES))
-    monitoring.run_monitor(warehouse, run_time, decide, itemize=True)
+    monitoring.run_monitor(warehouse, run_time, decide)
     return warehouse.read(HANDLED_INCIDENTS).drop("batch_date", "action_id", "cause")
 
 
+def monitor_by_date(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """What the monitor decides and removes per day, going by the assistant, if no file is named."""
+    snapshot = Snapshot(spark, folder)
+    warehouse = snapshot.sandbox(TRADES, CHECK_RESULTS)
+    decide = partial(decide_by_replies, replies=filed_by_day(snapshot.read(REPLIES), "batch_date"))
+    monitoring.run_monitor(warehouse, run_time, decide, by_date=True)
+    issues = file_issues(filed_by_day(warehouse.read(CHECK_RESULTS), "checked_at"))
+    failures = issues.groupBy("source_file").agg(*exprs("count_if(status = 'fail') AS failures"))
+    return warehouse.read(HANDLED_INCIDENTS).join(failures, "source_file").selectExpr(
+        "batch_date AS check_date",
+        "source_file",
+        "failures",
+        "issues - failures AS warnings",
+        "decision",
+        "confidence",
+        "rows_removed",
+        "rows_left",
+    )
+
+
+def apply_approved_quantities(spark: SparkSession, folder: str) -> DataFrame:
+    """The trade table after the approved files' quantities with a unit have got their numbers."""
+    snapshot = Snapshot(spark, folder)
+    warehouse = snapshot.sandbox(TRADES, ACTIONS)
+    quantities.apply_approved_quantities(warehouse, snapshot.read(FEEDBACK))
+    approvals = warehouse.read(REPAIRED_QUANTITIES).select("id", "action_id")
+    return warehouse.read(TRADES).join(approvals, "id", "left")
+
+
+def quarantine_price_outliers(
+    spark: SparkSession, folder: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Each position's cost and value before and after the implausible ticks are quarantined."""
+    warehouse = Snapshot(spark, folder).sandbox(TRADES, PRICES)
+    marts.build_marts(warehouse, run_time, steps=["marts"])
+    built = warehouse.current()
+    quarantine.quarantine_outliers(warehouse, run_time)
+    key = list(POSITION_KEY)
+    restated = warehouse.current().changes(TRADE_VALUES, built.entry(TRADE_VALUES).revision).added
+    old = built.read(PORTFOLIOS).selectExpr(
+        *key, "net_cost_usd AS old_net_cost_usd", "position_value_usd AS old_position_value_usd"
+    )
+    return (
+        warehouse.read(PORTFOLIOS)
+        .join(old, key)
+        .join(restated.groupBy(key).count(), key, "left")
+        .selectExpr(
+            *key,
+            "coalesce(count, 0) AS restated_trades",
+            "old_net_cost_usd",
+            "net_cost_usd",
+            "old_position_value_usd",
+            "position_value_usd",
+        )
+    )
+
+
 def remove_duplicate_trades(spark: SparkSession, folder: str) -> DataFrame:
     """The trade table after every file has lost its repeated trades."""
     warehouse = Snapshot(spark, folder).sandbox(TRADES)
@@ -148,7 +232,7 @@ def remove_duplicate_trades(spark: SparkSession, folder: str) -> DataFrame:
 def apply_recorded_fixes(spark: SparkSession, folder: str) -> DataFrame:
     """What carrying out the audit log's automatic fixes does to each file."""
     warehouse = Snapshot(spark, folder).sandbox(TRADES, CHECK_RESULTS, ACTIONS)
-    return repairs.apply_recorded_fixes(warehouse, itemize=True)
+    return repairs.apply_recorded_fixes(warehouse)
 
 
 def undo_rejected_fixes(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,17 +3,27 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradekeel.functions.literals import exprs, text
 from tradekeel.monitor import fixes
 from tradekeel.monitor.feedback import with_verdicts
-from tradekeel.monitor.issues import file_issues
+from tradekeel.monitor.issues import day_incident, file_issues
 from tradekeel.operators.duplicates import surplus_rows
 from tradekeel.operators.lookup import lookup_join
 from tradekeel.operators.pruning import keep_names
 from tradekeel.quality.batches import IN_A_BATCH, batch_sizes
-from tradekeel.schemas import ACTIONS, CHECK_RESULTS, REMOVED_TRADES, TRADE_KEY, TRADES
+from tradekeel.schemas import (
+    ACTIONS,
+    CHECK_RESULTS,
+    REMOVED_TRADES,
+    TRADE_KEY,
+    TRADES,
+    VETOED_REMOVALS,
+)
 from tradekeel.scratch import materialize
 from tradekeel.sources.warehouse import Transaction, Warehouse
 
+VETO_MESSAGE = "Left unchanged, as a person has rejected removing these duplicates"
+
 
 def remove_duplicates(change: Transaction, files: DataFrame | None = None) -> DataFrame:
     """Keep only the first copy of each trade within a file; returns ``rows_removed`` per file.
@@ -39,28 +49,63 @@ def remove_duplicates(change: Transaction, files: DataFrame | None = None) -> Da
 
 
 def apply_fixes(
-    change: Transaction, decisions: DataFrame, issues: DataFrame, itemize: bool = False
+    change: Transaction,
+    decisions: DataFrame,
+    issues: DataFrame,
+    itemize: bool = True,
+    by_date: bool = False,
 ) -> DataFrame:
     """Carry out the ``auto_fix`` decisions among ``decisions``, which has one row per file.
 
     Returns all decisions with ``rows_removed``, ``rows_left`` and their final ``action_taken``,
-    which has one message per kind of fix or, with ``itemize``, one per issue.
+    which has one message per issue or, without ``itemize``, one per kind of fix. With ``by_date``
+    a decision covers all files of its day. A removal that a person has rejected isn't repeated
+    until the file is reloaded: its decision becomes ``needs_approval``.
     """
+    incident = day_incident("source_file") if by_date else "source_file"
+    if change.before.entry(VETOED_REMOVALS).rows:
+        vetoed = change.before.read(VETOED_REMOVALS).selectExpr(f"{incident} AS source_file")
+        decisions = _held_back(decisions, issues, vetoed)
     decisions = materialize(decisions)
     orders = fixes.fix_orders(decisions, issues, itemize)
-    losses = remove_duplicates(change, fixes.files_to_deduplicate(decisions, issues))
-    sizes = batch_sizes(keep_names(change.before.read(TRADES), "source_file", decisions))
+    repairs = fixes.files_to_deduplicate(decisions, issues)
+    trades = change.before.read(TRADES)
+    if by_date:
+        sizes = materialize(batch_sizes(_of_days(trades, decisions)))
+        files = sizes.selectExpr("source_file AS name", f"{incident} AS source_file")
+        repairs = files.join(repairs, "source_file").selectExpr("name AS source_file", "action_id")
+    else:
+        sizes = batch_sizes(keep_names(trades, "source_file", decisions))
+    counts = sizes.join(remove_duplicates(change, repairs), "source_file", "left")
+    totals = counts.groupBy(F.expr(f"{incident} AS source_file")).agg(
+        *exprs("sum(rows_removed) AS rows_removed", "sum(rows_loaded) AS rows_loaded")
+    )
     outcomes = (
         decisions.join(orders, "source_file", "left")
-        .join(losses, "source_file", "left")
-        .join(sizes, "source_file", "left")
+        .join(totals, "source_file", "left")
         .fillna(0, ["rows_removed", "rows_loaded"])
         .selectExpr("* EXCEPT (rows_loaded)", "rows_loaded - rows_removed AS rows_left")
     )
     return fixes.describe_fixes(outcomes)
 
 
-def apply_recorded_fixes(warehouse: Warehouse, itemize: bool = False) -> DataFrame:
+def _held_back(decisions: DataFrame, issues: DataFrame, vetoed: DataFrame) -> DataFrame:
+    held = fixes.files_to_deduplicate(decisions, issues).join(vetoed, "source_file", "left_semi")
+    marked = decisions.join(held.selectExpr("source_file", "true AS held"), "source_file", "left")
+    return marked.selectExpr(
+        "* EXCEPT (held, decision, action_taken)",
+        "if(held, 'needs_approval', decision) AS decision",
+        f"if(held, {text(VETO_MESSAGE)}, action_taken) AS action_taken",
+    )
+
+
+def _of_days(trades: DataFrame, incidents: DataFrame) -> DataFrame:
+    """The stretch of the trade table whose files are named for the incidents' days."""
+    first, end = incidents.selectExpr("min(batch_date)", "max(batch_date) + 1").first()
+    return trades.where(f"source_file >= 'trades_{first}' AND source_file < 'trades_{end}'")
+
+
+def apply_recorded_fixes(warehouse: Warehouse, itemize: bool = True) -> DataFrame:
     """Carry out the fixes of every file whose latest decision in the audit log is ``auto_fix``."""
     with warehouse.transaction() as change:
         decisions = fixes.standing_auto_fixes(change.before.read(ACTIONS))
@@ -70,7 +115,10 @@ def apply_recorded_fixes(warehouse: Warehouse, itemize: bool = False) -> DataFra
 
 
 def restore_removed(change: Transaction, repairs: DataFrame) -> None:
-    """Put back, ids and all, the rows set aside for each ``source_file`` and ``action_id``."""
+    """Put back, ids and all, the rows set aside for each ``source_file`` and ``action_id``.
+
+    The monitor won't remove them again.
+    """
     keys = repairs.selectExpr(*REMOVED_TRADES.key)
     if keys.isEmpty():
         return
@@ -78,6 +126,7 @@ def restore_removed(change: Transaction, repairs: DataFrame) -> None:
     rows = lookup_join(set_aside, keys, REMOVED_TRADES.key, "left_semi", nulls_equal=True)
     change.append(TRADES, rows)
     change.delete(REMOVED_TRADES, keys)
+    change.append(VETOED_REMOVALS, keys)
 
 
 def undo_rejected_fixes(warehouse: Warehouse, feedback: DataFrame) -> DataFrame:

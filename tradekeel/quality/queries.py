@@ -1,5 +1,7 @@
 """Data-quality questions, each answered from a snapshot folder."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tradekeel.ingest.deliveries import with_headers
@@ -58,6 +60,22 @@ def check_trade_table_schema(spark: SparkSession, folder: str) -> DataFrame:
     return registry.check_table(as_stored, TRADES.name, snapshot.read(REGISTRY))
 
 
+def check_live_schemas(
+    spark: SparkSession, folder: str, names: Collection[str] | None = None
+) -> DataFrame:
+    """The named tables, by default all that are live or registered, against the registry."""
+    snapshot = Snapshot(spark, folder)
+    entries = snapshot.read(REGISTRY)
+    if names is not None:
+        entries = entries.where(entries.table_name.isin(*names))
+    live = {
+        name: snapshot.read_as_stored(table)
+        for name, table in snapshot.live_tables().items()
+        if names is None or name in names
+    }
+    return registry.check_tables(live, entries)
+
+
 def schema_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Where the catalogued tables differ from the registry."""
     return registry.schema_diff(*read_tables(spark, folder, CATALOG_COLUMNS, REGISTRY))

@@ -1,6 +1,8 @@
 """Holding tables against the schema registry."""
 
+from collections.abc import Mapping
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,7 +81,15 @@ def schema_diff(catalog: DataFrame, registry: DataFrame) -> DataFrame:
 def check_table(rows: DataFrame, table_name: str, registry: DataFrame) -> DataFrame:
     """A live table's columns against its registry entry, counting nulls where none are allowed."""
     entry = registry.where(f"table_name = {text(table_name)}")
-    return compare_columns(describe_columns(rows, table_name), entry).selectExpr(
+    return check_tables({table_name: rows}, entry).drop("table_name")
+
+
+def check_tables(tables: Mapping[str, DataFrame], registry: DataFrame) -> DataFrame:
+    """``check_table`` for all live tables by name. Any other registered table is wholly missing."""
+    described = (describe_columns(rows, name) for name, rows in tables.items())
+    catalog = reduce(DataFrame.union, described, describe_columns(registry, "").limit(0))
+    return compare_columns(catalog, registry).selectExpr(
+        "table_name",
         "column_name",
         "ordinal_position",
         "actual_type",

@@ -21,20 +21,30 @@ AMOUNT = "decimal(24,8)"
 AMOUNT_SUM = "decimal(34,8)"
 USD_VALUE = "decimal(38,16)"
 TIME = "timestamp_ntz"
+# Spark hands no filter on a zoneless time down to Parquet, so its date is stored beside it.
+DAY = "_day"
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name, its column types, and the columns by which its rows get replaced."""
+    """A table's name, its column types, and the columns by which its rows get replaced.
+
+    A table that is ``dated_by`` one of its times can be read ``with_day``, to skip other days.
+    """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
+    dated_by: str | None = None
 
     @property
     def ddl(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
+    @property
+    def with_day(self) -> "Table":
+        return Table(self.name, {**self.columns, DAY: "date"}, self.key)
+
 
 _TRADE = dict(user_id="string", coin="string", side="string", quantity=AMOUNT, trade_time=TIME)
 
@@ -49,7 +59,14 @@ TRADE_FILE_LINES = Table(
 )
 RECEIPTS = Table(
     "landing.receipts",
-    dict(TRADE_FILES.columns, folder="string", parts="array<string>", size_bytes="bigint"),
+    dict(
+        TRADE_FILES.columns,
+        folder="string",
+        parts="array<string>",
+        size_bytes="bigint",
+        multiline="boolean",
+        headed_parts="boolean",
+    ),
 )
 PRICE_PAYLOADS = Table(
     "landing.price_payloads",
@@ -97,11 +114,13 @@ TRADES = Table(
         ingested_at=TIME,
     ),
     key=("source_file",),
+    dated_by="ingested_at",
 )
 PRICES = Table(
     "raw.crypto_prices",
     dict(id="bigint", coin="string", price_usd=AMOUNT, fetched_at=TIME, source="string"),
     key=("id",),
+    dated_by="fetched_at",
 )
 DELIVERIES = Table(
     "raw.deliveries",
@@ -117,6 +136,7 @@ DELIVERIES = Table(
     ),
     key=("delivery_id",),
 )
+DELAYED_DELIVERIES = Table("raw.delayed_deliveries", RECEIPTS.columns, key=("delivery_id",))
 LOADS = Table(
     "raw.trade_loads",
     dict(
@@ -143,6 +163,9 @@ FETCHES = Table(
     ),
     key=("fetch_id",),
 )
+PRICE_FILES = Table(
+    "raw.price_files", dict(path="string", size_bytes="bigint", modified_micros="bigint")
+)
 
 # The staging layer. The batch models are views; these two are kept current by streams.
 
@@ -150,6 +173,7 @@ HOURLY_PRICES = Table(
     "staging.live_hourly_prices",
     dict(coin="string", hour_start=TIME, price_usd=AMOUNT, fetched_at=TIME, fetch_id="bigint"),
     key=("coin", "hour_start"),
+    dated_by="hour_start",
 )
 DISTINCT_TRADES = Table("staging.distinct_trades", dict(source_file="string", **_TRADE))
 
@@ -166,6 +190,7 @@ TRADE_VALUES = Table(
         price_lag_seconds="double",
     ),
     key=("trade_id",),
+    dated_by="trade_time",
 )
 LIVE_TRADE_VALUES = Table("marts.live_trade_values", TRADE_VALUES.columns, TRADE_VALUES.key)
 PORTFOLIOS = Table(
@@ -221,6 +246,7 @@ CHECK_RESULTS = Table(
         batch_date="date",
     ),
     key=("id",),
+    dated_by="checked_at",
 )
 ACTIONS = Table(
     "monitoring.agent_actions",
@@ -271,6 +297,23 @@ REMOVED_TRADES = Table(
     dict(TRADES.columns, action_id="bigint"),
     key=("source_file", "action_id"),
 )
+VETOED_REMOVALS = Table(
+    "monitoring.vetoed_removals", dict(source_file="string", action_id="bigint"), key=TRADES.key
+)
+REPAIRED_QUANTITIES = Table(
+    "monitoring.repaired_quantities",
+    dict(
+        id="bigint",
+        source_file="string",
+        old_quantity=AMOUNT,
+        new_quantity=AMOUNT,
+        action_id="bigint",
+    ),
+    key=TRADES.key,
+)
+# What is known about repairs to a file's present content.
+REPAIR_RECORDS = (REMOVED_TRADES, VETOED_REMOVALS, REPAIRED_QUANTITIES)
+QUARANTINED_PRICES = Table("monitoring.quarantined_prices", PRICES.columns, PRICES.key)
 OUTBOX = Table(
     "monitoring.alert_outbox",
     dict(
@@ -303,8 +346,10 @@ WAREHOUSE_TABLES = (
     TRADES,
     PRICES,
     DELIVERIES,
+    DELAYED_DELIVERIES,
     LOADS,
     FETCHES,
+    PRICE_FILES,
     HOURLY_PRICES,
     DISTINCT_TRADES,
     TRADE_VALUES,
@@ -316,7 +361,8 @@ WAREHOUSE_TABLES = (
     ACTIONS,
     HANDLED_INCIDENTS,
     LIVE_INCIDENTS,
-    REMOVED_TRADES,
+    *REPAIR_RECORDS,
+    QUARANTINED_PRICES,
     OUTBOX,
     ASSERTION_RESULTS,
     PRICE_OUTAGES,

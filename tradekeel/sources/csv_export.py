@@ -45,6 +45,11 @@ def export_daily_csv(trades: DataFrame, location: str) -> str:
     return target.child(name)
 
 
+def is_export(spark: SparkSession, location: str) -> bool:
+    """Whether an export to ``location`` was ever completed."""
+    return Folder(spark, location).has(_POINTER.format(1))
+
+
 def current_export(spark: SparkSession, location: str) -> str:
     """The folder of the last export to ``location`` that was completed."""
     target = Folder(spark, location)

@@ -3,8 +3,9 @@
 ``receipts/`` holds one JSON line per delivered trade file: its ``delivery_id``, ``source_file``,
 ``batch_date`` and ``delivered_at``, and the ``folder``, ``parts`` and ``size_bytes`` of its CSV
 text. A receipt is written after its file, so nothing is read half-written, and it lets a name be
-delivered more than once. A very large file may come as several parts, cut at line ends.
-``prices/`` holds one JSON line per price response.
+delivered more than once. A very large file may come as several parts, cut at record ends, which
+each repeat the header if they are ``headed_parts``. In a ``multiline`` file, quoted fields may hold
+line breaks. ``prices/`` holds one JSON line per price response.
 """
 
 import uuid
@@ -13,22 +14,42 @@ from itertools import groupby
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tradekeel.filesystem import Folder
 from tradekeel.functions.literals import exprs, text
 from tradekeel.functions.parsing import first_date_in
 from tradekeel.schemas import PRICE_PAYLOADS, RECEIPTS, Table
+from tradekeel.scratch import materialize
+from tradekeel.sources.csv_export import current_export, is_export
+from tradekeel.sources.csv_records import locate
 
 # A restored file is cut into enough parts to keep all cores busy, within these bounds.
 MIN_PART_LINES, MAX_PART_LINES = 10_000, 4_000_000
 _SUBFOLDERS = {RECEIPTS: "receipts", PRICE_PAYLOADS: "prices"}
-_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "mode": "FAILFAST"}
+_ID_AND_TIME = {
+    RECEIPTS: ("delivery_id", "delivered_at"),
+    PRICE_PAYLOADS: ("fetch_id", "fetched_at"),
+}
+_JSON_OPTIONS = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+    "columnNameOfCorruptRecord": "unreadable",
+}
+_DAY_FOLDER = "trade_date="
+_LISTING = pa.schema(
+    {"folder": pa.string(), "name": pa.string(), "size": pa.int64(), "modified": pa.duration("us")}
+)
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 class Landing:
-    """A landing folder's two kinds of records, ``RECEIPTS`` and ``PRICE_PAYLOADS``."""
+    """A landing folder's two kinds of records, ``RECEIPTS`` and ``PRICE_PAYLOADS``.
+
+    A line that is cut off, or lacks its id or time, is read as a record that has only its text, as
+    ``unreadable``, a hash of that as its id, and the time of its file.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -36,47 +57,76 @@ class Landing:
         for name in _SUBFOLDERS.values():
             self.folder.make(name)
 
-    def read(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.ddl).options(**_JSON_OPTIONS).json(self._path(table))
+    def read(self, table: Table, modified_from: int | None = None) -> DataFrame:
+        """The records of all files, or of those with at least this ``modified_micros``."""
+        reader = self.spark.read.schema(f"{table.ddl}, unreadable string").options(**_JSON_OPTIONS)
+        lines = reader.json(self._path(table))
+        if modified_from is not None:
+            since = f"timestamp_micros({modified_from}L)"
+            lines = lines.where(f"_metadata.file_modification_time >= {since}")
+        return _mark_unreadable(lines, table)
+
+    def files(self, table: Table) -> DataFrame:
+        """The ``path``, ``size_bytes`` and ``modified_micros`` of each file, without opening it."""
+        return self.spark.read.load(self._path(table), format="binaryFile").selectExpr(
+            "path", "length AS size_bytes", "unix_micros(modificationTime) AS modified_micros"
+        )
 
     def stream(self, table: Table, files_per_batch: int = 1000) -> DataFrame:
-        reader = self.spark.readStream.schema(table.ddl).options(**_JSON_OPTIONS)
-        return reader.option("maxFilesPerTrigger", files_per_batch).json(self._path(table))
+        reader = self.spark.readStream.schema(f"{table.ddl}, unreadable string")
+        reader = reader.options(maxFilesPerTrigger=files_per_batch, **_JSON_OPTIONS)
+        return _mark_unreadable(reader.json(self._path(table)), table)
 
     def add(self, table: Table, records: DataFrame) -> None:
         writer = records.selectExpr(*table.columns).write.options(**_JSON_OPTIONS)
         writer.mode("append").json(self._path(table))
 
-    def register_files(self, location: str) -> None:
+    def register_files(self, location: str, multiline: bool = False) -> None:
         """Write receipts for the CSV files of a folder that are new, or changed since last time.
 
-        A file counts as delivered when it was last modified, for the first date in its name.
+        A file counts as delivered when it was last modified, for the first date in its name. The
+        folder may also be an export, or one of its days: each day of the current copy is then one
+        delivery, named ``trades_DATE.csv``.
         """
-        folder = Folder(self.spark, location)
-        filesystem, root = FileSystem.from_uri(_arrow_uri(folder))
-        found = filesystem.get_file_info(FileSelector(root))
-        files = [file for file in found if file.is_file and file.extension == "csv"]
-        listing = pa.table(
-            {
-                "source_file": pa.array([file.base_name for file in files], pa.string()),
-                "size_bytes": pa.array([file.size for file in files], pa.int64()),
-                "modified": pa.array([file.mtime_ns // 1000 for file in files], pa.duration("us")),
-            }
+        if is_export(self.spark, location):
+            location = current_export(self.spark, location)
+        top = self.spark.sql(f"SELECT {text(Folder(self.spark, location).path)} AS folder")
+        entries = materialize(_list_folders(top))
+        days = entries.where(f"size IS NULL AND startswith(name, '{_DAY_FOLDER}')").selectExpr(
+            "folder || '/' || name AS folder"
         )
-        receipts = self.spark.createDataFrame(listing).selectExpr(
-            "*",
-            f"{text(folder.path)} AS folder",
-            "array(source_file) AS parts",
-            "xxhash64(folder, source_file, size_bytes, modified) AS delivery_id",
-            "TIMESTAMP_NTZ '1970-01-01 00:00:00' + modified AS delivered_at",
-            f"coalesce({first_date_in('source_file')}, date(delivered_at)) AS batch_date",
+        of_days = _list_folders(days.repartition(self.spark.sparkContext.defaultParallelism))
+        day = f"nullif(regexp_extract(folder, '/{_DAY_FOLDER}([^/]+)$'), '')"
+        receipts = (
+            entries.union(of_days)
+            .where("size IS NOT NULL AND endswith(name, '.csv')")
+            .selectExpr("*", f"coalesce('trades_' || {day} || '.csv', name) AS source_file")
+            .groupBy("folder", "source_file")
+            .agg(
+                *exprs(
+                    "sort_array(collect_list(name)) AS parts",
+                    "sum(size) AS size_bytes",
+                    "max(modified) AS modified",
+                )
+            )
+            .selectExpr(
+                "*",
+                "xxhash64(folder, source_file, size_bytes, modified) AS delivery_id",
+                f"{_EPOCH} + modified AS delivered_at",
+                f"coalesce({first_date_in('source_file')}, date(delivered_at)) AS batch_date",
+                f"{day} IS NOT NULL AS headed_parts",
+                f"headed_parts OR {multiline} AS multiline",
+            )
         )
         self.add(RECEIPTS, receipts.join(self.read(RECEIPTS), "delivery_id", "left_anti"))
 
-    def restore_deliveries(self, files: DataFrame, lines: DataFrame) -> None:
+    def restore_deliveries(
+        self, files: DataFrame, lines: DataFrame, line_end: str = r"'\r\n'", multiline: bool = False
+    ) -> None:
         """Put archived deliveries back as CSV files with receipts, so that they can be replayed.
 
-        ``files`` and ``lines`` are laid out like ``TRADE_FILES`` and ``TRADE_FILE_LINES``.
+        ``files`` and ``lines`` are laid out like ``TRADE_FILES`` and ``TRADE_FILE_LINES``, and
+        ``line_end`` is an expression over the latter.
         """
         drop = Folder(self.spark, self.folder.child(f"files/{uuid.uuid4().hex}"))
         drop.make()
@@ -85,7 +135,7 @@ class Landing:
             "delivery_id",
             f"line_no div {min(max(share, MIN_PART_LINES), MAX_PART_LINES)} AS part",
             "line_no",
-            r"line || '\r\n' AS text",
+            f"line || {line_end} AS text",
         )
         # Every delivery starts from an empty text, so one without lines becomes a zero-byte file.
         starts = files.selectExpr("delivery_id", "0L AS part", "0L AS line_no", "'' AS text")
@@ -95,13 +145,15 @@ class Landing:
             .repartition("name")
             .sortWithinPartitions("name", "line_no")
             .drop("line_no"),
-            _arrow_uri(drop),
+            drop.path,
         )
         written = parts.groupBy(*exprs("bigint(split_part(name, '_', 1)) AS delivery_id")).agg(
             *exprs(
                 "sort_array(collect_list((bigint(split_part(name, '_', 2)), name))).name AS parts",
                 "sum(size_bytes) AS size_bytes",
                 f"{text(drop.path)} AS folder",
+                f"{multiline} AS multiline",
+                "false AS headed_parts",
             )
         )
         self.add(RECEIPTS, files.join(written, "delivery_id"))
@@ -110,12 +162,45 @@ class Landing:
         return self.folder.child(_SUBFOLDERS[table])
 
 
-def _arrow_uri(folder: Folder) -> str:
-    """Arrow and Hadoop spell every file system alike but S3."""
-    return folder.uri.replace("s3a://", "s3://", 1)
+def _mark_unreadable(lines: DataFrame, table: Table) -> DataFrame:
+    key, time = _ID_AND_TIME[table]
+    as_parsed = f"to_json(struct({', '.join(table.columns)}))"
+    stand_ins = {
+        key: "xxhash64(file.file_path, record)",
+        time: f"{_EPOCH} + unix_micros(file.file_modification_time) * INTERVAL '0.000001' SECOND",
+    }
+    return lines.selectExpr(
+        *table.columns,
+        "_metadata AS file",
+        f"coalesce(unreadable, if({key} IS NULL OR {time} IS NULL, {as_parsed}, NULL)) AS record",
+    ).selectExpr(
+        *(
+            f"if(record IS NULL, {name}, {stand_ins.get(name, 'NULL')}) AS {name}"
+            for name in table.columns
+        ),
+        "record AS unreadable",
+    )
+
+
+def _list_folders(folders: DataFrame) -> DataFrame:
+    """The entries of each ``folder``, listed by a task. A subfolder has no ``size``."""
+
+    def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for folder in (folder for batch in batches for folder in batch["folder"].to_pylist()):
+            filesystem, root = locate(folder)
+            found = filesystem.get_file_info(FileSelector(root))
+            columns = {
+                "folder": [folder] * len(found),
+                "name": [entry.base_name for entry in found],
+                "size": [entry.size if entry.is_file else None for entry in found],
+                "modified": [(entry.mtime_ns or 0) // 1000 for entry in found],
+            }
+            yield pa.record_batch(columns, _LISTING)
+
+    return folders.mapInArrow(list_entries, from_arrow_schema(_LISTING))
 
 
-def _write_files(texts: DataFrame, uri: str) -> DataFrame:
+def _write_files(texts: DataFrame, folder: str) -> DataFrame:
     """Write each run of rows with one ``name`` as the file of that name, and return the sizes.
 
     Spark's own writers can't choose a file's name or make an empty one. Each file is renamed into
@@ -130,7 +215,7 @@ def _write_files(texts: DataFrame, uri: str) -> DataFrame:
                 yield name, "".join(batch["text"][start:end].to_pylist()).encode()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = FileSystem.from_uri(uri)
+        filesystem, root = locate(folder)
         sizes = {}
         for name, pieces in groupby(runs(batches), key=lambda run: run[0]):
             draft = f"{root}/_{uuid.uuid4().hex}"

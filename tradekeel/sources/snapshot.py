@@ -50,6 +50,14 @@ class Snapshot:
             return self._version.read_as_stored(table)
         return self.spark.read.parquet(self._dataset(table))
 
+    def live_tables(self) -> dict[str, Table]:
+        """The warehouse's tables that the folder has, by their layer-qualified names."""
+        return {
+            table.name: table
+            for table in schemas.WAREHOUSE_TABLES
+            if self._version.has(table) or table in DATASET_NAMES and self._has_dataset(table)
+        }
+
     def stream(self, table: Table, bytes_per_batch: int = 64 << 30) -> DataFrame:
         """A dataset's files as a stream, which also picks up files added later."""
         # A stream's plain path must be a folder; written as a pattern it may be one file, too.

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tradekeel.filesystem import Folder
 from tradekeel.operators.pruning import within_range
-from tradekeel.schemas import Table
+from tradekeel.schemas import DAY, Table
 
 log = logging.getLogger(__name__)
 
@@ -86,7 +86,7 @@ class Version:
         folders = self.entry(table).rows
         if not folders:
             return self.read(table)
-        found = self.spark.read.parquet(*folders, mergeSchema=True).drop("_revision")
+        found = self.spark.read.parquet(*folders, mergeSchema=True).drop("_revision", DAY)
         return self.read(Table(table.name, dict(found.dtypes), table.key))
 
     def highest_id(self, table: Table) -> int:
@@ -219,7 +219,8 @@ class Transaction:
 
         def write() -> DataFrame:
             typed = (f"cast({column} AS {table.columns[column]}) AS {column}" for column in columns)
-            rows.selectExpr(*typed, f"{revision} AS _revision").write.parquet(path)
+            dated = [f"date({table.dated_by}) AS {DAY}"] if table.dated_by in columns else []
+            rows.selectExpr(*typed, *dated, f"{revision} AS _revision").write.parquet(path)
             return spark.read.schema(table.ddl).parquet(path)
 
         self.writes.append(self._writers.submit(inheritable_thread_target(spark)(write)))

@@ -14,6 +14,7 @@ from tradekeel.functions.times import hour_number, hour_start, in_micros, micros
 from tradekeel.ingest.payloads import grade_completeness, parse_payloads
 from tradekeel.operators.duplicates import first_sightings
 from tradekeel.operators.lookup import lookup_join
+from tradekeel.operators.pruning import around_hours
 from tradekeel.operators.ranking import latest_per_key
 from tradekeel.plans.price_ingest import append_fetches
 from tradekeel.schemas import HOURLY_PRICES, PRICE_OUTAGES
@@ -44,7 +45,8 @@ def start_hourly_prices(
         offered = ticks.selectExpr(
             "*", f"{hour_start(hour_number('fetched_at'))} AS hour_start"
         ).selectExpr(*HOURLY_PRICES.columns)
-        stored = change.before.read(HOURLY_PRICES)
+        hours = offered.select("hour_start")
+        stored = around_hours(change.before.read(HOURLY_PRICES.with_day), "hour_start", hours)
         rivals = stored.join(offered.select(key).distinct(), key, "left_semi")
         latest = latest_per_key(offered.unionByName(rivals), key, ["fetched_at", "fetch_id"])
         change.upsert(HOURLY_PRICES, latest)

@@ -1,17 +1,19 @@
 """Writing a stream into the warehouse exactly once."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tradekeel.schemas import Table
+from tradekeel.schemas import WAREHOUSE_TABLES, Table
 from tradekeel.scratch import scratch_scope
 from tradekeel.sources.warehouse import ConcurrentChange, Transaction, Warehouse
 
 ATTEMPTS = 5
+# A table that a stream writes to is compacted at so many folders of replaced keys, or of rows.
 COMPACT_AFTER_UPSERTS = 50
+COMPACT_AFTER_APPENDS = 2000
 
 # State that never expires outgrows the heap, so it is kept on disk and checkpointed as changes.
 _STATE_SETTINGS = {
@@ -36,8 +38,12 @@ def write_batches(
     It runs ``every`` so often (say ``"1 minute"``) or, by default, until it has caught up. The
     batch's number is published together with its changes, so a batch that is replayed after a stop
     is recognised and skipped. The checkpoint lies inside the warehouse to stay in step with it.
+
+    Every batch adds folders to the manifest, so a table is compacted when it has very many, and
+    ``keep_compact``, whose rows are often replaced, much sooner.
     """
     mark = f"stream.{name}"
+    written: set[str] = set()
 
     def apply_once(batch: DataFrame, number: int) -> None:
         with scratch_scope(warehouse.spark), warehouse.transaction() as change:
@@ -47,6 +53,13 @@ def write_batches(
                 return
             apply(change, batch)
             change.marks[mark] = number
+            written.update(change.tables)
+
+    def is_cluttered(table: Table) -> bool:
+        entry = warehouse.current().entry(table)
+        if table is keep_compact and len(entry.retired_keys) >= COMPACT_AFTER_UPSERTS:
+            return True
+        return len(entry.rows) + len(entry.retired_keys) >= COMPACT_AFTER_APPENDS
 
     def commit(batch: DataFrame, number: int) -> None:
         for attempts_left in reversed(range(ATTEMPTS)):
@@ -56,10 +69,11 @@ def write_batches(
             except ConcurrentChange:
                 if not attempts_left:
                     raise
-        if keep_compact:
-            upserts = len(warehouse.current().entry(keep_compact).retired_keys)
-            if upserts >= COMPACT_AFTER_UPSERTS:
-                warehouse.compact(keep_compact)
+        for table in WAREHOUSE_TABLES:
+            if table.name in written and is_cluttered(table):
+                # If another job gets in first, the next batch tries again.
+                with suppress(ConcurrentChange):
+                    warehouse.compact(table)
 
     writer = (
         stream.writeStream.outputMode("update")

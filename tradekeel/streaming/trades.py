@@ -10,6 +10,7 @@ from tradekeel.operators.duplicates import first_sightings
 from tradekeel.plans.trade_ingest import ingest_receipts
 from tradekeel.quality.batches import IN_A_BATCH, Thresholds
 from tradekeel.schemas import (
+    DELAYED_DELIVERIES,
     DISTINCT_TRADES,
     LIVE_POSITIONS,
     LIVE_TRADE_VALUES,
@@ -17,13 +18,13 @@ from tradekeel.schemas import (
     PRICES,
     RECEIPTS,
 )
-from tradekeel.scratch import materialize
+from tradekeel.scratch import scratch_scope
 from tradekeel.sources.landing import Landing
-from tradekeel.sources.warehouse import Transaction, Warehouse
+from tradekeel.sources.warehouse import Transaction, Warehouse, no_rows
 from tradekeel.streaming.sink import append_to, upsert_into, write_batches
 from tradekeel.valuation.portfolios import NET_QUANTITY
-from tradekeel.valuation.staging import stage_prices, stage_trades
-from tradekeel.valuation.trades import value_trades
+from tradekeel.valuation.staging import stage_trades
+from tradekeel.valuation.trades import prices_for, value_trades
 
 
 def start_trade_ingest(
@@ -34,12 +35,24 @@ def start_trade_ingest(
 ) -> StreamingQuery:
     """Load and check each trade file as its receipt appears in the landing folder.
 
-    A file ends up with its latest accepted delivery's rows in whatever order they arrive.
+    A file ends up with its latest accepted delivery's rows in whatever order they arrive. A receipt
+    whose file isn't there yet is kept, and tried again with every batch and at every start.
     """
 
     def ingest(change: Transaction, receipts: DataFrame) -> None:
-        ingest_receipts(change, receipts, datetime.now(timezone.utc), limits)
+        delayed = change.before.read(DELAYED_DELIVERIES)
+        due = delayed.selectExpr("*", "string(NULL) AS unreadable").unionByName(
+            receipts, allowMissingColumns=True
+        )
+        absent = ingest_receipts(change, due, datetime.now(timezone.utc), limits)
+        if absent is not None:
+            change.overwrite(DELAYED_DELIVERIES, absent)
+        elif not delayed.isEmpty():
+            change.overwrite(DELAYED_DELIVERIES, delayed.limit(0))
 
+    if not warehouse.read(DELAYED_DELIVERIES).isEmpty():
+        with scratch_scope(warehouse.spark), warehouse.transaction() as change:
+            ingest(change, no_rows(warehouse.spark, RECEIPTS))
     return write_batches(landing.stream(RECEIPTS), warehouse, "trade_ingest", ingest, every)
 
 
@@ -54,10 +67,13 @@ def start_trade_dedupe(
 def start_trade_valuation(
     raw_trades: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Value each trade on arrival, against the hourly prices stored when the query starts."""
-    prices = materialize(stage_prices(warehouse.read(PRICES)))
-    valued = value_trades(stage_trades(raw_trades), prices)
-    return append_to(valued, warehouse, LIVE_TRADE_VALUES, every)
+    """Value each trade on arrival, against the hourly prices stored at that moment."""
+
+    def value(change: Transaction, trades: DataFrame) -> None:
+        prices = prices_for(trades, change.before.read(PRICES.with_day))
+        change.append(LIVE_TRADE_VALUES, value_trades(trades, prices))
+
+    return write_batches(stage_trades(raw_trades), warehouse, LIVE_TRADE_VALUES.name, value, every)
 
 
 def start_net_positions(

@@ -7,14 +7,20 @@ from pyspark.sql import DataFrame
 from tradekeel.functions.amounts import usd_sum, usd_value
 from tradekeel.functions.literals import exprs
 from tradekeel.operators.nearest import nearest_join
+from tradekeel.operators.pruning import around_hours
 from tradekeel.schemas import TRADE_KEY, TRADE_VALUES
-from tradekeel.valuation.staging import IS_STAGED, clean_trades
+from tradekeel.valuation.staging import IS_STAGED, clean_trades, stage_prices
 
 PRICE_TOLERANCE = timedelta(minutes=15)
 BACKFILL_TOLERANCE = timedelta(minutes=60)
 IS_PRICED = "price_usd IS NOT NULL"
 
 
+def prices_for(trades: DataFrame, raw_prices: DataFrame) -> DataFrame:
+    """The staged prices within an hour of any of the trades, read without the rest of history."""
+    return stage_prices(around_hours(raw_prices, "fetched_at", trades.select("trade_time"), 1))
+
+
 def with_nearest_price(
     trades: DataFrame, staged_prices: DataFrame, tolerance: timedelta = PRICE_TOLERANCE
 ) -> DataFrame:
@@ -65,22 +71,18 @@ def price_coverage(valued_trades: DataFrame) -> DataFrame:
 
 
 def daily_coin_volume(valued_trades: DataFrame) -> DataFrame:
-    """Per coin and day: trades, traders, quantity by side, USD volume and its average price.
-
-    Traders are counted apart, or every sum would be shuffled once per account instead of per day.
-    """
-    days = valued_trades.groupBy(*exprs("coin", "date(trade_time) AS trade_date"))
-    counts = days.agg(*exprs("count(*) AS trades", "count(DISTINCT user_id) AS traders"))
+    """Per coin and day: trades, traders, quantity by side, USD volume and its average price."""
     volume = usd_sum("trade_value_usd", IS_PRICED)
-    sums = days.agg(
+    return valued_trades.groupBy(*exprs("coin", "date(trade_time) AS trade_date")).agg(
         *exprs(
+            "count(*) AS trades",
+            "count(DISTINCT user_id) AS traders",
             "try_sum(if(side = 'buy', quantity, 0)) AS buy_quantity",
             "try_sum(if(side = 'sell', quantity, 0)) AS sell_quantity",
             f"{volume} AS volume_usd",
             f"double({volume}) / try_sum(if({IS_PRICED}, quantity, NULL)) AS average_price_usd",
         )
     )
-    return counts.join(sums, ["coin", "trade_date"])
 
 
 def reconcile_batches(raw_trades: DataFrame, staged_prices: DataFrame) -> DataFrame:
