@@ -11,7 +11,7 @@ from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -27,6 +27,8 @@ FOREIGN_SETTINGS = {
 
 
 def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -82,6 +84,33 @@ def large_table_plans(spark: SparkSession):
         yield
 
 
+@contextmanager
+def written_plans():
+    """Collect the physical plan of everything that is written as Parquet meanwhile."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", recording):
+        yield plans
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().sparkPlan().toString()
+
+
+def spoil_rows(folders: Iterable[str]) -> None:
+    """Deliberately corrupt all but the footers of Parquet files, so that reading any row fails."""
+    for folder in folders:
+        for file in Path(folder.removeprefix("file:")).glob("*.parquet"):
+            content = file.read_bytes()
+            footer = 8 + int.from_bytes(content[-8:-4], "little")
+            file.write_bytes(content[-footer:].rjust(len(content), b"\xff"))
+            file.with_name(f".{file.name}.crc").unlink()
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in DATASET_NAMES.values():

@@ -124,6 +124,16 @@ def test_the_jobs_one_at_a_time(spark, run, tmp_path, warehouse, landing):
         (2, "escalate", "Manual review required"),
     ]
 
+    run("reload", stored, landed, "--batch-date", "2025-03-12", "--duplicates-fail-above", "0.5")
+    repeats = warehouse.read(CHECK_RESULTS).where("check_name = 'duplicate_rows'")
+    assert [status for _, status in tuples(repeats, "id", "status")] == ["fail", "warning"]
+    run("check-schema", stored, "--tables", PRICES.name, "no.such", "--output", tmp_path / "diff")
+    findings = spark.read.parquet(str(tmp_path / "diff")).groupBy("table_name", "finding").count()
+    assert tuples(findings) == [(PRICES.name, "extra", 4), (PRICES.name, "internal", 1)]
+
+    run("fix-quantities", stored, snapshot)
+    run("unfix-quantities", stored, "--file", "trades_2025-03-12.csv")
+    run("quarantine", stored, "--release")
     run("dedupe", stored)
     run("transform", stored, "--steps", "tests")
     run("export", stored, tmp_path / "export")

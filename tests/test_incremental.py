@@ -1,9 +1,9 @@
 """A refreshed mart equals a rebuilt one, whatever happened to the raw tables in between."""
 
 from tests.odd_snapshot import Draw
-from tests.support import assert_same_rows, at, fill, frame, tick, trade, tuples
+from tests.support import assert_same_rows, at, fill, frame, spoil_rows, tick, trade, tuples
 from tradekeel.ingest.deliveries import from_lines
-from tradekeel.plans import incremental, marts, repairs, trade_ingest
+from tradekeel.plans import incremental, marts, quarantine, repairs, trade_ingest
 from tradekeel.schemas import (
     PORTFOLIOS,
     PRICES,
@@ -99,3 +99,40 @@ def test_only_corrections_leave_keys_for_later_reads_to_skip(spark, warehouse):
 
     assert warehouse.read(TRADE_VALUES).count() == 2
     assert (retired(TRADES), retired(TRADE_VALUES)) == ([("a.csv",)], [(1,)])
+
+
+def test_a_small_change_merges_only_its_positions_and_reads_only_its_days(warehouse, monkeypatch):
+    fill(warehouse, {PRICES: [tick(1, "10 10:00", 5)]})
+    fill(warehouse, {TRADES: [trade(n, user_id=f"u{n}") for n in range(200)]})
+    marts.build_marts(warehouse, NOW, steps=["marts"])
+    spoil_rows(warehouse.current().entry(TRADE_VALUES).rows)
+    merged, merge = [], incremental._merge_positions
+
+    def recording(stored, moves):
+        merged.extend(tuples(stored, "user_id"))
+        return merge(stored, moves)
+
+    monkeypatch.setattr(incremental, "_merge_positions", recording)
+    ticks = [tick(2, "03 10:00", 1, "ETH"), tick(3, "20 10:00", 1, "ETH")]
+    fill(warehouse, {TRADES: [trade(200, user_id="u7")], PRICES: ticks})
+    incremental.refresh_marts(warehouse, NOW)
+    assert merged == [("u7",)]
+    moved = warehouse.read(PORTFOLIOS).where("net_quantity != 1")
+    assert tuples(moved, "user_id", "net_cost_usd") == [("u7", 10)]
+
+
+def test_quarantined_ticks_move_once_and_come_back(warehouse):
+    # Without the three high ticks the median would fall to 4, and make 9 an outlier too.
+    prices = [4, 4, 4, 8, 9, 100, 100, 100]
+    ticks = [tick(n, f"10 1{n}:00", price, " btc") for n, price in enumerate(prices)]
+    fill(warehouse, {PRICES: ticks, TRADES: [trade(1, trade_time=at("10 17:00"))]})
+    marts.build_marts(warehouse, NOW, steps=["marts"])
+    start, versions = warehouse.current(), set()
+    for _ in range(2):
+        quarantine.quarantine_outliers(warehouse, NOW)
+        versions.add(warehouse.current().number)
+    assert len(versions) == 1
+    assert tuples(warehouse.read(PORTFOLIOS), "net_cost_usd", "position_value_usd") == [(None, 9)]
+    quarantine.release_quarantine(warehouse, NOW)
+    for table in (PRICES, TRADE_VALUES, PORTFOLIOS):
+        assert_same_rows(warehouse.read(table), start.read(table))

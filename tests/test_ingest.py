@@ -1,8 +1,12 @@
 """Loading real files from a landing folder. All file content is made up for the tests."""
 
+import csv
+import io
 import json
 import os
+import random
 from datetime import date, timezone
+from decimal import Decimal
 
 import pytest
 
@@ -12,19 +16,23 @@ from tests.support import (
     fill,
     frame,
     settings,
+    spoil_rows,
     tick,
     trade,
     tuples,
 )
+from tradekeel.functions.csv_fields import header_names
 from tradekeel.ingest.deliveries import bind_fields
 from tradekeel.ingest.payloads import parse_payloads
 from tradekeel.plans import queries, trade_ingest
-from tradekeel.plans.price_ingest import ingest_price_payloads
-from tradekeel.plans.trade_ingest import ingest_trade_files
+from tradekeel.plans.monitoring import run_monitor
+from tradekeel.plans.price_ingest import ingest_landed_prices, ingest_price_payloads
+from tradekeel.plans.trade_ingest import ingest_trade_files, reload_trade_files
 from tradekeel.quality.batches import Thresholds
 from tradekeel.schemas import (
     CHECK_RESULTS,
     DELIVERIES,
+    FETCHES,
     PRICE_PAYLOADS,
     PRICES,
     RECEIPTS,
@@ -80,7 +88,6 @@ def test_lines_keep_their_numbers_and_marks_across_splits(spark, inbox, landing)
 
 def test_a_large_delivery_is_restored_in_parts_and_read_as_one(spark, landing, monkeypatch):
     monkeypatch.setattr("tradekeel.sources.landing.MAX_PART_LINES", 3)
-    monkeypatch.setattr("tradekeel.sources.trade_files.MAX_NAMED_FILES", 5)
     texts = ["coin,uid", *(f"BTC,u{n}" for n in range(2, 41))]
     landing.restore_deliveries(
         frame(spark, TRADE_FILES, [(1, "a.csv", date(2025, 3, 10), NOW)]),
@@ -230,3 +237,136 @@ def test_an_export_replaces_the_last_one_and_can_be_ingested(spark, tmp_path, wa
     landing.register_files(f"{folder}/trade_date=2025-03-10")
     ingest_trade_files(warehouse, landing, NOW)
     assert tuples(warehouse.read(TRADES), *TRADE_KEY) == tuples(trades, *TRADE_KEY)
+
+
+@pytest.mark.parametrize("day_by_day", [False, True])
+def test_an_export_of_several_days_and_files_is_ingested_whole_and_replaced_by_the_next(
+    spark, tmp_path, warehouse, landing, monkeypatch, day_by_day
+):
+    monkeypatch.setattr(csv_export, "ROWS_PER_FILE", 2)
+    location, days = str(tmp_path / "export"), (10, 11, 12)
+    rows = [trade(n, user_id=f"a\r\n{n}", trade_time=at(f"{days[n % 3]} 10:00")) for n in range(9)]
+    for exported in (rows, rows[:4]):
+        trades = frame(spark, TRADES, exported)
+        folder = csv_export.export_daily_csv(trades.coalesce(1), location)
+        day_folders = [f"{folder}/trade_date=2025-03-{day}" for day in days]
+        for source in day_folders if day_by_day else [location]:
+            landing.register_files(source)
+        ingest_trade_files(warehouse, landing, NOW)
+        assert tuples(warehouse.read(TRADES), *TRADE_KEY) == tuples(trades, *TRADE_KEY)
+    assert set(tuples(warehouse.read(DELIVERIES), "source_file", "batch_date")) == {
+        (f"trades_2025-03-{day}.csv", date(2025, 3, day)) for day in days
+    }
+
+
+def test_every_line_end_and_hidden_names_are_loaded(inbox, warehouse, landing):
+    endings = {"mac.csv": "\r", "_unix.csv": "\n", ".dos [1].csv": "\r\n"}
+    fill(warehouse, {TRADES: [trade(1, source_file="mac.csv")]})
+    for name, ending in endings.items():
+        (inbox / name).write_bytes(ending.join([HEADER, line("bob"), "", line("cy"), ""]).encode())
+    landing.register_files(str(inbox))
+    ingest_trade_files(warehouse, landing, NOW)
+    expected = sorted((name, user) for name in endings for user in ("bob", "cy"))
+    assert tuples(warehouse.read(TRADES), "source_file", "user_id") == expected
+
+
+@pytest.mark.parametrize("split_bytes", [3, 50, 100_000])
+def test_quoted_line_breaks_are_read_right_wherever_splits_fall(spark, inbox, landing, split_bytes):
+    draw, expected = random.Random(0), []
+    for number in range(10):
+        pieces = draw.choices(['"', '"', '""', ",", ',"', "\r", "\n", "\r\n", "é", "ab"], k=120)
+        content = "".join(pieces)
+        (inbox / f"{number}.csv").write_bytes(content.encode())
+        records = csv.reader(io.StringIO(content, newline=""))
+        expected += [(f"{number}.csv", n, fields) for n, fields in enumerate(records, start=1)]
+    landing.register_files(str(inbox), multiline=True)
+    receipts = frame(spark, RECEIPTS, landing.read(RECEIPTS).collect())
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("tradekeel.operators.sizing.MAX_TEXT_BYTES", split_bytes)
+        files, lines = read_deliveries(receipts)
+    read = tuples(lines.join(files, "delivery_id"), "source_file", "line_no", header_names("line"))
+    assert read == expected
+
+
+def test_a_quote_that_is_never_closed_rejects_a_long_file(inbox, warehouse, landing, monkeypatch):
+    monkeypatch.setattr("tradekeel.operators.sizing.MAX_TEXT_BYTES", 10_000)
+    monkeypatch.setattr("tradekeel.sources.csv_records.MAX_RECORD_BYTES", 20_000)
+    (inbox / "a.csv").write_text("\n".join([HEADER, line("ann") + ',"oops', *[line("bob")] * 2000]))
+    landing.register_files(str(inbox), multiline=True)
+    ingest_trade_files(warehouse, landing, NOW)
+    assert tuples(warehouse.read(DELIVERIES), "accepted", "first_bad_line") == [(False, 2)]
+
+
+def test_a_day_of_many_files_reads_no_old_row_or_file(inbox, warehouse, landing, deliver):
+    stray, old = "trades_2025-02-01_v0.csv", [f"trades_2025-03-01_v{n}.csv" for n in range(20)]
+    deliver("02 06:00", dict.fromkeys(old, [HEADER, line("ann")]))
+    ingest_trade_files(warehouse, landing, NOW)
+    history = warehouse.current().entry(TRADES)
+    spoil_rows([*history.rows, *warehouse.current().entry(CHECK_RESULTS).rows])
+
+    new = [stray, *(f"trades_2025-03-20_v{n}.csv" for n in range(1499))]
+    deliver("21 06:00", dict.fromkeys(new, [HEADER, line("bob"), line("bob")]))
+    for name in old:
+        # Opening a link to itself is an error.
+        (inbox / name).unlink()
+        (inbox / name).symlink_to(name)
+    ingest_trade_files(warehouse, landing, NOW)
+    run_monitor(warehouse, NOW)
+    assert warehouse.current().changes(TRADES, history.revision).added.count() == 1500
+
+
+def test_a_loaded_day_can_be_reloaded_and_rechecked(inbox, warehouse, landing, deliver, caplog):
+    content = [HEADER, line("twice"), line("twice"), *map(line, range(38))]
+    names = ["trades_2025-03-10_a.csv", "trades_2025-03-10_gone.csv", "trades_2025-03-11_a.csv"]
+    deliver("12 06:00", dict.fromkeys(names, content))
+    ingest_trade_files(warehouse, landing, at("12 07:00"))
+    (inbox / names[1]).unlink()
+    stricter = Thresholds(duplicates_fail_above=Decimal("0.02"))
+    reload_trade_files(warehouse, landing, NOW, date(2025, 3, 10), stricter)
+    assert "1 files keep their rows" in caplog.text
+    assert tuples(warehouse.read(TRADES).groupBy("source_file", "ingested_at").count()) == [
+        (names[0], NOW, 40),
+        (names[1], at("12 06:00"), 40),
+        (names[2], at("12 06:00"), 40),
+    ]
+    log = warehouse.read(CHECK_RESULTS)
+    own = log.where(f"source_file = '{names[0]}' AND check_name = 'duplicate_rows'")
+    assert tuples(own, "checked_at", "status") == [(at("12 07:00"), "warning"), (NOW, "fail")]
+    assert log.count() == 20
+
+
+def test_unreadable_records_stop_nothing_and_are_logged_once(tmp_path, warehouse, landing, deliver):
+    def fetch(number, payload):
+        return json.dumps(dict(fetch_id=number, fetched_at="2025-03-10T10:00:00", payload=payload))
+
+    deep = '{"bitcoin": {"usd": 2}, "x": %s}' % ("[" * 1200 + "]" * 1200)
+    cut_off, undated, cut_receipt = fetch(3, "{}")[:30], '{"fetch_id":4}', '{"delivery_id": 1, "so'
+    responses = [fetch(1, '{"bitcoin": {"usd": 1}}'), fetch(2, deep), cut_off, undated]
+    (tmp_path / "landing/prices/poll.json").write_text("\n".join(responses))
+    (tmp_path / "landing/receipts/cut.json").write_text(cut_receipt)
+    deliver("11 06:00", {"a.csv": [HEADER, line("ann")]})
+    for _ in range(2):
+        ingest_landed_prices(warehouse, landing, NOW)
+        ingest_trade_files(warehouse, landing, NOW)
+    assert tuples(warehouse.read(PRICES), "price_usd") == [(1,)]
+    assert warehouse.read(TRADES).count() == 1
+    reported = warehouse.read(CHECK_RESULTS).where("check_name = 'unreadable_record'").collect()
+    records = sorted(json.loads(row.details)["record"] for row in reported if row.status == "fail")
+    assert records == sorted([deep, cut_off, undated, cut_receipt])
+
+
+def test_only_new_or_changed_price_files_are_parsed(tmp_path, warehouse, landing):
+    def land(name, modified, *numbers):
+        file = tmp_path / "landing/prices" / name
+        fetches = (dict(fetch_id=n, fetched_at="2025-03-10T10:00:00") for n in numbers)
+        file.write_text("\n".join(map(json.dumps, fetches)))
+        os.utime(file, (0, modified))
+        ingest_landed_prices(warehouse, landing, NOW)
+        return [number for (number,) in tuples(warehouse.read(FETCHES), "fetch_id")]
+
+    assert land("a.json", 1000, 1) == [1]
+    # With the same size and time, the changed content could be seen only by parsing it again.
+    assert land("a.json", 1000, 9) == [1]
+    assert land("b.json", 2000, 2) == [1, 2]
+    assert land("b.json", 3000, 2, 3) == [1, 2, 3]
+    assert land("moved in late.json", 1500, 4) == [1, 2, 3, 4]

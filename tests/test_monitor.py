@@ -12,7 +12,7 @@ from tradekeel.ingest.deliveries import from_lines
 from tradekeel.monitor import assistant
 from tradekeel.monitor.policy import decide_by_policy
 from tradekeel.monitor.replies import DECISION_COLUMNS, parse_decisions
-from tradekeel.plans import monitoring, repairs
+from tradekeel.plans import monitoring, quantities, repairs
 from tradekeel.plans.trade_ingest import load_deliveries
 from tradekeel.reports import dashboard
 from tradekeel.schemas import (
@@ -22,6 +22,7 @@ from tradekeel.schemas import (
     OUTBOX,
     REGISTRY,
     REMOVED_TRADES,
+    REPAIRED_QUANTITIES,
     TRADE_FILE_LINES,
     TRADE_FILES,
     TRADES,
@@ -177,6 +178,7 @@ def test_a_model_is_shown_the_evidence_and_its_decision_is_carried_out(spark, tr
     landed = frame(spark, layout, [("a.csv", 120, ["uid"], 4)])
     registry = frame(spark, REGISTRY, [("raw.trades", "fee", "numeric")])
     sources = dict(trades=troubled.read(TRADES), landed_files=landed, registry=registry)
+    sources["results"] = troubled.read(CHECK_RESULTS)
     decide = partial(assistant.decide_by_model, model=model, **sources)
     monitoring.run_monitor(troubled, NOW, decide)
     assert ids(troubled) == [1, 3, 4, 5]
@@ -221,3 +223,77 @@ def test_the_dashboard_without_decisions_or_a_second_day(spark):
         ("kpi", "runs", "", 0),
     ]
     assert dashboard.check_history(dashboard.recent_checks(results), statuses=[]).count() == 2
+
+
+def test_a_prompt_holds_every_distinct_result_and_the_passes(spark):
+    logged = [("fail", "old"), ("fail", "new"), ("fail", "old"), ("pass", "fine"), (None, None)]
+    rows = [issue(n, "x", status=status, details=said) for n, (status, said) in enumerate(logged)]
+    results = frame(spark, CHECK_RESULTS, rows)
+    layout = "source_file string, size_bytes bigint, header array<string>, line_count bigint"
+    empty = (frame(spark, table, []) for table in (TRADES, layout, REGISTRY))
+    prompt = assistant.incident_prompts(results.where("status = 'fail'"), results, *empty).first()
+    evidence = json.loads(prompt.prompt.partition(assistant.EVIDENCE_HEADING)[2])
+    assert {one["details"]: one["times"] for one in evidence["issues"]} == {"old": 2, "new": 1}
+    assert [found["details"] for found in evidence["other_results"]] == [None, "fine"]
+
+
+def test_a_rejected_removal_is_not_repeated_until_the_file_is_reloaded(spark, troubled):
+    def decision_after_issue(number):
+        fill(troubled, {CHECK_RESULTS: [issue(number, "duplicate_rows")]})
+        monitoring.run_monitor(troubled, NOW)
+        return tuples(troubled.read(ACTIONS), "id", "decision")[-1][1]
+
+    monitoring.run_monitor(troubled, NOW)
+    repairs.undo_rejected_fixes(troubled, frame(spark, FEEDBACK, [(1, "rejected")]))
+    assert decision_after_issue(10) == "needs_approval"
+    assert ids(troubled) == [1, 2, 3, 4, 5, 6, 7]
+    reload(troubled, "a.csv")
+    assert decision_after_issue(11) == "auto_fix"
+
+
+def test_a_log_without_file_names_is_monitored_by_date(spark, tmp_path, warehouse):
+    suffixes = ["10.csv", "10_v1.csv", "10x.csv", "10.csv.bak", "11_v1.csv"]
+    names = [f"trades_2025-03-{suffix}" for suffix in suffixes for _ in range(2)]
+    fill(warehouse, {TRADES: [trade(n, source_file=name) for n, name in enumerate(names)]})
+    times = [at("10 00:00"), at("10 23:59"), at("11 00:00"), None]
+    log = [issue(n, "duplicate_rows", checked_at=time) for n, time in enumerate(times)]
+    unnamed = frame(spark, CHECK_RESULTS, log).drop("source_file", "batch_date")
+    unnamed.write.parquet(str(tmp_path / "log"))
+    with warehouse.transaction() as change:
+        change.adopt(CHECK_RESULTS, str(tmp_path / "log"))
+    for day in (9, 10, 10):
+        monitoring.run_monitor(warehouse, NOW, batch_date=date(2025, 3, day), by_date=True)
+    assert ids(warehouse, REMOVED_TRADES) == [1, 3]
+    assert tuples(warehouse.read(ACTIONS), "source_file", "decision") == [(names[0], "auto_fix")]
+    assert tuples(warehouse.read(OUTBOX), "alert_date") == [(date(2025, 3, 10),)]
+    repairs.undo_rejected_fixes(warehouse, frame(spark, FEEDBACK, [(1, "rejected")]))
+    assert ids(warehouse) == list(range(10))
+
+
+def test_approved_quantities_are_applied_once_and_can_be_undone(spark, warehouse):
+    texts = {"a.csv": ["0.4 btc", "-2 BTC", "3 ETH"], "b.csv": ["5 BTC"], "c.csv": ["6 BTC"]}
+    pairs = [(name, said) for name, some in texts.items() for said in some]
+    rows = [
+        trade(n, source_file=name, quantity=None, raw_quantity=said)
+        for n, (name, said) in enumerate(pairs)
+    ]
+    decided = ["a.csv", "b.csv", "b.csv", "c.csv"]
+    actions = [dict(id=n, source_file=name, decided_at=NOW) for n, name in enumerate(decided)]
+    fill(warehouse, {TRADES: rows, ACTIONS: actions})
+    before, versions = tuples(warehouse.read(TRADES)), set()
+    for _ in range(2):
+        approvals = frame(spark, FEEDBACK, [(n, "approved") for n in (0, 1, 3)])
+        quantities.apply_approved_quantities(warehouse, approvals)
+        versions.add(warehouse.current().number)
+    assert len(versions) == 1
+    recorded = warehouse.read(REPAIRED_QUANTITIES)
+    assert tuples(recorded, "id", "action_id") == [(0, 0), (1, 0), (4, 3)]
+
+    def filled():
+        return tuples(warehouse.read(TRADES).dropna(subset="quantity"), "id", "quantity")
+
+    assert filled() == [(0, Decimal("0.4")), (1, -2), (4, 6)]
+    quantities.undo_quantity_repairs(warehouse, "a.csv")
+    assert filled() == [(4, 6)]
+    quantities.undo_quantity_repairs(warehouse)
+    assert tuples(warehouse.read(TRADES)) == before

@@ -13,7 +13,7 @@ from tradekeel.operators.components import connected_components
 from tradekeel.operators.duplicates import surplus_rows
 from tradekeel.operators.lookup import lookup_join
 from tradekeel.operators.nearest import nearest_join
-from tradekeel.operators.pruning import keep_names, within_range
+from tradekeel.operators.pruning import around_hours, keep_names, within_range
 from tradekeel.operators.ranking import latest_per_key, number_rows, running_totals
 from tradekeel.operators.trailing import trailing_totals
 
@@ -136,6 +136,35 @@ def test_a_range_includes_its_ends_and_nulls(spark):
     assert tuples(within_range(rows, "n", rows.where("n IN (2, 4)"))) == [(None,), (2,), (3,), (4,)]
 
 
+def test_a_stray_key_does_not_widen_the_ranges_to_all_that_lies_between(spark):
+    rows = spark.range(100_000).selectExpr("id", "format_string('file_%06d', id) AS name")
+    wanted = rows.where("id = 5 OR id >= 90000")
+    for column in rows.columns:
+        assert within_range(rows, column, wanted.select(column)).count() == 10_001
+    hours = frame(spark, "time timestamp_ntz", [(START + timedelta(hours=n),) for n in range(500)])
+    events = frame(spark, "time timestamp_ntz", [(at("10 10:59"),), (at("25 00:00"),), (None,)])
+    expected = ["10 09:00", "10 10:00", "10 11:00", "24 23:00", "25 00:00", "25 01:00"]
+    assert tuples(around_hours(hours, "time", events, margin=1)) == [(at(t),) for t in expected]
+
+
+def test_no_window_of_the_trailing_totals_holds_much_of_a_busy_week(spark, monkeypatch):
+    instants = spark.range(300_000).selectExpr(
+        "TIMESTAMP_NTZ '2025-03-10 00:00:00' + id * INTERVAL '2' SECOND AS time"
+    )
+    windowed, union = [], type(instants).unionByName
+
+    def recording(*tables, **options):
+        windowed.append(union(*tables, **options))
+        return windowed[-1]
+
+    monkeypatch.setattr(type(instants), "unionByName", recording)
+    totals = trailing_totals(instants, "time", timedelta(days=7), {"seen": "1"})
+    assert totals.selectExpr("max(seen)").first()[0] == 300_000
+    tasks = windowed[0].groupBy(F.pmod(F.hash("_period", "_slice"), 64)).count()
+    sizes = [size for _, size in tasks.collect()]
+    assert max(sizes) < 0.05 * sum(sizes)
+
+
 def test_trailing_totals_include_both_bounds(spark):
     draw, span = random.Random(0), timedelta(days=7)
     moments = [

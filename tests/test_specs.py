@@ -16,6 +16,7 @@ from tests.support import (
     large_table_plans,
     run_sql,
     settings,
+    written_plans,
 )
 from tradekeel.catalog import all_queries
 from tradekeel.specs import has_spec, spec_sql
@@ -53,3 +54,10 @@ def test_query_matches_its_statement(runs, name):
     rows, plan = results[name].result()
     assert_same_table(rows, expected)
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+
+def test_no_step_within_a_daily_run_is_unscalable(spark, odd_folder):
+    with large_table_plans(spark), written_plans() as plans:
+        QUERIES["daily_run"](spark, odd_folder)
+    assert len(plans) > 20
+    assert not [step for step in UNSCALABLE_STEPS for plan in plans if step in plan]

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_matches_sql, at, frame, tuples
+from tests.support import arrow_table, assert_matches_sql, at, fill, frame, tick, trade, tuples
 from tradekeel import schemas
 from tradekeel.quality.batches import Thresholds
 from tradekeel.scratch import shared_root
@@ -130,3 +130,40 @@ def test_a_batch_leaves_no_intermediate_files_behind(spark, warehouse, landing):
     prices.start_price_outages(landing.stream(schemas.PRICE_PAYLOADS), warehouse).awaitTermination()
     assert warehouse.read(schemas.PRICE_OUTAGES).count() == 1
     assert set(shared.rglob("*.parquet")) == before
+
+
+def test_a_delayed_file_is_loaded_exactly_once(tmp_path, warehouse, landing):
+    (tmp_path / "inbox").mkdir()
+    file = tmp_path / "inbox/a.csv"
+    content = "user_id,coin,side,quantity,trade_time\nann,BTC,buy,1,2025-03-10 10:00:00"
+    file.write_text(content)
+    landing.register_files(str(tmp_path / "inbox"))
+    counts = []
+    for present in (content[:20], content[:40], content, content):
+        file.write_text(present)
+        trades.start_trade_ingest(landing, warehouse).awaitTermination()
+        tables = (schemas.DELAYED_DELIVERIES, schemas.TRADES, schemas.CHECK_RESULTS)
+        counts.append([warehouse.read(table).count() for table in tables])
+    assert counts == [[1, 0, 0], [1, 0, 0], [0, 1, 5], [0, 1, 5]]
+
+
+def test_a_running_valuation_sees_new_prices_and_keeps_its_manifest_small(
+    spark, tmp_path, warehouse, monkeypatch
+):
+    monkeypatch.setattr(sink, "COMPACT_AFTER_APPENDS", 2)
+    dataset = tmp_path / "raw_trades.parquet"
+    dataset.mkdir()
+    arrivals = Snapshot(spark, str(tmp_path)).stream(schemas.TRADES)
+    query = trades.start_trade_valuation(arrivals, warehouse, every="100 milliseconds")
+    try:
+        for day in (10, 11, 12):
+            fill(warehouse, {schemas.PRICES: [tick(day, f"{day} 10:00", day)]})
+            rows = arrow_table(schemas.TRADES, [trade(day, trade_time=at(f"{day} 09:50"))])
+            pq.write_table(rows, dataset / "_draft")
+            (dataset / "_draft").rename(dataset / f"{day}.parquet")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    valued = tuples(warehouse.read(schemas.LIVE_TRADE_VALUES), "trade_id", "price_usd")
+    assert valued == [(10, 10), (11, 11), (12, 12)]
+    assert len(warehouse.current().entry(schemas.LIVE_TRADE_VALUES).rows) == 1
