@@ -44,7 +44,3 @@ def by_id(result: DataFrame) -> dict:
     rows = result.collect()
     assert len(rows) == len({row.doc_id for row in rows})
     return {row.doc_id: row for row in rows}
-
-
-def executed_plan(result: DataFrame) -> str:
-    return result._jdf.queryExecution().executedPlan().toString()

@@ -55,8 +55,8 @@ def test_signatures_agree_exactly_where_the_chosen_terms_do(spark, lexicon):
 
 
 def test_order_case_repetition_and_unknown_terms_change_nothing(spark, lexicon):
-    words = prose(400, 0)
-    texts = [TEXTS[0], " ".join(reversed(words)).upper(), f"{'typo ' * 200_000}{TEXTS[0]} {TEXTS[0]}"]
+    shouted_backwards = " ".join(reversed(prose(400, 0))).upper()
+    texts = [TEXTS[0], shouted_backwards, f"{'typo ' * 200_000}{TEXTS[0]} {TEXTS[0]}"]
     assert len(set(fingerprints(spark, texts, lexicon))) == 1
 
 

@@ -6,9 +6,16 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import corpus, words_of
 from tests.support import tuples
-from tradekeel.llm.mixing import Recipe, mix_blocks, mix_documents, mix_report, permute
-
-SMALL_BLOCKS = Recipe(block_words=8, shard_blocks=20)
+from tradekeel.llm.mixing import (
+    CYCLING_WEIGHTS,
+    Recipe,
+    mix_blocks,
+    mix_documents,
+    mix_report,
+    permute,
+)
+
+SMALL_BLOCKS = Recipe(CYCLING_WEIGHTS, block_words=8, shard_blocks=20)
 # In code point order, so weighing 1, 2, 3, 1 and 2.
 SIZES = {"Z": [3000, 0, 990], "a": [5, 2, 3], "é": [300] * 2, "🙂": [50] * 20, None: [100, 7, 893]}
 # Of 6600 words, "a" can give only 30, and then "é" only 1800. The others share the rest as 1:1:2.
@@ -59,7 +66,7 @@ def test_targets_stop_at_three_epochs_and_are_met_to_the_word(report):
 
 def test_reruns_agree_on_any_plan_and_another_seed_does_not(documents, report, as_if_large):
     assert tuples(mix_report(documents.repartition(3), SMALL_BLOCKS)) == sorted(map(tuple, report))
-    reseeded = Recipe(block_words=8, shard_blocks=20, seed=1)
+    reseeded = Recipe(CYCLING_WEIGHTS, block_words=8, shard_blocks=20, seed=1)
     assert tuples(mix_report(documents, reseeded)) != sorted(map(tuple, report))
 
 

@@ -6,13 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.support import corpus, executed_plan, passage
-from tests.support import frame
-from tradekeel.llm import corpus as corpus_module
+from tests.llm.support import corpus, passage
+from tests.support import frame, plan_of, written_plans
 from tradekeel.llm.byte_pairs import Tokenizer, encode_documents
 from tradekeel.llm.co_training import score_quality
 from tradekeel.llm.fingerprints import build_lexicon, fingerprint_documents
-from tradekeel.llm.mixing import mix_report
+from tradekeel.llm.mixing import Recipe, mix_report
 from tradekeel.llm.near_duplicates import group_near_duplicates
 from tradekeel.llm.quality_rules import Limits, judge_documents
 from tradekeel.llm.secret_scans import scan_secrets
@@ -30,7 +29,7 @@ def labels(spark):
 
 BUILT_IN_ONLY = {
     "secrets": scan_secrets,
-    "mix": mix_report,
+    "mix": lambda rows: mix_report(rows, Recipe("1")),
     "rules": lambda rows: judge_documents(rows, Limits(min_cohort=3)),
     "fingerprints": lambda rows: fingerprint_documents(rows, build_lexicon(rows)),
 }
@@ -61,21 +60,15 @@ def folder(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("table", ["odd", "empty"])
 @pytest.mark.parametrize("name", OPERATORS)
-def test_every_row_gets_exactly_one_result(spark, folder, name, table, monkeypatch):
-    plans, materialize = [], corpus_module.materialize
-
-    def recording(rows):
-        plans.append(executed_plan(rows))
-        return materialize(rows)
-
-    if name in BUILT_IN_ONLY:
-        monkeypatch.setattr(corpus_module, "materialize", recording)
+def test_every_row_gets_exactly_one_result(spark, folder, name, table):
     documents = spark.read.parquet(f"{folder}/{table}")
-    result = OPERATORS[name](documents)
+    with written_plans() as plans:
+        result = OPERATORS[name](documents)
     ids = Counter(row.doc_id for row in result.collect())
     assert ids == Counter(row.doc_id for row in documents.collect())
+    steps = " ".join([*plans, plan_of(result)])
+    assert "CartesianProduct" not in steps and "NestedLoopJoin" not in steps
     if name in BUILT_IN_ONLY:
-        steps = " ".join([*plans, executed_plan(result)])
         assert not any(word in steps for word in ("Python", "Arrow", "Pandas", "ExistingRDD"))
 
 

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from hashlib import sha256
 from itertools import groupby
 
 import numpy as np
@@ -9,6 +10,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import by_id, corpus, passage, prose, words_of
 from tests.support import data_folder, tuples
+from tradekeel.llm.__main__ import main
 from tradekeel.llm.corpus import read_documents
 from tradekeel.llm.substrings import remove_repeated_passages
 from tradekeel.llm.suffix_arrays import (
@@ -83,7 +85,7 @@ def test_a_passage_goes_from_exactly_the_threshold_on(spark):
     texts = [
         " ".join(["A", *short, "B", *long]),
         "\t\r\n".join([*long, "C", *short, "D"]),
-        " ".join(long),
+        "\u00a0".join(long),
     ]
     result = by_id(remove_repeated_passages(corpus(spark, texts)))
     assert result[0][1:] == (71, 35, [(36, 71)], " ".join(["A", *short, "B"]))
@@ -161,3 +163,16 @@ def test_impossible_anchor_lengths_are_refused(spark):
         remove_repeated_passages(corpus(spark, []), min_words=5, seed_words=6)
     with pytest.raises(ValueError):
         remove_repeated_bytes(corpus(spark, []), anchor_bytes=30)
+
+
+def test_the_reports_from_the_command_line_digest_what_is_kept(spark, tmp_path):
+    shared = " ".join(prose(60, 1))
+    corpus(spark, [f"é {shared}\tx", f"{shared}\n"]).write.parquet(f"{tmp_path}/documents.parquet")
+    size = len(shared.encode())
+    for query, counts, kept in [
+        ("repeated_passages", (62, 60), "é x"),
+        ("repeated_bytes", (size + 5, size, 1), "é \tx"),
+    ]:
+        main([query, str(tmp_path), f"{tmp_path}/{query}"], spark)
+        report = by_id(spark.read.parquet(f"{tmp_path}/{query}"))
+        assert report[0][1:] == (*counts, sha256(kept.encode()).hexdigest())

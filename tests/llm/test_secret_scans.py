@@ -107,9 +107,9 @@ def test_the_allow_list_holds_back_only_random_looking_strings(spark):
 
 
 def test_redaction_replaces_overlapping_findings_once_and_leaves_the_rest(spark):
-    texts = [f'﻿🙂 token = "{HEX}"﻿ é {ACCESS}', f"{RANDOM}﻿", "plain", "", None]
+    texts = [f'\ufeff🙂 token = "{HEX}"\ufeff é {ACCESS}', f"{RANDOM}\ufeff", "plain", "", None]
     result = by_id(redact_secrets(corpus(spark, texts)))
-    expected = ['﻿🙂 <SECRET>"﻿ é <SECRET>', "<SECRET>﻿", "plain", "", None]
+    expected = ['\ufeff🙂 <SECRET>"\ufeff é <SECRET>', "<SECRET>\ufeff", "plain", "", None]
     assert [result[number].text for number in range(5)] == expected
     assert [result[number].n_chars for number in range(5)] == [len(t or "") for t in expected]
 

@@ -119,7 +119,7 @@ def _score(documents: DataFrame, labels: DataFrame, training: CoTraining) -> Dat
         for batch in filter(len, batches):
             unknown = dict.fromkeys(names, pa.nulls(len(batch), pa.float64()))
             scores = model.scores(batch) if model else unknown
-            yield pa.record_batch({"doc_id": batch["doc_id"], "row_key": batch["row_key"], **scores})
+            yield pa.record_batch({key: batch[key] for key in ("doc_id", "row_key")} | scores)
 
     schema = ", ".join(["doc_id bigint, row_key binary", *(f"{name} double" for name in names)])
     kept = F.coalesce(F.col("score") >= training.threshold, F.lit(True))

@@ -30,7 +30,7 @@ _SUBSET_BITS = 32
 
 @dataclass(frozen=True)
 class Lexicon:
-    """A stored table of ``term`` and ``code``. Only fingerprints from one lexicon are comparable."""
+    """A stored table of ``term`` and ``code``. Fingerprints compare only within one lexicon."""
 
     terms: DataFrame
     size: int

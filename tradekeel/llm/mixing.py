@@ -19,6 +19,9 @@ from tradekeel.llm.expressions import WORD, let, matches, total, words
 from tradekeel.operators.ranking import running_totals
 from tradekeel.operators.sizing import shuffle_partitions, spread
 
+# The weights 1, 2, 3, 1, ... for sources in the order of their names.
+CYCLING_WEIGHTS = "source_rank % 3 + 1"
+
 _SHUFFLE_PASSES = 64
 # A source's tickets are listed this many at a time, so that a large source is spread over tasks.
 _TICKET_BOOK = 4096
@@ -35,7 +38,7 @@ class Recipe:
     times over, and what it can't supply is shared among the others by weight.
     """
 
-    weight: str = "source_rank % 3 + 1"
+    weight: str
     share: float = 1.0
     max_epochs: int = 3
     block_words: int = 2048
@@ -43,7 +46,7 @@ class Recipe:
     seed: int = 0
 
 
-def mix_report(documents: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
+def mix_report(documents: DataFrame, recipe: Recipe) -> DataFrame:
     """A row per document: ``doc_id``, ``size``, ``source_size``, ``target`` and ``taken``.
 
     All are in words: the document's, its source's, its source's share of the mix, and how many of
@@ -62,7 +65,7 @@ def mix_report(documents: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     )
 
 
-def mix_documents(documents: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
+def mix_documents(documents: DataFrame, recipe: Recipe) -> DataFrame:
     """The mix as documents: a row, with all its columns, for each epoch that takes any of it.
 
     A document taken whole keeps its text. Where a source's last epoch takes only some of a
@@ -86,7 +89,7 @@ def mix_documents(documents: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     return with_text(taken, F.coalesce(cut, "text")).drop(cut)
 
 
-def mix_blocks(documents: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
+def mix_blocks(documents: DataFrame, recipe: Recipe) -> DataFrame:
     """The mix as training blocks: ``shard``, ``slot``, ``source``, ``epoch`` and the ``words``.
 
     Only the last block of a source's epoch may be short.
@@ -145,7 +148,7 @@ def _sized(documents: DataFrame, *carried: Column) -> DataFrame:
 
 
 def _sources(sized: DataFrame, recipe: Recipe) -> DataFrame:
-    """Each source's ``target``, its ``quota`` of slots, and where its run of all ``tickets`` starts.
+    """Each source's ``target``, its ``quota`` of slots, and its first of all ``tickets``.
 
     Sources fill up in the order of capacity per weight. Supposing the first few to be full gives a
     ``level`` of words per weight for the rest, and the highest such level is the true one.
@@ -231,7 +234,7 @@ def _slots(sources: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _pieces(sized: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
-    """What fills the slots: from ``offset`` on, ``length`` words of a document from its ``first``."""
+    """What fills the slots: at ``offset``, ``length`` words of a document from its ``first`` on."""
     length = recipe.block_words
     narrow = sized.where("size > 0").select("source_key", "row_key", "serial", "size")
     packed = running_totals(narrow, ["source_key"], ["row_key", "serial"], {"reach": "size"})

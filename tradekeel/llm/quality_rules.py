@@ -261,7 +261,7 @@ def _factor(covariances: DataFrame) -> DataFrame:
 
 
 def _with_distances(points: DataFrame, estimates: DataFrame) -> DataFrame:
-    """Add the ``squared`` Mahalanobis distance from each of the cohort's estimates, if it has any."""
+    """Add the ``squared`` Mahalanobis distance from each estimate that the cohort has."""
     whitened = []
     for i in _AXES:
         explained = "".join(f" - l_{i}_{k} * z_{k}" for k in range(i))

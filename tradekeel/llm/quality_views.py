@@ -53,7 +53,8 @@ def describe(documents: DataFrame) -> DataFrame:
         F.hash("lang").alias("lang"),
         F.coalesce("n_chars", F.length(whole_text())).alias("n_chars"),
     )
-    return pages.mapInArrow(vectors, "doc_id bigint, row_key binary, content binary, metadata binary")
+    schema = "doc_id bigint, row_key binary, content binary, metadata binary"
+    return pages.mapInArrow(vectors, schema)
 
 
 def unpack(vectors: pa.Array) -> np.ndarray:

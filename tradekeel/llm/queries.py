@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tradekeel.llm.byte_pairs import Tokenizer, encode_documents, with_digests
 from tradekeel.llm.co_training import score_quality
 from tradekeel.llm.corpus import read_documents, read_labels
-from tradekeel.llm.mixing import mix_report
+from tradekeel.llm.mixing import CYCLING_WEIGHTS, Recipe, mix_report
 from tradekeel.llm.near_duplicates import group_near_duplicates
 from tradekeel.llm.quality_rules import judge_documents
 from tradekeel.llm.secret_scans import RULES, scan_secrets
@@ -62,8 +62,8 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's class of exact and near copies."""
-    return group_near_duplicates(read_documents(spark, folder))
+    """Each document's class of exact and near copies, named by its lowest id."""
+    return group_near_duplicates(read_documents(spark, folder)).select("doc_id", "class_id")
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,4 +88,4 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix with the weights 1, 2, 3, 1, ... takes from each document."""
-    return mix_report(read_documents(spark, folder))
+    return mix_report(read_documents(spark, folder), Recipe(CYCLING_WEIGHTS))

@@ -143,9 +143,7 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
     gains = F.lit([after - before for before, after in zip(terms, terms[1:])]).cast("array<bigint>")
 
     def state(counts: Column, total: Column, least: Column) -> Column:
-        return F.struct(counts, total, least).cast(
-            "struct<counts: array<int>, total: bigint, least: bigint>"
-        )
+        return F.struct(counts.alias("counts"), total.alias("total"), least.alias("least"))
 
     def slide(codes: Column) -> Column:
         def step(now: Column, move: Column) -> Column:
@@ -168,7 +166,7 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
                 (at >= window - 1).alias("fills"),
             ),
         )
-        empty = state(F.array_repeat(F.lit(0), len(alphabet)), F.lit(0), F.lit(None))
+        empty = state(F.array_repeat(F.lit(0), len(alphabet)), F.expr("0L"), F.expr("bigint(NULL)"))
         return F.aggregate(moves, empty, step, lambda last: last.least)
 
     codes = F.transform(F.split(run, ""), lambda char: F.position(char, F.lit(alphabet)) - 1)
