@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradekeel.llm.byte_pairs import Tokenizer, encode_documents, with_digests
 from tradekeel.llm.co_training import drop_low_quality
-from tradekeel.llm.corpus import read_documents, read_labels, store
-from tradekeel.llm.mixing import mix_documents
+from tradekeel.llm.corpus import read_documents, read_labels
+from tradekeel.llm.mixing import CYCLING_WEIGHTS, Recipe, mix_documents
 from tradekeel.llm.near_duplicates import drop_near_duplicates
 from tradekeel.llm.secret_scans import redact_secrets
+from tradekeel.scratch import scratch_path, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,7 +32,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or thin out each source until it has its weight's share of the words."""
-    return mix_documents(docs)
+    return mix_documents(docs, Recipe(CYCLING_WEIGHTS))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +51,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents."""
+    """Apply all stages to the folder's documents. A stage's working files go when it is done."""
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        output = scratch_path(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(output)
+        docs = spark.read.parquet(output)
     return docs
