@@ -135,21 +135,26 @@ def _origins(
 def with_repeats(texts: DataFrame, matcher: Matcher) -> DataFrame:
     """Add to keyed texts the ``repeats`` that a matcher finds: spans that may overlap, or null."""
     schema = from_arrow_schema(FINDINGS)
-    sent = texts.join(_shared_anchors(texts, matcher), "row_key").mapInArrow(
-        lambda batches: _each(matcher.send, arrays.chunks(batches)), schema
+    # What a task passes on depends on which rows share a chunk. Both its inputs are therefore in
+    # a total order, so that a task which is run again after a loss passes on exactly the same.
+    sent = (
+        texts.join(_shared_anchors(texts, matcher), "row_key")
+        .sortWithinPartitions("row_key")
+        .mapInArrow(lambda batches: _each(matcher.send, arrays.chunks(batches)), schema)
     )
     # Spans that are already known travel along, spread evenly.
-    part = F.expr("pmod(xxhash64(row_key, start), coalesce(parts, 1000000))")
     met = (
-        sent.withColumn("part", part)
+        sent.withColumn("serial", F.monotonically_increasing_id())
+        .withColumn("part", F.expr("pmod(xxhash64(serial), coalesce(parts, 1000000))"))
         .repartition("anchor", "part")
-        .sortWithinPartitions("anchor", "part")
+        .sortWithinPartitions("anchor", "part", "serial")
         .mapInArrow(lambda batches: _meet(matcher, batches), schema)
     )
     # A digest comes at most once from each part, so even the commonest window has few rows.
-    same_window = Window.partitionBy(F.coalesce("digest", "row_key"))
-    repeats = met.withColumn("seen", F.count("*").over(same_window)).where(
-        "digest IS NULL OR seen > 1"
+    repeats = (
+        met.withColumn("lane", F.expr("if(digest IS NULL, spark_partition_id(), 0)"))
+        .withColumn("seen", F.count("*").over(Window.partitionBy("digest", "lane")))
+        .where("digest IS NULL OR seen > 1")
     )
     listed = per_key(repeats, "row_key", F.expr("collect_set(struct(start, end)) AS repeats"))
     return texts.join(listed, "row_key", "left")

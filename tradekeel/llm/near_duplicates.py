@@ -247,7 +247,7 @@ def _compare(teams: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
     return (
         seats.join(texts, "node")
         .repartition("team", "tile")
-        .sortWithinPartitions("team", "tile")
+        .sortWithinPartitions("team", "tile", "node")
         .mapInArrow(link, "one bigint, other bigint")
     )
 
