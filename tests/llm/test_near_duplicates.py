@@ -76,7 +76,7 @@ def test_crowded_buckets_lose_no_link(spark, as_if_large):
     templated = [prose(120, 2) + prose(rng.randint(10, 40), 100 + n) for n in range(100)]
     twins = [edited(words, 1, rng) for words in templated[40:60]]
     texts = [*map(" ".join, family + templated + twins), *[passage(50, 3)] * 120]
-    assert_matches_brute_force(spark, texts, Similarity(block_shingles=4000))
+    assert_matches_brute_force(spark, texts, Similarity(block_bytes=24_000))
 
 
 def test_sample_and_odd_texts_match_brute_force(spark):

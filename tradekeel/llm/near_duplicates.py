@@ -29,9 +29,8 @@ from tradekeel.operators.components import connected_components
 
 # A similarity of exactly the threshold must not be lost to rounding.
 _TOLERANCE = 1e-9
-# What a text counts for in a block besides its shingles, and in a chunk for its darts.
-_ROW_SHINGLES = 64
-_ROW_BYTES = 8192
+# What a text counts for in a chunk that is being signed, as even the shortest needs many darts.
+_DART_BYTES = 8192
 
 
 @dataclass(frozen=True)
@@ -39,14 +38,14 @@ class Similarity:
     """When texts count as near duplicates, and how they are searched for.
 
     With 32 bands of 5, a pair at the threshold shares no bucket three times in a million.
-    ``block_shingles`` bounds what one comparison holds in memory, and changes no result.
+    ``block_bytes`` bounds the text that one comparison holds in memory, and changes no result.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     bands: int = 32
     band_rows: int = 5
-    block_shingles: int = 100_000
+    block_bytes: int = 1 << 18
 
     def shingles(self, rows: pa.RecordBatch) -> WeightedSets:
         return shingle_sets(arrays.flatten(rows["text"]), self.shingle_words)
@@ -78,7 +77,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 def _sign(documents: DataFrame, similarity: Similarity) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in arrays.chunks(batches, _ROW_BYTES):
+        for chunk in arrays.chunks(batches, _DART_BYTES):
             sets = similarity.shingles(chunk)
             signed = signatures(sets, similarity.bands * similarity.band_rows)
             buckets = band_buckets(signed, similarity.bands).ravel()
@@ -89,9 +88,11 @@ def _sign(documents: DataFrame, similarity: Similarity) -> DataFrame:
                 .append_column("buckets", pa.ListArray.from_arrays(offsets, buckets))
             )
 
-    texts = keyed_texts(documents).withColumn("content", F.unhex(F.md5("text")))
-    signed = "doc_id bigint, row_key binary, content binary, mass double, buckets array<bigint>"
-    return store(texts.mapInArrow(sign, signed))
+    texts = keyed_texts(documents).selectExpr(
+        "*", "unhex(md5(text)) AS content", "octet_length(text) AS bytes"
+    )
+    carried = "doc_id bigint, row_key binary, content binary, bytes int"
+    return store(texts.mapInArrow(sign, f"{carried}, mass double, buckets array<bigint>"))
 
 
 def _classes(documents: DataFrame, signed: DataFrame, similarity: Similarity) -> DataFrame:
@@ -101,6 +102,7 @@ def _classes(documents: DataFrame, signed: DataFrame, similarity: Similarity) ->
             *exprs(
                 "min(struct(doc_id IS NULL AS unnamed, doc_id, row_key, content)) AS head",
                 "count(*) AS copies",
+                "first(bytes) AS bytes",
                 "first(mass) AS mass",
                 "first(buckets) AS buckets",
             )
@@ -147,9 +149,9 @@ def _nodes(distinct: DataFrame) -> DataFrame:
 
 def _with_leaders(nodes: DataFrame) -> DataFrame:
     """A team per leader, in which it probes the members of all the buckets that it leads."""
-    places = nodes.selectExpr("node", "mass", "explode(buckets) AS bucket")
+    places = nodes.selectExpr("node", "bytes", "explode(buckets) AS bucket")
     leaders = per_key(places, "bucket", F.expr("min(node) AS team"))
-    teams = places.join(leaders, "bucket").select("team", "node", "mass").distinct()
+    teams = places.join(leaders, "bucket").select("team", "node", "bytes").distinct()
     return store(teams.selectExpr("*", "node AS label", "node = team AS is_probe"))
 
 
@@ -157,7 +159,7 @@ def _unsettled(nodes: DataFrame, led: DataFrame) -> DataFrame:
     """A team per bucket with untried pairs from different groups, which ``label`` tells apart."""
     followed = led.groupBy(F.col("other").alias("node")).agg(F.min("one").alias("leader"))
     places = nodes.join(followed, "node", "left").selectExpr(
-        "node", "mass", "coalesce(leader, node) AS label", "explode(buckets) AS team"
+        "node", "bytes", "mass", "coalesce(leader, node) AS label", "explode(buckets) AS team"
     )
     buckets = per_key(
         places,
@@ -212,7 +214,7 @@ def _compare(teams: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
 
     Probes and others are dealt into blocks, and each block of probes meets every later block.
     """
-    share = f"least((mass + {_ROW_SHINGLES}) / {similarity.block_shingles}, 1)"
+    share = f"least((bytes + {arrays.ROW_BYTES}) / {similarity.block_bytes}, 1)"
     blocks = per_key(
         teams,
         "team",
