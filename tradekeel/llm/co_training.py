@@ -31,7 +31,7 @@ class CoTraining:
     A lesson needs a calibrated ``confidence``, and counts for ``lesson_weight`` of a true label.
     """
 
-    max_labelled: int = 20_000
+    max_labelled: int = 10_000
     exchanges: int = 3
     lessons: int = 300
     confidence: float = 0.97
