@@ -31,7 +31,7 @@ def runs(request, spark, odd_folder, empty_folder):
     folders = {"sample": data_folder("sf0.01"), "odd": odd_folder, "empty": empty_folder}
     folder = folders[request.param]
     selected = request.session.items
-    cases = (test.callspec.params for test in selected if test.module is request.module)
+    cases = (test.callspec.params for test in selected if "runs" in test.fixturenames)
     names = [case["name"] for case in cases if case["runs"] == request.param]
 
     def run(name):

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegralType
 
 from tradekeel.functions.literals import exprs, text, text_list
+from tradekeel.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -29,12 +30,18 @@ class Assertions:
 def count_failures(rows: DataFrame, assertions: Assertions) -> DataFrame:
     """One row per assertion with its ``failures``, ``status`` and the ``model_rows`` it saw.
 
-    ``not_null`` counts rows; the other two count distinct offending values. Each ``unique`` column
-    is read on its own, and all other assertions share a single scan.
+    ``not_null`` counts rows; the other two count distinct offending values. All assertions share
+    one scan, unless a ``unique`` column isn't the only whole-number one or has a repeat.
     """
-    counts = [_count_repeated_values(rows, name) for name in assertions.unique]
+    numbers = [n for n in assertions.unique if isinstance(rows.schema[n].dataType, IntegralType)]
+    id_column = numbers[0] if len(numbers) == 1 else None
+    summary = _summarize(rows, assertions, id_column)
+    counts = [
+        _count_repeats(rows, name, _size_if_distinct(summary) if name == id_column else None)
+        for name in assertions.unique
+    ]
     if assertions.row_rules():
-        counts.append(_count_rule_failures(rows, assertions))
+        counts.append(_count_rule_failures(summary, assertions))
     return reduce(DataFrame.unionByName, counts).selectExpr(
         "column_name",
         "assertion",
@@ -61,8 +68,8 @@ def failing_rows(rows: DataFrame, assertions: Assertions) -> DataFrame:
     )
 
 
-def _count_repeated_values(rows: DataFrame, name: str) -> DataFrame:
-    size = _size_if_distinct_numbers(rows, name)
+def _count_repeats(rows: DataFrame, name: str, size: int | None) -> DataFrame:
+    """``size`` is the number of rows if the column is already known to have no repeat."""
     if size is None:
         copies = rows.groupBy(name).agg(*exprs("count(*) AS _rows"))
         counts = copies.selectExpr(
@@ -74,36 +81,40 @@ def _count_repeated_values(rows: DataFrame, name: str) -> DataFrame:
     return counts.selectExpr(f"{text(name)} AS column_name", "'unique' AS assertion", "*")
 
 
-def _size_if_distinct_numbers(rows: DataFrame, name: str) -> int | None:
-    """The row count if the column holds whole numbers of which none repeats, and else None.
+def _summarize(rows: DataFrame, assertions: Assertions, id_column: str | None) -> DataFrame:
+    """Counts of rows and nulls per set of offending values, and per run of 64 ids.
 
-    Each number sets one bit of a 64-bit word, so runs of ids are shuffled 64 at a time.
+    Each id sets one bit of a 64-bit word, so runs of ids are shuffled 64 at a time.
     """
-    if not isinstance(rows.schema[name].dataType, IntegralType):
-        return None
-    distinct = f"bit_count(bit_or(shiftleft(1L, int({name} & 63))))"
-    words = rows.groupBy(*exprs(f"shiftright(bigint({name}), 6)")).agg(
-        *exprs("count(*) AS _rows", f"count({name}) > {distinct} AS _repeats")
+    keys, counts = [], ["count(*) AS _rows"]
+    for name, assertion, fails in assertions.row_rules():
+        if assertion == "not_null":
+            counts.append(f"count_if({fails}) AS _null_{name}")
+        else:
+            keys.append(f"if({fails}, {name}, NULL) AS _odd_{name}")
+    if id_column:
+        keys.append(f"shiftright(bigint({id_column}), 6) AS _word")
+        counts.append(f"bit_or(shiftleft(1L, int({id_column} & 63))) AS _bits")
+        counts.append(f"count({id_column}) AS _ids")
+    summary = rows.groupBy(*exprs(*keys)).agg(*exprs(*counts))
+    return materialize(summary) if id_column else summary
+
+
+def _size_if_distinct(summary: DataFrame) -> int | None:
+    """The row count if no id repeats, and else None."""
+    words = summary.groupBy("_word").agg(
+        *exprs("sum(_rows) AS _rows", "sum(_ids) > bit_count(bit_or(_bits)) AS _repeats")
     )
     size, repeats = words.selectExpr("coalesce(sum(_rows), 0)", "bool_or(_repeats)").first()
     return None if repeats else size
 
 
-def _count_rule_failures(rows: DataFrame, assertions: Assertions) -> DataFrame:
-    offenders, counts, results = [], ["count(*) AS _rows"], []
-    for name, assertion, fails in assertions.row_rules():
-        if assertion == "not_null":
-            counts.append(f"count_if({fails}) AS _null_{name}")
-            failures = f"coalesce(sum(_null_{name}), 0)"
-        else:
-            offenders.append(f"if({fails}, {name}, NULL) AS _odd_{name}")
-            failures = f"count(DISTINCT _odd_{name})"
-        results.append(f"struct({text(name)}, {text(assertion)}, {failures})")
-    return (
-        rows.groupBy(*exprs(*offenders))
-        .agg(*exprs(*counts))
-        .selectExpr(
-            f"array({', '.join(results)}) AS _results", "coalesce(sum(_rows), 0) AS model_rows"
-        )
-        .selectExpr("inline(_results) AS (column_name, assertion, failures)", "model_rows")
+def _count_rule_failures(summary: DataFrame, assertions: Assertions) -> DataFrame:
+    counts = dict(not_null="coalesce(sum(_null_{}), 0)", accepted_values="count(DISTINCT _odd_{})")
+    results = (
+        f"struct({text(name)}, {text(assertion)}, {counts[assertion].format(name)})"
+        for name, assertion, _ in assertions.row_rules()
     )
+    return summary.selectExpr(
+        f"array({', '.join(results)}) AS _results", "coalesce(sum(_rows), 0) AS model_rows"
+    ).selectExpr("inline(_results) AS (column_name, assertion, failures)", "model_rows")

@@ -27,7 +27,7 @@ def lookup_join(
     A lookup within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast, and ``rows`` aren't
     shuffled. The planner overestimates aggregates and joins, so a lookup that seems larger is
     computed first and measured. If it really is larger, both sides are shuffled and each hot key
-    is spread over all partitions.
+    is spread over all partitions. That takes a sample, so a stream must be joined batch by batch.
 
     ``split_by`` names key columns in which a few values have most of the rows but little of the
     lookup. Those are joined on their own, so that a large lookup shuffles only the other rows.

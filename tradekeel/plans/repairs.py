@@ -25,20 +25,16 @@ from tradekeel.sources.warehouse import Transaction, Warehouse
 VETO_MESSAGE = "Left unchanged, as a person has rejected removing these duplicates"
 
 
-def remove_duplicates(change: Transaction, files: DataFrame | None = None) -> DataFrame:
+def remove_duplicates(change: Transaction, trades: DataFrame | None = None) -> DataFrame:
     """Keep only the first copy of each trade within a file; returns ``rows_removed`` per file.
 
-    ``files`` names each ``source_file`` to repair and the ``action_id`` that ordered it; without
+    ``trades`` has all rows of the files to repair, with the ``action_id`` that ordered it; without
     it, every file is repaired. Removed rows are set aside whole, and only files that lose a row are
     written again.
     """
-    trades = change.before.read(TRADES)
-    key = ["source_file", *TRADE_KEY]
-    if files is None:
-        surplus = surplus_rows(trades.where(IN_A_BATCH), key).selectExpr("*", "NULL AS action_id")
-    else:
-        surplus = surplus_rows(keep_names(trades, "source_file", files), key)
-        surplus = lookup_join(surplus, files.select("source_file", "action_id"), ["source_file"])
+    if trades is None:
+        trades = change.before.read(TRADES).where(IN_A_BATCH).selectExpr("*", "NULL AS action_id")
+    surplus = surplus_rows(trades, ["source_file", *TRADE_KEY])
     removed = change.append(REMOVED_TRADES, surplus).result()
     losses = removed.groupBy("source_file").agg(F.expr("count(*) AS rows_removed"))
     if not removed.isEmpty():
@@ -68,23 +64,27 @@ def apply_fixes(
         decisions = _held_back(decisions, issues, vetoed)
     decisions = materialize(decisions)
     orders = fixes.fix_orders(decisions, issues, itemize)
-    repairs = fixes.files_to_deduplicate(decisions, issues)
+    repairs = fixes.files_to_deduplicate(decisions, issues).selectExpr(
+        "source_file AS incident", "action_id"
+    )
     trades = change.before.read(TRADES)
-    if by_date:
-        sizes = materialize(batch_sizes(_of_days(trades, decisions)))
-        files = sizes.selectExpr("source_file AS name", f"{incident} AS source_file")
-        repairs = files.join(repairs, "source_file").selectExpr("name AS source_file", "action_id")
-    else:
-        sizes = batch_sizes(keep_names(trades, "source_file", decisions))
-    counts = sizes.join(remove_duplicates(change, repairs), "source_file", "left")
-    totals = counts.groupBy(F.expr(f"{incident} AS source_file")).agg(
-        *exprs("sum(rows_removed) AS rows_removed", "sum(rows_loaded) AS rows_loaded")
+    named = _of_days(trades, decisions) if by_date else keep_names(trades, "source_file", decisions)
+    covered = lookup_join(named.selectExpr("*", f"{incident} AS incident"), repairs, ["incident"])
+    # The table is read once. Rows that are only to be counted leave their values behind.
+    rows = materialize(
+        covered.selectExpr("incident", "if(action_id IS NOT NULL, struct(*), NULL) AS trade")
+    )
+    losses = remove_duplicates(change, rows.where("trade IS NOT NULL").select("trade.*"))
+    totals = (
+        rows.selectExpr("incident AS source_file", "1L AS held", "0L AS lost")
+        .union(losses.selectExpr(incident, "-rows_removed", "rows_removed"))
+        .groupBy("source_file")
+        .agg(*exprs("sum(lost) AS rows_removed", "sum(held) AS rows_left"))
     )
     outcomes = (
         decisions.join(orders, "source_file", "left")
         .join(totals, "source_file", "left")
-        .fillna(0, ["rows_removed", "rows_loaded"])
-        .selectExpr("* EXCEPT (rows_loaded)", "rows_loaded - rows_removed AS rows_left")
+        .fillna(0, ["rows_removed", "rows_left"])
     )
     return fixes.describe_fixes(outcomes)
 

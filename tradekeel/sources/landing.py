@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tradekeel.filesystem import Folder
 from tradekeel.functions.literals import exprs, text
 from tradekeel.functions.parsing import first_date_in
+from tradekeel.operators.sizing import estimated_rows
 from tradekeel.schemas import PRICE_PAYLOADS, RECEIPTS, Table
 from tradekeel.scratch import materialize
 from tradekeel.sources.csv_export import current_export, is_export
@@ -130,7 +131,7 @@ class Landing:
         """
         drop = Folder(self.spark, self.folder.child(f"files/{uuid.uuid4().hex}"))
         drop.make()
-        share = lines.count() // (4 * self.spark.sparkContext.defaultParallelism)
+        share = estimated_rows(lines) // (4 * self.spark.sparkContext.defaultParallelism)
         texts = lines.selectExpr(
             "delivery_id",
             f"line_no div {min(max(share, MIN_PART_LINES), MAX_PART_LINES)} AS part",
