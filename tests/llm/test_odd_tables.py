@@ -1,8 +1,11 @@
 """Every operator and pipeline stage on tables with nulls, repeats, clashing columns or no rows."""
 
+import subprocess
+import sys
 from collections import Counter
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -21,6 +24,12 @@ from tradekeel.llm.token_totals import count_tokens
 
 # Names that the operators use for columns of their own.
 CLASHING = ["row_key", "ROW_KEY_", "row", "rank", "kept", "label", "size", "cut", "spans", "a.b"]
+LOAD_WITHOUT_PACKAGE = """
+import pickle, sys, pyspark.core.broadcast
+sys.modules["tradekeel"], pyspark.core.broadcast._from_id = None, int
+while sys.stdin.buffer.peek():
+    pickle.load(sys.stdin.buffer)
+"""
 
 
 def labels(spark):
@@ -82,3 +91,18 @@ def test_stages_hand_on_all_columns_untouched(spark, folder, name, stage, table)
     if stage is not corpus_pipeline.encode:
         assert result.dtypes == documents.dtypes
         assert all(row[extra] == {"mine": 1} for row in rows for extra in CLASHING)
+
+
+def test_tasks_run_where_the_package_is_not_installed(spark, folder, monkeypatch):
+    shipped, dumps = [], cloudpickle.dumps
+
+    def recording(*arguments):
+        shipped.append(dumps(*arguments))
+        return shipped[-1]
+
+    monkeypatch.setattr(cloudpickle, "dumps", recording)
+    for name in OPERATORS.keys() - BUILT_IN_ONLY.keys():
+        OPERATORS[name](spark.read.parquet(f"{folder}/odd"))
+    assert len(shipped) > 10
+    command = [sys.executable, "-c", LOAD_WITHOUT_PACKAGE]
+    subprocess.run(command, input=b"".join(shipped), check=True)

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tradekeel.llm import anchors, arrays
+from tradekeel.llm.anchor_join import with_repeats
 from tradekeel.llm.corpus import keyed_texts
 
 
@@ -32,7 +33,7 @@ def remove_repeated_passages(
     if not 0 <= min_words - seed_words < min(min_words, 256):
         raise ValueError("seed_words must be from 1 to min_words, and within 255 of it.")
     matcher = _SeedAndExtend(min_words, seed_words, part_size)
-    return anchors.with_repeats(keyed_texts(documents), matcher).mapInArrow(
+    return with_repeats(keyed_texts(documents), matcher).mapInArrow(
         lambda batches: map(_cut_words, arrays.chunks(batches)),
         f"doc_id bigint, n_words bigint, n_removed bigint, spans {anchors.SPANS}, text string",
     )

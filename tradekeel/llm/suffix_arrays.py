@@ -16,6 +16,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from tradekeel.llm import anchors, arrays
+from tradekeel.llm.anchor_join import with_repeats
 from tradekeel.llm.corpus import keyed_texts
 
 SHARD_BYTES = 1 << 18
@@ -45,7 +46,7 @@ def remove_repeated_bytes(
     if anchor_bytes % 8 or not 0 <= min_bytes - anchor_bytes < min(min_bytes, 256):
         raise ValueError("anchor_bytes must be a multiple of 8, up to min_bytes and within 255.")
     matcher = _SortAndMerge(min_bytes, anchor_bytes, part_size)
-    return anchors.with_repeats(keyed_texts(documents), matcher).mapInArrow(
+    return with_repeats(keyed_texts(documents), matcher).mapInArrow(
         lambda batches: map(_cut_bytes, arrays.chunks(batches)),
         f"doc_id bigint, n_bytes bigint, n_removed bigint, spans {anchors.SPANS}, kept binary",
     )
