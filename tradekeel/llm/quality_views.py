@@ -86,12 +86,14 @@ def _metadata(pages: pa.RecordBatch, words: arrays.Words, lines: np.ndarray) ->
     """Where the page comes from, and its size in characters, words and lines."""
     chars = np.maximum(pages["n_chars"].to_numpy(), 1)
     count = np.maximum(np.diff(words.bounds), 1)
+    # A few ordinary words are counted in, or one long word would make a tiny page look odd.
+    chars_per_word = (chars + 30) / (count + 5)
     return [
         np.eye(SOURCE_BUCKETS)[pages["source"].to_numpy() % SOURCE_BUCKETS] / 4,
         np.eye(LANGUAGE_BUCKETS)[pages["lang"].to_numpy() % LANGUAGE_BUCKETS] / 4,
         _soft_bins(np.log2(chars) / 2, 10),
         _soft_bins(np.log2(count / lines), 12),
-        _soft_bins(6 * np.log2(chars / count) - 8, 16),
+        _soft_bins(6 * np.log2(chars_per_word) - 8, 16),
     ]
 
 
