@@ -12,6 +12,7 @@ from tradekeel.schemas import (
     ACTIONS,
     CATALOG_COLUMNS,
     CHECK_RESULTS,
+    FEEDBACK,
     PRICES,
     REGISTRY,
     TRADE_FILE_LINES,
@@ -46,6 +47,15 @@ def timed(number, time, **changes):
     return trade(number, trade_time=at(time), **changes)
 
 
+def delivered(*deliveries):
+    """The two tables for some simultaneous deliveries, each a file name and its lines."""
+    numbered = list(enumerate(deliveries))
+    return {
+        TRADE_FILES: [(n, name, TENTH, at("11 06:00")) for n, (name, _) in numbered],
+        TRADE_FILE_LINES: [(n, *line) for n, (_, some) in numbered for line in enumerate(some, 1)],
+    }
+
+
 def test_open_issues_put_failures_first_then_the_latest_then_the_highest_id(answer):
     log = [
         issue(1, "a", status="warning", checked_at=at("10 23:59:59.999999")),
@@ -136,13 +146,8 @@ def test_redelivery_diff_compares_values_with_the_latest_accepted_delivery(answe
         ("new.csv", [header, ann]),
     ]
     loaded = ["a.csv", "a.csv", "same.csv", "emptied.csv"]
-    tables = {
-        TRADES: [trade(n, source_file=name) for n, name in enumerate(loaded)],
-        TRADE_FILES: [(n, name, TENTH, at("11 06:00")) for n, (name, _) in enumerate(deliveries)],
-        TRADE_FILE_LINES: [
-            (n, *line) for n, (_, lines) in enumerate(deliveries) for line in enumerate(lines, 1)
-        ],
-    }
+    tables = delivered(*deliveries)
+    tables[TRADES] = [trade(n, source_file=name) for n, name in enumerate(loaded)]
     columns = ("source_file", "user_id", "old_count", "new_count")
     assert answer("redelivery_diff", tables, *columns) == [
         ("a.csv", "Ann", 0, 1),
@@ -235,6 +240,151 @@ def test_the_approval_queue_falls_back_on_the_recorded_verdict(answer):
     ]
 
 
+def test_outliers_lie_strictly_beyond_twice_or_half_the_lower_median(answer):
+    columns = ("id", "coin", "median_price_usd", "staged")
+    assert answer("price_outliers", {PRICES: TICKS}, *columns) == [
+        (3, "BTC", 100, True),
+        (4, "BTC", 100, False),
+    ]
+
+
+def test_latest_prices_and_account_totals_skip_invalid_ticks_and_closed_positions(answer):
+    prices = [*TICKS, tick(9, "10 11:59:58.5", 7, "eth"), tick(10, "12 10:00", -1, "DOGE")]
+    trades = [trade(1, quantity=2), trade(2, coin="ETH", side="sell"), trade(3, coin="DOGE")]
+    trades += [trade(4, user_id="bob"), trade(5, user_id=" bob ", side="sell")]
+    tables = {PRICES: prices, TRADES: trades}
+    assert answer("latest_prices", tables) == [
+        ("BTC", 101, at("10 12:00"), None, 0),
+        ("ETH", 7, at("10 11:59:58.5"), None, 1.5),
+    ]
+    assert answer("account_totals", tables) == [("ann", 3, 1, 202, -7, 195), ("bob", 0, 0, 0, 0, 0)]
+
+
+def test_a_past_portfolio_knows_nothing_from_after_its_cutoff(answer):
+    cutoff, later = "27 08:00", "27 08:00:00.000001"
+    trades = [timed(1, cutoff, ingested_at=at(cutoff)), timed(2, later, ingested_at=at(cutoff))]
+    trades += [trade(3, ingested_at=at(later)), trade(4, ingested_at=None)]
+    prices = [tick(1, cutoff, 5), tick(2, later, 9)]
+    assert answer("portfolio_as_of", {TRADES: trades, PRICES: prices}) == [
+        ("ann", "BTC", 1, 5, 5, 5, at(cutoff))
+    ]
+
+
+def test_failing_rows_and_samples_tell_null_from_empty(answer):
+    trades = [trade(1, side=None, coin=" doge"), trade(2, side=" "), trade(3, side="SELL")]
+    trades += [trade(n, quantity=None, raw_quantity="") for n in range(4, 11)]
+    assert answer("assertion_failing_rows", {TRADES: trades}) == [
+        (1, "coin", "accepted_values", "DOGE", "a.csv"),
+        (1, "side", "not_null", None, "a.csv"),
+        (2, "side", "accepted_values", "", "a.csv"),
+    ]
+    assert answer("sample_bad_rows", {TRADES: trades}, "issue_type", "place", "id") == [
+        *(("any", place, place) for place in range(1, 6)),
+        *(("null_quantity", place, place + 3) for place in range(1, 6)),
+        ("null_side", 1, 1),
+    ]
+
+
+def test_repeats_within_and_across_files_and_the_chains_they_form(answer):
+    held = [("b", 1), ("b", 1), ("c", 1), ("c", 2), ("a", 2), ("d", 3), (None, 3)]
+    held += [("b", None), ("b", None), ("d", None)]
+    tables = {
+        TRADES: [trade(n, source_file=f, quantity=q, side=None) for n, (f, q) in enumerate(held)]
+    }
+    assert answer("sample_duplicates", tables, "source_file", "place", "quantity", "cnt") == [
+        ("b", 1, None, 2),
+        ("b", 2, 1, 2),
+    ]
+    assert answer("duplicate_groups", tables, "first_id", "copies") == [(0, 2), (7, 2)]
+    assert answer("cross_file_duplicates", tables, "first_id", "first_file", "files", "copies") == [
+        (0, "b", 2, 3),
+        (3, "c", 2, 2),
+    ]
+    assert answer("resend_file_clusters", tables) == [*((f, "a", 3) for f in "abc"), ("d", "d", 1)]
+
+
+def test_a_venue_owes_files_from_its_first_day_to_anyones_last(answer):
+    names = ["10_v1", "11_V1", "32_v1", "09_v-1"]
+    tables = delivered(("trades_2025-03-12_V1.csv", []))
+    tables[TRADES] = [trade(n, source_file=f"trades_2025-03-{x}.csv") for n, x in enumerate(names)]
+    owed = [("v1", ELEVENTH, TENTH), ("v1", TWELFTH, TENTH)]
+    assert answer("missing_trade_files", tables) == owed
+
+
+def test_delays_are_calendar_days_and_may_be_negative(answer):
+    times = [at("09 23:59"), at("11 00:00"), at("11 23:59"), None]
+    trades = [trade(n, ingested_at=time) for n, time in enumerate(times)]
+    trades += [trade(9, source_file=None, quantity=0)]
+    assert answer("late_trade_report", {TRADES: trades}) == [
+        (TENTH, -1, 1, 1, 0.25),
+        (TENTH, 1, 3, 1, 1),
+    ]
+
+
+def test_a_days_checks_and_their_measurements(answer):
+    said = ['{"ratio": 0.5}', '{"ratio": 1.5e0}', '{"ratio": "9"}', '{"ratio": 9', '[{"ratio": 9}]']
+    statuses = ["fail", "pass", "warning", "FAIL", None]
+    log = [issue(n, "volume_anomaly", details=said[n], status=statuses[n]) for n in range(5)]
+    times = ["29 23:59:59.999999", "30 00:00", "30 00:00", "30 23:59", "31 00:00"]
+    log += [issue(n, None, checked_at=at(time)) for n, time in enumerate(times, start=5)]
+    assert answer("daily_check_outcomes", {CHECK_RESULTS: log}) == [
+        (ELEVENTH, "volume_anomaly", 5, 1, 1, 1, 0.2, 2, 1, 1.5)
+    ]
+    listed = answer("checks_for_date", {CHECK_RESULTS: log}, "place", "id")
+    assert listed == [(1, 8), (2, 7), (3, 6)]
+
+
+def test_responses_count_from_the_moment_an_incident_opens(answer):
+    log = [issue(1, "x"), issue(2, "x", checked_at=at("12 06:00")), issue(3, "x", "b.csv")]
+    times = [at("11 05:59"), None, at("11 06:00"), at("11 06:00"), at("13 06:00")]
+    actions = [dict(id=n, source_file="a.csv", decided_at=time) for n, time in enumerate(times)]
+    assert answer("incident_response_times", {CHECK_RESULTS: log, ACTIONS: actions}) == [
+        ("a.csv", at("11 06:00"), 3, 2, None, 0),
+        ("b.csv", at("11 06:00"), 0, None, None, None),
+    ]
+
+
+def test_decisions_against_the_policy_and_against_peoples_verdicts(answer):
+    decided = [("a.csv", "auto_fix", score) for score in ("1", "0.9", None)]
+    decided += [("a.csv", "escalate", "0.125"), ("calm.csv", "escalate", "1.5"), ("a.csv", None, 0)]
+    tables = {
+        CHECK_RESULTS: [issue(1, "duplicate_rows", status="warning")],
+        ACTIONS: [
+            dict(id=n, source_file=name, decision=decision, confidence_score=score)
+            for n, (name, decision, score) in enumerate(decided)
+        ],
+        FEEDBACK: [(0, "approved"), (0, "approved"), (1, "approved"), (1, "rejected")],
+    }
+    assert answer("decision_policy_agreement", tables) == [
+        ("auto_fix", "auto_fix", 3, 0.75, 0.95),
+        ("auto_fix", "escalate", 1, 0.25, 0.125),
+        ("no_action", "escalate", 1, 1, 1.5),
+    ]
+    assert answer("confidence_calibration", tables) == [
+        ("auto_fix", 9, 2, 2, 1, 0.5, 0.95),
+        ("escalate", 1, 1, 0, 0, None, 0.125),
+    ]
+    shown = answer("audit_trail", tables, "place", "confidence_text")
+    assert shown == list(enumerate(["0%", "150%", "12%", "—", "90%", "100%"], start=1))
+
+
+def test_one_odd_delivery_as_each_report_on_deliveries_sees_it(answer):
+    time = "2025-03-10 10:00:00"
+    lines = ['trade_time,"coin",user_id,uid', f"{time},BTC, ,x", "", f"{time},,,", f"{time},BTC,"]
+    lines += [f"2025-02-30 10:00:00,{'é' * 21},ann"]
+    tables = delivered(("odd.csv", lines)) | {TRADES: [trade(1)]}
+    assert answer("verify_alias_mapping", tables) == [(0, "odd.csv", True, 2, 1, 1)]
+    assert answer("sample_null_users", tables) == [(0, 5, "odd.csv", lines[4], 1)]
+    assert answer("validate_deliveries", tables) == [(0, "odd.csv", 4, 1, 0, 1, 1, 2, 5, False)]
+    assert answer("check_schema_drift", tables) == [
+        (0, "odd.csv", ["quantity", "side"], ["uid"], "fail")
+    ]
+    assert answer("profile_source_files", tables) == [
+        ("a.csv", False, None, None, None),
+        ("odd.csv", True, 180, ["trade_time", "coin", "user_id", "uid"], 5),
+    ]
+
+
 def test_a_gain_that_fits_is_exact_even_if_its_legs_do_not(answer):
     prices = [tick(1, "10 10:00", 6_000_000), tick(2, "10 12:00", "6000001.00000001")]
     huge = Decimal("2000000000000000.00000003")
