@@ -102,3 +102,13 @@ def test_weights_may_leave_sources_out_and_ask_for_more_than_there_is(documents)
     recipe = Recipe("CASE source WHEN 'a' THEN 1 WHEN 'Z' THEN 0 END", share=0.5, max_epochs=2)
     taken = mix_report(documents, recipe).where("taken > 0 OR target > 0")
     assert tuples(taken, "size", "target", "taken") == [(2, 20, 4), (3, 20, 6), (5, 20, 10)]
+
+
+def test_very_many_equal_rows_are_all_used(spark, as_if_large):
+    rows = [dict(doc_id=1, text="a b")] * 5000 + [dict(doc_id=1, text="a b", lang="fr"), "c"]
+    mixed = mix_documents(corpus(spark, rows), Recipe("1", share=2))
+    assert tuples(mixed.groupBy("text", "lang").count()) == [
+        ("a b", "en", 10_000),
+        ("a b", "fr", 2),
+        ("c", "en", 2),
+    ]

@@ -24,7 +24,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
-def row_key(*others: str) -> Column:
+def all_but_text() -> Column:
+    return F.struct("*").dropFields("text")
+
+
+def row_key(*others: Column) -> Column:
     """Sixteen bytes that rows share only if their id, text and ``others`` are all equal.
 
     Results are joined back on this, as ids alone may be null or repeated.
@@ -61,10 +65,9 @@ def one_row_per_key(rows: DataFrame, key: Column) -> DataFrame:
 
     As an aggregate, it shuffles only one row per key and input partition.
     """
-    row = F.struct("*")
-    rank = F.xxhash64(F.to_json(row.dropFields("text")))
+    rank = F.xxhash64(F.to_json(all_but_text()))
     return (
-        rows.select(key.alias("row_key"), row.alias("row"), rank.alias("rank"))
+        rows.select(key.alias("row_key"), F.struct("*").alias("row"), rank.alias("rank"))
         .groupBy("row_key")
         .agg(F.min_by("row", "rank").alias("row"))
     )

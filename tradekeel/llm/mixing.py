@@ -14,7 +14,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradekeel.llm.corpus import row_key, store, unused_name, whole_text, with_text
+from tradekeel.llm.corpus import (
+    all_but_text,
+    one_row_per_key,
+    row_key,
+    store,
+    unused_name,
+    whole_text,
+    with_text,
+)
 from tradekeel.llm.expressions import WORD, let, matches, total, words
 from tradekeel.operators.ranking import running_totals
 from tradekeel.operators.sizing import shuffle_partitions, spread
@@ -23,8 +31,8 @@ from tradekeel.operators.sizing import shuffle_partitions, spread
 CYCLING_WEIGHTS = "source_rank % 3 + 1"
 
 _SHUFFLE_PASSES = 64
-# A source's tickets are listed this many at a time, so that a large source is spread over tasks.
-_TICKET_BOOK = 4096
+# A long run of rows is made this many at a time, so that it is spread over tasks.
+_RUN_LENGTH = 4096
 _WORD_AND_SPACE = rf"{WORD}[\x20\x09-\x0D]*"
 
 
@@ -71,13 +79,20 @@ def mix_documents(documents: DataFrame, recipe: Recipe) -> DataFrame:
     A document taken whole keeps its text. Where a source's last epoch takes only some of a
     document's blocks, the text is cut to those. Documents without words don't appear.
     """
-    sized = _sized(documents, F.struct("*").alias("row"))
-    cut = unused_name(documents, "cut")
-    uses = (
+    identity = row_key(all_but_text())
+    sized = _sized(documents, identity.alias("identity"))
+    # Rows that are equal in every column and used in the same way are counted, not listed.
+    uses = store(
         _pieces(sized, _sources(sized, recipe), recipe)
         .groupBy("serial", "epoch")
         .agg(F.expr("sort_array(collect_list(struct(first, length))) AS parts"))
+        .join(sized, "serial")
+        .groupBy(F.col("identity").alias("row_key"), "size", "parts")
+        .agg(F.count("*").alias("times"))
     )
+    rows, is_few = one_row_per_key(documents, identity), F.col("times") <= _RUN_LENGTH
+    few = rows.join(uses.where(is_few), "row_key").selectExpr("*", "explode(sequence(1, times))")
+    many = _repeated(rows.join(uses.where(~is_few), "row_key"), "row_key", "times")
     excerpt = let(
         matches(F.col("row.text"), _WORD_AND_SPACE),
         lambda all_words: F.array_join(
@@ -85,7 +100,8 @@ def mix_documents(documents: DataFrame, recipe: Recipe) -> DataFrame:
         ),
     )
     is_partial = total(F.col("parts.length")) < F.col("size")
-    taken = sized.join(uses, "serial").select("row.*", F.when(is_partial, excerpt).alias(cut))
+    cut = unused_name(documents, "cut")
+    taken = few.union(many).select("row.*", F.when(is_partial, excerpt).alias(cut))
     return with_text(taken, F.coalesce(cut, "text")).drop(cut)
 
 
@@ -132,6 +148,16 @@ def _part_of(all_words: Column, part: Column) -> Column:
     return F.slice(all_words, (part["first"] + 1).cast("int"), part["length"].cast("int"))
 
 
+def _repeated(rows: DataFrame, key: str, count: str) -> DataFrame:
+    """Each row ``count`` times, numbered from 0 as ``copy``, however large the count."""
+    return (
+        rows.selectExpr("*", f"explode(sequence(0, {count} - 1, {_RUN_LENGTH})) AS run")
+        .repartition(shuffle_partitions(rows), key, "run")
+        .selectExpr("*", f"explode(sequence(run, least(run + {_RUN_LENGTH}, {count}) - 1)) AS copy")
+        .drop("run")
+    )
+
+
 def _sized(documents: DataFrame, *carried: Column) -> DataFrame:
     """The documents' sizes, stored so that a ``serial`` number tells even repeated rows apart."""
     return store(
@@ -189,14 +215,10 @@ def _shard_counts(sources: DataFrame, recipe: Recipe) -> DataFrame:
     There is one ticket per slot, and each source holds its quota of them. Dealing the tickets out
     in a pseudorandom order draws every shard's counts at once.
     """
-    book = f"explode(sequence(0, quota - 1, {_TICKET_BOOK})) AS book"
-    ticket = f"explode(sequence(book, least(book + {_TICKET_BOOK}, quota) - 1)) AS ticket"
-    place = permute(F.expr("first_ticket + ticket"), F.col("tickets"), F.lit(recipe.seed))
+    holders = sources.where("quota > 0").select("source_key", "quota", "first_ticket", "tickets")
+    place = permute(F.expr("first_ticket + copy"), F.col("tickets"), F.lit(recipe.seed))
     return (
-        sources.where("quota > 0")
-        .selectExpr("source_key", "quota", "first_ticket", "tickets", book)
-        .repartition(shuffle_partitions(sources), "source_key", "book")
-        .selectExpr("*", ticket)
+        _repeated(holders, "source_key", "quota")
         .select("source_key", place.alias("place"))
         .groupBy("source_key", F.expr(f"place DIV {recipe.shard_blocks} AS shard"))
         .agg(F.expr(f"sort_array(collect_list(int(place % {recipe.shard_blocks}))) AS slots"))
