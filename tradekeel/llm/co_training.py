@@ -5,6 +5,7 @@ scores all unlabelled documents, and teaches the other those that it is surest a
 then calibrated and combined on the true labels.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from tradekeel.llm.corpus import row_key, store, unused_name
 from tradekeel.llm.quality_views import VIEWS, describe, unpack
 from tradekeel.operators.ranking import first_per_key
+from tradekeel.operators.sizing import shuffle_partitions
 
 _NEWTON_STEPS = 50
 
@@ -161,8 +163,12 @@ def _surest(
         nominate,
         "teacher string, label int, margin double, row_key binary, content binary, metadata binary",
     )
+    # Heats come first, so that no task has to rank the nominees of every partition.
+    heat = F.pmod(F.hash("row_key"), math.isqrt(shuffle_partitions(nominees)))
+    key, order, most = ["teacher", "label"], [F.desc("margin"), "row_key"], max(quotas)
+    finalists = first_per_key(nominees.withColumn("heat", heat), [*key, "heat"], order, most)
     lessons = (
-        first_per_key(nominees, ["teacher", "label"], [F.desc("margin"), "row_key"], max(quotas))
+        first_per_key(finalists.drop("heat", "place"), key, order, most)
         .where(F.col("place") <= F.lit(quotas)[F.col("label")])
         .toArrow()
     )
