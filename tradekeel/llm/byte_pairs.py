@@ -57,12 +57,10 @@ class Tokenizer:
         @F.arrow_udf("array<int>")
         def encode_texts(texts: pa.Array) -> pa.Array:
             data, bounds = arrays.flatten(texts.fill_null(""))
-            ids = [
-                encode_text(shared.value, str(data[start:end], "utf-8", "replace"))
-                for start, end in zip(bounds, bounds[1:])
-            ]
-            offsets = arrays.bounds_of([len(some) for some in ids]).astype(np.int32)
-            return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *ids]))
+            decoded = (str(data[a:b], "utf-8", "replace") for a, b in zip(bounds, bounds[1:]))
+            packed = _end_to_end(encode_text(shared.value, text).tobytes() for text in decoded)
+            offsets = (packed.bounds // 4).astype(np.int32)
+            return pa.ListArray.from_arrays(offsets, packed.data.view(np.int32))
 
         return encode_texts(text)
 
@@ -75,10 +73,8 @@ class Tokenizer:
             flat = lists.flatten().to_numpy()
             bounds = arrays.bounds_of(lists.value_lengths().fill_null(0).to_numpy())
             decode = shared.value.decode_bytes
-            return pa.array(
-                [decode(flat[start:end].tolist()) for start, end in zip(bounds, bounds[1:])],
-                pa.binary(),
-            )
+            texts = (decode(flat[a:b].tolist()) for a, b in zip(bounds, bounds[1:]))
+            return arrays.to_column(_end_to_end(texts), pa.binary())
 
         return decode_ids(ids)
 
@@ -120,6 +116,15 @@ def encode_text(
     return np.concatenate(ids)
 
 
+def _end_to_end(parts: Iterator[bytes]) -> arrays.Texts:
+    """Gather a batch's results in one growing buffer, so that they are never held twice."""
+    data, bounds = bytearray(), [0]
+    for part in parts:
+        data += part
+        bounds.append(len(data))
+    return arrays.Texts(np.frombuffer(data, np.uint8), np.array(bounds))
+
+
 def _segments(text: str, length: int) -> Iterator[str]:
     """Cut a text at the first safe boundary after every ``length`` characters."""
     start = 0
