@@ -1,12 +1,13 @@
 import numpy as np
 import pytest
 
-from tests.llm.support import corpus, passage
-from tests.support import data_folder, frame, tuples
+from tests.llm.support import by_id, corpus, passage
+from tests.support import data_folder, frame, plan_of, tuples
 from tradekeel.llm.co_training import (
     CoTraining,
     drop_low_quality,
     fit_logistic,
+    quality_score,
     score_quality,
     train,
     with_labels,
@@ -46,6 +47,17 @@ def test_both_views_are_taught_and_a_dozen_labels_suffice(spark):
     assert tuples(kept) == tuples(documents.where("source = 'web'"))
 
 
+def test_filtering_moves_no_text_and_agrees_with_the_scores(spark, as_if_large):
+    nulls = corpus(spark, [dict(doc_id=-1, text=None, lang=None, source=None, n_chars=None)])
+    documents, labels = two_kinds(spark, 40).union(nulls), true_labels(spark, 12)
+    training = CoTraining(exchanges=0)
+    assert "Join" not in plan_of(drop_low_quality(documents, labels, training))
+    model = train(with_labels(describe(documents), labels), training)
+    reported = by_id(score_quality(documents, labels, training))
+    in_place = dict(documents.select("doc_id", quality_score(model)).collect())
+    assert in_place == pytest.approx({number: row.score for number, row in reported.items()})
+
+
 def test_the_labelled_sample_is_bounded_and_independent_of_partitioning(spark):
     documents, labels = two_kinds(spark), true_labels(spark, 150)
     training = CoTraining(max_labelled=40, exchanges=1, confidence=0.75)

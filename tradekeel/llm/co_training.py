@@ -13,11 +13,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradekeel.llm.corpus import row_key, store, unused_name
-from tradekeel.llm.quality_views import VIEWS, describe, unpack
+from tradekeel.llm import arrays
+from tradekeel.llm.corpus import store, whole_text
+from tradekeel.llm.quality_views import VIEWS, describe, describe_pages, page_metadata, unpack
 from tradekeel.operators.ranking import first_per_key
 from tradekeel.operators.sizing import shuffle_partitions
 
@@ -75,7 +76,19 @@ def score_quality(
     scores are null and all documents are kept. A null text is scored as an empty one, a null source
     or language is a value of its own, and a null ``n_chars`` is measured. No rows give no rows.
     """
-    return _score(documents, labels, training).drop("row_key")
+    examples = with_labels(describe(documents), labels)
+    model = train(examples, training)
+    names = [*(f"{view}_score" for view in VIEWS), "score"]
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            unknown = dict.fromkeys(names, pa.nulls(len(batch), pa.float64()))
+            scores = model.scores(batch) if model else unknown
+            yield pa.record_batch({"doc_id": batch["doc_id"]} | scores)
+
+    schema = ", ".join(["doc_id bigint", *(f"{name} double" for name in names)])
+    kept = F.coalesce(F.col("score") >= training.threshold, F.lit(True))
+    return examples.mapInArrow(apply, schema).withColumn("kept", kept)
 
 
 def drop_low_quality(
@@ -83,12 +96,22 @@ def drop_low_quality(
 ) -> DataFrame:
     """The documents that ``score_quality`` keeps, unchanged.
 
-    Rows with the same id and text go together if any of them is rejected.
+    The trained model reads each text again where it lies, so no text is shuffled to its verdict.
     """
-    key = unused_name(documents, "row_key")
-    scored = _score(documents, labels, training)
-    rejected = store(scored.where("NOT kept").select(F.col("row_key").alias(key)).distinct())
-    return documents.withColumn(key, row_key()).join(rejected, key, "anti").drop(key)
+    model = train(with_labels(describe(documents), labels), training)
+    return documents.where(quality_score(model) >= training.threshold) if model else documents
+
+
+def quality_score(model: QualityModel) -> Column:
+    """A document's probability of being good, in any table or stream of documents."""
+
+    @F.arrow_udf("double")
+    def score_pages(pages: pa.Array) -> pa.Array:
+        chunks = arrays.chunks([pa.RecordBatch.from_struct_array(pages)])
+        described = (pa.record_batch(describe_pages(chunk)) for chunk in chunks)
+        return pa.array(np.concatenate([model.scores(views)["score"] for views in described]))
+
+    return score_pages(F.struct(whole_text().alias("text"), *page_metadata()))
 
 
 def train(examples: DataFrame, training: CoTraining = CoTraining()) -> QualityModel | None:
@@ -112,22 +135,6 @@ def with_labels(described: DataFrame, labels: DataFrame) -> DataFrame:
     return store(described.join(store(verdicts), "doc_id", "left"))
 
 
-def _score(documents: DataFrame, labels: DataFrame, training: CoTraining) -> DataFrame:
-    examples = with_labels(describe(documents), labels)
-    model = train(examples, training)
-    names = [*(f"{view}_score" for view in VIEWS), "score"]
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            unknown = dict.fromkeys(names, pa.nulls(len(batch), pa.float64()))
-            scores = model.scores(batch) if model else unknown
-            yield pa.record_batch({key: batch[key] for key in ("doc_id", "row_key")} | scores)
-
-    schema = ", ".join(["doc_id bigint, row_key binary", *(f"{name} double" for name in names)])
-    kept = F.coalesce(F.col("score") >= training.threshold, F.lit(True))
-    return examples.mapInArrow(apply, schema).withColumn("kept", kept)
-
-
 def _sample(labelled: DataFrame, limit: int) -> pa.Table:
     """The ``limit`` distinct rows with the lowest hashes."""
     distinct = labelled.select("row_key", "label", *VIEWS).distinct()

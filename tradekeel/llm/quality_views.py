@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradekeel.llm import arrays
@@ -35,26 +35,31 @@ def describe(documents: DataFrame) -> DataFrame:
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in arrays.chunks(batches):
-            texts = arrays.flatten(chunk["text"])
-            words = arrays.split_words(texts)
-            byte_counts = _histograms(texts.data, texts.bounds, 256)
-            yield pa.record_batch(
-                {
-                    "doc_id": chunk["doc_id"],
-                    "row_key": chunk["row_key"],
-                    "content": _pack(_content(words, byte_counts)),
-                    "metadata": _pack(_metadata(chunk, words, byte_counts[:, ord("\n")] + 1)),
-                }
-            )
-
-    pages = keyed_texts(
-        documents,
+            keys = {key: chunk[key] for key in ("doc_id", "row_key")}
+            yield pa.record_batch(keys | describe_pages(chunk))
+
+    schema = "doc_id bigint, row_key binary, content binary, metadata binary"
+    return keyed_texts(documents, *page_metadata()).mapInArrow(vectors, schema)
+
+
+def page_metadata() -> list[Column]:
+    """The columns that ``describe_pages`` needs besides the text; none of them is ever null."""
+    return [
         F.hash("source").alias("source"),
         F.hash("lang").alias("lang"),
         F.coalesce("n_chars", F.length(whole_text())).alias("n_chars"),
-    )
-    schema = "doc_id bigint, row_key binary, content binary, metadata binary"
-    return pages.mapInArrow(vectors, schema)
+    ]
+
+
+def describe_pages(pages: pa.RecordBatch) -> dict[str, pa.Array]:
+    """A chunk's packed vectors, by view."""
+    texts = arrays.flatten(pages["text"])
+    words = arrays.split_words(texts)
+    byte_counts = _histograms(texts.data, texts.bounds, 256)
+    return {
+        "content": _pack(_content(words, byte_counts)),
+        "metadata": _pack(_metadata(pages, words, byte_counts[:, ord("\n")] + 1)),
+    }
 
 
 def unpack(vectors: pa.Array) -> np.ndarray:
