@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark import Broadcast
@@ -56,11 +57,7 @@ class Tokenizer:
 
         @F.arrow_udf("array<int>")
         def encode_texts(texts: pa.Array) -> pa.Array:
-            data, bounds = arrays.flatten(texts.fill_null(""))
-            decoded = (str(data[a:b], "utf-8", "replace") for a, b in zip(bounds, bounds[1:]))
-            packed = _end_to_end(encode_text(shared.value, text).tobytes() for text in decoded)
-            offsets = (packed.bounds // 4).astype(np.int32)
-            return pa.ListArray.from_arrays(offsets, packed.data.view(np.int32))
+            return _encode_all(shared.value, texts.fill_null(""))
 
         return encode_texts(text)
 
@@ -70,11 +67,7 @@ class Tokenizer:
 
         @F.arrow_udf("binary")
         def decode_ids(lists: pa.Array) -> pa.Array:
-            flat = lists.flatten().to_numpy()
-            bounds = arrays.bounds_of(lists.value_lengths().fill_null(0).to_numpy())
-            decode = shared.value.decode_bytes
-            texts = (decode(flat[a:b].tolist()) for a, b in zip(bounds, bounds[1:]))
-            return arrays.to_column(_end_to_end(texts), pa.binary())
+            return arrays.to_column(_end_to_end(_decode_all(shared.value, lists)), pa.binary())
 
         return decode_ids(ids)
 
@@ -90,15 +83,34 @@ def encode_documents(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
 
-def with_digests(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Add the SHA-256 of the ids, in decimal and joined by commas, and of their decoded bytes."""
-    ids = F.col("token_ids")
-    return encoded.withColumns(
-        {
-            "ids_sha256": F.sha2(F.array_join(ids.cast("array<string>"), ","), 256),
-            "decoded_sha256": F.sha2(tokenizer.decode(ids), 256),
-        }
-    )
+def round_trip(documents: DataFrame, tokenizer: Tokenizer, keep_ids: bool = True) -> DataFrame:
+    """``encode_documents``, with the ids decoded again as proof that they stand for the text.
+
+    ``ids_sha256`` digests the ids, in decimal and joined by commas, and ``decoded_sha256`` their
+    bytes. One worker does it all a chunk at a time, so the decoded texts never travel, and without
+    ``keep_ids`` neither do the ids.
+    """
+    shared = tokenizer.encoding
+    types = {"doc_id": "bigint", "token_ids": "array<int>", "n_tokens": "bigint"}
+    types |= {"ids_sha256": "string", "decoded_sha256": "string"}
+    if not keep_ids:
+        del types["token_ids"]
+
+    def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in arrays.chunks(batches):
+            ids = _encode_all(shared.value, chunk["text"])
+            spelled = pc.binary_join(ids.cast(pa.list_(pa.string())), ",")
+            columns = {
+                "doc_id": chunk["doc_id"],
+                "token_ids": ids,
+                "n_tokens": ids.value_lengths().cast(pa.int64()),
+                "ids_sha256": _digests(_each(spelled)),
+                "decoded_sha256": _digests(_decode_all(shared.value, ids)),
+            }
+            yield pa.record_batch({name: columns[name] for name in types})
+
+    texts = spread(documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text")))
+    return texts.mapInArrow(there_and_back, ", ".join(map(" ".join, types.items())))
 
 
 def encode_text(
@@ -116,6 +128,28 @@ def encode_text(
     return np.concatenate(ids)
 
 
+def _encode_all(encoding: tiktoken.Encoding, texts: pa.Array) -> pa.ListArray:
+    decoded = (str(text, "utf-8", "replace") for text in _each(texts))
+    packed = _end_to_end(encode_text(encoding, text).tobytes() for text in decoded)
+    offsets = (packed.bounds // 4).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, packed.data.view(np.int32))
+
+
+def _decode_all(encoding: tiktoken.Encoding, lists: pa.ListArray) -> Iterator[bytes]:
+    flat = lists.flatten().to_numpy()
+    bounds = arrays.bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+    return (encoding.decode_bytes(flat[a:b].tolist()) for a, b in zip(bounds, bounds[1:]))
+
+
+def _each(texts: pa.Array) -> Iterator[np.ndarray]:
+    data, bounds = arrays.flatten(texts)
+    return (data[a:b] for a, b in zip(bounds, bounds[1:]))
+
+
+def _digests(contents: Iterator[bytes | np.ndarray]) -> list[str]:
+    return [hashlib.sha256(content).hexdigest() for content in contents]
+
+
 def _end_to_end(parts: Iterator[bytes]) -> arrays.Texts:
     """Gather a batch's results in one growing buffer, so that they are never held twice."""
     data, bounds = bytearray(), [0]

@@ -6,7 +6,7 @@ Texts and token lists are reported as digests, which makes the results small and
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradekeel.llm.byte_pairs import Tokenizer, encode_documents, with_digests
+from tradekeel.llm.byte_pairs import Tokenizer, round_trip
 from tradekeel.llm.co_training import score_quality
 from tradekeel.llm.corpus import read_documents, read_labels
 from tradekeel.llm.mixing import CYCLING_WEIGHTS, Recipe, mix_report
@@ -38,8 +38,7 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str, rank_file: str | None = None) -> DataFrame:
     """Each document's token count, with digests of its ids and of what they decode to."""
     tokenizer = Tokenizer.load(spark, rank_file)
-    encoded = encode_documents(read_documents(spark, folder), tokenizer)
-    return with_digests(encoded, tokenizer).drop("token_ids")
+    return round_trip(read_documents(spark, folder), tokenizer, keep_ids=False)
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
