@@ -6,7 +6,7 @@ Each stage takes all that the one before it kept. Its result is written as Parqu
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradekeel.llm.byte_pairs import Tokenizer, encode_documents, with_digests
+from tradekeel.llm.byte_pairs import Tokenizer, round_trip
 from tradekeel.llm.co_training import drop_low_quality
 from tradekeel.llm.corpus import read_documents, read_labels
 from tradekeel.llm.mixing import CYCLING_WEIGHTS, Recipe, mix_documents
@@ -37,8 +37,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each text's token ids, with digests of the ids and of the bytes that they decode to."""
-    tokenizer = Tokenizer.load(spark)
-    return with_digests(encode_documents(docs, tokenizer), tokenizer)
+    return round_trip(docs, Tokenizer.load(spark))
 
 
 STAGES = [
