@@ -60,18 +60,20 @@ def test_known_forms_match_a_plain_search(spark):
     assert spans_of(spark, texts, Scanner(classes=())) == [known_forms(text) for text in texts]
 
 
-def test_incremental_entropy_equals_counting_each_window_anew(spark):
+@pytest.mark.parametrize("size", [8, 20, 31, 32])
+def test_incremental_entropy_equals_counting_each_window_anew(spark, size):
     def entropy(window: str) -> float:
         return -sum(n / len(window) * math.log2(n / len(window)) for n in Counter(window).values())
 
     rng = random.Random(1)
     runs = [
-        "".join(rng.choices(string.hexdigits[: rng.randint(1, 22)], k=rng.randint(8, 70)))
+        "".join(rng.choices(string.hexdigits[: rng.randint(1, 22)], k=rng.randint(size, 70)))
         for _ in range(100)
     ]
-    peak = peak_entropy(F.col("text"), string.hexdigits, 8)
+    runs += [character * 70 for character in string.hexdigits]
+    peak = peak_entropy(F.col("text"), string.hexdigits, size)
     for run, found in corpus(spark, runs).select("text", peak).collect():
-        expected = max(entropy(run[at : at + 8]) for at in range(len(run) - 7))
+        expected = max(entropy(run[at : at + size]) for at in range(len(run) - size + 1))
         assert found == pytest.approx(expected, abs=1e-8)
 
 

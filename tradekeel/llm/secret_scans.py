@@ -138,39 +138,52 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
 
     A window's entropy is log2(w) − Σ c·log2(c) / w over its character counts c. As the window
     slides, only the counts of the characters that enter and leave change, and the sum with them.
+    The counts are bit fields of a few integers, as every step has to copy them.
     """
     terms = [round(_UNIT * count * math.log2(count or 1)) for count in range(window + 2)]
     gains = F.lit([after - before for before, after in zip(terms, terms[1:])]).cast("array<bigint>")
+    width = (window + 1).bit_length()
+    per_word = 63 // width
+    places = (divmod(code, per_word) for code in range(len(alphabet)))
+    fields = ", ".join(f"struct({word} AS word, {1 << at * width}L AS unit)" for word, at in places)
 
     def state(counts: Column, total: Column, least: Column) -> Column:
         return F.struct(counts.alias("counts"), total.alias("total"), least.alias("least"))
 
-    def slide(codes: Column) -> Column:
-        def step(now: Column, move: Column) -> Column:
-            loss = F.when(move.leaves >= 0, gains[now.counts[move.leaves] - 1]).otherwise(0)
-            held = now.counts[move.enters] - (move.enters == move.leaves).cast("int")
-            total = now.total - loss + gains[held]
-            counts = F.transform(
-                now.counts,
-                lambda count, code: F.when(code == move.enters, held + 1)
-                .when(code == move.leaves, count - 1)
-                .otherwise(count),
-            )
-            return state(counts, total, F.when(move.fills, F.least(now.least, total)))
+    def step(now: Column, move: Column) -> Column:
+        def count(field: Column) -> Column:
+            return F.call_function("div", now.counts[field.word], field.unit) % (1 << width)
 
+        def share(field: Column, word: Column) -> Column:
+            return F.when(field.word == word, field.unit).otherwise(0)
+
+        loss = F.coalesce(gains[count(move.leaves) - 1], F.lit(0))
+        held = count(move.enters) - move.enters.eqNullSafe(move.leaves).cast("int")
+        total = now.total - loss + gains[held]
+        counts = F.transform(
+            now.counts,
+            lambda packed, word: packed - share(move.leaves, word) + share(move.enters, word),
+        )
+        return state(counts, total, F.when(move.fills, F.least(now.least, total)))
+
+    def slide(in_turn: Column) -> Column:
         moves = F.transform(
-            codes,
-            lambda code, at: F.struct(
-                code.alias("enters"),
-                F.coalesce(F.get(codes, at - window), F.lit(-1)).alias("leaves"),
+            in_turn,
+            lambda field, at: F.struct(
+                field.alias("enters"),
+                F.get(in_turn, at - window).alias("leaves"),
                 (at >= window - 1).alias("fills"),
             ),
         )
-        empty = state(F.array_repeat(F.lit(0), len(alphabet)), F.expr("0L"), F.expr("bigint(NULL)"))
+        zeros = F.array_repeat(F.expr("0L"), math.ceil(len(alphabet) / per_word))
+        empty = state(zeros, F.expr("0L"), F.expr("bigint(NULL)"))
         return F.aggregate(moves, empty, step, lambda last: last.least)
 
-    codes = F.transform(F.split(run, ""), lambda char: F.position(char, F.lit(alphabet)) - 1)
-    return math.log2(window) - let(codes, slide) / (_UNIT * window)
+    def field_of(char: Column) -> Column:
+        return F.expr(f"array({fields})")[F.position(char, F.lit(alphabet)) - 1]
+
+    least = let(F.transform(F.split(run, ""), field_of), slide)
+    return math.log2(window) - least / (_UNIT * window)
 
 
 def _known_form(rule: Rule) -> tuple[str, Callable[[Column], Column]]:
