@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.support import corpus, passage
 from tests.support import frame, plan_of, written_plans
-from tradekeel.llm.byte_pairs import Tokenizer, encode_documents
-from tradekeel.llm.co_training import score_quality
+from tradekeel.llm.byte_pairs import Tokenizer, encode_documents, round_trip
+from tradekeel.llm.co_training import drop_low_quality, score_quality
 from tradekeel.llm.fingerprints import build_lexicon, fingerprint_documents
 from tradekeel.llm.mixing import Recipe, mix_report
 from tradekeel.llm.near_duplicates import group_near_duplicates
@@ -48,6 +48,7 @@ OPERATORS = BUILT_IN_ONLY | {
     "near_duplicates": group_near_duplicates,
     "classifier": lambda rows: score_quality(rows, labels(rows.sparkSession)),
     "encoding": lambda rows: encode_documents(rows, Tokenizer.load(rows.sparkSession)),
+    "round_trip": lambda rows: round_trip(rows, Tokenizer.load(rows.sparkSession)),
     "token_counts": lambda rows: count_tokens(rows, Tokenizer.load(rows.sparkSession)),
 }
 
@@ -103,6 +104,7 @@ def test_tasks_run_where_the_package_is_not_installed(spark, folder, monkeypatch
     monkeypatch.setattr(cloudpickle, "dumps", recording)
     for name in OPERATORS.keys() - BUILT_IN_ONLY.keys():
         OPERATORS[name](spark.read.parquet(f"{folder}/odd"))
+    drop_low_quality(spark.read.parquet(f"{folder}/odd"), labels(spark))
     assert len(shipped) > 10
     command = [sys.executable, "-c", LOAD_WITHOUT_PACKAGE]
     subprocess.run(command, input=b"".join(shipped), check=True)
