@@ -1,11 +1,13 @@
 """Deciding, fixing, auditing, alerting and undoing. The replies are made up for the tests."""
 
 import json
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 from functools import partial
 
 import pytest
+from pyspark import TaskContext
 
 from tests.support import at, fill, frame, issue, trade, tuples
 from tradekeel.ingest.deliveries import from_lines
@@ -209,6 +211,22 @@ def test_model_calls_are_retried_and_a_lasting_failure_escalates(spark):
     ]
 
 
+def test_more_prompts_make_more_shares_and_not_larger_ones(spark):
+    def name_task(prompt):
+        return str(TaskContext.get().partitionId())
+
+    count, length = 4000, 25_000
+    prompts = spark.range(count).selectExpr("id", f"repeat('x', {length}) AS prompt")
+    replies = tuples(assistant.ask_model(prompts, name_task), "id", "reply")
+    assert [number for number, _ in replies] == list(range(count))
+    assert max(Counter(task for _, task in replies).values()) * length < 12_000_000
+
+    limited = tuples(assistant.ask_model(prompts, name_task, tasks=2), "id", "reply")
+    assert [number for number, _ in limited] == list(range(count))
+    assert {task for _, task in limited} == {"0", "1"}
+    assert assistant.ask_model(prompts.limit(0), name_task).count() == 0
+
+
 def test_the_dashboard_without_decisions_or_a_second_day(spark):
     results = frame(spark, CHECK_RESULTS, [issue(1, "x"), issue(2, "x", status="pass")])
     figures = dashboard.dashboard_figures(frame(spark, ACTIONS, []), results)

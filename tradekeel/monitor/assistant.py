@@ -24,6 +24,10 @@ from tradekeel.scratch import materialize
 
 Model = Callable[[str], str]
 
+# About how much text a Python worker holds at a time, and what a reply is taken to add to it.
+SHARE_BYTES = 8 << 20
+REPLY_BYTES = 4 << 10
+
 EVIDENCE_HEADING = "\n\nEvidence:\n"
 INSTRUCTIONS = """\
 A file in a coin-trading warehouse has failed data-quality checks. Work out why from the evidence
@@ -85,8 +89,10 @@ def ask_model(
 ) -> DataFrame:
     """Replace each ``prompt`` by the model's ``reply``, or by its last ``error`` if it gave none.
 
-    At most ``tasks`` times ``calls_per_task`` calls are under way at once. Replies cost money and
-    vary, so they are stored before anything reads them.
+    At most ``tasks`` times ``calls_per_task`` calls are under way at once; by default every core
+    runs a task. The prompts are measured and dealt out in shares of about ``SHARE_BYTES``, so more
+    prompts make more shares, not larger ones. Replies cost money and vary, so they are stored
+    before anything reads them.
     """
 
     def ask(prompt: str) -> tuple[str | None, str | None]:
@@ -108,8 +114,9 @@ def ask_model(
                 yield rest.append_column("reply", replies).append_column("error", errors)
 
     layout = f"{prompts.drop('prompt').schema.toDDL()}, reply string, error string"
-    spread = prompts.repartition(tasks or prompts.sparkSession.sparkContext.defaultParallelism)
-    return materialize(spread.mapInArrow(answer, layout))
+    shares = _in_shares(prompts, tasks or prompts.sparkSession.sparkContext.defaultParallelism)
+    answered = shares.mapInArrow(answer, layout)
+    return materialize(answered.coalesce(tasks) if tasks else answered)
 
 
 def decide_by_model(
@@ -125,6 +132,17 @@ def decide_by_model(
     return parse_decisions(ask_model(prompts, model))
 
 
+def _in_shares(prompts: DataFrame, least: int) -> DataFrame:
+    """The prompts in ``least`` partitions, or in as many more as their size calls for."""
+    stored = materialize(prompts)
+    (size,) = stored.selectExpr(f"sum(octet_length(prompt) + {REPLY_BYTES}L)").first()
+    return (
+        stored.selectExpr("*", "xxhash64(_metadata.file_name, _metadata.row_index) AS _draw")
+        .repartition(max((size or 0) // SHARE_BYTES + 1, least), "_draw")
+        .drop("_draw")
+    )
+
+
 def _results_per_file(results: DataFrame, name: str) -> DataFrame:
     distinct = results.groupBy("source_file", "status", "check_name", "details").agg(
         *exprs(
