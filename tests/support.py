@@ -101,6 +101,20 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().sparkPlan().toString()
 
 
+def sort_memory(rows: DataFrame) -> int:
+    """Compute the rows and return how many bytes the largest sort took, over all its tasks."""
+
+    def peaks(step) -> Iterable[int]:
+        if step.nodeName() == "Sort":
+            yield step.metrics().apply("peakMemory").value()
+        for index in range(step.children().size()):
+            yield from peaks(step.children().apply(index))
+
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows.collect()
+        return max(peaks(rows._jdf.queryExecution().executedPlan()))
+
+
 def spoil_rows(folders: Iterable[str]) -> None:
     """Deliberately corrupt all but the footers of Parquet files, so that reading any row fails."""
     for folder in folders:

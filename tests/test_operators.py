@@ -14,7 +14,7 @@ from tradekeel.operators.duplicates import surplus_rows
 from tradekeel.operators.lookup import lookup_join
 from tradekeel.operators.nearest import nearest_join
 from tradekeel.operators.pruning import around_hours, keep_names, within_range
-from tradekeel.operators.ranking import latest_per_key, number_rows, running_totals
+from tradekeel.operators.ranking import latest_per_key, lowest_per_key, number_rows, running_totals
 from tradekeel.operators.trailing import trailing_totals
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -225,3 +225,21 @@ def test_uniqueness_holds_at_the_edges_of_words_and_for_text(spark, repeated):
     counted = count_failures(rows, Assertions(unique=["id", "name"]))
     failures = len(set(repeated) - {None})
     assert tuples(counted, "failures", "model_rows") == [(failures, len(numbers))] * 2
+
+
+@pytest.mark.parametrize("limit, shortlist_bytes", [(0, 1), (1, 1), (3, 2000), (500, 1 << 20)])
+def test_the_lowest_rows_are_found_in_any_order(spark, monkeypatch, limit, shortlist_bytes):
+    draw = random.Random(limit)
+    numbers = [None, -(2**63), 2**63 - 1, 2**63 - 2, *range(-200, 200)]
+    drawn = [(draw.choice([*KEYS, "", None]), n % 2, draw.choice(numbers)) for n in range(3000)]
+    rows = frame(spark, "key string, kind int, number bigint", drawn).repartition(3)
+    expected, places = [], Counter()
+    for key, kind, number in sorted(drawn, key=lambda row: (row[2] is not None, row[2])):
+        places[key, kind] += 1
+        if places[key, kind] <= limit:
+            expected.append((key, kind, number, places[key, kind]))
+
+    monkeypatch.setattr("tradekeel.operators.ranking.SHORTLIST_BYTES", shortlist_bytes)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        found = tuples(lowest_per_key(rows, ["key", "kind"], "number", limit))
+    assert Counter(found) == Counter(expected)

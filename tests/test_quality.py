@@ -9,8 +9,8 @@ from statistics import mean, median_low
 
 import pytest
 
-from tests.support import at, data_folder, frame, run_sql, trade, tuples
-from tradekeel.quality import batches, prices, queries, sketches
+from tests.support import at, data_folder, frame, run_sql, sort_memory, trade, tuples
+from tradekeel.quality import batches, prices, queries, samples, sketches
 from tradekeel.schemas import TRADE_KEY, TRADES
 from tradekeel.specs import spec_sql
 
@@ -150,3 +150,14 @@ def test_column_profiles(spark, odd_folder, sample):
 def test_a_column_of_nulls_has_no_distinct_values(spark):
     profile = sketches.column_profile(frame(spark, TRADES, [trade(1, side=None)]), ["side"])
     assert tuples(profile, "row_count", "null_count", "distinct_values") == [(1, 1, 0)]
+
+
+def test_picking_examples_takes_no_more_memory_for_larger_batches(spark):
+    def examples(size):
+        ids = spark.range(size, 0, -1, 1).selectExpr("id", "id % 4 || '.csv' AS source_file")
+        alike = frame(spark, TRADES, [trade(0)]).drop(*ids.columns)
+        return samples.sample_bad_rows(ids.crossJoin(alike))
+
+    few, many = examples(1000), examples(300_000)
+    assert sort_memory(many) < 2 * sort_memory(few)
+    assert tuples(many, "id", "place") == [(n + 1, n // 4 + 1) for n in range(20)]

@@ -5,13 +5,14 @@ from pyspark.sql import DataFrame
 from tradekeel.functions.literals import text
 from tradekeel.functions.parsing import NUMBER, read_amount
 from tradekeel.operators.duplicates import repeated_keys
-from tradekeel.operators.ranking import first_per_key
+from tradekeel.operators.ranking import first_per_key, lowest_per_key
 from tradekeel.quality.batches import IN_A_BATCH, UNREADABLE_QUANTITY
 from tradekeel.schemas import TRADE_KEY
 from tradekeel.valuation.staging import CLEAN_COIN
 
 SAMPLE_SIZE = 5
 ISSUE_TYPES = {"null_quantity": UNREADABLE_QUANTITY, "null_side": "side IS NULL", "any": "true"}
+_SHOWN_COLUMNS = ("user_id", "coin", "side", "quantity", "raw_quantity", "trade_time")
 _NUMBER_WITH_UNIT = text(rf"\A *+({NUMBER}) ++([A-Za-z]++) *+\z")
 
 
@@ -24,19 +25,10 @@ def sample_bad_rows(
         trades.where(IN_A_BATCH)
         .selectExpr(f"stack({len(issue_types)}, {kinds}) AS (issue_type, _applies)", "*")
         .where("_applies")
+        .select("issue_type", "id", "source_file", *_SHOWN_COLUMNS)
     )
-    return first_per_key(candidates, ["source_file", "issue_type"], ["id"], limit).selectExpr(
-        "issue_type",
-        "id",
-        "source_file",
-        "place",
-        "user_id",
-        "coin",
-        "side",
-        "quantity",
-        "raw_quantity",
-        "trade_time",
-    )
+    examples = lowest_per_key(candidates, ["source_file", "issue_type"], "id", limit)
+    return examples.select("issue_type", "id", "source_file", "place", *_SHOWN_COLUMNS)
 
 
 def duplicate_groups(trades: DataFrame) -> DataFrame:
