@@ -7,7 +7,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, frame, settings, tuples
+from tests.support import at, frame, plan_of, settings, sort_memory, tuples
 from tradekeel.operators.assertions import Assertions, count_failures, failing_rows
 from tradekeel.operators.components import connected_components
 from tradekeel.operators.duplicates import surplus_rows
@@ -147,6 +147,31 @@ def test_a_stray_key_does_not_widen_the_ranges_to_all_that_lies_between(spark):
     assert tuples(around_hours(hours, "time", events, margin=1)) == [(at(t),) for t in expected]
 
 
+def test_finding_ranges_sorts_no_more_than_the_names_themselves(spark, monkeypatch):
+    names = spark.range(20_000, numPartitions=1).selectExpr("md5(string(id)) AS name")
+    collected, collect = [], type(names).collect
+
+    def recording(rows):
+        collected.append(rows.select("*"))
+        return collect(rows)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(names), "collect", recording)
+        assert within_range(names, "name", names).count() == 20_000
+    sorts = [sort_memory(rows) for rows in collected if "SortAggregate" in plan_of(rows)]
+    assert max(sorts) < 3 * sort_memory(names.sortWithinPartitions("name"))
+
+
+@pytest.mark.parametrize("others", [0, 300])
+def test_ranges_cover_empty_repeated_nested_and_long_names(spark, others):
+    odd = [None, "", "a", "a", "ab", "it's", "é😀", "x" * 70 + "1", "x" * 70 + "2"]
+    rows = frame(spark, "name string", zip([*odd, *map(str, range(others))]))
+    covered = within_range(rows, "name", rows)
+    assert tuples(covered) == tuples(rows)
+    assert covered._jdf.queryExecution().analyzed().toString().count(">=") <= 64
+    assert tuples(within_range(rows, "name", rows.where("name IS NULL"))) == [(None,)]
+
+
 def test_no_window_of_the_trailing_totals_holds_much_of_a_busy_week(spark, monkeypatch):
     instants = spark.range(300_000).selectExpr(
         "TIMESTAMP_NTZ '2025-03-10 00:00:00' + id * INTERVAL '2' SECOND AS time"
