@@ -1,7 +1,18 @@
 """A refreshed mart equals a rebuilt one, whatever happened to the raw tables in between."""
 
 from tests.odd_snapshot import Draw
-from tests.support import assert_same_rows, at, fill, frame, spoil_rows, tick, trade, tuples
+from tests.support import (
+    assert_same_rows,
+    at,
+    fill,
+    frame,
+    settings,
+    spoil_rows,
+    tick,
+    trade,
+    tuples,
+    written_plans,
+)
 from tradekeel.ingest.deliveries import from_lines
 from tradekeel.plans import incremental, marts, quarantine, repairs, trade_ingest
 from tradekeel.schemas import (
@@ -136,3 +147,58 @@ def test_quarantined_ticks_move_once_and_come_back(warehouse):
     quarantine.release_quarantine(warehouse, NOW)
     for table in (PRICES, TRADE_VALUES, PORTFOLIOS):
         assert_same_rows(warehouse.read(table), start.read(table))
+
+
+def test_a_lost_tick_is_found_once_and_only_its_rivals_are_staged(spark, warehouse, monkeypatch):
+    ticks = [tick(n, f"10 1{n}:00", 5 + n) for n in range(9)] + [tick(9, "10 14:00", 1, "ETH")]
+    fill(warehouse, {PRICES: ticks, TRADES: [trade(1, trade_time=at("10 14:00"))]})
+    marts.build_marts(warehouse, NOW, steps=["marts"])
+    with warehouse.transaction() as change:
+        change.delete(PRICES, frame(spark, "id bigint", [(4,)]))
+    staged, value = [], incremental.with_nearest_price
+
+    def recording(trades, prices):
+        staged.extend(tuples(prices, "coin", "price_usd"))
+        return value(trades, prices)
+
+    monkeypatch.setattr(incremental, "with_nearest_price", recording)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}), written_plans() as plans:
+        incremental.refresh_marts(warehouse, NOW)
+    assert staged == [("BTC", 8), ("BTC", 10)]
+    # One read each for the lost tick, for its rivals and for the current prices.
+    assert sum("raw/crypto_prices/000001" in plan for plan in plans) == 3
+    assert sum("_match" in plan for plan in plans) == 1
+    refresh_and_compare(warehouse)
+
+
+def test_a_quarantine_reaches_two_hours_off_and_keeps_odd_rows(warehouse):
+    ticks = [
+        *(tick(n, f"10 0{n}:00", 5) for n in range(5)),
+        *[tick(5, "10 10:55", 100, " btc")] * 2,
+        tick(6, "10 10:50", 6, "btc "),
+        tick(7, "10 12:05", 7),
+        tick(8, "10 11:00", None),
+        tick(9, "10 11:00", 5, None),
+        dict(tick(10, "10 11:00", 5), fetched_at=None),
+    ]
+    trades = [
+        *[trade(1, trade_time=at("10 11:00"))] * 2,
+        trade(2, user_id="", trade_time=at("10 11:55")),
+        trade(3, user_id=None),
+        trade(4, trade_time=None),
+    ]
+    fill(warehouse, {PRICES: ticks, TRADES: trades})
+    marts.build_marts(warehouse, NOW, steps=["marts"])
+    quarantine.quarantine_outliers(warehouse, NOW)
+    assert tuples(warehouse.read(TRADE_VALUES), "trade_id", "price_usd") == [(1, 6), (1, 6), (2, 7)]
+    assert tuples(warehouse.read(PORTFOLIOS), "user_id", "net_cost_usd") == [("", 7), ("ann", 12)]
+
+
+def test_marts_that_stopped_at_different_ticks_each_catch_up(warehouse):
+    fill(warehouse, {PRICES: [tick(1, "10 10:00", 5)], TRADES: [trade(1), trade(2, coin="ETH")]})
+    marts.build_marts(warehouse, NOW, steps=["marts"])
+    fill(warehouse, {PRICES: [tick(2, "12 10:00", 6)]})
+    incremental.refresh_trade_values(warehouse)
+    fill(warehouse, {PRICES: [tick(3, "12 10:00", 7, "ETH")]})
+    incremental.refresh_marts(warehouse, NOW)
+    assert tuples(warehouse.read(PORTFOLIOS), "position_value_usd") == [(6,), (7,)]

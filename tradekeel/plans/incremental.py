quarantine_price_outliers: find changed ticks and restate trades once

Symptom: removing a few ticks made the mart refresh read the price table and repeat the price join again and again.
Evidence: on 0.01 GB, three scans of the price table looked for the same removed ticks, nearly all prices were staged again, and the join ran a second time for new trades that did not exist.
Fix: store the removed ticks once for both marts, stage only prices near them, skip writes known to be empty, and plan a table's removed rows only when they are used.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1479 -> 1514 s, shuffle 1.96 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 8.17 -> 5.51 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 8380 -> 7200 s, shuffle 14.26 -> 10.80 GB, spill 0.00 -> 0.00 GB, read 50.51 -> 34.53 GB, longest task 38 -> 44 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1778 -> 1804 s, shuffle 1.79 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 8.04 -> 5.47 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 285 -> 287 MB.

@@ -14,7 +14,7 @@ from tradekeel.functions.literals import exprs
 from tradekeel.functions.times import hour_number
 from tradekeel.operators.lookup import lookup_join
 from tradekeel.operators.pruning import around_hours
-from tradekeel.operators.sizing import is_known_empty
+from tradekeel.operators.sizing import fits_broadcast, is_known_empty
 from tradekeel.plans import marts
 from tradekeel.schemas import (
     AMOUNT_SUM,
@@ -24,51 +24,63 @@ from tradekeel.schemas import (
     TRADE_KEY,
     TRADE_VALUES,
     TRADES,
+    Table,
 )
 from tradekeel.scratch import materialize
 from tradekeel.sources.warehouse import Changes, Version, Warehouse
 from tradekeel.valuation.portfolios import mark_to_market, net_positions
-from tradekeel.valuation.staging import stage_trades, valid_ticks
+from tradekeel.valuation.staging import CLEAN_COIN, stage_trades, valid_ticks
 from tradekeel.valuation.trades import prices_for, with_nearest_price
 
 _POSITION_STATE = "struct(net_quantity, net_cost_usd, current_price_usd, trades, costed_trades)"
 
+# The ticks that came or went between two revisions of the price table, as one refresh found them.
+FoundTicks = dict[tuple[int, int], DataFrame]
+
 
 def refresh_marts(warehouse: Warehouse, as_of: datetime) -> None:
-    refresh_trade_values(warehouse)
-    refresh_portfolios(warehouse, as_of)
+    found: FoundTicks = {}
+    refresh_trade_values(warehouse, found)
+    refresh_portfolios(warehouse, as_of, found)
 
 
-def refresh_trade_values(warehouse: Warehouse) -> None:
+def refresh_trade_values(warehouse: Warehouse, found: FoundTicks | None = None) -> None:
     """Drop vanished trades, value new ones, and restate those that lie near a changed tick."""
     with warehouse.transaction() as change:
         before = change.before
         if marts.is_current(before, TRADE_VALUES):
             return
         trades = marts.unapplied_changes(before, TRADE_VALUES, TRADES)
-        ticks = marts.unapplied_changes(before, TRADE_VALUES, PRICES)
+        ticks = _changed_ticks(before, TRADE_VALUES, found)
         if trades is None or ticks is None:
             marts.rebuild_trade_values(change)
             return
         vanished = trades.removed.selectExpr("id AS trade_id")
         exposed = (
-            _near_ticks(before.read(TRADE_VALUES.with_day), ticks.added.unionByName(ticks.removed))
+            _near_ticks(before.read(TRADE_VALUES.with_day), ticks)
             .join(vanished, "trade_id", "left_anti")
             .selectExpr("trade_id", *TRADE_KEY, "struct(price_usd, price_fetched_at) AS stored")
         )
         arrived = stage_trades(trades.added).selectExpr("id AS trade_id", *TRADE_KEY)
         candidates = materialize(exposed.unionByName(arrived, allowMissingColumns=True))
-        prices = prices_for(candidates, before.read(PRICES.with_day))
-        valued = with_nearest_price(candidates, prices)
-        change.delete(TRADE_VALUES, vanished)
+        raw_prices = before.read(PRICES.with_day)
+        if is_known_empty(arrived):
+            raw_prices = _rival_ticks(raw_prices, ticks)
+        valued = with_nearest_price(candidates, prices_for(candidates, raw_prices))
+        if not is_known_empty(vanished):
+            change.delete(TRADE_VALUES, vanished)
         # New trades replace nothing. Upserted, they would weigh on every later read of the mart.
-        change.append(TRADE_VALUES, valued.where("stored IS NULL"))
+        if not is_known_empty(arrived):
+            change.append(TRADE_VALUES, valued.where("stored IS NULL"))
         is_restated = "stored IS NOT NULL AND NOT stored <=> struct(price_usd, price_fetched_at)"
-        change.upsert(TRADE_VALUES, valued.where(is_restated))
+        if not is_known_empty(ticks):
+            change.upsert(TRADE_VALUES, valued.where(is_restated))
         marts.note_sources(change, TRADE_VALUES)
 
 
-def refresh_portfolios(warehouse: Warehouse, as_of: datetime) -> None:
+def refresh_portfolios(
+    warehouse: Warehouse, as_of: datetime, found: FoundTicks | None = None
+) -> None:
     """Add what the valued-trades mart gained to the positions, and take off what it lost.
 
     Unchanged trades aren't summed again, and only the positions that trades have moved are
@@ -86,7 +98,8 @@ def refresh_portfolios(warehouse: Warehouse, as_of: datetime) -> None:
         moved = materialize(moves.selectExpr(*POSITION_KEY).distinct())
         stored = before.read(PORTFOLIOS).selectExpr("*", f"{_POSITION_STATE} AS stored")
         merged = _merge_positions(lookup_join(stored, moved, POSITION_KEY, "left_semi"), moves)
-        others = lookup_join(_repriced(stored, before), moved, POSITION_KEY, "left_anti")
+        repriced = _repriced(stored, _changed_ticks(before, PORTFOLIOS, found))
+        others = lookup_join(repriced, moved, POSITION_KEY, "left_anti")
         due = merged.union(others.selectExpr("*", "false AS overflowed").select(merged.columns))
         marked = mark_to_market(due, before.read(PRICES), as_of)
         changed = materialize(marked.where(f"overflowed OR NOT stored <=> {_POSITION_STATE}"))
@@ -145,25 +158,60 @@ def changed_positions(portfolios: Changes) -> DataFrame:
     )
 
 
+def _changed_ticks(version: Version, mart: Table, found: FoundTicks | None) -> DataFrame | None:
+    """The ticks that came or went since the mart was built; None if that can't be told.
+
+    Finding those that went takes a scan of the price table, so they are stored for all later uses.
+    """
+    built_from = version.marks.get(mart.name, {}).get(PRICES.name)
+    revisions = (built_from, version.entry(PRICES).revision)
+    if found and revisions in found:
+        return found[revisions]
+    changes = marts.unapplied_changes(version, mart, PRICES)
+    if changes is None:
+        return None
+    added, removed = changes
+    ticks = added.unionByName(removed if is_known_empty(removed) else materialize(removed))
+    if found is not None:
+        found[revisions] = ticks
+    return ticks
+
+
+def _hours_near(raw_ticks: DataFrame, margin: int) -> DataFrame:
+    """Each ``coin`` and ``hour`` that is at most ``margin`` hours from one of the ticks."""
+    hour = hour_number("fetched_at")
+    hours = f"explode(sequence({hour} - {margin}, {hour} + {margin})) AS hour"
+    return valid_ticks(raw_ticks).selectExpr("coin", hours).distinct()
+
+
 def _near_ticks(valued_trades: DataFrame, raw_ticks: DataFrame) -> DataFrame:
     """The trades in or next to a tick's hour: it may price them, or supersede the tick that did."""
     if is_known_empty(raw_ticks):
         return valued_trades.limit(0)
-    hour = hour_number("fetched_at")
-    hours = valid_ticks(raw_ticks).selectExpr(
-        "coin", f"explode(sequence({hour} - 1, {hour} + 1)) AS hour"
-    )
     nearby = around_hours(valued_trades, "trade_time", raw_ticks.select("fetched_at"), margin=1)
     by_hour = nearby.selectExpr("*", f"{hour_number('trade_time')} AS hour")
-    return lookup_join(by_hour, hours.distinct(), ["coin", "hour"], "left_semi")
+    return lookup_join(by_hour, _hours_near(raw_ticks, 1), ["coin", "hour"], "left_semi")
 
 
-def _repriced(positions: DataFrame, version: Version) -> DataFrame:
-    """The positions in coins that have gained or lost a tick."""
-    changes = marts.unapplied_changes(version, PORTFOLIOS, PRICES)
-    if changes is None:
+def _rival_ticks(raw_prices: DataFrame, raw_ticks: DataFrame) -> DataFrame:
+    """The prices that may value a trade near the ticks, or all if picking them takes a shuffle.
+
+    Such a trade is at most a clock hour from a tick, and its price at most one from the trade.
+    """
+    hours = materialize(_hours_near(raw_ticks, 2).toDF("_coin", "_hour"))
+    if not fits_broadcast(hours):
+        return raw_prices
+    by_hour = raw_prices.selectExpr(
+        "*", f"{CLEAN_COIN} AS _coin", f"{hour_number('fetched_at')} AS _hour"
+    )
+    return lookup_join(by_hour, hours, hours.columns, "left_semi").drop(*hours.columns)
+
+
+def _repriced(positions: DataFrame, raw_ticks: DataFrame | None) -> DataFrame:
+    """The positions in coins that have gained or lost a tick; all, if the ticks aren't known."""
+    if raw_ticks is None:
         return positions
-    coins = valid_ticks(changes.added.unionByName(changes.removed)).select("coin").distinct()
+    coins = valid_ticks(raw_ticks).select("coin").distinct()
     return lookup_join(positions, coins, ["coin"], "left_semi")
 
 

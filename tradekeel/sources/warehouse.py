@@ -10,12 +10,13 @@ of the table, and no file is ever overwritten or removed.
 import json
 import logging
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
-from typing import Any, NamedTuple
+from functools import cached_property
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -37,11 +38,20 @@ class ConcurrentChange(RuntimeError):
     """Another job changed the same table first. Nothing was published; run this one again."""
 
 
-class Changes(NamedTuple):
+class Changes:
     """The rows that a table has gained and lost since an earlier revision."""
 
-    added: DataFrame
-    removed: DataFrame
+    def __init__(self, added: DataFrame, find_removed: Callable[[], DataFrame]):
+        self.added = added
+        self._find_removed = find_removed
+
+    @cached_property
+    def removed(self) -> DataFrame:
+        """Planning their scan takes a job of its own, so it waits until they are asked for."""
+        return self._find_removed()
+
+    def __iter__(self) -> Iterator[DataFrame]:
+        return iter((self.added, self.removed))
 
 
 @dataclass
@@ -103,13 +113,16 @@ class Version:
             return None
         old_rows, new_rows = _split(entry.rows, since)
         old_keys, new_keys = _split(entry.retired_keys, since)
-        removed = no_rows(self.spark, table)
-        if new_keys:
+
+        def find_removed() -> DataFrame:
+            if not new_keys:
+                return no_rows(self.spark, table)
             keys, leading = self._keys(table, new_keys), table.key[0]
             before = self._live_rows(table, old_rows, old_keys)
             nearby = within_range(before, leading, keys.select(f"_retired_{leading}"))
-            removed = nearby.join(keys, F.expr(_same_key(table)), "semi")
-        return Changes(self._live_rows(table, new_rows, new_keys), removed)
+            return nearby.join(keys, F.expr(_same_key(table)), "semi")
+
+        return Changes(self._live_rows(table, new_rows, new_keys), find_removed)
 
     def _scan(self, table: Table, folders: Folders) -> DataFrame:
         return self.spark.read.schema(f"{table.ddl}, _revision int").parquet(*folders)
