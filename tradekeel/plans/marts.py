@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from tradekeel.quality.models import assert_models
 from tradekeel.schemas import ASSERTION_RESULTS, PORTFOLIOS, PRICES, TRADE_VALUES, TRADES, Table
+from tradekeel.scratch import materialize
 from tradekeel.sources.warehouse import Changes, Transaction, Version, Warehouse
 from tradekeel.valuation.portfolios import mark_to_market, net_positions
 from tradekeel.valuation.staging import stage_prices, stage_trades
@@ -15,6 +16,9 @@ from tradekeel.valuation.trades import value_trades
 STEPS = ("staging", "marts", "tests")
 SOURCES = {TRADE_VALUES: (TRADES, PRICES), PORTFOLIOS: (TRADE_VALUES, PRICES)}
 
+# The prices that one build has staged, by the revision of the price table that they came from.
+StagedPrices = dict[int, DataFrame]
+
 
 def build_marts(
     warehouse: Warehouse, as_of: datetime, steps: Collection[str] = STEPS, resume: bool = False
@@ -26,37 +30,48 @@ def build_marts(
     if "staging" in steps:
         for name, model in staging_models(warehouse.current()).items():
             model.createOrReplaceTempView(name)
+    staged: StagedPrices = {}
     if "marts" in steps:
         with warehouse.transaction() as change:
             if not (resume and is_current(change.before, TRADE_VALUES)):
-                rebuild_trade_values(change)
+                # Storing the staged prices pays only if the tests need them too.
+                if "tests" in steps:
+                    prices = materialize(stage_prices(change.before.read(PRICES)))
+                    staged[change.before.entry(PRICES).revision] = prices
+                rebuild_trade_values(change, staged)
         with warehouse.transaction() as change:
-            rebuild_portfolios(change, as_of)
+            rebuild_portfolios(change, as_of, staged)
     if "tests" in steps:
         with warehouse.transaction() as change:
-            published = staging_models(change.before) | {
+            published = staging_models(change.before, staged) | {
                 "value_trades": change.before.read(TRADE_VALUES),
                 "portfolio_value": change.before.read(PORTFOLIOS),
             }
             change.overwrite(ASSERTION_RESULTS, assert_models(published))
 
 
-def staging_models(version: Version) -> dict[str, DataFrame]:
+def staging_models(version: Version, staged: StagedPrices | None = None) -> dict[str, DataFrame]:
     """The two staging models by the names of their views."""
+    prices = _already_staged(version, staged)
     return {
         "stage_trades": stage_trades(version.read(TRADES)),
-        "stage_hourly_prices": stage_prices(version.read(PRICES)),
+        "stage_hourly_prices": stage_prices(version.read(PRICES)) if prices is None else prices,
     }
 
 
-def rebuild_trade_values(change: Transaction) -> None:
-    change.overwrite(TRADE_VALUES, value_trades(*staging_models(change.before).values()))
+def rebuild_trade_values(change: Transaction, staged: StagedPrices | None = None) -> None:
+    change.overwrite(TRADE_VALUES, value_trades(*staging_models(change.before, staged).values()))
     note_sources(change, TRADE_VALUES)
 
 
-def rebuild_portfolios(change: Transaction, as_of: datetime) -> None:
+def rebuild_portfolios(
+    change: Transaction, as_of: datetime, staged: StagedPrices | None = None
+) -> None:
     positions = net_positions(change.before.read(TRADE_VALUES))
-    change.overwrite(PORTFOLIOS, mark_to_market(positions, change.before.read(PRICES), as_of))
+    prices = _already_staged(change.before, staged)
+    # A coin's latest tick is always staged, and no two of its staged prices tie in time.
+    ticks = change.before.read(PRICES) if prices is None else prices.selectExpr("*", "0L AS id")
+    change.overwrite(PORTFOLIOS, mark_to_market(positions, ticks, as_of))
     note_sources(change, PORTFOLIOS)
 
 
@@ -75,5 +90,10 @@ def unapplied_changes(version: Version, mart: Table, source: Table) -> Changes |
     return version.changes(source, built_from[source.name]) if built_from else None
 
 
+def _already_staged(version: Version, staged: StagedPrices | None) -> DataFrame | None:
+    """None if no prices were stored, or if another job has changed the price table since."""
+    return staged.get(version.entry(PRICES).revision) if staged else None
+
+
 def _source_revisions(version: Version, mart: Table) -> dict[str, int]:
     return {source.name: version.entry(source).revision for source in SOURCES[mart]}
